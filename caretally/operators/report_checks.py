@@ -1,0 +1,142 @@
+"""Checks on report files: why some do not load, and where the others contradict themselves."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from caretally.functions.measures import or_zero
+from caretally.functions.numbers import is_unparsable
+from caretally.operators import cells, framing, ingest
+from caretally.operators.payloads import unwrap
+from caretally.operators.scaling import materialize
+from caretally.schemas import UNKNOWN
+
+LOADED = "loaded"
+
+_CHECKED_LEVELS = ("total", "region", "state")
+_CHECKED_SUM = "decimal(34,6)"
+
+
+def name_problem() -> Column:
+    """Tell why a tagged file's name keeps it from loading, or give null."""
+    return F.when(~F.col("loadable"), "wrong_extension").when(
+        F.col("measure") == UNKNOWN, "unknown_measure"
+    )
+
+
+def report_outcomes(reports: DataFrame) -> DataFrame:
+    """Tell of every file how far it gets in a load, and how many lines and cells are damaged.
+
+    This follows the steps of a load in one pass, but keeps a row for a file that a step would drop.
+    """
+    content = F.when(name_problem().isNull(), F.col("content"))
+    line = F.col("line")
+    fields = (
+        ingest.tag_report_files(reports)
+        .withColumns({"problem": name_problem(), "content": content})
+        .select("source_file", "problem", "period", F.inline_outer(unwrap(F.col("content"))))
+        .transform(framing.locate_tables)
+        .withColumn("line", F.explode_outer("lines"))
+        .withColumn("cells", F.when(framing.is_data_line(line), framing.split_fields(line)))
+        .transform(cells.parse_row_labels)
+        .withColumn("is_ragged", F.array_size("cells") != F.array_size("header"))
+        .transform(cells.pair_with_headings)
+    )
+    is_cell = F.col("is_leaf") & F.col("is_figure")
+    files = fields.groupBy("source_file", "problem", "period", "form").agg(
+        F.count("cell").alias("n_fields"),
+        F.count_if(is_cell).alias("n_cells"),
+        F.count_if(is_cell & is_unparsable(F.col("cell"))).alias("n_unparsable"),
+        F.count_if(F.col("is_ragged") & (F.col("col_no") == 1)).alias("n_ragged"),
+    )
+    outcome = (
+        F.when(F.col("form").isNull(), "no_payload")
+        .when(F.col("n_fields") == 0, "no_rows")
+        .when(F.col("n_cells") == 0, "no_cells")
+        .otherwise(LOADED)
+    )
+    return files.select(
+        "source_file",
+        F.coalesce("problem", outcome).alias("outcome"),
+        (F.col("period") == UNKNOWN).alias("undated"),
+        "n_cells",
+        "n_unparsable",
+        F.when(F.col("n_cells") > 0, F.col("n_ragged")).otherwise(0).alias("n_ragged"),
+    )
+
+
+def reconcile_report_totals(reports: DataFrame) -> DataFrame:
+    """List the printed totals and subtotals that differ from the sum of the lines they cover.
+
+    A column's municipality lines are summed per state before the shuffle. What is compared within
+    a window is therefore only a file's printed totals and those sums.
+    """
+    is_checked = F.col("level").isin(*_CHECKED_LEVELS)
+    sums = (
+        ingest.labelled_lines(reports)
+        .where(F.col("is_leaf") | is_checked)
+        .withColumns(
+            {
+                "prefix": F.substring("municipality_code", 1, 2),
+                "line_no": F.when(is_checked, F.col("line_no")),
+            }
+        )
+        .transform(cells.unpivot_cells)
+        .transform(cells.parse_locale_numbers)
+        .groupBy("source_file", "line_no", "col_no", "level", "subgroup", "prefix")
+        .agg(F.sum("value").alias("stated"))
+    )
+
+    def leaves_sharing(digits: int) -> Column:
+        scope = Window.partitionBy("source_file", "col_no", F.substring("prefix", 1, digits))
+        return or_zero(F.sum(F.when(~is_checked, F.col("stated"))).over(scope))
+
+    whole_column = Window.partitionBy("source_file", "col_no")
+    computed = (
+        F.when(F.col("level") == "total", F.col("all_leaves"))
+        .when(F.col("level") == "region", leaves_sharing(digits=1))
+        .otherwise(leaves_sharing(digits=2))
+    )
+    all_leaves = or_zero(F.sum(F.when(~is_checked, F.col("stated"))).over(whole_column))
+    return (
+        sums.withColumn("all_leaves", all_leaves)
+        .withColumn("computed", computed.cast(_CHECKED_SUM))
+        .where(is_checked & (F.col("stated") != F.col("computed")))
+        .withColumn("difference", (F.col("stated") - F.col("computed")).cast(_CHECKED_SUM))
+        .drop("prefix", "all_leaves")
+    )
+
+
+def header_drift(reports: DataFrame) -> DataFrame:
+    """List the subgroups 'added' to or 'removed' from a feed's reports since its previous month.
+
+    A month's headings are pooled over its downloads, and months without any cell are passed over.
+    """
+    feed = ["feed_id", "measure"]
+    dated = ingest.loadable_reports(reports).where(F.col("period") != UNKNOWN)
+    headings = materialize(ingest.leaf_cells(dated).select(*feed, "period", "subgroup").distinct())
+
+    def with_neighbours(rows: DataFrame, by: list[str], earlier: str, later: str) -> DataFrame:
+        months = Window.partitionBy(*by).orderBy("period")
+        return rows.withColumns(
+            {earlier: F.lag("period").over(months), later: F.lead("period").over(months)}
+        )
+
+    def change(kind: str, period: str, previous: str) -> Column:
+        return F.struct(
+            F.col(period).alias("period"),
+            F.col(previous).alias("previous_period"),
+            "subgroup",
+            F.lit(kind).alias("change"),
+        )
+
+    months = with_neighbours(headings.drop("subgroup").distinct(), feed, "before", "after")
+    sightings = with_neighbours(headings, [*feed, "subgroup"], "last_seen", "next_seen")
+    is_new = F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("last_seen"))
+    is_last = F.col("after").isNotNull() & ~F.col("after").eqNullSafe(F.col("next_seen"))
+    changes = F.array(
+        F.when(is_new, change("added", "period", previous="before")),
+        F.when(is_last, change("removed", "after", previous="period")),
+    )
+    return sightings.join(months, [*feed, "period"]).select(
+        *feed, F.inline(F.array_compact(changes))
+    )

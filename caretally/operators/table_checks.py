@@ -1,0 +1,115 @@
+"""Checks on loaded rows: the audit trail, the table's grain, and what a merge would lose."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from caretally.functions.measures import or_zero, total_amount, total_quantity
+from caretally.operators.merge import consolidate
+from caretally.operators.scaling import broadcast_if_small
+from caretally.schemas import AMOUNT, FACT_KEY, MEASURES, NAME_KEY, QUANTITY
+
+_LOADED_FILE = ["load_id", "source_file"]
+
+
+def load_audit(half_rows: DataFrame) -> DataFrame:
+    """Make the audit entries for unmerged half rows: one per load and file, with its row count."""
+    return half_rows.groupBy(*_LOADED_FILE, "measure", "period").agg(
+        F.count("*").alias("rows_loaded"), F.max("loaded_at").alias("loaded_at")
+    )
+
+
+def reconcile_load_audit(half_rows: DataFrame, audit: DataFrame) -> DataFrame:
+    """List the loaded files whose audit entries do not agree with the rows that are stored."""
+    stored = half_rows.groupBy(*_LOADED_FILE).agg(F.count("*").alias("rows_stored"))
+    logged = audit.groupBy(*_LOADED_FILE).agg(
+        F.count("*").alias("n_entries"), F.max_by("rows_loaded", "audit_id").alias("rows_claimed")
+    )
+    problem = (
+        F.when(F.col("n_entries") == 0, "not_audited")
+        .when(F.col("rows_stored") == 0, "no_rows")
+        .when(F.col("n_entries") > 1, "audited_twice")
+        .when(F.col("rows_claimed").isNull(), "no_count")
+        .when(F.col("rows_claimed") != F.col("rows_stored"), "count_differs")
+    )
+    return (
+        stored.join(logged, _LOADED_FILE, "full")
+        .fillna(0, ["rows_stored", "n_entries"])
+        .withColumn("problem", problem)
+        .dropna(subset="problem")
+    )
+
+
+def fact_quality_profile(facts: DataFrame) -> DataFrame:
+    """Per month, count repeated and conflicting keys, and rows with doubtful figures or places."""
+    quantity, amount = or_zero(QUANTITY), or_zero(AMOUNT)
+    flaws = {
+        "n_null": F.col(QUANTITY).isNull() | F.col(AMOUNT).isNull(),
+        "n_negative": (quantity < 0) | (amount < 0),
+        "n_empty": (quantity == 0) & (amount == 0),
+        "n_one_sided": ((quantity > 0) & (amount == 0)) | ((quantity == 0) & (amount > 0)),
+        "n_unplaced": F.col("state").isNull() | (F.col("state") == ""),
+    }
+
+    def disagree(measure: str) -> Column:
+        positive = F.when(F.col(measure) > 0, F.col(measure))
+        return F.min(positive) < F.max(positive)
+
+    keys = facts.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("copies"),
+        (disagree(QUANTITY) | disagree(AMOUNT)).alias("conflicts"),
+        *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()],
+    )
+    return keys.groupBy("period").agg(
+        F.sum("copies").alias("n_rows"),
+        F.count("*").alias("n_keys"),
+        F.count_if(F.col("copies") > 1).alias("n_repeated_keys"),
+        F.count_if("conflicts").alias("n_conflicting_keys"),
+        *[F.sum(name).alias(name) for name in flaws],
+    )
+
+
+def name_key_collisions(half_rows: DataFrame) -> DataFrame:
+    """For each name that several codes share, compare a merge by code with one by name alone."""
+    shared_names = broadcast_if_small(
+        half_rows.select("municipality", "municipality_code")
+        .distinct()
+        .groupBy("municipality")
+        .agg(F.count("*").alias("n_codes"))
+        .where(F.col("n_codes") > 1)
+    )
+    affected = half_rows.join(shared_names, "municipality")
+
+    def merged_by(key: Sequence[str], suffix: str) -> DataFrame:
+        merged = consolidate(affected.select("half_id", *key, *MEASURES, "n_codes"), ["half_id"], key)
+        return merged.groupBy("municipality", "n_codes").agg(
+            F.count("*").alias(f"rows_by_{suffix}"),
+            total_quantity().alias(f"quantity_by_{suffix}"),
+            total_amount().alias(f"amount_by_{suffix}"),
+        )
+
+    both = merged_by(FACT_KEY, "code").join(merged_by(NAME_KEY, "name"), ["municipality", "n_codes"])
+    figures = [f"{figure}_by_{key}" for figure in ("rows", *MEASURES) for key in ("code", "name")]
+    return both.select("municipality", "n_codes", *figures)
+
+
+def unpaired_halves(half_rows: DataFrame) -> DataFrame:
+    """List the keys that were delivered for one measure, with any value, but never for the other."""
+    n_quantities = F.col("n_quantities")
+    return (
+        half_rows.where(F.col("measure").isin(*MEASURES))
+        .groupBy(*FACT_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("measure") == QUANTITY).alias("n_quantities"),
+            F.min("half_id").alias("first_half_id"),
+            F.min_by("source_file", "half_id").alias("source_file"),
+        )
+        .where((n_quantities == 0) | (n_quantities == F.col("n_rows")))
+        .select(
+            *FACT_KEY,
+            F.when(n_quantities == 0, QUANTITY).otherwise(AMOUNT).alias("missing_measure"),
+            *("n_rows", "first_half_id", "source_file"),
+        )
+    )
