@@ -45,10 +45,10 @@ def extreme_outliers(
     n: int = 10,
 ) -> DataFrame:
     """List the ``n`` largest facts beyond each measure's fence."""
+    carry = ["position", "fact_id", "municipality", "state", "region", "value"]
 
     def largest(measure: str) -> DataFrame:
         leaders = top(filter_active(facts, [measure]), n, [F.desc(measure), "fact_id"])
-        carry = ["position", "fact_id", "municipality", "state", "region", "value"]
         valued = leaders.withColumn("value", F.col(measure).cast(TOTAL))
         return positive_values(valued, [measure], carry)
 
@@ -57,8 +57,7 @@ def extreme_outliers(
         reduce(DataFrame.union, map(largest, measures))
         .join(F.broadcast(fences), "measure")
         .where(F.col("units") > F.col("limit"))
-        .withColumn("fence", from_units("fence"))
-        .drop("units", "limit")
+        .select("measure", *carry, from_units("fence").alias("fence"))
     )
 
 

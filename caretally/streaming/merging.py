@@ -26,7 +26,7 @@ _TOTALS = (
 
 
 def _half_row_fields(*names: str) -> StructType:
-    return StructType([HALF_ROWS[name] for name in names])
+    return StructType([HALF_ROWS[name] for name in names]).toNullable()
 
 
 def merged_table(spark: SparkSession, location: str) -> Table:
