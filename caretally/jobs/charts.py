@@ -26,7 +26,7 @@ _FROM_CUBE = {
     "stacked_region_series": summaries.stacked_region_series,
     "top_subgroups": rankings.top_subgroups,
 }
-CHARTS = (*_FROM_FACTS, *_FROM_CUBE)
+CHARTS = _FROM_FACTS | _FROM_CUBE
 
 
 def chart_cube(facts: DataFrame) -> DataFrame:
@@ -51,8 +51,7 @@ def publish_chart_tables(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     @inheritable_thread_target(spark)
     def publish(name: str, source: DataFrame) -> DataFrame:
-        chart = (_FROM_FACTS | _FROM_CUBE)[name](source)
-        return Table(spark, f"{folder}/{name}", chart.schema).replace(chart)
+        return chart_table(spark, folder, name).replace(CHARTS[name](source))
 
     with ThreadPoolExecutor(len(CHARTS)) as pool:
         running = {name: pool.submit(publish, name, facts) for name in _FROM_FACTS}
@@ -61,9 +60,6 @@ def publish_chart_tables(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
         return {name: job.result() for name, job in running.items()}
 
 
-def read_chart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the latest published version of one chart's table."""
-    parts = Table(spark, f"{folder}/{name}", schema=None).parts()
-    if not parts:
-        raise FileNotFoundError(f"No chart {name!r} has been published in {folder}.")
-    return spark.read.parquet(parts[0].folder)
+def chart_table(spark: SparkSession, folder: str, name: str) -> Table:
+    """Open the published table of one chart."""
+    return Table(spark, f"{folder}/{name}")

@@ -61,9 +61,8 @@ def load_saved_reports(geo: DataFrame, folder: str, store: Store) -> LoadResult:
 
 
 def _save(outcomes: DataFrame, folder: str) -> SaveResult:
-    saving = saving_report_files(outcomes, folder)
-    log = Table(outcomes.sparkSession, f"{folder}/_requests", saving.schema)
-    requests = log.replace(saving)
+    log = Table(outcomes.sparkSession, f"{folder}/_requests")
+    requests = log.replace(saving_report_files(outcomes, folder))
     failed = requests.where(F.col("response_id").isNull()).select(*REQUEST, "last_verdict")
     n_failed = failed.count()
     if n_failed:

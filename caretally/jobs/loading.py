@@ -38,8 +38,9 @@ def rows_to_store(
     A report is a far smaller thing to shuffle than its rows, so the clustering comes first.
     """
     tagged = ingest.loadable_reports(reports.select("source_file", "content"))
+    clustered = tagged.hint("rebalance", "period", "measure")
     now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-    return ingest.parse_tagged_reports(tagged.hint("rebalance", "period"), geo, framing).withColumns(
+    return ingest.parse_tagged_reports(clustered, geo, framing).withColumns(
         {"load_id": F.lit(load_id), "loaded_at": F.lit(now).cast("timestamp_ntz")}
     )
 
@@ -53,19 +54,24 @@ def append_reports(
     return store.facts.append(rows, clustered=True)
 
 
-def audit_rows(stored: DataFrame, store: Store) -> None:
-    """Append an audit entry for each file among some stored rows."""
-    _append_entries(load_audit(stored), store)
+def audit_rows(stored: DataFrame, store: Store) -> DataFrame:
+    """Append an audit entry for each file among some stored rows, and return the entries."""
+    return store.audit.append(_with_audit_ids(load_audit(stored), store))
 
 
 def full_refresh(reports: DataFrame, geo: DataFrame, store: Store) -> LoadResult:
-    """Replace the fact table by the reports' half rows. Without a report file it stays as it is."""
+    """Replace the fact table by the reports' half rows. Without a report file it stays as it is.
+
+    An audit table starts afresh too, or ``resume_load`` would skip files whose rows are gone.
+    """
     store.facts.create()
     if reports.select("source_file").where(has_extension(F.col("source_file"))).isEmpty():
         logger.warning("There is no report file, so the fact table was left untouched.")
         return LoadResult(0, summarise(store))
     load_id = store.next_load_id()
     stored = store.facts.replace(rows_to_store(reports, geo, load_id), clustered=True)
+    if store.audit.exists():
+        store.audit.replace(_with_audit_ids(load_audit(stored), store))
     return LoadResult(_record_rejected(reports, stored, store, load_id), summarise(store))
 
 
@@ -87,7 +93,7 @@ def audited_csv_load(reports: DataFrame, geo: DataFrame, store: Store) -> int:
     store.create()
     csv_files = reports.where(has_extension(F.col("source_file"), ("csv",)))
     load_id = store.next_load_id()
-    entries = _append_entries(load_audit(append_reports(csv_files, geo, store, STRICT)), store)
+    entries = audit_rows(append_reports(csv_files, geo, store, STRICT), store)
     return _record_rejected(csv_files, entries, store, load_id)
 
 
@@ -105,7 +111,7 @@ def resume_load(
     done = audited.union(unaudited.select("source_file"))
     added = append_reports(reports.join(done, "source_file", "anti"), geo, store, framing)
     entries = unaudited.join(reports, "source_file", "semi").unionByName(load_audit(added))
-    _append_entries(entries, store)
+    store.audit.append(_with_audit_ids(entries, store))
 
 
 def quarantine_reports(reports: DataFrame, store: Store) -> DataFrame:
@@ -123,11 +129,11 @@ def summarise(store: Store) -> dict[str, Any]:
     return summary
 
 
-def _append_entries(entries: DataFrame, store: Store) -> DataFrame:
+def _with_audit_ids(entries: DataFrame, store: Store) -> DataFrame:
     last_id = store.audit.read().agg(or_zero(F.max("audit_id"))).scalar()
     # The ids only have to be unique and above all earlier ones, which holds when tasks run again.
     audit_id = last_id + 1 + F.monotonically_increasing_id()
-    return store.audit.append(entries.repartition("source_file").withColumn("audit_id", audit_id))
+    return entries.repartition("source_file").withColumn("audit_id", audit_id)
 
 
 def _record_rejected(reports: DataFrame, loaded: DataFrame, store: Store, load_id: int) -> int:

@@ -31,10 +31,19 @@ SUMMARY_LINES = (
 JARQUE_BERA_LIMIT = 5.991
 
 
+def _varies(column: str) -> Column:
+    """Tell whether a group's values differ. Merged moments of equal values may miss 0 by a hair."""
+    return F.min(column) < F.max(column)
+
+
 def _moments() -> dict[str, Column]:
     """The statistics that a single pass gives, as aggregates over ``value``."""
     value, n = F.col("value"), F.count("*").cast("double")
-    constant = F.min("units") == F.max("units")
+
+    def defined_from(size: int, statistic: Column) -> Column:
+        return F.when(n >= size, F.when(_varies("units"), statistic).otherwise(0.0))
+
+    variance = defined_from(2, F.var_samp(value))
     # Spark gives the population forms, so both get the usual correction for a sample.
     skewness = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
     kurtosis = ((n + 1) * F.kurtosis(value) + 6) * (n - 1) / ((n - 2) * (n - 3))
@@ -45,11 +54,11 @@ def _moments() -> dict[str, Column]:
         "min": F.min(value),
         "max": F.max(value),
         "range": from_units(F.max("units") - F.min("units")),
-        "sd": F.sqrt(F.var_samp(value)),
-        "variance": F.var_samp(value),
-        "cv": 100 * F.sqrt(F.var_samp(value)) / from_units(F.avg("units")),
-        "skewness": F.when(n >= 3, F.when(constant, 0.0).otherwise(skewness)),
-        "kurtosis": F.when(n >= 4, F.when(constant, 0.0).otherwise(kurtosis)),
+        "sd": F.sqrt(variance),
+        "variance": variance,
+        "cv": 100 * F.sqrt(variance) / from_units(F.avg("units")),
+        "skewness": defined_from(3, skewness),
+        "kurtosis": defined_from(4, kurtosis),
     }
 
 
@@ -174,7 +183,7 @@ def normality_test(
     statistic = F.count("*") * (F.skewness("units") ** 2 + F.kurtosis("units") ** 2 / 4) / 6
     tested = (
         values.groupBy(*keys)
-        .agg(statistic.alias("statistic"), F.avg("units").alias("mean"))
+        .agg(F.when(_varies("units"), statistic).alias("statistic"), F.avg("units").alias("mean"))
         .dropna(subset="statistic")
         .withColumn("is_normal", F.col("statistic") <= JARQUE_BERA_LIMIT)
     )
@@ -202,7 +211,7 @@ def quantity_amount_correlation(
         .agg(
             F.count("*").alias("n"),
             (F.sum(amount) / F.sum(quantity)).alias("unit_cost"),
-            F.try_divide(covariance, F.var_pop(quantity)).alias("slope"),
-            F.try_divide(covariance, spread).alias("correlation"),
+            F.when(_varies(QUANTITY), covariance / F.var_pop(quantity)).alias("slope"),
+            F.when(_varies(QUANTITY) & _varies(AMOUNT), covariance / spread).alias("correlation"),
         )
     )

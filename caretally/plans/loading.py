@@ -49,5 +49,5 @@ def audited_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # All columns but loaded_at, which is the time of the run.
 AUDITED_FILES_SQL = f"""
 SELECT source_file, measure, period, count(*) AS rows_loaded, {TOTALS}
-FROM ({STRICT_HALF_ROWS_SQL}) GROUP BY ALL
+FROM ({STRICT_HALF_ROWS_SQL}) WHERE source_file LIKE '%.csv' GROUP BY ALL
 """

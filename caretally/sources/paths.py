@@ -1,16 +1,8 @@
 """Questions about locations, answered by whichever Hadoop file system the session uses for them."""
 
-from pyspark.sql import SparkSession
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+import re
 
-
-def _matches(spark: SparkSession, pattern: str):
-    file_system, path = _resolve(spark, pattern)
-    return file_system.globStatus(path) or ()
+from pyspark.sql import SparkSession
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -19,17 +11,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Tell whether a file or folder is there."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Tell whether a location is a Parquet file, or a folder of them with or without partitions."""
     if location.rstrip("/").endswith(".parquet"):
-        return exists(spark, location)
-    return any(_matches(spark, f"{location}/{files}") for files in ("*.parquet", "*=*/*.parquet"))
+        file_system, path = _resolve(spark, location)
+        return file_system.exists(path)
+    return any(_matches(spark, location, files) for files in ("*.parquet", "*=*/*.parquet"))
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
@@ -38,6 +25,17 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """List the locations that match a pattern, in name order."""
-    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List what matches a pattern within a folder, in name order. An absent folder has nothing."""
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(path) or ()

@@ -6,8 +6,8 @@ the job reads the table too. So every change goes into a numbered folder of its
     facts/write=000001-replace-/period=2024-01/part-....parquet
     facts/write=000002-periods-merged/period=2024-01/part-....parquet
 
-A folder counts once Spark has put its ``_SUCCESS`` marker there. Nothing is ever changed or removed,
-so a frame that was read earlier keeps showing the same rows. A table takes one writer at a time.
+A folder counts once Spark has put its ``_SUCCESS`` marker there. Nothing is ever changed or
+removed, so a frame that was read earlier keeps its rows. A table takes one writer at a time.
 """
 
 from collections.abc import Callable, Collection
@@ -25,6 +25,10 @@ _APPEND, _REPLACE, _REPLACE_PERIODS = "append", "replace", "periods"
 # The name under which Spark files an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows are brought together by these columns. Files are then few and large, and a filter on the
+# region can skip most of them. Spark splits whichever group is too large for one task.
+_CLUSTERING = ("period", "region")
+
 
 class _Write(NamedTuple):
     number: int
@@ -39,7 +43,7 @@ class _Write(NamedTuple):
 
 
 class Part(NamedTuple):
-    """A folder of current rows, with its period and the label of the write that made it."""
+    """A folder of rows, with its period and the label of the write that made it."""
 
     folder: str
     period: str | None
@@ -47,18 +51,23 @@ class Part(NamedTuple):
 
 
 class Table:
-    """A stored table with a declared schema, optionally partitioned by ``period``.
+    """A stored table, optionally partitioned by ``period``.
 
-    Rows are cast to the schema when written. Nullable columns may be left out, and a null in any
-    other column fails the write, which then leaves no trace in the table.
+    Rows are cast to the ``schema`` when written. Nullable columns may be left out, and a null in any
+    other column fails the write, which then leaves no trace in the table. Without a schema, rows
+    are stored as they come.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, by_period: bool = False
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str | None = None,
+        by_period: bool = False,
     ):
         self.spark = spark
         self.location = location
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.by_period = by_period
         self.after_write: Callable[[], None] | None = None
 
@@ -69,19 +78,18 @@ class Table:
     def create(self) -> None:
         """Store an empty table with the declared schema, unless the table exists."""
         if not self.exists():
-            self._save(self._empty(), self._next_folder(_REPLACE, ""), partitioned=False)
+            self._save(self._scan([], self.schema), _REPLACE, label="", partitioned=False)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """Return the rows as they are now, of all periods or some. An absent table is empty."""
         parts = [part for part in self.parts() if periods is None or part.period in periods]
-        return self._scan([part.folder for part in parts])
+        return self._scan(parts, self.schema)
 
     def append(self, rows: DataFrame, label: str = "", clustered: bool = False) -> DataFrame:
         """Add rows, and return them as read back.
 
-        ``label`` is a word by which ``parts`` and ``has_write`` know this write later. Rows are
-        brought together by period so that files are few and large; ``clustered`` says that the
-        caller has seen to that.
+        ``label`` is a word by which ``parts`` and ``has_write`` know this write later.
+        ``clustered`` says that the caller has already brought the rows of each period together.
         """
         return self._write(rows, _APPEND, label, clustered)
 
@@ -97,7 +105,7 @@ class Table:
 
     def has_write(self, label: str) -> bool:
         """Tell whether a write with this label has finished."""
-        return any(write.label == label for write in self._finished_writes())
+        return bool(paths.glob(self.spark, self.location, f"write=*-{label}/_SUCCESS"))
 
     def write_count(self) -> int:
         """Return how many writes have finished, the creation included."""
@@ -123,52 +131,51 @@ class Table:
         return [part.folder for part in written if part not in current]
 
     def _finished_writes(self) -> list[_Write]:
-        markers = paths.glob(self.spark, f"{self.location}/write=*/_SUCCESS")
+        markers = paths.glob(self.spark, self.location, "write=*/_SUCCESS")
         return sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
-    def _next_folder(self, mode: str, label: str) -> str:
-        started = paths.glob(self.spark, f"{self.location}/write=*")
-        number = max((_Write.at(folder).number + 1 for folder in started), default=0)
-        return f"{self.location}/write={number:06d}-{mode}-{label}"
-
     def _parts_of(self, write: _Write) -> list[Part]:
         if not self.by_period:
             return [Part(write.folder, None, write.label)]
         parts = []
-        for folder in paths.glob(self.spark, f"{write.folder}/period=*"):
+        for folder in paths.glob(self.spark, write.folder, "period=*"):
             period = unquote(folder.rpartition("/period=")[2])
             parts.append(Part(folder, "" if period == _EMPTY_PARTITION else period, write.label))
         return parts
 
-    def _empty(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(nulls)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._empty()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
-        rows = reader.parquet(*folders).select(self.schema.names)
-        return rows.fillna({"period": ""}) if self.by_period else rows
+    def _scan(self, parts: list[Part], schema: StructType | None) -> DataFrame:
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"There is no table at {self.location}.")
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls)
+        folders = [part.folder for part in parts]
+        rows = self.spark.read.load(folders, "parquet", schema, basePath=self.location)
+        rows = rows.select(schema.names) if schema else rows.drop("write")
+        return rows.fillna("", "period") if self.by_period else rows
 
     def _write(self, rows: DataFrame, mode: str, label: str, clustered: bool) -> DataFrame:
-        present = set(rows.columns)
-        rows = rows.select([_conformed(field, field.name in present) for field in self.schema])
+        if self.schema:
+            present = set(rows.columns)
+            rows = rows.select([_conformed(field, field.name in present) for field in self.schema])
         if self.by_period and not clustered:
-            rows = rows.hint("rebalance", "period")
-        folder = self._next_folder(mode, label)
-        self._save(rows, folder, self.by_period)
-        return self._scan([part.folder for part in self._parts_of(_Write.at(folder))])
+            rows = rows.hint("rebalance", *[name for name in _CLUSTERING if name in rows.columns])
+        write = self._save(rows, mode, label, self.by_period)
+        return self._scan(self._parts_of(write), rows.schema)
 
-    def _save(self, rows: DataFrame, folder: str, partitioned: bool) -> None:
+    def _save(self, rows: DataFrame, mode: str, label: str, partitioned: bool) -> _Write:
+        started = paths.glob(self.spark, self.location, "write=*")
+        number = max((_Write.at(folder).number + 1 for folder in started), default=0)
+        folder = f"{self.location}/write={number:06d}-{mode}-{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy="period" if partitioned else None)
         if self.after_write:
             self.after_write()
+        return _Write.at(folder)
 
 
 def periods_in(rows: DataFrame) -> set[str]:
-    """Return the periods that some rows touch. There are only as many as the table has folders."""
+    """Return the periods that some rows touch. There are only as many as a table has folders."""
     return {row["period"] for row in rows.select("period").distinct().collect()}
 
 

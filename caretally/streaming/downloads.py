@@ -9,7 +9,6 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from caretally.operators.responses import OK, VERDICTS, with_verdicts
 from caretally.schemas import AMOUNT, QUANTITY
@@ -29,7 +28,7 @@ _PAIRS = (
 
 def fetch_health_table(spark: SparkSession, location: str) -> Table:
     """Open the table with one row of counts per hour."""
-    return Table(spark, location, StructType.fromDDL(_HEALTH))
+    return Table(spark, location, _HEALTH)
 
 
 def stream_fetch_health(
@@ -53,7 +52,7 @@ def stream_fetch_health(
 
 def report_pairs_table(spark: SparkSession, location: str) -> Table:
     """Open the table with one row per pair of downloads."""
-    return Table(spark, location, StructType.fromDDL(_PAIRS))
+    return Table(spark, location, _PAIRS)
 
 
 def stream_report_pairs(

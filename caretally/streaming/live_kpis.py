@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from caretally.functions.measures import combined_totals, total_amount, total_quantity
 from caretally.schemas import AMOUNT, MEASURES, QUANTITY
@@ -19,7 +18,7 @@ _SCHEMA = (
 
 def live_kpis_table(spark: SparkSession, location: str) -> Table:
     """Open the table with one row of figures per month."""
-    return Table(spark, location, StructType.fromDDL(_SCHEMA))
+    return Table(spark, location, _SCHEMA)
 
 
 def stream_live_kpis(facts: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:

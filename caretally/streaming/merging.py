@@ -52,7 +52,7 @@ def stream_consolidate(
 
 def revised_totals_table(spark: SparkSession, location: str) -> Table:
     """Open the table of totals per state and month that ``stream_revised_totals`` keeps."""
-    return Table(spark, f"{location}/totals", StructType.fromDDL(_TOTALS))
+    return Table(spark, f"{location}/totals", _TOTALS)
 
 
 def stream_revised_totals(
@@ -61,7 +61,8 @@ def stream_revised_totals(
     """Keep totals per state and month in which each figure counts with its newest value."""
     spark = half_rows.sparkSession
     totals = revised_totals_table(spark, location)
-    figures = Table(spark, f"{location}/figures", _half_row_fields(*_FIGURE_COLUMNS), True)
+    schema = _half_row_fields(*_FIGURE_COLUMNS)
+    figures = Table(spark, f"{location}/figures", schema, by_period=True)
 
     def revise(batch: DataFrame, label: str) -> None:
         periods = periods_in(batch)
