@@ -1,4 +1,4 @@
-"""Questions about locations, answered by whichever Hadoop file system the session uses for them."""
+"""Locations, handled by whichever Hadoop file system the session uses for them."""
 
 import re
 
@@ -19,6 +19,12 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
     return any(_matches(spark, location, files) for files in ("*.parquet", "*=*/*.parquet"))
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, where they are absent."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """Return the size of a file, or of all files under a folder."""
     file_system, path = _resolve(spark, location)

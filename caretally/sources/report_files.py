@@ -95,6 +95,7 @@ def saving_report_files(reports: DataFrame, folder: str) -> DataFrame:
 
 def write_report_files(reports: DataFrame, folder: str) -> None:
     """Save every report as a UTF-8 file at its ``source_file`` path under a folder."""
+    paths.make_folder(reports.sparkSession, folder)
     saving = saving_report_files(reports.select("source_file", "content"), folder)
     saving.write.format("noop").mode("append").save()
 
