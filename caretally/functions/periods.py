@@ -56,3 +56,16 @@ def period_label(period: Column, separator: str = "/") -> Column:
     """Write a period like 'Fev/2024'."""
     name = F.get(F.lit(list(MONTH_NAMES)), month_of(period) - 1)
     return F.concat(name, F.lit(separator), F.substring(period, 1, 4))
+
+
+def hour_start(time: Column) -> Column:
+    """Cut a time without a zone down to its hour.
+
+    ``date_trunc`` would go through the session's zone, and shift the hour that summer time skips.
+    """
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
+def minute_start(time: Column) -> Column:
+    """Cut a time without a zone down to its minute."""
+    return hour_start(time) + F.make_dt_interval(mins=F.minute(time))

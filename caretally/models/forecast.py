@@ -5,12 +5,15 @@ has seen each calendar month twice at most, so the seasons are pooled over all m
 level is a median, because one-off campaigns and lost reports would drag a mean far off.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions.measures import or_zero
 from caretally.functions.periods import FIRST_PERIOD, add_months, month_of, month_range
-from caretally.operators.filters import Selection, filter_facts
 from caretally.operators.scaling import broadcast_if_small, materialize
+from caretally.operators.trends import monthly_series
 from caretally.schemas import QUANTITY
 
 MIN_TRAINING_MONTHS = 6
@@ -37,24 +40,27 @@ def demand_forecast(
     if horizon < 1:
         raise ValueError("The horizon must be at least one month.")
     ahead = [add_months(last_training_period, step + 1) for step in range(horizon)]
-    series = materialize(_series(facts, month_range(first_period, ahead[-1]), last_training_period))
+    series = materialize(_series(facts, month_range(first_period, last_training_period), ahead))
 
     def season(month: Column) -> Column:
-        return F.coalesce(F.try_element_at("seasons", month), F.lit(0.0))
+        return or_zero(F.try_element_at("seasons", month))
 
-    def adjusted(month: Column) -> Column:
-        demand = month["demand"]
-        return F.when(demand > 0, F.log1p(demand) - season(month["month"])).otherwise(0.0)
+    def adjusted(seen: Column) -> Column:
+        demand = seen["demand"]
+        return F.when(demand > 0, F.log1p(demand) - season(seen["month"])).otherwise(0.0)
 
-    level, period = F.col("level"), F.col("period")
+    recent = F.transform(F.slice("history", 1, _LEVEL_MONTHS), adjusted)
+    level, period = F.col("level"), F.get(F.lit(ahead), F.col("step"))
     expected = F.greatest(F.expm1(level + season(month_of(period))), F.lit(0.0))
     return (
         series.join(broadcast_if_small(_seasons(series)), "subgroup", "left")
-        .withColumn("level", _median(F.transform(F.slice("history", 1, _LEVEL_MONTHS), adjusted)))
-        .withColumn("period", F.explode(F.lit(ahead)))
+        .withColumn("level", _median(recent))
+        .select("*", F.posexplode("later").alias("step", "actual"))
         .select(
-            *("municipality_code", "subgroup", "period"),
-            F.try_element_at("later", period).alias("actual"),
+            "municipality_code",
+            "subgroup",
+            period.alias("period"),
+            "actual",
             F.col("history")[0]["demand"].alias("baseline"),
             F.when(level > 0, expected).otherwise(0.0).alias("forecast"),
         )
@@ -70,25 +76,21 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     return forecasts.agg(F.count("actual").alias("n"), error("forecast"), error("baseline"))
 
 
-def _series(facts: DataFrame, periods: tuple[str, ...], last_training_period: str) -> DataFrame:
-    """Return a row per series: its training ``history``, newest first, and its ``later`` demand.
-
-    Facts are summed per month first, so neither collection outgrows the calendar.
-    """
-    period = F.col("period")
-    trains = period <= last_training_period
-    known = F.when(trains, F.struct(period, month_of(period).alias("month"), "demand"))
-    held_back = F.when(~trains, F.struct(period, "demand"))
+def _series(facts: DataFrame, training: Sequence[str], ahead: Sequence[str]) -> DataFrame:
+    """Return a row per series: its training ``history``, newest first, and its ``later`` demand."""
+    demand = F.greatest(QUANTITY, F.lit(0))
+    months = F.lit([int(period[5:]) for period in training]).cast("array<int>").alias("month")
+    seen = F.arrays_zip(months, F.slice("volumes", 1, len(training)).alias("demand"))
     return (
-        filter_facts(facts, Selection(periods=periods), known=["municipality_code"])
-        .groupBy("municipality_code", "subgroup", "period")
-        .agg(F.sum(F.greatest(QUANTITY, F.lit(0))).alias("demand"))
-        .groupBy("municipality_code", "subgroup")
-        .agg(
-            F.sort_array(F.collect_list(known), asc=False).alias("history"),
-            F.map_from_entries(F.collect_list(held_back)).alias("later"),
+        monthly_series(facts, demand, [*training, *ahead])
+        .withColumns(
+            {
+                "history": F.reverse(F.filter(seen, lambda month: month["demand"].isNotNull())),
+                "later": F.slice("volumes", len(training) + 1, len(ahead)),
+            }
         )
         .where(F.size("history") >= MIN_TRAINING_MONTHS)
+        .drop("volumes")
     )
 
 
@@ -97,18 +99,24 @@ def _seasons(series: DataFrame) -> DataFrame:
     active = F.filter("history", lambda month: month["demand"] > 0)
     deviation = F.log1p("demand") - F.log1p("usual")
     capped = F.greatest(F.least(deviation, F.lit(_MAX_DEVIATION)), F.lit(-_MAX_DEVIATION))
+    # A decimal sum does not depend on the order of the rows, so forecasts repeat to the last digit.
+    effect = F.sum(capped.cast("decimal(7,6)")).cast("double") / (F.count("*") + _SEASON_PRIOR)
     return (
         series.select("subgroup", active.alias("active"))
         .withColumn("usual", _median(F.col("active.demand")))
         .select("subgroup", "usual", F.inline_outer("active"))
         .dropna(subset="month")
         .groupBy("subgroup", "month")
-        .agg((F.sum(capped) / (F.count("*") + _SEASON_PRIOR)).alias("effect"))
+        .agg(effect.alias("effect"))
         .groupBy("subgroup")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "effect"))).alias("seasons"))
     )
 
 
 def _median(values: Column) -> Column:
-    ordered, size = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+
+    # Passing the array through a lambda has it computed and sorted once, not once per use.
+    return F.transform(F.array(F.sort_array(values)), lambda v: F.when(F.size(v) > 0, middle(v)))[0]

@@ -1,12 +1,13 @@
 """The download log: which responses hold a usable report, and which reports are still missing."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.file_names import saved_report_path, source_code
-from caretally.functions.measures import or_zero
 from caretally.functions.periods import CALENDAR, period_label
 from caretally.schemas import MEASURES
 
@@ -18,7 +19,7 @@ VERDICTS = (OK, "http_error", "server_error", "too_small", "no_data")
 # What the publisher's server prints when it fails, when it cuts a report short, and in any report.
 SERVER_ERROR_MARKS = ("EConvertError", "not a valid integer", "Tabela de conversao nao encontrada")
 TRUNCATION_MARK = "VEJA A"
-DATA_MARK = "(?i)munic"
+DATA_MARK = "Munic"
 
 # Shorter pages are menus or error pages.
 MIN_RESPONSE_CHARS = 5000
@@ -35,27 +36,27 @@ def _recency() -> Column:
 def with_verdicts(responses: DataFrame, min_chars: int = MIN_RESPONSE_CHARS) -> DataFrame:
     """Add ``n_chars``, ``verdict`` and ``maybe_truncated`` to every row of the log.
 
-    The server answers many failures with status 200, so the page itself has to be checked.
+    The server answers many failures with status 200, so the page itself has to be checked. Pages
+    are Latin-1, where a byte is a character, so nearly all can be judged without decoding them.
     """
-    text = F.col("text")
-    n_chars = or_zero(F.octet_length("body"))
+    body = F.coalesce("body", F.lit(b""))
+
+    def has_any(*marks: str) -> Column:
+        return reduce(or_, [F.contains(body, F.lit(mark.encode("latin-1"))) for mark in marks])
+
     verdict = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(text.rlike("|".join(SERVER_ERROR_MARKS)), "server_error")
-        .when(n_chars < min_chars, "too_small")
-        .when(text.rlike(DATA_MARK), OK)
+        .when(has_any(*SERVER_ERROR_MARKS), "server_error")
+        .when(F.length(body) < min_chars, "too_small")
+        .when(has_any(DATA_MARK) | _text(body).rlike(f"(?i){DATA_MARK}"), OK)
         .otherwise("no_data")
     )
-    return (
-        responses.withColumn("text", F.coalesce(_text(F.col("body")), F.lit("")))
-        .withColumns(
-            {
-                "n_chars": n_chars.cast("long"),
-                "verdict": verdict,
-                "maybe_truncated": text.contains(TRUNCATION_MARK),
-            }
-        )
-        .drop("text")
+    return responses.withColumns(
+        {
+            "n_chars": F.length(body).cast("long"),
+            "verdict": verdict,
+            "maybe_truncated": has_any(TRUNCATION_MARK),
+        }
     )
 
 

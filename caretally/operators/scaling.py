@@ -18,6 +18,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def fits_broadcast(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a materialized frame, and tell whether every executor can hold a copy of it."""
+    row_bytes = F.lit(_FIXED_FIELD_BYTES * len(stored.columns))
+    for field in stored.schema:
+        if not isinstance(field.dataType, NumericType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute a frame, measure it, and mark it for broadcast only if it is small.
 
@@ -26,21 +35,25 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     its skewed partitions.
     """
     stored = materialize(frame)
-    row_bytes = F.lit(_FIXED_FIELD_BYTES * len(stored.columns))
-    for field in stored.schema:
-        if not isinstance(field.dataType, NumericType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(stored) if fits_broadcast(stored, max_bytes) else stored
+
+
+def same_key(left: Column, right: Column) -> Column:
+    """Make the join condition for two structs of key columns, in which a null matches a null.
+
+    Spark would turn each column into two join keys. Here it shuffles, sorts and looks up a single
+    hash, and compares the keys themselves only where their hashes are equal.
+    """
+    return (F.xxhash64(left) == F.xxhash64(right)) & left.between(right, right)
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on equal keys, where a null matches a null. The result has the left side's keys."""
-    renamed = {key: f"right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    key = F.struct(*keys)
+    keyed = right.withColumn("right_key", key).drop(*keys)
+    return left.join(keyed, same_key(key, F.col("right_key")), how).drop("right_key")
 
 
 def sum_before(value: Column | str, window: WindowSpec) -> Column:

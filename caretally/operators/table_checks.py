@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.measures import or_zero, total_amount, total_quantity
 from caretally.operators.merge import consolidate
-from caretally.operators.scaling import broadcast_if_small
+from caretally.operators.scaling import fits_broadcast, materialize
 from caretally.schemas import AMOUNT, FACT_KEY, MEASURES, NAME_KEY, QUANTITY
 
 _LOADED_FILE = ["load_id", "source_file"]
@@ -72,26 +72,31 @@ def fact_quality_profile(facts: DataFrame) -> DataFrame:
 
 def name_key_collisions(half_rows: DataFrame) -> DataFrame:
     """For each name that several codes share, compare a merge by code with one by name alone."""
-    shared_names = broadcast_if_small(
+    shared_names = materialize(
         half_rows.select("municipality", "municipality_code")
         .distinct()
         .groupBy("municipality")
         .agg(F.count("*").alias("n_codes"))
         .where(F.col("n_codes") > 1)
     )
-    affected = half_rows.join(shared_names, "municipality")
+    # Dropping the other names early saves most of the work, but is not worth a shuffle by name.
+    if fits_broadcast(shared_names):
+        half_rows = half_rows.join(F.broadcast(shared_names), "municipality", "semi")
 
     def merged_by(key: Sequence[str], suffix: str) -> DataFrame:
-        merged = consolidate(affected.select("half_id", *key, *MEASURES, "n_codes"), ["half_id"], key)
-        return merged.groupBy("municipality", "n_codes").agg(
+        merged = consolidate(half_rows.select("half_id", *key, *MEASURES), ["half_id"], key)
+        return merged.groupBy("municipality").agg(
             F.count("*").alias(f"rows_by_{suffix}"),
             total_quantity().alias(f"quantity_by_{suffix}"),
             total_amount().alias(f"amount_by_{suffix}"),
         )
 
-    both = merged_by(FACT_KEY, "code").join(merged_by(NAME_KEY, "name"), ["municipality", "n_codes"])
     figures = [f"{figure}_by_{key}" for figure in ("rows", *MEASURES) for key in ("code", "name")]
-    return both.select("municipality", "n_codes", *figures)
+    return (
+        shared_names.join(merged_by(FACT_KEY, "code"), "municipality")
+        .join(merged_by(NAME_KEY, "name"), "municipality")
+        .select("municipality", "n_codes", *figures)
+    )
 
 
 def unpaired_halves(half_rows: DataFrame) -> DataFrame:

@@ -5,12 +5,20 @@ Facts are summed per month first, so a window never holds more rows than the cal
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.functions.measures import total_quantity
+from caretally.functions.measures import or_zero, total_quantity
 from caretally.functions.numbers import percentage
-from caretally.functions.periods import CALENDAR, month_index, month_of, year_of
+from caretally.functions.periods import (
+    CALENDAR,
+    FIRST_PERIOD,
+    LAST_PERIOD,
+    month_index,
+    month_of,
+    month_range,
+    year_of,
+)
 from caretally.operators.filters import Selection, filter_facts
 from caretally.schemas import QUANTITY
 
@@ -84,32 +92,45 @@ def weighted_moving_average(
     )
 
 
+def monthly_series(facts: DataFrame, volume: Column, periods: Sequence[str]) -> DataFrame:
+    """Sum a volume per municipality code and subgroup into an array of ``volumes``, one per period.
+
+    A period without rows has a null. The whole series comes out of a single aggregation, where
+    summing by month and then ordering the months would shuffle nearly every fact twice.
+    """
+    volumes = [F.sum(F.when(F.col("period") == period, volume)) for period in periods]
+    return (
+        filter_facts(facts, Selection(periods=periods), known=["municipality_code"])
+        .groupBy("municipality_code", "subgroup")
+        .agg(F.array(volumes).alias("volumes"))
+    )
+
+
 def monthly_change_alerts(
     facts: DataFrame,
     min_previous: int = 100,
     min_change_pct: int = 50,
-    periods: Sequence[str] = CALENDAR,
+    start: str = FIRST_PERIOD,
+    end: str = LAST_PERIOD,
 ) -> DataFrame:
     """Flag where a municipality's volume in a subgroup rose or fell sharply from the month before.
 
     A month without rows is more likely a missing report than a zero, and raises no alert.
     """
-    series = ("municipality_code", "subgroup")
-    month_before = (
-        Window.partitionBy(*series).orderBy(month_index(F.col("period"))).rangeBetween(-1, -1)
-    )
-    previous = F.col("previous_quantity")
+    periods = month_range(start, end)
+    previous = F.get("volumes", F.col("month") - 1)
     change = F.col(QUANTITY) - previous
     return (
-        filter_facts(facts, Selection(periods=periods), known=["municipality_code"])
-        .groupBy(*series, "period")
-        .agg(total_quantity().alias(QUANTITY))
-        .withColumn("previous_quantity", F.max(QUANTITY).over(month_before))
+        monthly_series(facts, or_zero(QUANTITY), periods)
+        .select("*", F.posexplode("volumes").alias("month", QUANTITY))
         .where((previous >= min_previous) & (F.abs(change) * 100 >= previous * min_change_pct))
-        .withColumns(
-            {
-                "direction": F.when(change > 0, "rise").otherwise("fall"),
-                "change_pct": percentage(change, previous),
-            }
+        .select(
+            "municipality_code",
+            "subgroup",
+            F.get(F.lit(list(periods)), F.col("month")).alias("period"),
+            QUANTITY,
+            previous.alias("previous_quantity"),
+            F.when(change > 0, "rise").otherwise("fall").alias("direction"),
+            percentage(change, previous).alias("change_pct"),
         )
     )

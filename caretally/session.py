@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Writes are clustered by month, so a task needs few open files and no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,9 @@ from caretally.sources import paths
 # Below this much Parquet per core, Spark's file splitting leaves cores without a task.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
+# Left to itself, a file stream passes over files that are dated a week before the newest one.
+ACCEPT_LATE_FILES = {"maxFileAge": "36500d"}
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Return where a folder of input tables keeps the one with this name."""
@@ -41,7 +44,7 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder in which Parquet files of the input table with this name keep landing."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**ACCEPT_LATE_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.file_names import REPORT_EXTENSIONS
 from caretally.sources import paths
-from caretally.sources.inputs import read_input
+from caretally.sources.inputs import ACCEPT_LATE_FILES, read_input
 
 ENCODINGS = ("utf-8", "latin-1")
 
@@ -31,7 +31,8 @@ def scan_reports(spark: SparkSession, folder: str, encoding: str = "utf-8") -> D
 
 def stream_reports(spark: SparkSession, folder: str, encoding: str = "utf-8") -> DataFrame:
     """Follow a folder in which report files keep landing. Rows are those of ``scan_reports``."""
-    files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+    reader = spark.readStream.options(**_FILE_OPTIONS, **ACCEPT_LATE_FILES)
+    files = reader.load(folder, format="binaryFile", schema=_FILE_SCHEMA)
     return _decoded(files, paths.qualified(spark, folder), encoding)
 
 

@@ -6,14 +6,15 @@ Pages are judged and dropped before any shuffle, so the state holds a few number
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caretally.functions.periods import hour_start
 from caretally.operators.responses import OK, VERDICTS, with_verdicts
 from caretally.schemas import AMOUNT, QUANTITY
 from caretally.sources.table import Table
-from caretally.streaming.runner import add_to_counters, first_sightings, start
+from caretally.streaming.runner import add_to_counters, first_sightings, start, without_copies
 
 MAX_PAIR_GAP = timedelta(hours=24)
 
@@ -36,7 +37,7 @@ def stream_fetch_health(
 ) -> StreamingQuery:
     """Keep hourly counts of attempts, retries and verdicts, counting each response once."""
     table = fetch_health_table(responses.sparkSession, location)
-    judged = with_verdicts(responses).withColumn("hour_start", _hour_start(F.col("fetched_at")))
+    judged = with_verdicts(responses).withColumn("hour_start", hour_start(F.col("fetched_at")))
     news = first_sightings(judged, ["response_id", "hour_start", "attempt", "verdict"])
 
     def add(batch: DataFrame, label: str) -> None:
@@ -73,7 +74,7 @@ def stream_report_pairs(
             with_verdicts(responses.where(F.col("measure") == measure))
             .where(F.col("verdict") == OK)
             .select("feed_id", "period", "response_id", "fetched_at")
-            .dropDuplicates(["response_id"])
+            .transform(without_copies, ["response_id"])
             .withColumn("day", F.col("fetched_at").cast("date"))
             .withColumnsRenamed({"response_id": f"{measure}_response_id", "fetched_at": measure})
         )
@@ -88,8 +89,3 @@ def stream_report_pairs(
         .withColumn("ready_at", F.greatest(QUANTITY, AMOUNT))
     )
     return start(pairs, table, table.append, interval)
-
-
-def _hour_start(time: Column) -> Column:
-    # date_trunc would pass through the session's time zone, and shift the hour that summer skips.
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caretally.sources.table import Table
 
+_SLICES = 4096
+
 
 def start(
     stream: DataFrame,
@@ -63,6 +65,16 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], *figures: Column) ->
     )
 
 
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key in 'append' mode, which a join of streams needs.
+
+    A first pass thins the copies out within slices of the input, so that at most one per slice
+    reaches the single task that decides.
+    """
+    sliced = stream.withColumn("slice", F.spark_partition_id() % _SLICES)
+    return sliced.dropDuplicates([*keys, "slice"]).drop("slice").dropDuplicates(list(keys))
+
+
 def add_to_counters(table: Table, increments: DataFrame, key: str, label: str) -> None:
     """Add increments to a small table of counters that has one row per ``key``."""
     counters = [F.sum(name).alias(name) for name in table.schema.names if name != key]

@@ -1,5 +1,6 @@
 """Every stream ends with the batch answer, whatever the order, batching and stops."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -42,7 +43,11 @@ def deliver(spark, awkward_dir, tmp_path, monkeypatch):
 
         def land(number: int) -> None:
             part = rows.take(list(range(number % INSTALMENTS, rows.num_rows, INSTALMENTS)))
-            pq.write_table(part, inbox / f"{number}.parquet")
+            path = inbox / f"{number}.parquet"
+            pq.write_table(part, path)
+            # Each file is dated a month before the last, as if it had been held up on its way.
+            dated = path.stat().st_mtime - timedelta(days=30 * number).total_seconds()
+            os.utime(path, (dated, dated))
 
         def drain() -> None:
             start(stream_input(spark, str(inbox), name, files_per_batch=1), target).awaitTermination()
