@@ -43,8 +43,7 @@ def period_in_name(path: Column) -> Column:
     name = _base_name(path)
 
     named = F.regexp_substr(name, F.lit(_NAMED_MONTH))
-    month_names = F.lit([month.lower() for month in MONTH_NAMES])
-    month = F.array_position(month_names, F.lower(F.substring(named, 1, 3)))
+    month = F.array_position(F.array([named.rlike(f"(?i){word}") for word in MONTH_NAMES]), True)
     from_named = F.concat(F.substring(named, -4, 4), F.lit("-"), F.lpad(month, 2, "0"))
 
     from_numeric = F.translate(F.regexp_substr(name, F.lit(_YEAR_AND_MONTH)), "_", "-")

@@ -17,7 +17,10 @@ from caretally.schemas import QUANTITY
 
 GROUP_CHARS = 2
 
+Points = list[list[float]]
+
 _SEED_CANDIDATES = 256
+_MAX_STEPS = 500
 _RESULT_SCHEMA = "municipality_code string, total_quantity long, cluster int, distance double"
 
 
@@ -48,17 +51,7 @@ def municipality_clusters(facts: DataFrame, k: int = 5, tolerance: float = 0.005
     if not centres:
         return facts.sparkSession.createDataFrame([], _RESULT_SCHEMA)
 
-    means, _ = _regroup(profiles, centres, previous=centres)
-    while True:
-        if None in means:
-            centres = _refill(profiles, centres, empty=means.index(None))
-            means, _ = _regroup(profiles, centres, previous=centres)
-            continue
-        next_means, moved = _regroup(profiles, means, previous=centres)
-        if moved <= tolerance:
-            break
-        centres, means = means, next_means
-
+    centres, means = _refine(profiles, centres, tolerance)
     distance = F.sqrt(F.element_at(_squared_distances(means), F.col("cluster")))
     return (
         profiles.withColumn("cluster", _nearest(centres))
@@ -67,7 +60,7 @@ def municipality_clusters(facts: DataFrame, k: int = 5, tolerance: float = 0.005
     )
 
 
-def _squared_distances(centres: list[list[float]]) -> Column:
+def _squared_distances(centres: Points) -> Column:
     def to_centre(centre: Column) -> Column:
         squares = F.zip_with("profile", centre, lambda x, y: (x - y) * (x - y))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
@@ -75,12 +68,12 @@ def _squared_distances(centres: list[list[float]]) -> Column:
     return F.transform(F.from_json(F.lit(str(centres)), "array<array<double>>"), to_centre)
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _nearest(centres: Points) -> Column:
     distances = _squared_distances(centres)
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _seeds(profiles: DataFrame, k: int) -> list[list[float]]:
+def _seeds(profiles: DataFrame, k: int) -> Points:
     """From a small sample of distinct profiles, add whichever lowers the error most, k times."""
     distinct = profiles.select("profile").distinct()
     sample = sample_rows(distinct, max(k, _SEED_CANDIDATES), identity=["profile"]).collect()
@@ -95,8 +88,22 @@ def _seeds(profiles: DataFrame, k: int) -> list[list[float]]:
     return points[chosen].tolist()
 
 
+def _refine(profiles: DataFrame, centres: Points, tolerance: float) -> tuple[Points, Points]:
+    """Return centres that give a stable grouping, and the means of those groups."""
+    previous = None
+    for _ in range(_MAX_STEPS):
+        means, moved = _regroup(profiles, centres, previous or centres)
+        if None in means:
+            previous, centres = None, _refill(profiles, centres, empty=means.index(None))
+        elif previous and moved <= tolerance:
+            return previous, centres
+        else:
+            previous, centres = centres, means
+    raise RuntimeError(f"The peer groups did not settle within {_MAX_STEPS} steps.")
+
+
 def _regroup(
-    profiles: DataFrame, centres: list[list[float]], previous: list[list[float]]
+    profiles: DataFrame, centres: Points, previous: Points
 ) -> tuple[list[list[float] | None], float]:
     """Return the mean of the profiles nearest to each centre, and the share that changed group."""
     shares = [F.col("profile")[i].cast("decimal(18,17)") for i in range(len(centres[0]))]
@@ -115,7 +122,7 @@ def _regroup(
     return [means.get(number + 1) for number in range(len(centres))], moved
 
 
-def _refill(profiles: DataFrame, centres: list[list[float]], empty: int) -> list[list[float]]:
+def _refill(profiles: DataFrame, centres: Points, empty: int) -> Points:
     """Move a centre that has no members to the profile that is served worst."""
     worst = F.max(F.struct(F.array_min(_squared_distances(centres)), "profile"))["profile"]
     return [*centres[:empty], profiles.agg(worst).first()[0], *centres[empty + 1 :]]

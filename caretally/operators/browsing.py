@@ -61,7 +61,7 @@ def dimension_values(facts: DataFrame) -> DataFrame:
 
 
 def states_in_regions(facts: DataFrame, regions: Sequence[str] = ()) -> DataFrame:
-    """List the sorted states stored under the chosen regions, or all known ones without a choice."""
+    """List the states stored under the chosen regions, or all known ones without a choice."""
     offered = F.col("region").isin(*regions) if regions else is_known("state")
     return with_position(facts.where(offered).select("state").dropna().distinct(), ["state"])
 

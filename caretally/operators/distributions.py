@@ -28,7 +28,7 @@ def histogram(facts: DataFrame, measures: Sequence[str] = MEASURES, bins: int =
     whole_measure = Window.partitionBy("measure")
     mean = F.sum("sum").over(whole_measure) / F.sum("n").over(whole_measure)
     return _count_in_bins(values, marks.drop("n"), bins).select(
-        *("measure", "bin", "lower_edge", "upper_edge", "n"),
+        "measure", "bin", "lower_edge", "upper_edge", "n",
         from_units(mean).alias("mean"),
         from_units("median").alias("median"),
     )
@@ -48,7 +48,7 @@ def sampled_histogram(
         .agg(F.min("units").alias("lowest"), F.max("units").alias("highest"))
     )
     return _count_in_bins(_sampled_values(facts, measures, size, seed), bounds, bins).select(
-        *("measure", "bin", "lower_edge", "upper_edge"),
+        "measure", "bin", "lower_edge", "upper_edge",
         _sample_size(),
         F.col("n").alias("n_sampled"),
     )

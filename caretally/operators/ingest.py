@@ -48,7 +48,9 @@ def leaf_cells(reports: DataFrame, framing: Framing = LENIENT) -> DataFrame:
     return cells.unpivot_cells(cells.keep_leaf_rows(labelled_lines(reports, framing)))
 
 
-def parse_tagged_reports(tagged: DataFrame, geo: DataFrame, framing: Framing = LENIENT) -> DataFrame:
+def parse_tagged_reports(
+    tagged: DataFrame, geo: DataFrame, framing: Framing = LENIENT
+) -> DataFrame:
     """Parse reports whose ``measure`` and ``period`` are known into one half row per cell."""
     return (
         labelled_lines(tagged, framing)

@@ -86,23 +86,21 @@ def reconcile_report_totals(reports: DataFrame) -> DataFrame:
         .agg(F.sum("value").alias("stated"))
     )
 
-    def leaves_sharing(digits: int) -> Column:
-        scope = Window.partitionBy("source_file", "col_no", F.substring("prefix", 1, digits))
-        return or_zero(F.sum(F.when(~is_checked, F.col("stated"))).over(scope))
+    def leaves_sharing(*scope: Column | str) -> Column:
+        window = Window.partitionBy("source_file", "col_no", *scope)
+        return or_zero(F.sum(F.when(~is_checked, F.col("stated"))).over(window))
 
-    whole_column = Window.partitionBy("source_file", "col_no")
+    region_digit = F.substring("prefix", 1, 1)
     computed = (
-        F.when(F.col("level") == "total", F.col("all_leaves"))
-        .when(F.col("level") == "region", leaves_sharing(digits=1))
-        .otherwise(leaves_sharing(digits=2))
+        F.when(F.col("level") == "total", leaves_sharing())
+        .when(F.col("level") == "region", leaves_sharing(region_digit))
+        .otherwise(leaves_sharing("prefix"))
     )
-    all_leaves = or_zero(F.sum(F.when(~is_checked, F.col("stated"))).over(whole_column))
     return (
-        sums.withColumn("all_leaves", all_leaves)
-        .withColumn("computed", computed.cast(_CHECKED_SUM))
+        sums.withColumn("computed", computed.cast(_CHECKED_SUM))
         .where(is_checked & (F.col("stated") != F.col("computed")))
         .withColumn("difference", (F.col("stated") - F.col("computed")).cast(_CHECKED_SUM))
-        .drop("prefix", "all_leaves")
+        .drop("prefix")
     )
 
 

@@ -112,7 +112,7 @@ def _runs_within_minutes(half_rows: DataFrame) -> DataFrame:
 
 
 def _link_minutes(runs: DataFrame) -> DataFrame:
-    """For each minute in which a changing figure starts a version, tell what is before and after."""
+    """Tell what precedes and follows each minute in which a changing figure starts a version."""
     later_run = F.when(F.col("previous").isNotNull(), F.col("valid_from"))
     minutes = runs.groupBy(*FIGURE, "minute").agg(
         F.min_by("value", "valid_from").alias("first_value"),

@@ -23,8 +23,8 @@ from caretally.schemas import AMOUNT, MEASURES, QUANTITY, TOTAL
 PERCENTILES = {"p10": 10, **QUARTILES, "p90": 90}
 
 SUMMARY_LINES = (
-    *("n", "sum", "mean", "median", "mode", "sd", "variance", "min", "max", "range"),
-    *("q1", "q2", "q3", "iqr", "p10", "p90", "cv", "skewness", "kurtosis"),
+    "n", "sum", "mean", "median", "mode", "sd", "variance", "min", "max", "range",
+    "q1", "q2", "q3", "iqr", "p10", "p90", "cv", "skewness", "kurtosis",
 )
 
 # The 95th percentile of the chi-squared distribution with two degrees of freedom.
@@ -125,7 +125,7 @@ def mode_stat(
 def distribution_profile(
     facts: DataFrame, measures: Sequence[str] = MEASURES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give all of the statistics above side by side. Mode and quantiles share one count of values."""
+    """Give all these statistics side by side. Mode and quantiles share one count of values."""
     keys = ["measure", *by]
     counts = materialize(value_counts(positive_values(facts, measures, by), keys))
     ordered = join_null_safe(_percentiles(counts, keys), _modes(counts, keys), keys)

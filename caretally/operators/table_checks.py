@@ -100,7 +100,7 @@ def name_key_collisions(half_rows: DataFrame) -> DataFrame:
 
 
 def unpaired_halves(half_rows: DataFrame) -> DataFrame:
-    """List the keys that were delivered for one measure, with any value, but never for the other."""
+    """List the keys delivered for one measure, with any value, but never for the other."""
     n_quantities = F.col("n_quantities")
     return (
         half_rows.where(F.col("measure").isin(*MEASURES))
@@ -115,6 +115,6 @@ def unpaired_halves(half_rows: DataFrame) -> DataFrame:
         .select(
             *FACT_KEY,
             F.when(n_quantities == 0, QUANTITY).otherwise(AMOUNT).alias("missing_measure"),
-            *("n_rows", "first_half_id", "source_file"),
+            "n_rows", "first_half_id", "source_file",
         )
     )

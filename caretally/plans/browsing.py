@@ -176,8 +176,8 @@ SELECT row_number() OVER (ORDER BY {_ORDER}),
        array_to_string(
            [CASE WHEN regexp_matches(field, '[;"\r\n]') THEN '"' || replace(field, '"', '""') || '"'
                  ELSE coalesce(field, '') END
-            FOR field IN [fact_id::VARCHAR, municipality, municipality_code, state, region, subgroup,
-                          period, quantity::VARCHAR, replace(amount::VARCHAR, '.', ','),
+            FOR field IN [fact_id::VARCHAR, municipality, municipality_code, state, region,
+                          subgroup, period, quantity::VARCHAR, replace(amount::VARCHAR, '.', ','),
                           strftime(loaded_at, '%Y-%m-%dT%H:%M:%S.%f')]], ';')
 FROM facts
 """

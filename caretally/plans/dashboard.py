@@ -110,7 +110,7 @@ WHERE region = :region AND period >= :since
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run SQL with bound parameters: a region's states by month, beside that month's audit trail."""
+    """Run SQL with bound parameters: a region's states by month, beside the audit trail."""
     facts, audit = read_table(spark, data_dir, "facts"), read_table(spark, data_dir, "load_audit")
     return run_sql(facts, audit, _STATES_OF_A_REGION, {"region": "Costa Áurea", "since": "2025-01"})
 

@@ -19,7 +19,8 @@ WITH bounds AS (
     FROM {POSITIVE_VALUES} GROUP BY measure),
 counts AS (
     SELECT measure, count(*) AS n,
-           CASE WHEN span = 0 THEN 1 ELSE least(50 * (cents::HUGEINT - lo) // span + 1, 50) END AS bin
+           CASE WHEN span = 0 THEN 1
+                ELSE least(50 * (cents::HUGEINT - lo) // span + 1, 50) END AS bin
     FROM {POSITIVE_VALUES} JOIN bounds USING (measure) GROUP BY ALL)
 SELECT measure, bin::INT AS bin, (lo + (bin - 1) * span / 50) / 100 AS lower_edge,
        (lo + bin * span / 50) / 100 AS upper_edge, coalesce(n, 0) AS n, mean, median
@@ -104,7 +105,8 @@ def regional_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONCENTRATION_SQL = """
 WITH ranked AS (
-    SELECT region, period, sum(quantity) AS volume, count(*) OVER (PARTITION BY region, period) AS n,
+    SELECT region, period, sum(quantity) AS volume,
+           count(*) OVER (PARTITION BY region, period) AS n,
            row_number() OVER (PARTITION BY region, period ORDER BY volume DESC) AS place
     FROM facts WHERE quantity > 0 AND region <> '' AND municipality_code <> ''
     GROUP BY region, period, municipality_code)

@@ -27,8 +27,8 @@ SELECT *,
             WHEN text NOT ILIKE '%munic%' THEN 'no_data' ELSE 'ok' END AS verdict
 FROM (SELECT * EXCLUDE (body),
              coalesce(array_to_string(
-                 [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(body), '..')], ''), '')
-                 AS text
+                 [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(body), '..')],
+                 ''), '') AS text
       FROM (SELECT DISTINCT * FROM responses))
 """
 
@@ -99,8 +99,8 @@ def responses_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DOWNLOADED_FACTS_SUMMARY_SQL = f"""
 WITH reports AS MATERIALIZED ({ACCEPTED_REPORTS_SQL})
-SELECT coalesce(period, 'all') AS period, count(DISTINCT source_file) AS n_files, count(*) AS n_rows,
-       count(DISTINCT municipality) AS n_municipalities, count(DISTINCT state) AS n_states,
-       count(DISTINCT half_rows.period) AS n_periods, {TOTALS}
+SELECT coalesce(period, 'all') AS period, count(DISTINCT source_file) AS n_files,
+       count(*) AS n_rows, count(DISTINCT municipality) AS n_municipalities,
+       count(DISTINCT state) AS n_states, count(DISTINCT half_rows.period) AS n_periods, {TOTALS}
 FROM ({HALF_ROWS_SQL}) AS half_rows GROUP BY ROLLUP (half_rows.period)
 """

@@ -22,7 +22,7 @@ def _stored_copy(spark: SparkSession, data_dir: str, name: str, merged: bool = F
 
 
 def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a store, fill it, set it up once more, and list its tables and views with their sizes."""
+    """Set up a store, fill it, set it up once more, and count the rows of its tables and views."""
     store = Store(spark, scratch_folder(spark, "store"))
     maintenance.setup_store(store)
     maintenance.append_facts(read_table(spark, data_dir, "facts"), store)
@@ -53,16 +53,6 @@ FROM (FROM facts UNION ALL BY NAME FROM half_rows) GROUP BY ALL
 """
 
 
-def reload_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore a store that holds the half rows from the facts, and total it by month."""
-    store = _stored_copy(spark, data_dir, "half_rows")
-    maintenance.reload_facts(read_table(spark, data_dir, "facts"), store)
-    return store.facts.read().groupBy("period").agg(*counted_totals())
-
-
-RESTORED_TOTALS_SQL = f"SELECT period, count(*) AS n_rows, {TOTALS} FROM facts GROUP BY ALL"
-
-
 def consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge stored half rows into one row per key, where the first load wins."""
     store = _stored_copy(spark, data_dir, "half_rows")
@@ -106,8 +96,10 @@ keys AS (
     SELECT {KEY}, max(quantity) AS old_quantity, max(amount) AS old_amount,
            first(state ORDER BY half_id NULLS FIRST) AS state,
            first(region ORDER BY half_id NULLS FIRST) AS region,
-           first(value ORDER BY loaded_at DESC, half_id) FILTER (measure = 'quantity') AS new_quantity,
-           first(value ORDER BY loaded_at DESC, half_id) FILTER (measure = 'amount') AS new_amount
+           first(value ORDER BY loaded_at DESC, half_id)
+               FILTER (measure = 'quantity') AS new_quantity,
+           first(value ORDER BY loaded_at DESC, half_id)
+               FILTER (measure = 'amount') AS new_amount
     FROM (FROM target UNION ALL BY NAME FROM changes) GROUP BY ALL)
 SELECT municipality, municipality_code, state, region, subgroup, period,
        coalesce(new_quantity, old_quantity, 0)::BIGINT AS quantity,

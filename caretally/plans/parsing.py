@@ -8,7 +8,7 @@ from caretally.operators.filters import filter_active
 from caretally.operators.geography import enrich_geography
 from caretally.operators.merge import consolidate
 from caretally.operators.rankings import top_by_quantity
-from caretally.plans.sql_parts import TOTALS, merged_sql
+from caretally.plans.sql_parts import BUSINESS, TOTALS, merged_sql
 from caretally.schemas import MEASURES, QUANTITY
 from caretally.sources.inputs import read_reports_to_parse, read_table
 
@@ -86,8 +86,9 @@ _TABLE_LINES = rf"""
      [replace({_trimmed_sql(_plain_text_sql("cell"))}, ';', ',')
       FOR cell IN regexp_extract_all(tr, '(?is)<th(?:[\s/][^>]*)?>(.*?)</th>', 1)
                || regexp_extract_all(tr, '(?is)<td(?:[\s/][^>]*)?>(.*?)</td>', 1)], ';'), '')
- FOR tr IN regexp_extract_all(regexp_extract(content, '(?is)<table(?:[\s/][^>]*)?>(.*?)</table>', 1),
-                              '(?is)<tr(?:[\s/][^>]*)?>(.*?)</tr>', 1)]
+ FOR tr IN regexp_extract_all(
+     regexp_extract(content, '(?is)<table(?:[\s/][^>]*)?>(.*?)</table>', 1),
+     '(?is)<tr(?:[\s/][^>]*)?>(.*?)</tr>', 1)]
 """
 
 TABLE_LINES_SQL = f"""
@@ -172,13 +173,15 @@ def parse_row_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled_sql(rows: str) -> str:
     return rf"""
     SELECT * EXCLUDE (state, region), coalesce(state, '') AS state, coalesce(region, '') AS region,
-           level = 'municipality' OR (level = 'uncoded' AND municipality NOT IN ('', '-')) AS is_leaf
+           level = 'municipality'
+               OR (level = 'uncoded' AND municipality NOT IN ('', '-')) AS is_leaf
     FROM (SELECT *, ltrim(cells[1], '.') AS undotted,
                  regexp_extract(undotted, '(?s)^(\d{{1,7}})[{_SPACE}]+.', 1) AS municipality_code,
                  {_trimmed_sql("undotted[length(municipality_code) + 1:]")} AS municipality,
                  CASE WHEN undotted ILIKE 'total%' THEN 'total'
                       ELSE ['uncoded', 'region', 'state', 'subtotal', 'subtotal', 'subtotal',
-                            'municipality', 'municipality'][length(municipality_code) + 1] END AS level
+                            'municipality', 'municipality'][length(municipality_code) + 1]
+                 END AS level
           FROM ({rows}))
     LEFT JOIN geo ON prefix = municipality_code[1:2]
     """
@@ -214,7 +217,7 @@ def _figures_sql(rows: str) -> str:
     SELECT *, replace(cell, '.', '') AS digits,
            regexp_full_match(digits, '[+-]?\d{{0,15}}(,\d*)?') AND regexp_matches(digits, '\d')
                AS is_number,
-           (CASE WHEN is_number THEN replace(digits, ',', '.') ELSE '0' END)::DECIMAL(24,6) AS value,
+           if(is_number, replace(digits, ',', '.'), '0')::DECIMAL(24,6) AS value,
            NOT is_number AND cell NOT IN ('', '-', '...', '....') AS unparsable
     FROM (SELECT * EXCLUDE (header, cells), cells[1] AS label, unnest(header) AS subgroup,
                  unnest(cells) AS cell, generate_subscripts(cells, 1)::INT AS col_no
@@ -281,7 +284,7 @@ def reports_to_top_municipalities(spark: SparkSession, data_dir: str) -> DataFra
 
 
 MERGED_REPORTS_SQL = f"""
-SELECT municipality, municipality_code, state, region, subgroup, period, quantity, amount, source_file
+SELECT {BUSINESS}, source_file
 FROM ({merged_sql(f"({HALF_ROWS_SQL})", "source_file, line_no, col_no")})
 """
 

@@ -73,7 +73,8 @@ WITH months AS (
     SELECT feed_id, measure, period, lag(period) OVER feed AS previous_period,
            list(DISTINCT subgroup) AS now, lag(list(DISTINCT subgroup)) OVER feed AS before
     FROM ({HALF_ROWS_SQL}) JOIN reports USING (source_file) WHERE period <> 'unknown'
-    GROUP BY feed_id, measure, period WINDOW feed AS (PARTITION BY feed_id, measure ORDER BY period))
+    GROUP BY feed_id, measure, period
+    WINDOW feed AS (PARTITION BY feed_id, measure ORDER BY period))
 SELECT feed_id, measure, period, previous_period, subgroup,
        if(subgroup IN now, 'added', 'removed') AS change
 FROM (SELECT *, unnest(now || before) AS subgroup FROM months WHERE previous_period IS NOT NULL)

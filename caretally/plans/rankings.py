@@ -26,8 +26,8 @@ def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_STATES_SQL = f"""
-SELECT (row_number() OVER (ORDER BY total_quantity DESC, state NULLS FIRST, region NULLS FIRST))::INT
-           AS position, *
+SELECT (row_number() OVER (ORDER BY total_quantity DESC, state NULLS FIRST, region NULLS FIRST))
+           ::INT AS position, *
 FROM (SELECT state, region, {TOTALS} FROM facts GROUP BY ALL) QUALIFY position <= 10
 """
 
@@ -51,8 +51,8 @@ def top_state_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_STATE_STATS_SQL = f"""
 SELECT measure,
-       (row_number() OVER (PARTITION BY measure ORDER BY sum(value) DESC, state, region NULLS FIRST))
-           ::INT AS position,
+       (row_number() OVER (PARTITION BY measure
+                           ORDER BY sum(value) DESC, state, region NULLS FIRST))::INT AS position,
        state, region, count(*) AS n, sum(value)::DECIMAL(28,2) AS total, {ROUNDED_MEAN},
        count(DISTINCT municipality) AS n_municipalities
 FROM {POSITIVE_VALUES} WHERE state <> '' GROUP BY measure, state, region QUALIFY position <= 10
@@ -66,7 +66,8 @@ def top_subgroup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_SUBGROUP_STATS_SQL = f"""
 SELECT measure,
-       (row_number() OVER (PARTITION BY measure ORDER BY sum(value) DESC, subgroup))::INT AS position,
+       (row_number() OVER (PARTITION BY measure ORDER BY sum(value) DESC, subgroup))::INT
+           AS position,
        subgroup, count(*) AS n, sum(value)::DECIMAL(28,2) AS total, {ROUNDED_MEAN}
 FROM {POSITIVE_VALUES} GROUP BY measure, subgroup QUALIFY position <= 15
 """

@@ -13,7 +13,7 @@ ROUNDED_MEAN = (
 
 MONTHS = """(
     SELECT strftime(month, '%Y-%m') AS period, month
-    FROM generate_series(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) AS months(month))"""
+    FROM generate_series(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) AS t(month))"""
 
 # A row per positive figure, in exact cents too: quartiles of whole numbers are exact as doubles.
 POSITIVE_VALUES = """(

@@ -13,8 +13,8 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEASONS_SQL = f"""
-SELECT region, subgroup, month(month)::INT AS calendar_month, count(DISTINCT period)::INT AS n_years,
-       sum(quantity) / n_years AS mean_quantity,
+SELECT region, subgroup, month(month)::INT AS calendar_month,
+       count(DISTINCT period)::INT AS n_years, sum(quantity) / n_years AS mean_quantity,
        mean_quantity / avg(mean_quantity) OVER (PARTITION BY region, subgroup) AS seasonal_index
 FROM facts JOIN {MONTHS} USING (period) WHERE quantity > 0 AND region <> ''
 GROUP BY region, subgroup, calendar_month
@@ -51,7 +51,8 @@ def monthly_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHANGE_ALERTS_SQL = f"""
 WITH volumes AS (
-    SELECT municipality_code, subgroup, period, month, coalesce(sum(quantity), 0)::BIGINT AS quantity
+    SELECT municipality_code, subgroup, period, month,
+           coalesce(sum(quantity), 0)::BIGINT AS quantity
     FROM facts JOIN {MONTHS} USING (period) WHERE municipality_code <> '' GROUP BY ALL),
 earlier AS (
     SELECT municipality_code, subgroup, month + INTERVAL 1 MONTH AS month,

@@ -1,7 +1,7 @@
 """The data model: declared schemas and the column groups that jobs refer to.
 
 A *fact* gives the approved quantity and amount of one procedure subgroup in one municipality and
-month. Reports carry a single measure, so parsing yields *half rows*, which a merge turns into facts.
+month. A report has one measure, so parsing yields *half rows*, which a merge turns into facts.
 """
 
 from pyspark.sql.types import (

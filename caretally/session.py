@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Writes are clustered by month, so a task needs few open files and no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Reports are small and facts compress well, so a byte is more work than Spark assumes.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Enough to keep the compiled code of all dashboard queries in a long-lived session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

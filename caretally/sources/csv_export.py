@@ -1,14 +1,14 @@
 """CSV for spreadsheets in the reports' own locale: UTF-8, semicolons and decimal commas."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.operators.browsing import BROWSE_ORDER, NO_FILTER, PageFilter, browse_projection
-from caretally.operators.scaling import broadcast_if_small, sum_before
+from caretally.operators.scaling import broadcast_if_small, join_null_safe, materialize, sum_before
 from caretally.schemas import AMOUNT, FACTS
 
-# Few enough for a spreadsheet to open, and for a task to read back in one piece.
-RECORDS_PER_FILE = 100_000
+# About as many as a spreadsheet can open.
+RECORDS_PER_FILE = 1_000_000
 
 _CSV_OPTIONS = {
     "header": True,
@@ -23,8 +23,7 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# A record runs to the first line end that is not within quotes.
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+_BLOCK = ("file", "start")
 
 
 def export_csv(
@@ -50,28 +49,65 @@ def export_page(page: DataFrame, folder: str) -> None:
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back as ``(record_no, record)``: the header once as 0, then the data from 1."""
+    """Read an export back as ``(record_no, record)``: the header as 0, then the data from 1.
 
-    def number_after(prefix: str):
-        return F.regexp_extract("_metadata.file_name", rf"{prefix}([0-9]+)", 1).cast("int")
-
-    files = spark.read.text(folder, wholetext=True).select(
-        number_after("^part-").alias("task"), number_after(".*-c").alias("piece"), "value"
+    A record's number is its place in the block of the file that a task reads, plus the sizes of all
+    earlier blocks. So only those sizes are put in order, and the records are not shuffled.
+    """
+    records = _stored_lines(spark, folder)
+    if not records.where(_has_open_quote()).isEmpty():
+        records = materialize(_rejoined(records))
+
+    opens_file = F.col("start") == 0
+    in_order = Window.orderBy(_file_number("^part-"), _file_number(".*-c"), "start")
+    blocks = (
+        records.groupBy(*_BLOCK)
+        .agg((F.min("id") + opens_file.cast("int")).alias("first_id"), F.max("id").alias("last_id"))
+        .withColumns(
+            {
+                "earlier": sum_before(F.col("last_id") - F.col("first_id") + 1, in_order),
+                "keeps_header": F.row_number().over(in_order) == 1,
+            }
+        )
+    )
+    place = F.col("id") - F.col("first_id") + 1
+    return (
+        join_null_safe(records, broadcast_if_small(blocks), _BLOCK)
+        .where(F.col("keeps_header") | (place > 0))
+        .select((F.col("earlier") + place).alias("record_no"), F.col("text").alias("record"))
     )
-    sizes = files.select("task", "piece", (F.regexp_count("value", F.lit(_RECORD)) - 1).alias("n"))
-    earlier = sum_before("n", Window.orderBy("task", "piece"))
-    offsets = sizes.select(
-        "task",
-        "piece",
-        earlier.alias("earlier"),
-        (F.row_number().over(Window.orderBy("task", "piece")) == 1).alias("is_first"),
+
+
+def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read lines with ids that are consecutive within a block. Storing them keeps the ids fixed."""
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("text"),
     )
-    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("offset", "record")
+    return materialize(lines)
+
+
+def _file_number(prefix: str) -> Column:
+    return F.regexp_extract("file", f"{prefix}([0-9]+)", 1).cast("int")
+
+
+def _has_open_quote() -> Column:
+    return F.col("text").contains('"') & (F.regexp_count("text", F.lit('"')) % 2 == 1)
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Mend the records that a line break within a field has cut into several lines."""
+    within_file = Window.partitionBy("file").orderBy("start", "id")
+    opens_record = sum_before(_has_open_quote().cast("int"), within_file) % 2 == 0
+    pieces = F.sort_array(F.collect_list(F.struct("start", "id", "text")))["text"]
     return (
-        files.select("task", "piece", records)
-        .join(broadcast_if_small(offsets), ["task", "piece"])
-        .where(F.col("is_first") | (F.col("offset") > 0))
-        .select((F.col("earlier") + F.col("offset")).alias("record_no"), "record")
+        lines.withColumn("opens_record", opens_record)
+        .withColumn("record", F.count_if("opens_record").over(within_file))
+        .groupBy("file", "record")
+        .agg(F.array_join(pieces, "\n").alias("text"))
+        .select("file", F.lit(0).alias("start"), F.col("record").alias("id"), "text")
     )
 
 

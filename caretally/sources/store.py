@@ -48,7 +48,7 @@ class Store:
         return self.facts.read().withColumn("fact_id", fact_id).select(FACTS.names)
 
     def define_views(self) -> None:
-        """Offer the tables and summary views to SQL, and keep them in step with this object's writes.
+        """Offer the tables and summary views to SQL, and renew them after each of our writes.
 
         Call it again to see what another session has written since.
         """

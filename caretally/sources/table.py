@@ -53,9 +53,9 @@ class Part(NamedTuple):
 class Table:
     """A stored table, optionally partitioned by ``period``.
 
-    Rows are cast to the ``schema`` when written. Nullable columns may be left out, and a null in any
-    other column fails the write, which then leaves no trace in the table. Without a schema, rows
-    are stored as they come.
+    Rows are cast to the ``schema`` when written. Nullable columns may be left out, and a null in
+    any other column fails the write, which then leaves no trace in the table. Without a schema,
+    rows are stored as they come.
     """
 
     def __init__(

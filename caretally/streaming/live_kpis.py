@@ -21,7 +21,9 @@ def live_kpis_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, _SCHEMA)
 
 
-def stream_live_kpis(facts: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def stream_live_kpis(
+    facts: DataFrame, location: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each month's totals and its numbers of distinct names, states and subgroups.
 
     The state has a row for each name, state and subgroup of a month, spread over all partitions,
@@ -34,9 +36,8 @@ def stream_live_kpis(facts: DataFrame, location: str, interval: str | None = Non
         return F.when(F.col("dimension") == dimension, value)
 
     # The batch itself is a fourth kind of member, and always a new one. It carries the totals.
-    members = facts.withColumn("batch", F.unix_micros(F.current_timestamp()).cast("string")).unpivot(
-        ["period", *MEASURES], [*_COUNTED, "batch"], "dimension", "member"
-    )
+    stamped = facts.withColumn("batch", F.unix_micros(F.current_timestamp()).cast("string"))
+    members = stamped.unpivot(["period", *MEASURES], [*_COUNTED, "batch"], "dimension", "member")
     news = first_sightings(
         members,
         ["period", "dimension", "member"],

@@ -36,22 +36,25 @@ QUANTITIES = [0, 0, 0, None, -3, 1, 1, 2, 5, 5, 100, 150, 200, 1150, 1250, 999_9
 AMOUNTS = ["0", "0", None, "-3", "0.01", "0.05", "1.25", "19.99", "1005", "250000.5", "9999999999"]
 
 FILE_NAMES = [
-    *("rel_quantidade_Jan-2025.csv", "QTD_fev2025.htm", "qtd_Mar_2025.html", "qtd_2025_06.csv"),
-    *("valor_Jan_2025.html", "cópia de VALOR 2502.csv", "valor_2025_13_2025_04.csv", "qtd_valor.csv"),
-    *("valor_resumar2024_Dez-2025.csv", "valor_Jan-2025.CSV", "valor.txt", "resumo_Jan-2025.csv"),
+    "rel_quantidade_Jan-2025.csv", "QTD_fev2025.htm", "qtd_Mar_2025.html", "qtd_2025_06.csv",
+    "valor_Jan_2025.html", "cópia de VALOR 2502.csv", "valor_2025_13_2025_04.csv",
+    "qtd_valor.csv", "valor_resumar2024_Dez-2025.csv",
+    "valor_Jan-2025.CSV", "valor.txt", "resumo_Jan-2025.csv",
 ]
 HEADINGS = ['"1101 Visits"', "1202 Tests", ' "1303 R&amp;D"\xa0', '""', '"TOTAL"', '"1101 Visits"']
 LABELS = [
-    *('"....360000 São Teluvim"', '"360000 São Teluvim"', '"3600001\xa0 Vila  Alta "', "430001 Ponte"),
-    *('"990001 Ponte"', '"3 Região"', '"..36 Estado"', '"43 Estado"', '"3600 Micro"', '"Total"'),
-    *('"..total geral"', '"12345678 Long"', '". 36 Spaced"', '"Ignorado"', '"-"', '"..."', '""'),
-    *('"360000"', '"360002 A;B"', '"Nota da Serra"', '"<b>430001&nbsp;Ponte</b>"'),
+    '"....360000 São Teluvim"', '"360000 São Teluvim"', '"3600001\xa0 Vila  Alta "',
+    "430001 Ponte", '"990001 Ponte"', '"3 Região"', '"..36 Estado"', '"43 Estado"', '"3600 Micro"',
+    '"Total"', '"..total geral"', '"12345678 Long"', '". 36 Spaced"', '"Ignorado"', '"-"', '"..."',
+    '""', '"360000"', '"360002 A;B"', '"Nota da Serra"', '"<b>430001&nbsp;Ponte</b>"',
 ]
 CELLS = [
-    *("1", "7", "12", "0", "-", "-", "", "...", "..", "1.234,56", "-3,5", "+2", ",5", "5,", "1.5"),
-    *("0,005", "0,0049996", "-0,9", '" 8 "', "abc", "nan", "1e3", "1,2,3", "1 234", "1" * 16, ","),
+    "1", "7", "12", "0", "-", "-", "", "...", "..", "1.234,56", "-3,5", "+2", ",5", "5,", "1.5",
+    "0,005", "0,0049996", "-0,9", '" 8 "', "abc", "nan", "1e3", "1,2,3", "1 234", "1" * 16, ",",
+]
+OTHER_LINES = [
+    "", "\xa0", "a gap", '"Fonte: x";y', " Nota: z", "OBS;1", "\N{ZERO WIDTH NO-BREAK SPACE}Fonte",
 ]
-OTHER_LINES = ["", "\xa0", "a gap", '"Fonte: x";y', " Nota: z", "OBS;1", "\N{ZERO WIDTH NO-BREAK SPACE}Fonte"]
 
 
 def generate(seed: int = 7) -> dict[str, list[dict]]:
@@ -154,8 +157,9 @@ def _report(random: Random, number: int) -> dict:
     lines = _report_lines(random)
     text = random.choice(["\n", "\r\n"]).join(lines)
     forms = [
-        *(text, text + "\n", f"<html><PRE class=x>{text}</pre><pre>2nd</pre>", f"<pre>{text}</PRE>"),
-        *(f"<HTML>{_table(random, lines)}", f"<html><pre>{text}", f"<html>a <> b < c\n{text}"),
+        text, text + "\n", f"<html><PRE class=x>{text}</pre><pre>2nd</pre>",
+        f"<pre>{text}</PRE>",
+        f"<HTML>{_table(random, lines)}", f"<html><pre>{text}", f"<html>a <> b < c\n{text}",
     ]
     broken = ["", text[:99], "<html><p style='a;b'>Error&nbsp;</p>" * 5, _table(random, lines)]
     return {

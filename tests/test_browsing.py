@@ -39,9 +39,8 @@ def test_shallow_and_deep_pages_together_hold_every_match_once(spark, awkward_di
     monkeypatch.setattr(browsing, "MAX_TOP_K_ROWS", 1000)
     facts = read_table(spark, awkward_dir, "facts")
     expected = facts.orderBy(*browsing.BROWSE_ORDER).select(*BUSINESS_COLUMNS).collect()
-    served = [
-        row for page in range(1, 6) for row in browsing.browse_page(facts, page=page, page_size=900).collect()
-    ]
+    pages = [browsing.browse_page(facts, page=number, page_size=900) for number in range(1, 6)]
+    served = [row for page in pages for row in page.collect()]
     assert [row[1:-2] for row in served] == [tuple(row) for row in expected]
     assert [row.position for row in served] == list(range(1, len(expected) + 1))
     assert {row[-2:] for row in served} == {(len(expected), 4)}
@@ -69,7 +68,7 @@ def test_heat_map_table_has_a_column_per_subgroup(make):
     assert rows_of(table) == [("A", 0, 3), ("B", 5, 0)]
 
 
-def test_exported_files_each_have_the_header_and_keep_the_order(spark, awkward_dir, tmp_path):
+def test_exported_files_have_the_header_and_keep_the_order(spark, awkward_dir, tmp_path, setting):
     facts, folder = read_table(spark, awkward_dir, "facts"), tmp_path / "export"
     chosen = browsing.PageFilter(search_text="o")
     csv_export.export_csv(facts, str(folder), chosen, records_per_file=400)
@@ -83,6 +82,8 @@ def test_exported_files_each_have_the_header_and_keep_the_order(spark, awkward_d
     expected = chosen.apply(facts).orderBy(*browsing.BROWSE_ORDER).collect()
     assert [record[:2] for record in records] == [[str(row[0]), row[1]] for row in expected]
 
+    # Blocks this small cut the files at every kind of place, also within a quoted line break.
+    setting("spark.sql.files.maxPartitionBytes", "1500")
     numbers, texts = zip(*rows_of(csv_export.read_csv_records(spark, str(folder))))
     assert numbers == tuple(range(len(expected) + 1))
     assert list(csv.reader(texts, delimiter=";")) == [FACTS.names, *records]

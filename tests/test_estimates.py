@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from caretally.operators import distributions, kpis, statistics
 from caretally.operators.sampling import sample_rows
 from caretally.plans import browsing
+from caretally.schemas import MEASURES
 from caretally.sources.inputs import read_table
 from tests.comparing import rows_of
 
@@ -75,7 +76,7 @@ def test_approximate_quantiles_are_within_a_thousandth_of_their_rank(spark, fill
     facts = read_table(spark, filled_dir, "facts")
     table = facts.toPandas()
     groups = {"*": table} | dict(list(table.groupby("period")))
-    values = {(m, p): positive(rows, m) for p, rows in groups.items() for m in ("quantity", "amount")}
+    values = {(m, p): positive(rows, m) for p, rows in groups.items() for m in MEASURES}
     estimates = statistics.approx_quantiles(facts.repartition(16)).collect()
     assert len(estimates) == 5 * sum(len(group) > 0 for group in values.values())
     for row in estimates:
@@ -97,7 +98,7 @@ def test_rollup_has_exact_totals_and_close_name_counts(spark, filled_dir):
     }
     expected = {
         (level, *key): (
-            *(len(rows), rows.quantity.sum(), rows.amount.sum()),
+            len(rows), rows.quantity.sum(), rows.amount.sum(),
             pytest.approx(rows.municipality.nunique(), rel=0.05, abs=2),
         )
         for level, frame in levels.items()
@@ -110,7 +111,8 @@ def test_rollup_stays_close_for_many_names(spark):
     facts = spark.range(400_000).select(
         (F.col("id") % 150_001).cast("string").alias("municipality"),
         (F.col("id") % 2).cast("string").alias("state"),
-        *[F.lit(value).alias(name) for name, value in dict(period="x", quantity=1, amount=1).items()],
+        F.lit("2025-01").alias("period"),
+        *[F.lit(1).alias(measure) for measure in MEASURES],
     )
     estimates = [row.approx_municipalities for row in kpis.approx_kpi_rollup(facts).collect()]
     assert estimates == pytest.approx([150_001] * 6, rel=0.05)

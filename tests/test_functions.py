@@ -124,7 +124,11 @@ def test_search_equals_a_backtracking_match(make, search, names):
 
 
 def test_tags_go_before_entities_are_replaced(make):
-    cases = {"<b>a</b>&nbsp;&lt;i>": "a <i>", "&amp;lt;&amp;nbsp;": "<&nbsp;", "a <> b < $1": "a <> b < $1"}
+    cases = {
+        "<b>a</b>&nbsp;&lt;i>": "a <i>",
+        "&amp;lt;&amp;nbsp;": "<&nbsp;",
+        "a <> b < $1": "a <> b < $1",
+    }
     assert_maps(make, markup.plain_text, cases)
 
 

@@ -135,7 +135,8 @@ def test_labels(make):
         "...": ("uncoded", "", "", False),
     }
     lines = labelled_lines(make.reports({"a": report_text(*[f'"{label}";1' for label in cases])}))
-    parsed = lines.select(F.col("cells")[0], "level", "municipality_code", "municipality", "is_leaf")
+    label = F.col("cells")[0]
+    parsed = lines.select(label, "level", "municipality_code", "municipality", "is_leaf")
     assert {row[0]: row[1:] for row in rows_of(parsed)} == cases
 
 

@@ -68,8 +68,9 @@ def test_loading_and_merging_again_changes_nothing(make, store):
 
 
 def test_audited_loads_add_up(make, store):
+    reports = make.reports(GOOD_FILES | BAD_FILES)
     for _ in range(2):
-        assert loading.audited_csv_load(make.reports(GOOD_FILES | BAD_FILES), make.geo(), store) == 2
+        assert loading.audited_csv_load(reports, make.geo(), store) == 2
     entries = store.audit.read().orderBy("audit_id").collect()
     assert [entry.load_id for entry in entries] == [1, 1, 2, 2]
     assert len({entry.audit_id for entry in entries}) == 4
@@ -86,7 +87,8 @@ def test_a_stopped_load_is_finished_exactly_once(make, store, monkeypatch, stopp
     for _ in range(2):
         loading.resume_load(reports, make.geo(), store)
         assert store.facts.read().count() == 3
-        assert rows_of(store.audit.read(), "source_file", "rows_loaded") == list(zip(GOOD_FILES, [2, 1]))
+        entries = rows_of(store.audit.read(), "source_file", "rows_loaded")
+        assert entries == list(zip(GOOD_FILES, [2, 1]))
     assert reconcile_load_audit(store.facts.read(), store.audit.read()).isEmpty()
 
 
@@ -119,7 +121,9 @@ def test_merge_by_name_joins_what_the_usual_key_keeps_apart(make, store):
 )
 def test_a_change_is_repeatable_and_leaves_other_months_alone(make, store, job, expected):
     facts = make.facts(
-        {"subgroup": "kept", "quantity": 1}, {"subgroup": "old", "quantity": 2}, {"period": "2024-12"}
+        {"subgroup": "kept", "quantity": 1},
+        {"subgroup": "old", "quantity": 2},
+        {"period": "2024-12"},
     )
     maintenance.reload_facts(facts, store, merge=True)
     other_month = store.facts.read(["2024-12"]).inputFiles()
@@ -145,7 +149,8 @@ def test_the_latest_usable_response_is_saved_and_failures_are_listed(make, tmp_p
     saved = downloads.save_accepted_responses(log, str(tmp_path))
     assert rows_of(saved.failed) == [(1, "amount", "2025-01", "too_small")]
     assert saved.n_failed == 1
-    assert downloads.save_accepted_responses(log, str(tmp_path), measures=["quantity"]).n_failed == 0
+    saved_again = downloads.save_accepted_responses(log, str(tmp_path), measures=["quantity"])
+    assert saved_again.n_failed == 0
     (path,) = (tmp_path / "feed_1").iterdir()
     assert path.name == "rel_quantidade_aprovada_Jan_2025.html"
     assert path.read_bytes() == newest.decode("latin-1").encode("utf-8")

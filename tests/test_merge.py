@@ -14,7 +14,7 @@ from tests.comparing import rows_of
 
 def test_every_short_sequence_of_values_merges_by_the_rule(make):
     sequences = [s for size in (1, 2, 3) for s in product([None, -2, 0, 5, 9], repeat=size)]
-    rows = [{"subgroup": str(values), "quantity": value} for values in sequences for value in values]
+    rows = [{"subgroup": str(values), "quantity": q} for values in sequences for q in values]
     expected = {
         str(values): values[0] or next((value for value in values if value and value > 0), 0)
         for values in sequences
@@ -28,7 +28,8 @@ def test_consolidate_is_backfill_then_dedup_and_is_idempotent(spark, awkward_dir
     rows, order = read_table(spark, awkward_dir, "half_rows"), ["half_id"]
     merged = merge.consolidate(rows, order, key)
     in_two_steps = merge.dedup_keep_first(merge.backfill_measures(rows, order, key), order, key)
-    assert rows_of(merged) == rows_of(in_two_steps) == rows_of(merge.consolidate(merged, order, key))
+    assert rows_of(merged) == rows_of(in_two_steps)
+    assert rows_of(merged) == rows_of(merge.consolidate(merged, order, key))
 
 
 def test_a_null_code_is_a_key_of_its_own(make):

@@ -44,7 +44,6 @@ STATEMENTS = {
     loading.load_and_consolidate: loading.CONSOLIDATED_FACTS_SQL,
     maintenance.setup_store: maintenance.STORE_CONTENTS_SQL,
     maintenance.append_facts: maintenance.APPENDED_TOTALS_SQL,
-    maintenance.reload_facts: maintenance.RESTORED_TOTALS_SQL,
     maintenance.consolidate: maintenance.MERGED_HALF_ROWS_SQL,
     maintenance.append_and_merge: maintenance.APPENDED_AND_MERGED_SQL,
     maintenance.upsert_revisions: maintenance.REVISED_FACTS_SQL,
@@ -121,8 +120,8 @@ STATEMENTS = {
 
 # Samples, estimates, iterations and models. Their own tests hold them against brute force.
 WITHOUT_SQL = [
-    *("sample_rows", "sampled_histogram", "sampled_box_stats", "approx_kpi_rollup"),
-    *("approx_quantiles", "peel_outliers", "municipality_clusters", "demand_forecast"),
+    "sample_rows", "sampled_histogram", "sampled_box_stats", "approx_kpi_rollup",
+    "approx_quantiles", "peel_outliers", "municipality_clusters", "demand_forecast",
     "impute_missing_amounts",
 ]
 

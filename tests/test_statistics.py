@@ -91,7 +91,7 @@ def peel(values: np.ndarray) -> tuple:
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_peeling_equals_brute_force_however_it_is_distributed(spark, request, folder, max_distinct):
     facts = read_table(spark, request.getfixturevalue(folder), "facts")
-    groups = facts.where("quantity > 0").select("subgroup", "quantity").toPandas().groupby("subgroup")
+    groups = facts.where("quantity > 0").toPandas().groupby("subgroup")
     expected = [(name, *peel(group["quantity"].to_numpy())) for name, group in groups]
     assert rows_of(outliers.peel_outliers(facts, max_distinct=max_distinct)) == expected
 

@@ -50,7 +50,8 @@ def deliver(spark, awkward_dir, tmp_path, monkeypatch):
             os.utime(path, (dated, dated))
 
         def drain() -> None:
-            start(stream_input(spark, str(inbox), name, files_per_batch=1), target).awaitTermination()
+            stream = stream_input(spark, str(inbox), name, files_per_batch=1)
+            start(stream, target).awaitTermination()
 
         land(0)
         drain()
@@ -75,7 +76,7 @@ def judged_responses(spark, folder):
 def test_reports_load_exactly_once(spark, awkward_dir, deliver):
     geo = read_table(spark, awkward_dir, "geo")
     location = deliver(
-        "reports", lambda files, target: ingest.stream_report_ingest(files, geo, Store(spark, target))
+        "reports", lambda files, to: ingest.stream_report_ingest(files, geo, Store(spark, to))
     )
     expected = ingest_reports(read_table(spark, awkward_dir, "reports"), geo)
     assert rows_of(Store(spark, location).facts.read(), *HALF_ROW_COLUMNS) == rows_of(expected)
@@ -133,7 +134,8 @@ def test_each_pair_within_a_day_is_stored_once(spark, awkward_dir, deliver):
         (q.feed_id, q.period, q.response_id, a.response_id, max(q.fetched_at, a.fetched_at))
         for q in usable
         for a in usable
-        if (q.measure, a.measure, q.feed_id, q.period) == ("quantity", "amount", a.feed_id, a.period)
+        if (q.measure, a.measure) == ("quantity", "amount")
+        and (q.feed_id, q.period) == (a.feed_id, a.period)
         and abs(q.fetched_at - a.fetched_at) <= timedelta(hours=24)
     ]
     assert len(expected) > 20
