@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions.measures import from_units
+from caretally.functions.measures import from_units, to_units
+from caretally.functions.numbers import whole_quotient
 from caretally.operators.filters import filter_active
 from caretally.operators.order_statistics import (
     OUTER_QUARTILES,
@@ -22,7 +23,7 @@ from caretally.operators.order_statistics import (
     value_counts,
 )
 from caretally.operators.scaling import broadcast_if_small, materialize, top
-from caretally.schemas import MEASURES, QUANTITY, TOTAL
+from caretally.schemas import AMOUNT, FACT_KEY, MEASURES, QUANTITY, TOTAL
 
 FENCE_REACH = Decimal(3)
 
@@ -61,6 +62,27 @@ def extreme_outliers(
     )
 
 
+def unit_cost_outliers(facts: DataFrame, reach: Decimal = FENCE_REACH) -> DataFrame:
+    """List the facts whose cost per procedure, cut to whole cents, is extreme for their subgroup.
+
+    A large amount is often just a large town. A large unit cost points to an error, such as a
+    quantity and an amount from different versions of a report.
+    """
+    unit_cents = whole_quotient(to_units(AMOUNT), F.col(QUANTITY))
+    priced = filter_active(facts, MEASURES).withColumn("units", unit_cents)
+    return (
+        priced.join(broadcast_if_small(upper_fences(priced, ["subgroup"], reach)), "subgroup")
+        .where(F.col("units") > F.col("limit"))
+        .select(
+            "fact_id",
+            *FACT_KEY,
+            *MEASURES,
+            (F.col("units") / 100).alias("unit_cost"),
+            (F.col("fence").cast("double") / 100).alias("fence"),
+        )
+    )
+
+
 def hub_municipalities(facts: DataFrame, reach: Decimal = FENCE_REACH) -> DataFrame:
     """Find likely care hubs: places whose volume is extreme for a subgroup and month.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caretally.functions.measures import or_zero
 from caretally.functions.numbers import is_unparsable
 from caretally.operators import cells, framing, ingest
-from caretally.operators.payloads import unwrap
+from caretally.operators.payloads import extract_payloads, unwrap
 from caretally.operators.scaling import materialize
 from caretally.schemas import UNKNOWN
 
@@ -104,14 +104,35 @@ def reconcile_report_totals(reports: DataFrame) -> DataFrame:
     )
 
 
+def repeated_downloads(reports: DataFrame) -> DataFrame:
+    """List the reports that were saved more than once, and how many different texts they have.
+
+    With one version the repeats are copies, which a merge removes. With several, the publisher has
+    revised the month, and a merge would keep the outdated figures.
+    """
+    report = ["feed_id", "measure", "period"]
+    return (
+        extract_payloads(_dated_reports(reports))
+        .groupBy(*report, F.sha2("payload", 256))
+        .agg(F.count("*").alias("copies"), F.max(F.struct("saved_at", "source_file")).alias("last"))
+        .groupBy(*report)
+        .agg(
+            F.sum("copies").alias("n_files"),
+            F.count("*").alias("n_versions"),
+            F.max("last")["source_file"].alias("latest_file"),
+        )
+        .where(F.col("n_files") > 1)
+    )
+
+
 def header_drift(reports: DataFrame) -> DataFrame:
     """List the subgroups 'added' to or 'removed' from a feed's reports since its previous month.
 
     A month's headings are pooled over its downloads, and months without any cell are passed over.
     """
     feed = ["feed_id", "measure"]
-    dated = ingest.loadable_reports(reports).where(F.col("period") != UNKNOWN)
-    headings = materialize(ingest.leaf_cells(dated).select(*feed, "period", "subgroup").distinct())
+    figures = ingest.leaf_cells(_dated_reports(reports))
+    headings = materialize(figures.select(*feed, "period", "subgroup").distinct())
 
     def with_neighbours(rows: DataFrame, by: list[str], earlier: str, later: str) -> DataFrame:
         months = Window.partitionBy(*by).orderBy("period")
@@ -138,3 +159,7 @@ def header_drift(reports: DataFrame) -> DataFrame:
     return sightings.join(months, [*feed, "period"]).select(
         *feed, F.inline(F.array_compact(changes))
     )
+
+
+def _dated_reports(reports: DataFrame) -> DataFrame:
+    return ingest.loadable_reports(reports).where(F.col("period") != UNKNOWN)

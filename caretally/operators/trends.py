@@ -43,6 +43,33 @@ def seasonal_index(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> DataF
     )
 
 
+def year_over_year(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> DataFrame:
+    """Compare each known state's month with the same month a year before, like for like.
+
+    Only municipalities with rows in both months count, so a lost report does not pass for a fall.
+    """
+    year_before = (
+        Window.partitionBy("state", "municipality_code")
+        .orderBy(month_index(F.col("period")))
+        .rangeBetween(-12, -12)
+    )
+    quantity, earlier = F.col("total_quantity"), F.col("earlier_quantity")
+    return (
+        filter_facts(facts, Selection(periods=periods), known=["state", "municipality_code"])
+        .groupBy("state", "municipality_code", "period")
+        .agg(total_quantity())
+        .withColumn("earlier_quantity", F.max(quantity).over(year_before))
+        .where(earlier.isNotNull())
+        .groupBy("state", "period")
+        .agg(
+            F.count("*").alias("n_municipalities"),
+            total_quantity(quantity),
+            F.sum(earlier).alias("earlier_quantity"),
+        )
+        .withColumn("change_pct", F.when(earlier > 0, percentage(quantity - earlier, earlier)))
+    )
+
+
 def current_populations(populations: DataFrame) -> DataFrame:
     """Pick one positive estimate per municipality and year: the latest, and the largest on ties."""
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.operators import concentration, distributions, outliers
-from caretally.plans.sql_parts import POSITIVE_VALUES
+from caretally.plans.sql_parts import KEY, POSITIVE_VALUES
 from caretally.sources.inputs import read_table
 
 
@@ -73,6 +73,21 @@ FROM {POSITIVE_VALUES} JOIN fences USING (measure) WHERE cents > fence_cents QUA
 """
 
 
+def unit_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the facts whose cost per procedure is extreme for their subgroup."""
+    return outliers.unit_cost_outliers(read_table(spark, data_dir, "facts"))
+
+
+EXTREME_UNIT_COSTS_SQL = f"""
+SELECT fact_id, {KEY}, quantity, amount, cents / 100 AS unit_cost, fence_cents / 100 AS fence
+FROM (SELECT *, (amount * 100)::BIGINT // quantity AS cents,
+             4 * quantile_cont(cents, 0.75) OVER peers - 3 * quantile_cont(cents, 0.25) OVER peers
+                 AS fence_cents
+      FROM facts WHERE quantity > 0 AND amount > 0 WINDOW peers AS (PARTITION BY subgroup))
+WHERE cents > fence_cents
+"""
+
+
 def hub_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely regional care hubs by their extreme monthly volumes."""
     return outliers.hub_municipalities(read_table(spark, data_dir, "facts"))

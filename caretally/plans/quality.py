@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.jobs.loading import quarantine_reports
-from caretally.operators import report_checks, table_checks
+from caretally.operators import dimensions, report_checks, table_checks
 from caretally.plans.parsing import (
     FIGURES_SQL,
     FILE_TAGS_SQL,
@@ -11,7 +11,7 @@ from caretally.plans.parsing import (
     LENIENT_ROWS_SQL,
     PAYLOADS_SQL,
 )
-from caretally.plans.sql_parts import KEY, merged_sql
+from caretally.plans.sql_parts import KEY, MONTHS, TOTALS, merged_sql
 from caretally.session import scratch_folder
 from caretally.sources.inputs import read_reports_to_parse, read_table
 from caretally.sources.store import Store
@@ -82,6 +82,20 @@ WHERE (subgroup IN now) <> (subgroup IN before)
 """
 
 
+def repeated_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reports that were saved more than once, and tell copies from revisions."""
+    return report_checks.repeated_downloads(read_reports_to_parse(spark, data_dir))
+
+
+REPEATED_REPORTS_SQL = f"""
+SELECT feed_id, measure, period, count(*) AS n_files, count(DISTINCT payload) AS n_versions,
+       last(source_file ORDER BY saved_at, source_file) AS latest_file
+FROM reports JOIN ({FILE_TAGS_SQL}) USING (source_file) JOIN ({PAYLOADS_SQL}) USING (source_file)
+WHERE loadable AND measure <> 'unknown' AND period <> 'unknown'
+GROUP BY ALL HAVING n_files > 1
+"""
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the audit entries that the stored half rows call for."""
     return table_checks.load_audit(read_table(spark, data_dir, "half_rows"))
@@ -171,3 +185,50 @@ SELECT {KEY}, if(min(measure) = 'amount', 'quantity', 'amount') AS missing_measu
 FROM half_rows WHERE measure IN ('quantity', 'amount')
 GROUP BY {KEY} HAVING count(DISTINCT measure) = 1
 """
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the unusual spellings of a municipality's name, which split its totals in rankings."""
+    return dimensions.name_variants(read_table(spark, data_dir, "facts"))
+
+
+UNUSUAL_SPELLINGS_SQL = f"""
+SELECT municipality_code,
+       first(municipality) OVER (PARTITION BY municipality_code
+                                 ORDER BY count(*) DESC, municipality) AS usual_name,
+       municipality, count(*) AS n_rows, {TOTALS}
+FROM facts WHERE municipality_code <> ''
+GROUP BY municipality_code, municipality QUALIFY municipality <> usual_name
+"""
+
+
+def subgroup_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each subgroup heading was in use, and which ones were renamed."""
+    return dimensions.subgroup_lineage(read_table(spark, data_dir, "facts"))
+
+
+HEADING_LIFETIMES_SQL = f"""
+SELECT *, CASE WHEN subgroup SIMILAR TO '(?s)[0-9].*' THEN lead(subgroup) OVER (
+              PARTITION BY regexp_extract(subgroup, '^[0-9]*')
+              ORDER BY first_period, last_period, subgroup) END AS renamed_to
+FROM (SELECT subgroup, min(period) AS first_period, max(period) AS last_period,
+             count(DISTINCT period) AS n_periods
+      FROM facts JOIN {MONTHS} USING (period) GROUP BY subgroup)
+"""
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months that are missing from the middle of a municipality's series."""
+    return dimensions.reporting_gaps(read_table(spark, data_dir, "facts"))
+
+
+MISSING_MONTHS_SQL = f"""
+WITH seen AS (
+    SELECT DISTINCT municipality_code, period, month
+    FROM facts JOIN {MONTHS} USING (period) WHERE municipality_code <> '')
+SELECT earlier.municipality_code, earlier.period AS last_seen, later.period AS seen_again,
+       (date_diff('month', earlier.month, later.month) - 1)::INT AS n_missing
+FROM seen AS later ASOF JOIN seen AS earlier
+    ON later.municipality_code = earlier.municipality_code AND later.month > earlier.month
+WHERE n_missing > 0
+"""

@@ -21,6 +21,27 @@ GROUP BY region, subgroup, calendar_month
 """
 
 
+def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each state's months with a year before, over the municipalities present in both."""
+    return trends.year_over_year(read_table(spark, data_dir, "facts"))
+
+
+YEARLY_CHANGES_SQL = f"""
+WITH volumes AS (
+    SELECT state, municipality_code, period, month, coalesce(sum(quantity), 0) AS volume
+    FROM facts JOIN {MONTHS} USING (period)
+    WHERE state <> '' AND municipality_code <> '' GROUP BY ALL)
+SELECT state, period, count(*) AS n_municipalities, sum(volume)::BIGINT AS total_quantity,
+       sum(earlier)::BIGINT AS earlier_quantity,
+       CASE WHEN earlier_quantity > 0 THEN 100 * (total_quantity / earlier_quantity - 1) END
+           AS change_pct
+FROM volumes
+JOIN (SELECT state, municipality_code, month + INTERVAL 1 YEAR AS month, volume AS earlier
+      FROM volumes) USING (state, municipality_code, month)
+GROUP BY state, period
+"""
+
+
 def weighted_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each state's three-month average of municipal volume, weighted by population."""
     facts = read_table(spark, data_dir, "facts")

@@ -6,33 +6,48 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These have to be known before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Enough to keep the compiled code of all dashboard queries in a long-lived session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Writes are clustered by month, so a task needs few open files and no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Reports are small and facts compress well, so a byte is more work than Spark assumes.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Enough to keep the compiled code of all dashboard queries in a long-lived session.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Writes are clustered by month, so a task needs few open files and no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streams never expire their state, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the library's defaults. Without ``master``, the launcher chooses."""
+    """Return a session tuned for the library. Without ``master``, the launcher chooses one.
+
+    Any other session gives the same results.
+    """
     builder = SparkSession.builder.appName("caretally")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

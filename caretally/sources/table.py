@@ -125,10 +125,16 @@ class Table:
         return current
 
     def superseded(self) -> list[str]:
-        """List the folders that later writes have replaced, for a retention rule to clear."""
+        """List the folders of replaced rows and abandoned writes, for a retention rule to clear."""
+        # An unfinished write may still be running, unless a later one has begun.
+        ended, finished = self._started_writes()[:-1], self._finished_writes()
+        abandoned = [write for write in ended if write not in finished]
+        written = [part for write in finished for part in self._parts_of(write)]
         current = set(self.parts())
-        written = (part for write in self._finished_writes() for part in self._parts_of(write))
-        return [part.folder for part in written if part not in current]
+        return [unused.folder for unused in (*written, *abandoned) if unused not in current]
+
+    def _started_writes(self) -> list[_Write]:
+        return sorted(map(_Write.at, paths.glob(self.spark, self.location, "write=*")))
 
     def _finished_writes(self) -> list[_Write]:
         markers = paths.glob(self.spark, self.location, "write=*/_SUCCESS")
@@ -164,8 +170,7 @@ class Table:
         return self._scan(self._parts_of(write), rows.schema)
 
     def _save(self, rows: DataFrame, mode: str, label: str, partitioned: bool) -> _Write:
-        started = paths.glob(self.spark, self.location, "write=*")
-        number = max((_Write.at(folder).number + 1 for folder in started), default=0)
+        number = max((write.number + 1 for write in self._started_writes()), default=0)
         folder = f"{self.location}/write={number:06d}-{mode}-{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy="period" if partitioned else None)

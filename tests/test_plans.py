@@ -55,11 +55,15 @@ STATEMENTS = {
     quality.report_outcomes: quality.FILE_OUTCOMES_SQL,
     quality.reconcile_report_totals: quality.WRONG_TOTALS_SQL,
     quality.header_drift: quality.HEADING_CHANGES_SQL,
+    quality.repeated_downloads: quality.REPEATED_REPORTS_SQL,
     quality.load_audit: quality.DUE_AUDIT_ENTRIES_SQL,
     quality.reconcile_load_audit: quality.AUDIT_PROBLEMS_SQL,
     quality.fact_quality_profile: quality.QUALITY_PROFILE_SQL,
     quality.name_key_collisions: quality.NAME_COLLISIONS_SQL,
     quality.unpaired_halves: quality.UNPAIRED_SQL,
+    quality.name_variants: quality.UNUSUAL_SPELLINGS_SQL,
+    quality.subgroup_lineage: quality.HEADING_LIFETIMES_SQL,
+    quality.reporting_gaps: quality.MISSING_MONTHS_SQL,
     dashboard.kpi_summary: dashboard.LABELLED_KPIS_SQL,
     dashboard.load_summary: dashboard.LOAD_SUMMARY_SQL,
     dashboard.home_dashboard: dashboard.HOME_PAGE_SQL,
@@ -110,10 +114,12 @@ STATEMENTS = {
     distributions.histogram: distributions.HISTOGRAM_SQL,
     distributions.box_stats: distributions.BOX_PLOTS_SQL,
     distributions.extreme_outliers: distributions.EXTREME_OUTLIERS_SQL,
+    distributions.unit_cost_outliers: distributions.EXTREME_UNIT_COSTS_SQL,
     distributions.hub_municipalities: distributions.HUBS_SQL,
     distributions.regional_concentration: distributions.CONCENTRATION_SQL,
     charts.publish_chart_tables: charts.CHART_CHECKS_SQL,
     trends.seasonal_index: trends.SEASONS_SQL,
+    trends.year_over_year: trends.YEARLY_CHANGES_SQL,
     trends.weighted_moving_average: trends.MOVING_AVERAGES_SQL,
     trends.monthly_change_alerts: trends.CHANGE_ALERTS_SQL,
 }
