@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.functions.periods import FIRST_PERIOD, LAST_PERIOD, month_range
@@ -38,13 +39,13 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand, and return its exit status."""
+    """Run one subcommand, and return its exit status: 2 if it cannot be done as asked."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("caretally").setLevel(logging.INFO)
     try:
         return args.command(build_session(args.master), args) or 0
-    except FileNotFoundError as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         logging.getLogger(__name__).error("%s", error)
         return 2
 
@@ -122,7 +123,7 @@ def import_facts(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the stored rows into one per key, without loading anything."""
-    maintenance.merge_facts(Store(spark, args.store), NAME_KEY if args.by_name else FACT_KEY)
+    maintenance.merge_facts(_existing_store(spark, args), NAME_KEY if args.by_name else FACT_KEY)
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
@@ -172,7 +173,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over facts, load_audit, state_period_summary and region_period_summary."""
-    _deliver(Store(spark, args.store).sql(args.statement, dict(args.bind)), args)
+    _deliver(_existing_store(spark, args).sql(args.statement, dict(args.bind)), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -188,6 +189,13 @@ def _geo(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_input(spark, args.geo, "geo") if args.geo else default_geography(spark)
 
 
+def _existing_store(spark: SparkSession, args: Namespace) -> Store:
+    store = Store(spark, args.store)
+    if not store.facts.exists():
+        raise FileNotFoundError(f"There is no store at {args.store}.")
+    return store
+
+
 def _facts(spark: SparkSession, args: Namespace) -> DataFrame:
     return snapshot.read_facts(spark, args.facts, args.fallback).rows
 
