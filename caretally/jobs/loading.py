@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.file_names import has_extension
 from caretally.functions.measures import or_zero
-from caretally.jobs.maintenance import merge_facts
+from caretally.jobs.maintenance import merge_new_rows
 from caretally.operators import ingest
 from caretally.operators.framing import LENIENT, STRICT, Framing
 from caretally.operators.kpis import load_summary
@@ -18,6 +18,7 @@ from caretally.operators.report_checks import LOADED, name_problem, report_outco
 from caretally.operators.scaling import materialize
 from caretally.operators.table_checks import load_audit
 from caretally.sources.store import Store
+from caretally.sources.table import periods_in
 
 logger = logging.getLogger(__name__)
 
@@ -39,10 +40,7 @@ def rows_to_store(
     """
     tagged = ingest.loadable_reports(reports.select("source_file", "content"))
     clustered = tagged.hint("rebalance", "period", "measure")
-    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-    return ingest.parse_tagged_reports(clustered, geo, framing).withColumns(
-        {"load_id": F.lit(load_id), "loaded_at": F.lit(now).cast("timestamp_ntz")}
-    )
+    return _stamped(ingest.parse_tagged_reports(clustered, geo, framing), load_id)
 
 
 def append_reports(
@@ -76,11 +74,17 @@ def full_refresh(reports: DataFrame, geo: DataFrame, store: Store) -> LoadResult
 
 
 def load_and_consolidate(reports: DataFrame, geo: DataFrame, store: Store) -> LoadResult:
-    """Add the reports to the fact table and merge it. Figures that it already holds are kept."""
+    """Add the reports to the fact table and merge it. Figures that it already holds are kept.
+
+    The half rows are never stored, so readers see a merged table at every moment. The price is a
+    second, lighter parse to find the files that gave none.
+    """
     store.facts.create()
     load_id = store.next_load_id()
-    n_rejected = _record_rejected(reports, append_reports(reports, geo, store), store, load_id)
-    merge_facts(store)
+    tagged = ingest.loadable_reports(reports)
+    rows = _stamped(ingest.parse_tagged_reports(tagged, geo), load_id)
+    merge_new_rows(rows, periods_in(tagged), store)
+    n_rejected = _record_rejected(reports, ingest.leaf_cells(tagged), store, load_id)
     return LoadResult(n_rejected, summarise(store))
 
 
@@ -129,6 +133,11 @@ def summarise(store: Store) -> dict[str, Any]:
     return summary
 
 
+def _stamped(rows: DataFrame, load_id: int) -> DataFrame:
+    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return rows.withColumns({"load_id": F.lit(load_id), "loaded_at": now})
+
+
 def _with_audit_ids(entries: DataFrame, store: Store) -> DataFrame:
     last_id = store.audit.read().agg(or_zero(F.max("audit_id"))).scalar()
     # The ids only have to be unique and above all earlier ones, which holds when tasks run again.

@@ -5,7 +5,7 @@ stops leaves the table as it was, and can simply be run again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +51,8 @@ def merge_facts(store: Store, key: Sequence[str] = FACT_KEY) -> int:
     Under the usual key, months that nothing was added to since their last merge are skipped.
     """
     if set(key) == set(FACT_KEY):
-        periods = {part.period for part in store.facts.parts() if part.label != _MERGED}
-        if periods:
-            merged = consolidate(store.facts.read(periods), ARRIVAL_ORDER)
-            store.facts.replace_periods(merged, _MERGED)
+        if periods := _unmerged_periods(store):
+            _replace_merged(store.facts.read(periods), store)
     else:
         store.facts.replace(consolidate(store.facts.read(), ARRIVAL_ORDER, key))
     n_rows = store.facts.read().count()
@@ -62,6 +60,12 @@ def merge_facts(store: Store, key: Sequence[str] = FACT_KEY) -> int:
     return n_rows
 
 
+def merge_new_rows(rows: DataFrame, periods: Set[str], store: Store) -> None:
+    """Add a load's stamped rows, which lie within ``periods``, and merge in the same write."""
+    stored = store.facts.read(periods | _unmerged_periods(store))
+    _replace_merged(stored.unionByName(rows, allowMissingColumns=True), store)
+
+
 def append_and_merge(half_rows: DataFrame, store: Store) -> int:
     """Add a load and merge it in: it fills gaps and adds keys, but overwrites no stored figure.
 
@@ -81,7 +85,7 @@ def upsert_revisions(half_rows: DataFrame, store: Store) -> int:
     load_id = store.next_load_id()
     periods = periods_in(reported_figures(half_rows))
     target = store.facts.read(periods)
-    if any(part.label != _MERGED for part in store.facts.parts() if part.period in periods):
+    if periods & _unmerged_periods(store):
         target = consolidate(target, ARRIVAL_ORDER)
     store.facts.replace_periods(apply_revisions(target, half_rows, load_id), _MERGED)
     return load_id
@@ -97,6 +101,14 @@ def reload_periods(half_rows: DataFrame, store: Store, periods: Sequence[str]) -
     return load_id
 
 
+def _unmerged_periods(store: Store) -> set[str]:
+    return {part.period for part in store.facts.parts() if part.label != _MERGED}
+
+
+def _replace_merged(rows: DataFrame, store: Store) -> None:
+    store.facts.replace_periods(consolidate(rows, ARRIVAL_ORDER), _MERGED)
+
+
 def _as_next_load(rows: DataFrame, store: Store) -> tuple[int, DataFrame]:
     """Stamp rows so that they arrive after all stored ones, in the order of their own ids."""
     store.facts.create()

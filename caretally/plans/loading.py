@@ -9,19 +9,18 @@ from caretally.plans.parsing import HALF_ROWS_SQL, MERGED_REPORTS_SQL, STRICT_HA
 from caretally.plans.sql_parts import TOTALS
 from caretally.schemas import BUSINESS_COLUMNS
 from caretally.session import scratch_folder
-from caretally.sources.inputs import read_table
+from caretally.sources.inputs import read_reports_to_parse, read_table
 from caretally.sources.store import Store
 
 
-def _load_arguments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Store]:
-    store = Store(spark, scratch_folder(spark, "store"))
-    return read_table(spark, data_dir, "reports"), read_table(spark, data_dir, "geo"), store
+def _fresh_store(spark: SparkSession) -> Store:
+    return Store(spark, scratch_folder(spark, "store"))
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from all saved reports, and return its unmerged half rows."""
-    reports, geo, store = _load_arguments(spark, data_dir)
-    loading.full_refresh(reports, geo, store)
+    reports, store = read_table(spark, data_dir, "reports"), _fresh_store(spark)
+    loading.full_refresh(reports, read_table(spark, data_dir, "geo"), store)
     return store.facts.read().select(*HALF_ROW_COLUMNS)
 
 
@@ -30,8 +29,8 @@ REFRESHED_FACTS_SQL = HALF_ROWS_SQL
 
 def load_and_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all saved reports and merge them into one row per municipality, subgroup and month."""
-    reports, geo, store = _load_arguments(spark, data_dir)
-    loading.load_and_consolidate(reports, geo, store)
+    reports, store = read_reports_to_parse(spark, data_dir), _fresh_store(spark)
+    loading.load_and_consolidate(reports, read_table(spark, data_dir, "geo"), store)
     return store.facts.read().select(*BUSINESS_COLUMNS, "source_file")
 
 
@@ -40,8 +39,8 @@ CONSOLIDATED_FACTS_SQL = MERGED_REPORTS_SQL
 
 def audited_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV reports strictly, and return each audit entry with its file's stored totals."""
-    reports, geo, store = _load_arguments(spark, data_dir)
-    loading.audited_csv_load(reports, geo, store)
+    reports, store = read_table(spark, data_dir, "reports"), _fresh_store(spark)
+    loading.audited_csv_load(reports, read_table(spark, data_dir, "geo"), store)
     stored = store.facts.read().groupBy("source_file").agg(*totals())
     return store.audit.read().drop("audit_id", "load_id").join(stored, "source_file")
 
