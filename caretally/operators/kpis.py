@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.functions.measures import combined_totals, counted_totals, total_quantity
+from caretally.functions.measures import combined_totals, counted_totals
 from caretally.functions.numbers import money_label, percentage, scaled_label
 from caretally.operators.filters import EVERYTHING, Selection, filter_active, filter_in
+from caretally.operators.scaling import materialize
 from caretally.schemas import TOTAL
 
 DISTINCT_COUNTS = {
@@ -24,17 +25,24 @@ def _distinct_counts(*names: str) -> list[Column]:
     return [F.count_distinct(DISTINCT_COUNTS[name]).alias(name) for name in names]
 
 
-def kpi_summary(facts: DataFrame) -> DataFrame:
-    """Return the one row of headline figures. Municipalities count by name, and '' is a state.
+def _reduced(facts: DataFrame, *dimensions: str) -> DataFrame:
+    """Stack the distinct places on top of the totals by period, subgroup and ``dimensions``.
 
     Four distinct counts in one aggregate would make Spark copy every fact five times. Here two
     narrow scans each read their own columns, and the counting happens on what they leave.
     """
     places = facts.select("municipality", "state").distinct()
-    figures = facts.groupBy("period", "subgroup").agg(*counted_totals())
-    return places.unionByName(figures, allowMissingColumns=True).agg(
-        *combined_totals(), *_distinct_counts(*DISTINCT_COUNTS)
-    )
+    figures = facts.groupBy("period", "subgroup", *dimensions).agg(*counted_totals())
+    return places.unionByName(figures, allowMissingColumns=True)
+
+
+def _kpis(reduced: DataFrame) -> DataFrame:
+    return reduced.agg(*combined_totals(), *_distinct_counts(*DISTINCT_COUNTS))
+
+
+def kpi_summary(facts: DataFrame) -> DataFrame:
+    """Return the one row of headline figures. Municipalities count by name, and '' is a state."""
+    return _kpis(_reduced(facts))
 
 
 def with_kpi_labels(kpis: DataFrame) -> DataFrame:
@@ -72,12 +80,11 @@ def home_dashboard(facts: DataFrame, selection: Selection = EVERYTHING) -> DataF
     The panels are the headline figures ('kpi') and the quantity by month ('trend') and by known
     region ('region').
     """
-    chosen = filter_in(facts, selection)
-    kpis = kpi_summary(chosen).unpivot([], list(KPI_COLUMNS), "item", "value")
-    cells = chosen.groupBy("period", "region").agg(total_quantity())
+    reduced = materialize(_reduced(filter_in(facts, selection), "region"))
+    kpis = _kpis(reduced).unpivot([], list(KPI_COLUMNS), "item", "value")
 
     def quantity_by(dimension: str) -> DataFrame:
-        items = cells.groupBy(F.col(dimension).alias("item"))
+        items = reduced.dropna(subset=dimension).groupBy(F.col(dimension).alias("item"))
         return items.agg(F.sum("total_quantity").alias("value"))
 
     def panel(name: str, items: DataFrame, share: Column | None = None) -> DataFrame:

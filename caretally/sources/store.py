@@ -43,7 +43,11 @@ class Store:
         return self.facts.write_count()
 
     def read_facts(self) -> DataFrame:
-        """Return the facts for analysis. A parsed row gets a ``fact_id`` from its place."""
+        """Return the facts for analysis.
+
+        A parsed row's ``fact_id`` is a hash of its place in its report. That serves to break ties
+        and draw samples, but says nothing about when the row arrived.
+        """
         fact_id = F.coalesce("fact_id", F.xxhash64(*ARRIVAL_ORDER))
         return self.facts.read().withColumn("fact_id", fact_id).select(FACTS.names)
 

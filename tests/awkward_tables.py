@@ -85,7 +85,8 @@ def write(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 def _time(random: Random) -> datetime:
-    return datetime(2025, 3, 9, 2, 30) + timedelta(hours=random.randrange(-8, 9) * 8)
+    hours, seconds = random.randrange(-8, 9) * 8, random.choice([0, 0, 0, 1, 59, 60])
+    return datetime(2025, 3, 9, 2, 30) + timedelta(hours=hours, seconds=seconds)
 
 
 def _fact(random: Random) -> dict:

@@ -42,12 +42,12 @@ def test_a_null_code_is_a_key_of_its_own(make):
     assert rows_of(merged, "municipality_code", "quantity", "amount") == [(None, 3, 5), ("", 0, 8)]
 
 
-def test_history_links_versions_across_days_without_a_change(make):
-    loads = [(0, 5), (0, 6), (1, 5), (24, 5), (25, 0), (48, 0), (72, 0), (96, 5), (97, None)]
-    rows = [{"loaded_at": NOON + timedelta(hours=h), "quantity": value} for h, value in loads]
+def test_history_links_versions_across_minutes_without_a_change(make):
+    loads = [(0, 5), (0, 6), (1, 5), (60, 5), (61, 0), (120, 0), (180, 0), (240, 5), (241, None)]
+    rows = [{"loaded_at": NOON + timedelta(seconds=s), "quantity": value} for s, value in loads]
     unchanged = [{"measure": "amount", "loaded_at": NOON + timedelta(days=d)} for d in range(3)]
     history = revisions.revision_history(make.half_rows(*rows, *unchanged))
-    second, third = NOON + timedelta(hours=25), NOON + timedelta(hours=96)
+    second, third = NOON + timedelta(seconds=61), NOON + timedelta(seconds=240)
     assert rows_of(history, "version", "value", "delta", "valid_from", "valid_to") == [
         (1, 5, None, NOON, second),
         (2, 0, -5, second, third),

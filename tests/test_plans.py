@@ -2,6 +2,7 @@
 
 import pytest
 
+from caretally.operators import scaling
 from caretally.plans import (
     browsing,
     charts,
@@ -137,6 +138,25 @@ def test_query_matches_its_sql(spark, any_dir, query):
     assert_matches_sql(query(spark, any_dir), STATEMENTS[query], any_dir)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        browsing.export_csv,
+        distributions.box_stats,
+        distributions.hub_municipalities,
+        maintenance.backfill_measures,
+        maintenance.revision_history,
+        quality.name_key_collisions,
+        statistics.subgroup_distribution_profile,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_sql_without_broadcasts(spark, awkward_dir, monkeypatch, setting, query):
+    monkeypatch.setattr(scaling, "_FIXED_FIELD_BYTES", scaling.MAX_BROADCAST_BYTES + 1)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+
 def test_audited_load_matches_its_sql_apart_from_the_load_time(spark, any_dir):
     entries = loading.audited_csv_load(spark, any_dir)
     assert_matches_sql(entries.drop("loaded_at"), loading.AUDITED_FILES_SQL, any_dir)

@@ -1,18 +1,21 @@
 """The plans keep the shapes that let them grow: pruned scans, few shuffles, checked broadcasts."""
 
 import re
+from collections import Counter
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from caretally.jobs import maintenance
-from caretally.operators import filters, merge, rankings
+from caretally.operators import filters, merge, rankings, revisions
 from caretally.operators.ingest import ingest_reports
 from caretally.operators.scaling import broadcast_if_small
 from caretally.plans.catalog import named_queries
 from caretally.session import checkpoint_folder, scratch_folder
 from caretally.sources.inputs import read_table
+from tests.builders import NOON
 
 ANALYSES = ("browsing", "distributions", "parsing", "rankings", "statistics", "summaries", "trends")
 
@@ -46,6 +49,20 @@ def test_a_merge_reduces_rows_before_its_only_shuffle(facts, plan_of):
     assert plan.count("Exchange") == 1 and "partial_min" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [lambda rows: merge.backfill_measures(rows, ["half_id"]), revisions.revision_history],
+    ids=["backfill", "history"],
+)
+def test_a_single_hot_key_is_spread_over_all_tasks(make, setting, operator):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    loads = [{"quantity": n, "loaded_at": NOON + timedelta(seconds=3 * n)} for n in range(4000)]
+    result = operator(make.half_rows(*loads)).withColumn("task", F.spark_partition_id())
+    sizes = Counter(row.task for row in result.collect()).values()
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
 def test_a_ranking_reads_only_its_columns_and_sorts_no_table(facts, plan_of):
     plan = plan_of(rankings.top_municipalities(facts), "formatted")
     assert "ReadSchema: struct<municipality:string,state:string,quantity:bigint>" in plan

@@ -118,7 +118,7 @@ def test_each_response_counts_once_in_its_own_hour(spark, awkward_dir, deliver):
     location = deliver("responses", downloads.stream_fetch_health, deliver_twice=True)
     hours = {}
     for response in judged_responses(spark, awkward_dir):
-        hours.setdefault(response.fetched_at.replace(minute=0), []).append(response)
+        hours.setdefault(response.fetched_at.replace(minute=0, second=0), []).append(response)
     expected = [
         (hour, len(rows), sum(row.attempt > 1 for row in rows))
         + tuple(sum(row.verdict == verdict for row in rows) for verdict in VERDICTS)
