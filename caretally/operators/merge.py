@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import or_zero
-from caretally.operators.scaling import join_null_safe
+from caretally.operators.scaling import join_null_safe, route_hot_keys
 from caretally.schemas import FACT_KEY, MEASURES
 
 DONORS = {measure: f"{measure}_donor" for measure in MEASURES}
@@ -74,19 +74,22 @@ def backfill_measures(
     rows: DataFrame, order: Sequence[str], key: Sequence[str] = FACT_KEY
 ) -> DataFrame:
     """Replace zeros and nulls by the key's earliest positive figure, and keep every row."""
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*order), F.lit(_SALTS)))
-    whole_key = Window.partitionBy(*key)
-    # One row for each slice that a key really has: at most _SALTS, and for most keys one or two.
-    donors = (
-        with_donors(salted, order)
-        .groupBy(*key, "salt")
-        .agg(*[F.min(donor).alias(donor) for donor in DONORS.values()])
-        .withColumns(
-            {donor: F.min(donor).over(whole_key)[measure] for measure, donor in DONORS.items()}
-        )
-    )
+
+    def earliest_donors(offers: DataFrame) -> DataFrame:
+        whole_key = Window.partitionBy(*key)
+        return offers.withColumns({name: F.min(name).over(whole_key) for name in DONORS.values()})
+
+    def earliest_donors_by_slice(offers: DataFrame) -> DataFrame:
+        # The window sees one row per slice of a key, and the join takes each slice its donors.
+        salted = offers.withColumn("salt", F.pmod(F.xxhash64(*order), F.lit(_SALTS)))
+        best_offers = [F.min(name).alias(name) for name in DONORS.values()]
+        donors = earliest_donors(salted.groupBy(*key, "salt").agg(*best_offers))
+        return join_null_safe(salted.drop(*DONORS.values()), donors, (*key, "salt")).drop("salt")
+
     figures = {
-        measure: F.when(F.col(measure) != 0, F.col(measure)).otherwise(or_zero(donor))
+        measure: F.coalesce(F.nullif(measure, F.lit(0)), f"{donor}.{measure}", F.lit(0))
         for measure, donor in DONORS.items()
     }
-    return join_null_safe(salted, donors, (*key, "salt")).withColumns(figures).select(rows.columns)
+    offers = with_donors(rows, order)
+    matched = route_hot_keys(offers, key, ordinary=earliest_donors, hot=earliest_donors_by_slice)
+    return matched.withColumns(figures).select(rows.columns)

@@ -4,13 +4,12 @@ A *figure* is one measure of one fact. Its current value is the one with the lat
 and with the lowest ``half_id`` among those.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import reported_value
-from caretally.functions.periods import minute_start
-from caretally.operators.scaling import join_null_safe, same_key, sum_before
-from caretally.schemas import AMOUNT, FACT_KEY, MEASURES, QUANTITY, TOTAL
+from caretally.operators.scaling import same_key
+from caretally.schemas import AMOUNT, FACT_KEY, MEASURES, QUANTITY
 
 FIGURE = (*FACT_KEY, "measure")
 
@@ -69,71 +68,3 @@ def apply_revisions(stored: DataFrame, half_rows: DataFrame, load_id: int) -> Da
     }
     matched = stored.join(changes, same_key(F.struct(*FACT_KEY), F.col("key")), "full")
     return matched.withColumns(columns).select(stored.columns)
-
-
-def revision_history(half_rows: DataFrame) -> DataFrame:
-    """List the versions of every figure that changed, each with the time span in which it held.
-
-    A hot figure is loaded without end, so no window runs over all of a figure's loads. Those of
-    each minute are put in order on their own, and then linked through one row per minute.
-    """
-    runs = _runs_within_minutes(half_rows)
-    previous = F.coalesce("previous", "value_before")
-    version = F.col("versions_before") + F.row_number().over(_within_minute())
-    next_in_minute = F.lead("valid_from").over(_within_minute())
-    return (
-        join_null_safe(runs, _link_minutes(runs), (*FIGURE, "minute"))
-        .where(~F.col("value").eqNullSafe(previous))
-        .select(
-            *FIGURE,
-            version.cast("int").alias("version"),
-            "value",
-            (F.col("value") - previous).cast(TOTAL).alias("delta"),
-            "valid_from",
-            F.coalesce(next_in_minute, "next_change").alias("valid_to"),
-        )
-    )
-
-
-def _within_minute() -> WindowSpec:
-    return Window.partitionBy(*FIGURE, "minute").orderBy("valid_from")
-
-
-def _runs_within_minutes(half_rows: DataFrame) -> DataFrame:
-    """Keep a figure's first load of each minute, and those that differ from the one before."""
-    return (
-        reported_figures(half_rows)
-        .groupBy(*FIGURE, F.col("loaded_at").alias("valid_from"))
-        .agg(F.min_by("value", "half_id").alias("value"))
-        .withColumn("minute", minute_start(F.col("valid_from")))
-        .withColumn("previous", F.lag("value").over(_within_minute()))
-        .where(~F.col("value").eqNullSafe(F.col("previous")))
-    )
-
-
-def _link_minutes(runs: DataFrame) -> DataFrame:
-    """Tell what precedes and follows each minute in which a changing figure starts a version."""
-    later_run = F.when(F.col("previous").isNotNull(), F.col("valid_from"))
-    minutes = runs.groupBy(*FIGURE, "minute").agg(
-        F.min_by("value", "valid_from").alias("first_value"),
-        F.max_by("value", "valid_from").alias("last_value"),
-        F.min("valid_from").alias("first_run"),
-        F.min(later_run).alias("second_run"),
-        F.count(later_run).alias("later_runs"),
-    )
-    in_order = Window.partitionBy(*FIGURE).orderBy("minute")
-    opens_anew = ~F.col("first_value").eqNullSafe(F.col("value_before"))
-    versions = F.col("later_runs") + opens_anew.cast("int")
-    first_change = F.when(opens_anew, F.col("first_run")).otherwise(F.col("second_run"))
-    return (
-        minutes.withColumn("value_before", F.lag("last_value").over(in_order))
-        .where(versions > 0)
-        .withColumns(
-            {
-                "versions_before": sum_before(versions, in_order),
-                "next_change": F.lead(first_change).over(in_order),
-            }
-        )
-        .where((F.col("versions_before") + versions > 1) | F.col("next_change").isNotNull())
-        .select(*FIGURE, "minute", "value_before", "versions_before", "next_change")
-    )

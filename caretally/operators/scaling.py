@@ -1,6 +1,6 @@
 """Building blocks that keep joins, windows and reused results safe on large, skewed tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from caretally.session import checkpoint_folder
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIXED_FIELD_BYTES = 24
 
+# A key with fewer rows is never worth splitting, however small the table.
+MIN_HOT_ROWS = 20_000
+_KEY_BUCKETS = 65_536
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
@@ -56,6 +60,33 @@ def join_null_safe(
     return left.join(keyed, same_key(key, F.col("right_key")), how).drop("right_key")
 
 
+def route_hot_keys(
+    rows: DataFrame,
+    key: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply one of two equivalent transformations to each key's rows, and unite the results.
+
+    ``ordinary`` may send a whole key to one task, while ``hot`` pays with more shuffles for
+    splitting keys. Rows are first counted in a fixed number of buckets of keys, and a bucket is
+    hot when it holds clearly more than twice its share.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+    fair_share = F.sum("count").over(Window.partitionBy()) / _KEY_BUCKETS
+    crowded = (
+        rows.groupBy(bucket.alias("bucket"))
+        .count()
+        .withColumn("is_hot", F.col("count") > 2 * fair_share + MIN_HOT_ROWS)
+        .where("is_hot")
+        .collect()
+    )
+    if not crowded:
+        return ordinary(rows)
+    is_hot = bucket.isin([row["bucket"] for row in crowded])
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
 def sum_before(value: Column | str, window: WindowSpec) -> Column:
     """Sum ``value`` over the rows that come before this one in an ordered window."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.measures import counted_totals
 from caretally.jobs import maintenance
-from caretally.operators import geography, merge, revisions
+from caretally.operators import geography, history, merge
 from caretally.plans.sql_parts import BUSINESS, KEY, REPORTED_FIGURES, TOTALS, merged_sql
 from caretally.schemas import BUSINESS_COLUMNS, FACT_KEY, MEASURES
 from caretally.session import scratch_folder
@@ -182,7 +182,7 @@ WHERE state IS DISTINCT FROM stored_state OR region IS DISTINCT FROM stored_regi
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how published figures changed from load to load."""
-    return revisions.revision_history(read_table(spark, data_dir, "half_rows"))
+    return history.revision_history(read_table(spark, data_dir, "half_rows"))
 
 
 REVISION_HISTORY_SQL = f"""

@@ -5,7 +5,8 @@ from itertools import product
 
 import pytest
 
-from caretally.operators import merge, revisions
+from caretally.operators import merge, scaling
+from caretally.operators.history import revision_history
 from caretally.schemas import FACT_KEY, NAME_KEY
 from caretally.sources.inputs import read_table
 from tests.builders import NOON
@@ -42,11 +43,13 @@ def test_a_null_code_is_a_key_of_its_own(make):
     assert rows_of(merged, "municipality_code", "quantity", "amount") == [(None, 3, 5), ("", 0, 8)]
 
 
-def test_history_links_versions_across_minutes_without_a_change(make):
+@pytest.mark.parametrize("min_hot_rows", [0, 100], ids=["hot", "ordinary"])
+def test_history_links_versions_across_loads_without_a_change(make, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(scaling, "MIN_HOT_ROWS", min_hot_rows)
     loads = [(0, 5), (0, 6), (1, 5), (60, 5), (61, 0), (120, 0), (180, 0), (240, 5), (241, None)]
     rows = [{"loaded_at": NOON + timedelta(seconds=s), "quantity": value} for s, value in loads]
     unchanged = [{"measure": "amount", "loaded_at": NOON + timedelta(days=d)} for d in range(3)]
-    history = revisions.revision_history(make.half_rows(*rows, *unchanged))
+    history = revision_history(make.half_rows(*rows, *unchanged))
     second, third = NOON + timedelta(seconds=61), NOON + timedelta(seconds=240)
     assert rows_of(history, "version", "value", "delta", "valid_from", "valid_to") == [
         (1, 5, None, NOON, second),

@@ -144,8 +144,6 @@ def test_query_matches_its_sql(spark, any_dir, query):
         browsing.export_csv,
         distributions.box_stats,
         distributions.hub_municipalities,
-        maintenance.backfill_measures,
-        maintenance.revision_history,
         quality.name_key_collisions,
         statistics.subgroup_distribution_profile,
     ],
@@ -157,6 +155,13 @@ def test_query_matches_its_sql_without_broadcasts(spark, awkward_dir, monkeypatc
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
 
+@pytest.mark.parametrize("min_hot_rows", [0, 100], ids=["all keys", "the largest keys"])
+@pytest.mark.parametrize("query", [maintenance.backfill_measures, maintenance.revision_history])
+def test_query_matches_its_sql_with_hot_keys(spark, awkward_dir, monkeypatch, query, min_hot_rows):
+    monkeypatch.setattr(scaling, "MIN_HOT_ROWS", min_hot_rows)
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+
 def test_audited_load_matches_its_sql_apart_from_the_load_time(spark, any_dir):
     entries = loading.audited_csv_load(spark, any_dir)
     assert_matches_sql(entries.drop("loaded_at"), loading.AUDITED_FILES_SQL, any_dir)

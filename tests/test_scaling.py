@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretally.jobs import maintenance
-from caretally.operators import filters, merge, rankings, revisions
+from caretally.operators import filters, history, merge, rankings
 from caretally.operators.ingest import ingest_reports
 from caretally.operators.scaling import broadcast_if_small
 from caretally.plans.catalog import named_queries
@@ -51,16 +51,16 @@ def test_a_merge_reduces_rows_before_its_only_shuffle(facts, plan_of):
 
 @pytest.mark.parametrize(
     "operator",
-    [lambda rows: merge.backfill_measures(rows, ["half_id"]), revisions.revision_history],
+    [lambda rows: merge.backfill_measures(rows, ["half_id"]), history.revision_history],
     ids=["backfill", "history"],
 )
 def test_a_single_hot_key_is_spread_over_all_tasks(make, setting, operator):
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    loads = [{"quantity": n, "loaded_at": NOON + timedelta(seconds=3 * n)} for n in range(4000)]
+    loads = [{"quantity": n, "loaded_at": NOON + timedelta(seconds=n)} for n in range(40_000)]
     result = operator(make.half_rows(*loads)).withColumn("task", F.spark_partition_id())
     sizes = Counter(row.task for row in result.collect()).values()
-    assert sum(sizes) == 4000 and max(sizes) < 1000
+    assert sum(sizes) == 40_000 and max(sizes) < 10_000
 
 
 def test_a_ranking_reads_only_its_columns_and_sorts_no_table(facts, plan_of):
