@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
 from functools import reduce
+from math import ceil, floor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -156,28 +157,31 @@ def _peel_once(counts: DataFrame, reach: Decimal) -> tuple[DataFrame, DataFrame]
     settled = states.where(holds).select(
         "subgroup", "n_kept", F.col("fence").cast("double"), "mean_kept"
     )
-    left = counts.join(states, "subgroup").where(~holds & (units <= F.col("limit")))
-    return settled, materialize(left.select(counts.columns))
+    # After an inner join, Spark's size estimate would be squared with every pass.
+    limits = states.where(~holds).select(F.col("subgroup").alias("peeled"), "limit")
+    stays = (F.col("subgroup") == F.col("peeled")) & (units <= F.col("limit"))
+    return settled, materialize(counts.join(limits, stays, "semi"))
 
 
 def _peel_in_tasks(counts: DataFrame, reach: Decimal, passes_before: int) -> DataFrame:
     # Self-contained, so that executors need not have this package installed.
     def peel(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         kept = group.sort_values("units")
-        units, ends = kept["units"].tolist(), kept["frequency"].cumsum()
+        ordered, ranks_end = kept["units"].tolist(), kept["frequency"].cumsum()
 
         def value_at(rank: Fraction) -> Fraction:
-            low, high = (units[ends.searchsorted(r, "right")] for r in (rank // 1, -(-rank // 1)))
-            return low + (high - low) * (rank % 1)
+            low, high = ranks_end.searchsorted([floor(rank), ceil(rank)], side="right")
+            return ordered[low] + (ordered[high] - ordered[low]) * (rank - floor(rank))
 
         for passes in itertools.count(passes_before):
             n = int(kept["frequency"].sum())
             q1, q3 = value_at(Fraction(n - 1, 4)), value_at(Fraction(3 * (n - 1), 4))
             fence = q3 + Fraction(reach) * (q3 - q1)
-            if units[len(kept) - 1] <= fence:
+            stays = kept["units"] <= floor(fence)
+            if stays.all():
                 mean = (kept["units"].astype(float) * kept["frequency"]).sum() / n
                 return pd.DataFrame([(*key, passes, n, float(fence), mean)])
-            kept = kept[kept["units"] <= fence // 1]
+            kept = kept[stays]
 
     schema = "subgroup string, rounds int, n_kept long, fence double, mean_kept double"
     return counts.groupBy("subgroup").applyInPandas(peel, schema)
