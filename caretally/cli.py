@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from caretally.analyses import ANALYSES
 from caretally.functions.periods import FIRST_PERIOD, LAST_PERIOD, month_range
 from caretally.jobs import charts, downloads, loading, maintenance
 from caretally.operators import browsing, responses
+from caretally.operators.filters import Selection, filter_in
 from caretally.operators.framing import LENIENT, STRICT
 from caretally.operators.geography import default_geography
 from caretally.plans.catalog import named_queries
@@ -157,6 +159,16 @@ def publish_snapshot(spark: SparkSession, args: Namespace) -> None:
     snapshot.Snapshot(spark, args.folder).publish(_facts(spark, args), args.size)
 
 
+def kpis(spark: SparkSession, args: Namespace) -> None:
+    """Show the headline figures of the selected facts."""
+    _show(snapshot.serve_kpis(spark, args.facts, args.fallback, _selection(args)))
+
+
+def analyse(spark: SparkSession, args: Namespace) -> None:
+    """Run a summary, ranking, statistic, check or model on the selected facts."""
+    _deliver(ANALYSES[args.analysis](filter_in(_facts(spark, args), _selection(args))), args)
+
+
 def browse(spark: SparkSession, args: Namespace) -> None:
     """Show one sorted page of the matching facts, or export it as CSV."""
     page = browsing.browse_page(_facts(spark, args), _page_filter(args), args.page, args.page_size)
@@ -200,6 +212,10 @@ def _facts(spark: SparkSession, args: Namespace) -> DataFrame:
     return snapshot.read_facts(spark, args.facts, args.fallback).rows
 
 
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.regions, args.states, args.periods, args.subgroups)
+
+
 def _page_filter(args: Namespace) -> browsing.PageFilter:
     return browsing.PageFilter(args.region, args.state, args.period, args.subgroup, args.search)
 
@@ -233,7 +249,7 @@ def _list_failures(saved: downloads.SaveResult) -> int:
 
 def _shared_arguments() -> Namespace:
     """Return the groups of arguments that several subcommands take."""
-    names = "store geo reports half_rows facts filters months log output interval".split()
+    names = "store geo reports half_rows facts filters lists months log output interval".split()
     shared = Namespace(**{name: argparse.ArgumentParser(add_help=False) for name in names})
     shared.store.add_argument("store", help="location of the store")
     shared.geo.add_argument("--geo", help="Parquet table of code prefixes (default: Brazil's)")
@@ -244,6 +260,7 @@ def _shared_arguments() -> Namespace:
     shared.facts.add_argument("--fallback", help="snapshot to read if the facts are absent")
     for dimension in ("region", "state", "period", "subgroup"):
         shared.filters.add_argument(f"--{dimension}", help=f"keep only this {dimension}")
+        shared.lists.add_argument(f"--{dimension}s", nargs="+", default=(), help="keep only these")
     shared.filters.add_argument("--search", help="piece of a name, with _ and %% as wildcards")
     shared.months.add_argument("--start", default=FIRST_PERIOD, metavar="YYYY-MM")
     shared.months.add_argument("--end", default=LAST_PERIOD, metavar="YYYY-MM")
@@ -304,6 +321,10 @@ def _parser() -> argparse.ArgumentParser:
     sampling.add_argument("folder")
     sampling.add_argument("--size", type=int, default=snapshot.SAMPLE_SIZE)
 
+    add(kpis, shared.facts, shared.lists)
+    analysing = add(analyse, shared.facts, shared.lists, shared.output)
+    analysing.add_argument("analysis", choices=ANALYSES, metavar="analysis", help="%(choices)s")
+
     paging = add(browse, shared.facts, shared.filters)
     paging.add_argument("--page", type=int, default=1)
     paging.add_argument("--page-size", type=int, default=browsing.PAGE_SIZE)

@@ -54,7 +54,10 @@ def read_facts(spark: SparkSession, location: str, fallback: str | None = None)
 
 
 def serve_kpis(
-    spark: SparkSession, location: str, fallback: str, selection: Selection = EVERYTHING
+    spark: SparkSession,
+    location: str,
+    fallback: str | None = None,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """Answer a request for headline figures, saying where they come from.
 
@@ -62,8 +65,8 @@ def serve_kpis(
     All others are computed from the rows that are available.
     """
     rows, served_from = read_facts(spark, location, fallback)
-    stored = Snapshot(spark, fallback).kpis
-    if served_from == "sample" and not selection.restrictions() and stored.exists():
+    stored = Snapshot(spark, fallback).kpis if served_from == "sample" else None
+    if stored and stored.exists() and not selection.restrictions():
         kpis = stored.read()
     else:
         kpis = kpi_summary(filter_in(rows, selection))

@@ -143,6 +143,7 @@ def test_table_lines(make):
 
 
 def test_a_large_page_of_unclosed_tags_is_read_in_linear_time(make):
+    # Made-up pages, broken on purpose.
     pages = [f"<table>{'<tr><td>x' * 200_000}</table>", "<table " * 300_000, "< " * 1_000_000]
     started = time.monotonic()
     assert apply(make, markup.table_lines, pages) == [[], [], []]

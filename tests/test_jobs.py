@@ -11,6 +11,7 @@ from tests.comparing import rows_of
 
 FIGURES = ("municipality_code", "subgroup", "period", "quantity", "amount")
 
+# Made-up reports: two that load, and three that are wrong on purpose.
 GOOD_FILES = {
     "qtd_Jan-2025.csv": report_text('"220001 Vila";3;4'),
     "valor_Jan-2025.csv": report_text('"220001 Vila";9,50'),
