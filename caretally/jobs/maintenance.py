@@ -2,6 +2,9 @@
 
 Each change takes effect in one step and rewrites only the months that it touches. So a job that
 stops leaves the table as it was, and can simply be run again.
+
+Rows that are only copied in are not shuffled. They come in the order of their loads, so the rows of
+a month already lie together.
 """
 
 import logging
@@ -31,7 +34,7 @@ def setup_store(store: Store) -> None:
 def append_facts(rows: DataFrame, store: Store) -> int:
     """Add facts or half rows after those already stored, repeats included. Return the load id."""
     load_id, stamped = _as_next_load(rows, store)
-    store.facts.append(stamped)
+    store.facts.append(stamped, clustered=True)
     return load_id
 
 
@@ -41,7 +44,7 @@ def reload_facts(rows: DataFrame, store: Store, merge: bool = False) -> int:
     if merge:
         store.facts.replace(consolidate(stamped, ["fact_id"]), _MERGED)
     else:
-        store.facts.replace(stamped)
+        store.facts.replace(stamped, clustered=True)
     return load_id
 
 

@@ -5,6 +5,8 @@ are published and compared from month to month, so this one depends on the rows
 from a hashed sample, and centres from exact decimal sums.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +67,9 @@ def _squared_distances(centres: Points) -> Column:
         squares = F.zip_with("profile", centre, lambda x, y: (x - y) * (x - y))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(F.from_json(F.lit(str(centres)), "array<array<double>>"), to_centre)
+    # As JSON the centres are one constant, rather than an expression for every coordinate.
+    constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.transform(constant, to_centre)
 
 
 def _nearest(centres: Points) -> Column:

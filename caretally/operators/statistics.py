@@ -43,20 +43,21 @@ def _moments() -> dict[str, Column]:
     def defined_from(size: int, statistic: Column) -> Column:
         return F.when(n >= size, F.when(_varies("units"), statistic).otherwise(0.0))
 
+    total = from_units(F.sum(F.col("units").cast("decimal(28,0)")))
     variance = defined_from(2, F.var_samp(value))
     # Spark gives the population forms, so both get the usual correction for a sample.
     skewness = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
     kurtosis = ((n + 1) * F.kurtosis(value) + 6) * (n - 1) / ((n - 2) * (n - 3))
     return {
         "n": F.count("*"),
-        "sum": from_units(F.sum(F.col("units").cast("double"))),
-        "mean": from_units(F.avg("units")),
+        "sum": total,
+        "mean": total / n,
         "min": F.min(value),
         "max": F.max(value),
         "range": from_units(F.max("units") - F.min("units")),
         "sd": F.sqrt(variance),
         "variance": variance,
-        "cv": 100 * F.sqrt(variance) / from_units(F.avg("units")),
+        "cv": 100 * F.sqrt(variance) / (total / n),
         "skewness": defined_from(3, skewness),
         "kurtosis": defined_from(4, kurtosis),
     }
@@ -67,7 +68,8 @@ def _moment_stats(
 ) -> DataFrame:
     moments = _moments()
     values = positive_values(facts, measures, by).withColumn("value", from_units("units"))
-    return values.groupBy("measure", *by).agg(*[moments[n].alias(n) for n in names or moments])
+    chosen = [moments[name].alias(name) for name in names or moments]
+    return values.groupBy("measure", *by).agg(*chosen)
 
 
 def _percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
