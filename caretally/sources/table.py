@@ -82,7 +82,10 @@ class Table:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """Return the rows as they are now, of all periods or some. An absent table is empty."""
-        parts = [part for part in self.parts() if periods is None or part.period in periods]
+        return self.read_parts(self.parts(periods))
+
+    def read_parts(self, parts: list[Part]) -> DataFrame:
+        """Return the rows in some of the table's ``parts``."""
         return self._scan(parts, self.schema)
 
     def append(self, rows: DataFrame, label: str = "", clustered: bool = False) -> DataFrame:
@@ -111,8 +114,8 @@ class Table:
         """Return how many writes have finished, the creation included."""
         return len(self._finished_writes())
 
-    def parts(self) -> list[Part]:
-        """List the folders that make up the table now."""
+    def parts(self, periods: Collection[str] | None = None) -> list[Part]:
+        """List the folders that now make up all periods or some, newest first."""
         current: list[Part] = []
         replaced: set[str | None] = set()
         for write in reversed(self._finished_writes()):
@@ -122,7 +125,7 @@ class Table:
                 break
             if write.mode == _REPLACE_PERIODS:
                 replaced.update(part.period for part in parts)
-        return current
+        return [part for part in current if periods is None or part.period in periods]
 
     def superseded(self) -> list[str]:
         """List the folders of replaced rows and abandoned writes, for a retention rule to clear."""

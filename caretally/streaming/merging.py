@@ -1,8 +1,8 @@
 """Keeping merged facts and revised totals current while half rows arrive in any order.
 
 The stored table is the only state: it is as large as the facts, and a state store would hold all
-of it a second time. A batch reads and rewrites just the months that it touches. Both jobs pick
-rows instead of adding them up, so a row that is delivered again changes nothing.
+of it a second time. Both jobs pick rows instead of adding them up, so a row that is delivered again
+changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,10 @@ from pyspark.sql.types import StructField, StructType
 from caretally.functions.measures import total_amount, total_quantity
 from caretally.operators.merge import DONORS, merge_with_donors, with_donors
 from caretally.operators.revisions import FIGURE, current_figures, reported_figures
-from caretally.schemas import AMOUNT, BUSINESS_COLUMNS, HALF_ROWS, MEASURES, QUANTITY
-from caretally.sources.table import Table, periods_in
+from caretally.schemas import AMOUNT, BUSINESS_COLUMNS, FACT_KEY, HALF_ROWS, MEASURES, QUANTITY
+from caretally.sources.table import Table
 from caretally.streaming.runner import start
+from caretally.streaming.upserts import UpsertTable
 
 MERGED_COLUMNS = ("half_id", *BUSINESS_COLUMNS)
 
@@ -29,25 +30,21 @@ def _half_row_fields(*names: str) -> StructType:
     return StructType([HALF_ROWS[name] for name in names]).toNullable()
 
 
-def merged_table(spark: SparkSession, location: str) -> Table:
+def merged_table(spark: SparkSession, location: str) -> UpsertTable:
     """Open the table of ``stream_consolidate``: the ``MERGED_COLUMNS``, and a donor per measure."""
     donors = [StructField(name, _half_row_fields("half_id", m)) for m, name in DONORS.items()]
     schema = StructType([*_half_row_fields(*MERGED_COLUMNS), *donors])
-    return Table(spark, location, schema, by_period=True)
+    table = Table(spark, location, schema, by_period=True)
+    return UpsertTable(table, FACT_KEY, lambda rows: merge_with_donors(rows, ["half_id"]))
 
 
 def stream_consolidate(
     half_rows: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one merged row per key, where the lowest ``half_id`` wins whenever it arrives."""
-    table = merged_table(half_rows.sparkSession, location)
-
-    def merge(batch: DataFrame, label: str) -> None:
-        arrived = with_donors(batch.select(*MERGED_COLUMNS), ["half_id"])
-        rows = table.read(periods_in(batch)).unionByName(arrived)
-        table.replace_periods(merge_with_donors(rows, ["half_id"]), label)
-
-    return start(half_rows, table, merge, interval)
+    merged = merged_table(half_rows.sparkSession, location)
+    offers = with_donors(half_rows.select(*MERGED_COLUMNS), ["half_id"])
+    return start(offers, merged.table, merged.upsert, interval)
 
 
 def revised_totals_table(spark: SparkSession, location: str) -> Table:
@@ -58,20 +55,22 @@ def revised_totals_table(spark: SparkSession, location: str) -> Table:
 def stream_revised_totals(
     half_rows: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep totals per state and month in which each figure counts with its newest value."""
+    """Keep totals per state and month in which each figure counts with its newest value.
+
+    A batch updates the table of current figures, and the months that it touches are summed again.
+    """
     spark = half_rows.sparkSession
     totals = revised_totals_table(spark, location)
-    schema = _half_row_fields(*_FIGURE_COLUMNS)
-    figures = Table(spark, f"{location}/figures", schema, by_period=True)
+    stored = Table(spark, f"{location}/figures", _half_row_fields(*_FIGURE_COLUMNS), by_period=True)
+    figures = UpsertTable(stored, FIGURE, current_figures)
 
     def revise(batch: DataFrame, label: str) -> None:
-        periods = periods_in(batch)
-        arrived = reported_figures(batch).select(*_FIGURE_COLUMNS)
-        current = figures.replace_periods(current_figures(figures.read(periods).union(arrived)))
+        periods = figures.upsert(batch)
         untouched = totals.read().where(~F.col("period").isin(*periods))
-        totals.replace(untouched.union(_totals_by_state(current)).hint("rebalance"), label)
+        revised = _totals_by_state(figures.read(periods))
+        totals.replace(untouched.union(revised).hint("rebalance"), label)
 
-    return start(half_rows, totals, revise, interval)
+    return start(reported_figures(half_rows).select(*_FIGURE_COLUMNS), totals, revise, interval)
 
 
 def _totals_by_state(figures: DataFrame) -> DataFrame:

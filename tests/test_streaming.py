@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from caretally.functions.measures import counted_totals, total_amount, total_quantity
 from caretally.operators.ingest import HALF_ROW_COLUMNS, ingest_reports
-from caretally.operators.merge import consolidate
+from caretally.operators.merge import consolidate, with_donors
 from caretally.operators.responses import VERDICTS, with_verdicts
 from caretally.operators.revisions import FIGURE, reported_figures
 from caretally.sources.inputs import read_table, stream_input
 from caretally.sources.store import Store
 from caretally.sources.table import Table
-from caretally.streaming import downloads, ingest, live_kpis, merging
+from caretally.streaming import downloads, ingest, live_kpis, merging, upserts
 from tests.comparing import in_order, rows_of
 
 INSTALMENTS = 3
@@ -69,6 +69,11 @@ def deliver(spark, awkward_dir, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture(params=[0, 10**6], ids=["rewriting months", "leaving changes pending"])
+def either_way_to_upsert(request, monkeypatch):
+    monkeypatch.setattr(upserts, "REWRITE_SHARE", request.param)
+
+
 def judged_responses(spark, folder):
     return with_verdicts(read_table(spark, folder, "responses")).drop("body").distinct().collect()
 
@@ -82,6 +87,7 @@ def test_reports_load_exactly_once(spark, awkward_dir, deliver):
     assert rows_of(Store(spark, location).facts.read(), *HALF_ROW_COLUMNS) == rows_of(expected)
 
 
+@pytest.mark.usefixtures("either_way_to_upsert")
 def test_merged_table_equals_a_batch_merge(spark, awkward_dir, deliver):
     location = deliver("half_rows", merging.stream_consolidate, deliver_twice=True)
     expected = consolidate(read_table(spark, awkward_dir, "half_rows"), ["half_id"])
@@ -89,6 +95,22 @@ def test_merged_table_equals_a_batch_merge(spark, awkward_dir, deliver):
     assert rows_of(merged, *merging.MERGED_COLUMNS) == rows_of(expected, *merging.MERGED_COLUMNS)
 
 
+def test_a_month_is_rewritten_only_for_a_large_change(spark, make, tmp_path):
+    merged = merging.merged_table(spark, str(tmp_path))
+
+    def upsert(n_keys: int, **values) -> int:
+        rows = make.half_rows(*[{"subgroup": str(key), **values} for key in range(n_keys)])
+        merged.upsert(with_donors(rows.select(*merging.MERGED_COLUMNS), ["half_id"]))
+        return len(merged.table.parts())
+
+    assert upsert(3000, quantity=1) == 1
+    assert upsert(2, amount=5) == 2
+    assert rows_of(merged.read().agg(*counted_totals())) == [(3000, 3000, 10)]
+    assert upsert(1000, amount=5) == 1
+    assert rows_of(merged.table.read().agg(*counted_totals())) == [(3000, 3000, 5000)]
+
+
+@pytest.mark.usefixtures("either_way_to_upsert")
 def test_totals_count_each_figure_with_its_newest_value(spark, awkward_dir, deliver):
     location = deliver("half_rows", merging.stream_revised_totals, deliver_twice=True)
     newest_first = Window.partitionBy(*FIGURE).orderBy(F.desc("loaded_at"), "half_id")
