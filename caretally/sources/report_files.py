@@ -15,6 +15,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _FILE_OPTIONS = {
     "recursiveFileLookup": "true",
     "pathGlobFilter": f"*.{{{','.join(REPORT_EXTENSIONS)}}}",
+    # Reports have no Hadoop checksum files, and looking for one fails on a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 
