@@ -29,8 +29,8 @@ DISPLAY_NAMES = {
 
 PAGE_SIZE = 50
 
-# A top-k holds every row up to the page's end in one task. Deeper pages use a distributed sort.
-MAX_TOP_K_ROWS = 5000
+# A top-k sends this many rows of each partition to one task at most. Deeper pages use a full sort.
+MAX_TOP_K_ROWS = 1000
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,10 @@ class Selection:
     periods: Sequence[str] = ()
     subgroups: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if any(isinstance(values, str) for values in vars(self).values()):
+            raise TypeError("A selection takes lists of values, also for a single one.")
+
     def restrictions(self) -> dict[str, Sequence[str]]:
         """Return the lists that have values, by the column that they restrict."""
         lists = {

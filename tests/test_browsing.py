@@ -19,6 +19,11 @@ def test_filter_values_are_data_and_not_sql(make):
     assert filters.filter_in(facts, filters.EVERYTHING).count() == 3
 
 
+def test_a_single_text_is_not_taken_for_a_list_of_letters():
+    with pytest.raises(TypeError, match="lists of values"):
+        filters.Selection(regions="North")
+
+
 def test_empty_text_is_a_choice_while_none_is_not(make):
     facts = make.facts({"state": ""}, {"state": "NA"}, {"state": None})
     assert rows_of(filters.filter_equals(facts, state=""), "state") == [("",)]
@@ -35,8 +40,7 @@ def test_page_count(spark, n_rows, pages):
     assert rows_of(browsing.page_count(spark.range(n_rows))) == [(n_rows, pages)]
 
 
-def test_shallow_and_deep_pages_together_hold_every_match_once(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(browsing, "MAX_TOP_K_ROWS", 1000)
+def test_shallow_and_deep_pages_together_hold_every_match_once(spark, awkward_dir):
     facts = read_table(spark, awkward_dir, "facts")
     expected = facts.orderBy(*browsing.BROWSE_ORDER).select(*BUSINESS_COLUMNS).collect()
     pages = [browsing.browse_page(facts, page=number, page_size=900) for number in range(1, 6)]
