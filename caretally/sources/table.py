@@ -107,7 +107,7 @@ class Table:
         return self._write(rows, _REPLACE_PERIODS, label, clustered=False)
 
     def has_write(self, label: str) -> bool:
-        """Tell whether a write with this label has finished."""
+        """Tell whether a write with this label has finished. A ``*`` stands for any text."""
         return bool(paths.glob(self.spark, self.location, f"write=*-{label}/_SUCCESS"))
 
     def write_count(self) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caretally.sources import paths
 from caretally.sources.table import Table
 
 _SLICES = 4096
@@ -29,6 +30,10 @@ def start(
     With an ``interval`` such as '10 minutes' the query runs until it is stopped. Without one it
     takes what has arrived and ends, and the next start goes on from there.
     """
+    progress = f"{target.location}/_progress"
+    if target.has_write("batch*") and not paths.glob(target.spark, progress, "offsets/*"):
+        # Batches would be counted from 0 again, and new rows be skipped as already written.
+        raise FileNotFoundError(f"A stream has written to this table, but {progress} is gone.")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
@@ -42,7 +47,7 @@ def start(
     return (
         stream.writeStream.foreachBatch(write_once)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{target.location}/_progress")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )

@@ -128,6 +128,13 @@ def test_totals_count_each_figure_with_its_newest_value(spark, awkward_dir, deli
     assert rows_of(merging.revised_totals_table(spark, location).read()) == rows_of(expected)
 
 
+def test_a_stream_refuses_to_start_over_when_its_progress_is_gone(spark, make, tmp_path, store):
+    reports = stream_input(spark, str(tmp_path), "reports")
+    store.facts.append(make.half_rows({}), label="batch7")
+    with pytest.raises(FileNotFoundError, match="_progress is gone"):
+        ingest.stream_report_ingest(reports, make.geo(), store)
+
+
 def test_live_figures_are_exact(spark, awkward_dir, deliver):
     location = deliver("facts", live_kpis.stream_live_kpis)
     distinct = map(F.count_distinct, ["municipality", "state", "subgroup"])
