@@ -27,6 +27,7 @@ from caretally.streaming.live_kpis import stream_live_kpis
 from caretally.streaming.merging import stream_consolidate, stream_revised_totals
 
 Command = Callable[[SparkSession, Namespace], int | None]
+AddCommand = Callable[..., argparse.ArgumentParser]
 
 _SHOWN_ROWS = 100
 
@@ -284,6 +285,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    _add_loads(add, shared)
+    _add_changes(add, shared)
+    _add_readers(add, shared)
+    return parser
+
+
+def _add_loads(add: AddCommand, shared: Namespace) -> None:
     add(setup, shared.store)
     add(save, shared.log, shared.months).add_argument("folder", help="where reports are kept")
     add(coverage, shared.log, shared.months, shared.output)
@@ -300,6 +308,8 @@ def _parser() -> argparse.ArgumentParser:
     resuming.add_argument("--strict", action="store_true", help="frame reports as load-csv does")
     add(watch, shared.reports, shared.store, shared.geo, shared.interval)
 
+
+def _add_changes(add: AddCommand, shared: Namespace) -> None:
     importing = add(import_facts)
     importing.add_argument("table", help="Parquet table of facts")
     importing.add_argument("store", help="location of the store")
@@ -316,6 +326,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("inbox", help="folder in which the input lands")
     streaming.add_argument("target", help="location of the table to keep")
 
+
+def _add_readers(add: AddCommand, shared: Namespace) -> None:
     add(publish_charts, shared.facts).add_argument("folder")
     sampling = add(publish_snapshot, shared.facts)
     sampling.add_argument("folder")
@@ -338,4 +350,3 @@ def _parser() -> argparse.ArgumentParser:
     named = add(query, shared.output)
     named.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     named.add_argument("data_dir", help="folder with facts.parquet and the other input tables")
-    return parser

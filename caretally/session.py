@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # These have to be known before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Lets Spark clear its own checkpoint of a frame once nothing uses that frame any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Enough to keep the compiled code of all dashboard queries in a long-lived session.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.
