@@ -40,7 +40,7 @@ class Store:
 
     def next_load_id(self) -> int:
         """Return a load id above all earlier ones, without reading any rows."""
-        return self.facts.write_count()
+        return self.facts.version() + 1
 
     def read_facts(self) -> DataFrame:
         """Return the facts for analysis.

@@ -10,7 +10,7 @@ A folder counts once Spark has put its ``_SUCCESS`` marker there. Nothing is eve
 removed, so a frame that was read earlier keeps its rows. A table takes one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -73,7 +73,7 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether any write to the table has finished."""
-        return bool(self._finished_writes())
+        return self.version() >= 0
 
     def create(self) -> None:
         """Store an empty table with the declared schema, unless the table exists."""
@@ -110,27 +110,27 @@ class Table:
         """Tell whether a write with this label has finished. A ``*`` stands for any text."""
         return bool(paths.glob(self.spark, self.location, f"write=*-{label}/_SUCCESS"))
 
-    def write_count(self) -> int:
-        """Return how many writes have finished, the creation included."""
-        return len(self._finished_writes())
+    def version(self) -> int:
+        """Return the number of the latest finished write, or -1 if there is none."""
+        return next((write.number for write in self._finished_writes()), -1)
 
     def parts(self, periods: Collection[str] | None = None) -> list[Part]:
         """List the folders that now make up all periods or some, newest first."""
         current: list[Part] = []
         replaced: set[str | None] = set()
-        for write in reversed(self._finished_writes()):
+        for write in self._finished_writes():
             parts = self._parts_of(write)
             current += [part for part in parts if part.period not in replaced]
-            if write.mode == _REPLACE:
-                break
             if write.mode == _REPLACE_PERIODS:
                 replaced.update(part.period for part in parts)
+            if write.mode == _REPLACE or (periods is not None and replaced.issuperset(periods)):
+                break
         return [part for part in current if periods is None or part.period in periods]
 
     def superseded(self) -> list[str]:
         """List the folders of replaced rows and abandoned writes, for a retention rule to clear."""
         # An unfinished write may still be running, unless a later one has begun.
-        ended, finished = self._started_writes()[:-1], self._finished_writes()
+        ended, finished = self._started_writes()[:-1], list(self._finished_writes())
         abandoned = [write for write in ended if write not in finished]
         written = [part for write in finished for part in self._parts_of(write)]
         current = set(self.parts())
@@ -139,9 +139,11 @@ class Table:
     def _started_writes(self) -> list[_Write]:
         return sorted(map(_Write.at, paths.glob(self.spark, self.location, "write=*")))
 
-    def _finished_writes(self) -> list[_Write]:
-        markers = paths.glob(self.spark, self.location, "write=*/_SUCCESS")
-        return sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+    def _finished_writes(self) -> Iterator[_Write]:
+        """Go back from the newest write, so that callers can stop before a long history."""
+        for write in reversed(self._started_writes()):
+            if paths.glob(self.spark, write.folder, "_SUCCESS"):
+                yield write
 
     def _parts_of(self, write: _Write) -> list[Part]:
         if not self.by_period:
