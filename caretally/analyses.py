@@ -15,7 +15,7 @@ from caretally.operators import (
     rankings,
     statistics,
     summaries,
-    table_checks,
+    table_quality,
     trends,
 )
 
@@ -61,7 +61,7 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
         summaries.stacked_region_series,
         summaries.state_period_summary,
         summaries.state_quantity_vs_amount,
-        table_checks.fact_quality_profile,
+        table_quality.fact_quality_profile,
         trends.monthly_change_alerts,
         trends.seasonal_index,
         trends.year_over_year,

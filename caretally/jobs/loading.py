@@ -14,9 +14,9 @@ from caretally.jobs.maintenance import merge_new_rows
 from caretally.operators import ingest
 from caretally.operators.framing import LENIENT, STRICT, Framing
 from caretally.operators.kpis import load_summary
-from caretally.operators.report_checks import LOADED, name_problem, report_outcomes
+from caretally.operators.report_quality import LOADED, name_problem, report_outcomes
 from caretally.operators.scaling import materialize
-from caretally.operators.table_checks import load_audit
+from caretally.operators.table_quality import load_audit
 from caretally.sources.store import Store
 from caretally.sources.table import periods_in
 

@@ -1,7 +1,7 @@
 """Changing a store's fact table with rows that are already parsed.
 
-Each change takes effect in one step and rewrites only the months that it touches. So a job that
-stops leaves the table as it was, and can simply be run again.
+Each write takes effect in one step and covers only the months that it touches. So a job that stops
+loses no stored row, and can simply be run again.
 
 Rows that are only copied in are not shuffled. They come in the order of their loads, so the rows of
 a month already lie together.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.jobs.loading import quarantine_reports
-from caretally.operators import dimensions, report_checks, table_checks
+from caretally.operators import dimensions, report_quality, table_quality
 from caretally.plans.parsing import (
     FIGURES_SQL,
     FILE_TAGS_SQL,
@@ -45,7 +45,7 @@ LEFT JOIN lines USING (source_file) LEFT JOIN cells USING (source_file)
 
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find printed totals that their lines do not add up to, a sign of lost or doubled lines."""
-    return report_checks.reconcile_report_totals(read_reports_to_parse(spark, data_dir))
+    return report_quality.reconcile_report_totals(read_reports_to_parse(spark, data_dir))
 
 
 WRONG_TOTALS_SQL = f"""
@@ -65,7 +65,7 @@ GROUP BY 1, 2, 3, 4, 5, 6 HAVING difference <> 0
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which subgroup columns come and go in a feed's reports from month to month."""
-    return report_checks.header_drift(read_reports_to_parse(spark, data_dir))
+    return report_quality.header_drift(read_reports_to_parse(spark, data_dir))
 
 
 HEADING_CHANGES_SQL = f"""
@@ -84,7 +84,7 @@ WHERE (subgroup IN now) <> (subgroup IN before)
 
 def repeated_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports that were saved more than once, and tell copies from revisions."""
-    return report_checks.repeated_downloads(read_reports_to_parse(spark, data_dir))
+    return report_quality.repeated_downloads(read_reports_to_parse(spark, data_dir))
 
 
 REPEATED_REPORTS_SQL = f"""
@@ -98,7 +98,7 @@ GROUP BY ALL HAVING n_files > 1
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the audit entries that the stored half rows call for."""
-    return table_checks.load_audit(read_table(spark, data_dir, "half_rows"))
+    return table_quality.load_audit(read_table(spark, data_dir, "half_rows"))
 
 
 DUE_AUDIT_ENTRIES_SQL = """
@@ -110,7 +110,7 @@ FROM half_rows GROUP BY ALL
 def reconcile_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find loads that stopped midway or were logged wrongly."""
     half_rows = read_table(spark, data_dir, "half_rows")
-    return table_checks.reconcile_load_audit(half_rows, read_table(spark, data_dir, "load_audit"))
+    return table_quality.reconcile_load_audit(half_rows, read_table(spark, data_dir, "load_audit"))
 
 
 AUDIT_PROBLEMS_SQL = """
@@ -126,7 +126,7 @@ GROUP BY load_id, source_file HAVING problem IS NOT NULL
 
 def fact_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, month by month, the facts that break the grain or hold doubtful figures."""
-    return table_checks.fact_quality_profile(read_table(spark, data_dir, "facts"))
+    return table_quality.fact_quality_profile(read_table(spark, data_dir, "facts"))
 
 
 QUALITY_PROFILE_SQL = f"""
@@ -152,7 +152,7 @@ JOIN grain USING (period) GROUP BY ALL
 
 def name_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what a merge by name alone would lose, for each name that several codes share."""
-    return table_checks.name_key_collisions(read_table(spark, data_dir, "half_rows"))
+    return table_quality.name_key_collisions(read_table(spark, data_dir, "half_rows"))
 
 
 def _merged_totals_sql(key: str) -> str:
@@ -175,7 +175,7 @@ WHERE by_code.codes > 1
 
 def unpaired_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cells that were delivered for one measure but never for the other."""
-    return table_checks.unpaired_halves(read_table(spark, data_dir, "half_rows"))
+    return table_quality.unpaired_halves(read_table(spark, data_dir, "half_rows"))
 
 
 UNPAIRED_SQL = f"""

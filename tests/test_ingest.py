@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import counted_totals
-from caretally.operators import framing, merge, report_checks
+from caretally.operators import framing, merge, report_quality
 from caretally.operators.geography import default_geography, enrich_geography
 from caretally.operators.ingest import ingest_reports, labelled_lines
 from caretally.operators.payloads import extract_payloads
@@ -152,7 +152,7 @@ def test_default_geography_places_codes(spark, make):
 
 def test_a_lost_line_shows_in_every_total_that_covers_it(make):
     lines = ["2 R;9;1", "22 S;9;1", "220001 A;4;1", "35 S;2;0", "350001 C;2;-", "Total;11;1"]
-    wrong = report_checks.reconcile_report_totals(make.reports({"a": report_text(*lines)}))
+    wrong = report_quality.reconcile_report_totals(make.reports({"a": report_text(*lines)}))
     assert rows_of(wrong, "level", "subgroup", "difference") == [
         (level, "1101 Visits", 5) for level in ("region", "state", "total")
     ]
@@ -164,7 +164,7 @@ def test_header_drift_bridges_a_missing_month(make):
         "qtd_Fev-2025.csv": report_text(header="M;never filled"),
         "qtd_Abr-2025.csv": report_text("A;1;1", header="M;same;new"),
     }
-    drift = report_checks.header_drift(make.reports(files)).drop("feed_id", "measure")
+    drift = report_quality.header_drift(make.reports(files)).drop("feed_id", "measure")
     assert rows_of(drift) == [
         ("2025-04", "2025-01", "new", "added"),
         ("2025-04", "2025-01", "old", "removed"),

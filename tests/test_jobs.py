@@ -3,7 +3,7 @@
 import pytest
 
 from caretally.jobs import charts, downloads, loading, maintenance
-from caretally.operators.table_checks import reconcile_load_audit
+from caretally.operators.table_quality import reconcile_load_audit
 from caretally.schemas import NAME_KEY
 from caretally.sources.inputs import read_table
 from tests.builders import NOON, report_page, report_text
