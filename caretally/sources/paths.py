@@ -11,6 +11,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def for_arrow(spark: SparkSession, location: str) -> str:
+    """Return a location in full, in the form that ``pyarrow.fs.FileSystem.from_uri`` takes."""
+    return re.sub(r"\As3[an]:", "s3:", qualified(spark, location)).removeprefix("file:")
+
+
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Tell whether a location is a Parquet file, or a folder of them with or without partitions."""
     if location.rstrip("/").endswith(".parquet"):

@@ -1,7 +1,5 @@
 """Folders of report files, read and written as rows of ``(source_file, content)``."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +65,7 @@ def saving_report_files(reports: DataFrame, folder: str) -> DataFrame:
     is written under a hidden name and then moved into place. A task that runs again, or a later
     download, therefore replaces a file whole. Rows with a null content only pass through.
     """
-    root = _arrow_location(paths.qualified(reports.sparkSession, folder))
+    root = paths.for_arrow(reports.sparkSession, folder)
 
     # Self-contained, so that executors need not have this package installed.
     def save(batches):
@@ -102,7 +100,3 @@ def write_report_files(reports: DataFrame, folder: str) -> None:
     paths.make_folder(reports.sparkSession, folder)
     saving = saving_report_files(reports.select("source_file", "content"), folder)
     saving.write.format("noop").mode("append").save()
-
-
-def _arrow_location(hadoop_location: str) -> str:
-    return re.sub(r"\As3[an]:", "s3:", hadoop_location).removeprefix("file:")
