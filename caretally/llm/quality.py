@@ -4,6 +4,7 @@ Shards of the examples each run follow-the-regularised-leader updates (McMahan e
 task of their own. After every pass their states are averaged, and the next pass starts from that.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -105,7 +106,7 @@ def train_classifier(
     key: str = "doc_id",
     max_labels: int = 50_000,
     passes: int = 3,
-    shards: int = 8,
+    shard_labels: int = 6_250,
     features: Features = Features(),
     ftrl: Ftrl = Ftrl(),
 ) -> Classifier:
@@ -113,9 +114,9 @@ def train_classifier(
 
     Only labels 0 and 1 count, and a key with several takes their mean. Null keys match nothing, a
     null text is empty, and repeated documents count once. Without examples, every score is 0.5.
-    The result does not depend on how the inputs are partitioned.
+    A shard has about ``shard_labels`` keys, however the inputs are partitioned.
     """
-    drawn = (
+    drawn = materialize(
         labels.select(named(key).alias("key"), named(label).cast("double").alias("label"))
         .where(F.col("key").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("key")
@@ -123,6 +124,7 @@ def train_classifier(
         .orderBy(F.xxhash64("key"), "key")
         .limit(max_labels)
     )
+    shards = max(1, math.ceil(drawn.count() / shard_labels))
     texts = (
         docs.select(named(key).alias("key"), named(text).cast("string").alias("text"))
         .join(F.broadcast(drawn), "key")
