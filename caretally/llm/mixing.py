@@ -106,7 +106,10 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: float, seed: int =
         taken[length] = max(0, min(round(owed / size), count, budget // size))
         owed -= taken[length] * size
         budget -= taken[length] * size
-    return taken + _knapsack(sizes, counts - taken, budget, seed)
+    added = _knapsack(sizes, counts - taken, budget, seed)
+    # If only a very long document could close the gap, shorter ones give way to it.
+    excess = max(sizes @ added - budget, 0)
+    return taken + added - _knapsack(sizes, taken, excess, seed)
 
 
 def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: float, seed: int) -> np.ndarray:
