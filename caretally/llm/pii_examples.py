@@ -65,7 +65,7 @@ _PHRASES = (
     ),
     (
         "name",
-        ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Frau", "Mme", "Sra.", "my name is"),
+        ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Frau", "Mme", "Sra.", "Name:"),
         ("{Word}", "{Word} {Word}", "{Word} {Word}"),
     ),
     (
