@@ -7,12 +7,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.functions.measures import from_units
+from caretally.functions.measures import from_units, or_zero
 from caretally.functions.numbers import whole_quotient
 from caretally.operators.filters import filter_active
-from caretally.operators.order_statistics import QUARTILES, exact_quantiles, positive_values
+from caretally.operators.order_statistics import (
+    QUARTILES,
+    exact_quantiles,
+    positive_values,
+    quantile,
+    ranked_values,
+)
 from caretally.operators.sampling import SEED, sample_rows
-from caretally.operators.scaling import broadcast_if_small, join_null_safe, materialize
+from caretally.operators.scaling import join_null_safe, materialize
 from caretally.schemas import MEASURES
 
 BINS = 50
@@ -23,15 +29,9 @@ WHISKER_REACH = Decimal("1.5")
 
 def histogram(facts: DataFrame, measures: Sequence[str] = MEASURES, bins: int = BINS) -> DataFrame:
     """Count each measure in equal bins, empty ones included, with the exact mean and median."""
-    values = positive_values(facts, measures)
-    marks = exact_quantiles(values, ["measure"], {"lowest": 0, "median": 50, "highest": 100})
-    whole_measure = Window.partitionBy("measure")
-    mean = F.sum("sum").over(whole_measure) / F.sum("n").over(whole_measure)
-    return _count_in_bins(values, marks.drop("n"), bins).select(
-        "measure", "bin", "lower_edge", "upper_edge", "n",
-        from_units(mean).alias("mean"),
-        from_units("median").alias("median"),
-    )
+    ranked = ranked_values(positive_values(facts, measures), ["measure"])
+    mean = F.sum(F.col("units").cast("double") * F.col("frequency") / F.col("n"))
+    return _count_in_bins(ranked, bins, mean=mean, median=quantile(50))
 
 
 def sampled_histogram(
@@ -47,7 +47,9 @@ def sampled_histogram(
         .groupBy("measure")
         .agg(F.min("units").alias("lowest"), F.max("units").alias("highest"))
     )
-    return _count_in_bins(_sampled_values(facts, measures, size, seed), bounds, bins).select(
+    sample = _sampled_values(facts, measures, size, seed).withColumn("frequency", F.lit(1))
+    # There is one row of bounds per measure.
+    return _count_in_bins(sample.join(F.broadcast(bounds), "measure"), bins).select(
         "measure", "bin", "lower_edge", "upper_edge",
         _sample_size(),
         F.col("n").alias("n_sampled"),
@@ -60,8 +62,10 @@ def box_stats(
     """Give the exact quartiles, whiskers and number of outliers for each known value of ``by``."""
     keys = ["measure", by]
     values = positive_values(filter_active(facts, known=[by]), measures, [by])
+    ranked = materialize(ranked_values(values, keys).drop("lowest", "highest", "total"))
+    quartiles = [quantile(percent).alias(name) for name, percent in QUARTILES.items()]
     reach = (F.col("q3") - F.col("q1")) * WHISKER_REACH
-    boxes = exact_quantiles(values, keys, QUARTILES).select(
+    boxes = ranked.groupBy(*keys).agg(*quartiles).select(
         *keys,
         *[from_units(name).alias(name) for name in QUARTILES],
         # Units are whole, so the fences can be too, and comparing them takes no decimals.
@@ -71,14 +75,13 @@ def box_stats(
     units = F.col("units")
     inside = F.when(units.between(F.col("low_fence"), F.col("high_fence")), units)
     return (
-        join_null_safe(values, broadcast_if_small(boxes), keys)
+        join_null_safe(ranked, boxes, keys)
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("n"),
-            *[F.max(name).alias(name) for name in QUARTILES],
+            *[F.max(name).alias(name) for name in ("n", *QUARTILES)],
             from_units(F.min(inside)).alias("whisker_low"),
             from_units(F.max(inside)).alias("whisker_high"),
-            F.count_if(inside.isNull()).alias("n_outliers"),
+            or_zero(F.sum(F.when(inside.isNull(), F.col("frequency")))).alias("n_outliers"),
         )
     )
 
@@ -112,13 +115,13 @@ def _sample_size() -> Column:
     return F.sum("n").over(Window.partitionBy("measure")).alias("sample_size")
 
 
-def _count_in_bins(values: DataFrame, bounds: DataFrame, bins: int) -> DataFrame:
-    """Count and sum values per bin, given one row of ``lowest`` and ``highest`` per measure."""
+def _count_in_bins(counts: DataFrame, bins: int, **marks: Column) -> DataFrame:
+    """Sum the frequencies of values per bin, given their measure's ``lowest`` and ``highest``.
+
+    Each of the ``marks`` is an aggregate in units that adds up over the bins.
+    """
     if bins < 1:
         raise ValueError("A histogram needs at least one bin.")
-    bounds = materialize(
-        bounds.withColumns({name: F.col(name).cast("long") for name in ("lowest", "highest")})
-    )
     offset, span = F.col("units") - F.col("lowest"), F.col("highest") - F.col("lowest")
     # Whole numbers put a value that lies on an edge in the right bin, which doubles may not.
     bins_below = F.coalesce(
@@ -126,19 +129,23 @@ def _count_in_bins(values: DataFrame, bounds: DataFrame, bins: int) -> DataFrame
         whole_quotient(offset.cast("decimal(19,0)") * bins, span),
     )
     bin_of_value = F.when(span == 0, 1).otherwise(F.least(bins_below + 1, F.lit(bins)))
-    counts = (
-        values.join(F.broadcast(bounds), "measure")
-        .groupBy("measure", bin_of_value.cast("int").alias("bin"))
-        .agg(F.count("*").alias("n"), F.sum(F.col("units").cast("double")).alias("sum"))
-    )
+    filled = F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("filled")
 
     def edge(number: Column) -> Column:
         return from_units(F.col("lowest") + number * span.cast("double") / bins)
 
-    all_bins = F.explode(F.sequence(F.lit(1), F.when(span == 0, 1).otherwise(bins)))
     return (
-        bounds.withColumn("bin", all_bins)
-        .join(F.broadcast(counts), ["measure", "bin"], "left")
-        .fillna(0, "n")
-        .withColumns({"lower_edge": edge(F.col("bin") - 1), "upper_edge": edge(F.col("bin"))})
+        counts.groupBy("measure", "lowest", "highest", bin_of_value.cast("int").alias("bin"))
+        .agg(F.sum("frequency").alias("n"), *[mark.alias(name) for name, mark in marks.items()])
+        .groupBy("measure", "lowest", "highest")
+        .agg(filled, *[from_units(F.sum(name)).alias(name) for name in marks])
+        .withColumn("bin", F.explode(F.sequence(F.lit(1), F.when(span == 0, 1).otherwise(bins))))
+        .select(
+            "measure",
+            "bin",
+            edge(F.col("bin") - 1).alias("lower_edge"),
+            edge(F.col("bin")).alias("upper_edge"),
+            or_zero(F.try_element_at("filled", "bin")).alias("n"),
+            *marks,
+        )
     )

@@ -46,9 +46,44 @@ def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def ranked_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Extend ``value_counts`` by the group's size ``n`` and the number of values ``below``."""
-    counts = value_counts(values, keys)
-    return _rank_within(_ranked_buckets(counts, keys), counts, keys)
+    """Extend ``value_counts`` by the number of values ``below``, and by figures of the whole group.
+
+    Those are its size ``n``, its ``lowest`` and ``highest`` value, and its ``total``. The values
+    are read only once, into stored counts.
+    """
+    bucket = F.struct(*keys, _bucket()).alias("bucket")
+    counts = materialize(value_counts(values, keys)).select(bucket, "units", "frequency")
+    group = Window.partitionBy([F.col("bucket")[key] for key in keys]).orderBy("least")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    buckets = counts.groupBy("bucket").agg(
+        F.sum("frequency").alias("size"),
+        F.min("units").alias("least"),
+        F.max("units").alias("most"),
+        F.sum(F.col("units").cast("decimal(19,0)") * F.col("frequency")).alias("sum"),
+    )
+    buckets = buckets.select(
+        "bucket",
+        sum_before("size", group).alias("earlier"),
+        F.sum("size").over(whole_group).alias("n"),
+        F.min("least").over(whole_group).alias("lowest"),
+        F.max("most").over(whole_group).alias("highest"),
+        F.sum("sum").over(whole_group).alias("total"),
+    )
+    within = sum_before("frequency", Window.partitionBy("bucket").orderBy("units"))
+    return (
+        counts.withColumn("below", within)
+        .join(buckets, "bucket")
+        .withColumns({key: F.col("bucket")[key] for key in keys})
+        .withColumn("below", F.col("earlier") + F.col("below"))
+        .drop("bucket", "earlier")
+    )
+
+
+def quantile(percent: int, n: str = "n") -> Column:
+    """Aggregate ranked values into a percentile of the group's lowest ``n``."""
+    share = _share(percent, F.col(n))
+    weighted = F.col("units").cast("decimal(19,0)") * share.cast("decimal(3,0)")
+    return (F.sum(F.when(share > 0, weighted)) / 100).cast("decimal(21,2)")
 
 
 def exact_quantiles(
@@ -59,15 +94,15 @@ def exact_quantiles(
     A percentile p is interpolated linearly at the zero-based rank p * (n - 1). The values are read
     twice, so store them first if they are costly to compute.
     """
-    shares = [quantile_share(percent, F.col("n")) for percent in percents.values()]
+    shares = [_share(percent, F.col("n")) for percent in percents.values()]
     wanted = _ranked_buckets(values, keys).where(reduce(or_, [share > 0 for share in shares]))
     # A percentile touches two buckets at most, and there are only two measures.
     wanted = F.broadcast(wanted) if set(keys) <= {"measure"} else broadcast_if_small(wanted)
-    quantiles = [interpolated(share).alias(name) for name, share in zip(percents, shares)]
+    quantiles = [quantile(percent).alias(name) for name, percent in percents.items()]
     return _rank_within(wanted, values, keys).groupBy(*keys, "n").agg(*quantiles)
 
 
-def quantile_share(percent: int, n: Column) -> Column:
+def _share(percent: int, n: Column) -> Column:
     """Return the hundredths that a ranked row contributes to a percentile of the lowest ``n``.
 
     Linear interpolation at rank r is the mean value over the ranks from r to r + 1, so the share
@@ -78,25 +113,19 @@ def quantile_share(percent: int, n: Column) -> Column:
     return F.greatest(F.least(end, start + 100) - F.greatest(first, start), F.lit(0))
 
 
-def interpolated(share: Column) -> Column:
-    """Aggregate ranked rows into the percentile that their ``quantile_share`` describes."""
-    weighted = F.col("units").cast("decimal(19,0)") * share.cast("decimal(3,0)")
-    return (F.sum(weighted) / 100).cast("decimal(21,2)")
-
-
 def _frequency(values: DataFrame) -> Column:
     counted = F.sum("frequency") if "frequency" in values.columns else F.count("*")
     return counted.alias("frequency")
 
 
-def _with_bucket(values: DataFrame) -> DataFrame:
-    return values.withColumn("bucket", F.floor(F.sqrt("units") / _ROOTS_PER_BUCKET))
+def _bucket() -> Column:
+    return F.floor(F.sqrt("units") / _ROOTS_PER_BUCKET).alias("bucket")
 
 
 def _ranked_buckets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy("bucket")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    buckets = _with_bucket(values).groupBy(*keys, "bucket").agg(_frequency(values))
+    buckets = values.groupBy(*keys, _bucket()).agg(_frequency(values))
     return buckets.withColumns(
         {"below": sum_before("frequency", group), "n": F.sum("frequency").over(whole_group)}
     )
@@ -104,7 +133,7 @@ def _ranked_buckets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _rank_within(buckets: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     bucket = [*keys, "bucket"]
-    placed = join_null_safe(_with_bucket(values), buckets.drop("frequency"), bucket)
+    placed = join_null_safe(values.select("*", _bucket()), buckets.drop("frequency"), bucket)
     within = Window.partitionBy(*bucket).orderBy("units")
     return (
         value_counts(placed, [*bucket, "below", "n"])

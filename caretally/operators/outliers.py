@@ -3,15 +3,11 @@
 Volumes have a long upper tail and stop at zero, so there is no lower fence.
 """
 
-import itertools
 from collections.abc import Sequence
 from decimal import Decimal
-from fractions import Fraction
 from functools import reduce
-from math import ceil, floor
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import from_units, to_units
@@ -21,23 +17,18 @@ from caretally.operators.order_statistics import (
     OUTER_QUARTILES,
     exact_quantiles,
     positive_values,
-    value_counts,
+    quantile,
+    ranked_values,
 )
 from caretally.operators.scaling import broadcast_if_small, materialize, top
 from caretally.schemas import AMOUNT, FACT_KEY, MEASURES, QUANTITY, TOTAL
 
 FENCE_REACH = Decimal(3)
 
-# A group with at most this many distinct values, 16 MB of counts, may be peeled within one task.
-MAX_DISTINCT_IN_TASK = 1_000_000
-
 
 def upper_fences(values: DataFrame, keys: Sequence[str], reach: Decimal = FENCE_REACH) -> DataFrame:
     """Give each group's ``fence``, and as ``limit`` the largest whole number not above it."""
-    fence = F.col("q3") + (F.col("q3") - F.col("q1")) * reach
-    return exact_quantiles(values, keys, OUTER_QUARTILES).select(
-        *keys, fence.alias("fence"), F.floor(fence).cast("long").alias("limit")
-    )
+    return exact_quantiles(values, keys, OUTER_QUARTILES).select(*keys, *_fence(reach))
 
 
 def extreme_outliers(
@@ -109,79 +100,43 @@ def hub_municipalities(facts: DataFrame, reach: Decimal = FENCE_REACH) -> DataFr
     return cells.groupBy(code).agg(F.count("*").alias("n_cells")).join(extremes, code)
 
 
-def peel_outliers(
-    facts: DataFrame, reach: Decimal = FENCE_REACH, max_distinct: int = MAX_DISTINCT_IN_TASK
-) -> DataFrame:
+def peel_outliers(facts: DataFrame, reach: Decimal = FENCE_REACH) -> DataFrame:
     """Remove each subgroup's extreme quantities again and again, until the fence holds.
 
-    The facts are scanned once, into counts per distinct quantity. A subgroup with more than
-    ``max_distinct`` of those is peeled across the cluster, one pass at a time. As soon as it has
-    fewer, a single task finishes it, which saves several Spark jobs for every further pass.
+    The facts are scanned once, into ranked counts of their distinct quantities. Peeling only takes
+    from the top, so the ranks stay true, and a pass changes just one number per subgroup: how many
+    of its lowest values are left.
     """
-    quantities = positive_values(facts, [QUANTITY], ["subgroup"])
-    remaining = materialize(value_counts(quantities, ["subgroup"]))
-    sizes = remaining.groupBy("subgroup").agg(F.sum("frequency").alias("n"))
-
-    finished = []
-    for passes in itertools.count():
-        wide = remaining.groupBy("subgroup").count().where(F.col("count") > max_distinct)
-        if wide.isEmpty():
-            finished.append(_peel_in_tasks(remaining, reach, passes))
-            break
-        wide = broadcast_if_small(wide)
-        finished.append(_peel_in_tasks(remaining.join(wide, "subgroup", "anti"), reach, passes))
-        settled, remaining = _peel_once(remaining.join(wide, "subgroup", "semi"), reach)
-        finished.append(settled.withColumn("rounds", F.lit(passes)))
-
+    ranked = ranked_values(positive_values(facts, [QUANTITY], ["subgroup"]), ["subgroup"])
+    ranked = materialize(ranked.select("subgroup", "units", "frequency", "below", "n"))
+    unsettled = ranked.where("below = 0").select("subgroup", F.col("n").alias("n_left"))
+    holds, finished = F.col("n_kept") == F.col("n_left"), []
+    while not finished or not unsettled.isEmpty():
+        peeled = materialize(_peel_once(ranked, unsettled, reach))
+        finished.append(peeled.where(holds).withColumn("rounds", F.lit(len(finished))))
+        unsettled = peeled.where(~holds).select("subgroup", F.col("n_kept").alias("n_left"))
     n_removed = (F.col("n") - F.col("n_kept")).alias("n_removed")
-    return (
-        reduce(DataFrame.unionByName, finished)
-        .join(sizes, "subgroup")
-        .select("subgroup", "rounds", "n_kept", n_removed, "fence", "mean_kept")
+    return reduce(DataFrame.union, finished).select(
+        "subgroup", "rounds", "n_kept", n_removed, F.col("fence").cast("double"), "mean_kept"
     )
 
 
-def _peel_once(counts: DataFrame, reach: Decimal) -> tuple[DataFrame, DataFrame]:
-    """Return the results of the subgroups whose fence holds, and what is left of the others."""
+def _peel_once(ranked: DataFrame, unsettled: DataFrame, reach: Decimal) -> DataFrame:
+    """Find the fence of each subgroup's ``n_left`` lowest values, and what stays of them."""
     units, frequency = F.col("units"), F.col("frequency")
-    states = broadcast_if_small(
-        counts.groupBy("subgroup")
+    quartiles = [quantile(percent, "n_left").alias(q) for q, percent in OUTER_QUARTILES.items()]
+    fences = ranked.join(unsettled, "subgroup").groupBy("subgroup", "n_left").agg(*quartiles)
+    return (
+        ranked.join(fences.select("subgroup", "n_left", *_fence(reach)), "subgroup")
+        .where((F.col("below") < F.col("n_left")) & (units <= F.col("limit")))
+        .groupBy("subgroup", "n", "n_left", "fence")
         .agg(
             F.sum(frequency).alias("n_kept"),
             (F.sum(units.cast("double") * frequency) / F.sum(frequency)).alias("mean_kept"),
-            F.max(units).alias("largest"),
         )
-        .join(upper_fences(counts, ["subgroup"], reach), "subgroup")
-    )
-    holds = F.col("largest") <= F.col("limit")
-    settled = states.where(holds).select(
-        "subgroup", "n_kept", F.col("fence").cast("double"), "mean_kept"
     )
-    # After an inner join, Spark's size estimate would be squared with every pass.
-    limits = states.where(~holds).select(F.col("subgroup").alias("peeled"), "limit")
-    stays = (F.col("subgroup") == F.col("peeled")) & (units <= F.col("limit"))
-    return settled, materialize(counts.join(limits, stays, "semi"))
-
-
-def _peel_in_tasks(counts: DataFrame, reach: Decimal, passes_before: int) -> DataFrame:
-    # Self-contained, so that executors need not have this package installed.
-    def peel(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        kept = group.sort_values("units")
-        ordered, ranks_end = kept["units"].tolist(), kept["frequency"].cumsum()
-
-        def value_at(rank: Fraction) -> Fraction:
-            low, high = ranks_end.searchsorted([floor(rank), ceil(rank)], side="right")
-            return ordered[low] + (ordered[high] - ordered[low]) * (rank - floor(rank))
-
-        for passes in itertools.count(passes_before):
-            n = int(kept["frequency"].sum())
-            q1, q3 = value_at(Fraction(n - 1, 4)), value_at(Fraction(3 * (n - 1), 4))
-            fence = q3 + Fraction(reach) * (q3 - q1)
-            stays = kept["units"] <= floor(fence)
-            if stays.all():
-                mean = (kept["units"].astype(float) * kept["frequency"]).sum() / n
-                return pd.DataFrame([(*key, passes, n, float(fence), mean)])
-            kept = kept[stays]
-
-    schema = "subgroup string, rounds int, n_kept long, fence double, mean_kept double"
-    return counts.groupBy("subgroup").applyInPandas(peel, schema)
+
+
+def _fence(reach: Decimal) -> tuple[Column, Column]:
+    fence = F.col("q3") + (F.col("q3") - F.col("q1")) * reach
+    return fence.alias("fence"), F.floor(fence).cast("long").alias("limit")

@@ -4,7 +4,7 @@ All are taken over values above 0, since a zero in a report may also mean a miss
 function returns a row per measure and group, and none for a measure without such values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,11 @@ from caretally.operators.order_statistics import (
     QUARTILES,
     exact_quantiles,
     positive_values,
+    quantile,
+    ranked_values,
     value_counts,
 )
-from caretally.operators.scaling import join_null_safe, materialize
+from caretally.operators.scaling import join_null_safe
 from caretally.schemas import AMOUNT, MEASURES, QUANTITY, TOTAL
 
 PERCENTILES = {"p10": 10, **QUARTILES, "p90": 90}
@@ -36,56 +38,57 @@ def _varies(column: str) -> Column:
     return F.min(column) < F.max(column)
 
 
-def _moments() -> dict[str, Column]:
-    """The statistics that a single pass gives, as aggregates over ``value``."""
-    value, n = F.col("value"), F.count("*").cast("double")
+def _moments(
+    n: Column, total: Column, variance: Column, skewness: Column, kurtosis: Column
+) -> dict[str, Column]:
+    """Derive the sample statistics from a group's size, and its total and moments in units."""
 
     def defined_from(size: int, statistic: Column) -> Column:
         return F.when(n >= size, F.when(_varies("units"), statistic).otherwise(0.0))
 
-    total = from_units(F.sum(F.col("units").cast("decimal(28,0)")))
-    variance = defined_from(2, F.var_samp(value))
-    # Spark gives the population forms, so both get the usual correction for a sample.
-    skewness = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
-    kurtosis = ((n + 1) * F.kurtosis(value) + 6) * (n - 1) / ((n - 2) * (n - 3))
+    size = n.cast("double")
+    mean = from_units(total) / size
+    variance = defined_from(2, variance * size / (size - 1) / units_per_value() ** 2)
+    kurtosis = ((size + 1) * kurtosis + 6) * (size - 1) / ((size - 2) * (size - 3))
     return {
-        "n": F.count("*"),
-        "sum": total,
-        "mean": total / n,
-        "min": F.min(value),
-        "max": F.max(value),
+        "n": n,
+        "sum": from_units(total),
+        "mean": mean,
+        "min": from_units(F.min("units")),
+        "max": from_units(F.max("units")),
         "range": from_units(F.max("units") - F.min("units")),
         "sd": F.sqrt(variance),
         "variance": variance,
-        "cv": 100 * F.sqrt(variance) / (total / n),
-        "skewness": defined_from(3, skewness),
+        "cv": 100 * F.sqrt(variance) / mean,
+        "skewness": defined_from(3, skewness * F.sqrt(size * (size - 1)) / (size - 2)),
         "kurtosis": defined_from(4, kurtosis),
     }
 
 
+def _aggregate(rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[figure.alias(name) for name, figure in figures.items()])
+
+
 def _moment_stats(
-    facts: DataFrame, measures: Sequence[str], by: Sequence[str], names: Sequence[str] | None = None
+    facts: DataFrame, measures: Sequence[str], by: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
-    moments = _moments()
-    values = positive_values(facts, measures, by).withColumn("value", from_units("units"))
-    chosen = [moments[name].alias(name) for name in names or moments]
-    return values.groupBy("measure", *by).agg(*chosen)
+    units = F.col("units")
+    total = F.sum(units.cast("decimal(28,0)"))
+    moments = _moments(F.count("*"), total, F.var_pop(units), F.skewness(units), F.kurtosis(units))
+    chosen = {name: moments[name] for name in names}
+    return _aggregate(positive_values(facts, measures, by), ["measure", *by], chosen)
 
 
-def _percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return exact_quantiles(values, keys, PERCENTILES).select(
-        *keys,
-        *[from_units(name).alias(name) for name in PERCENTILES],
-        from_units(F.col("q3") - F.col("q1")).alias("iqr"),
-    )
+def _percentiles() -> dict[str, Column]:
+    """Turn the columns of ``PERCENTILES`` from units into their measure, and add ``iqr``."""
+    spread = {"iqr": from_units(F.col("q3") - F.col("q1"))}
+    return {name: from_units(name) for name in PERCENTILES} | spread
 
 
-def _modes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _mode() -> dict[str, Column]:
     best = F.min(F.struct(-F.col("frequency"), "units"))["units"]
-    return counts.groupBy(*keys).agg(
-        (best.cast(TOTAL) / units_per_value()).cast(TOTAL).alias("mode"),
-        F.max("frequency").alias("mode_count"),
-    )
+    mode = (best.cast(TOTAL) / units_per_value()).cast(TOTAL)
+    return {"mode": mode, "mode_count": F.max("frequency")}
 
 
 def basic_stats(
@@ -113,7 +116,8 @@ def quantile_stats(
     facts: DataFrame, measures: Sequence[str] = MEASURES, by: Sequence[str] = ()
 ) -> DataFrame:
     """Give the exact quartiles and outer deciles, and the interquartile range."""
-    return _percentiles(positive_values(facts, measures, by), ["measure", *by])
+    quantiles = exact_quantiles(positive_values(facts, measures, by), ["measure", *by], PERCENTILES)
+    return quantiles.withColumns(_percentiles()).drop("n")
 
 
 def mode_stat(
@@ -121,17 +125,21 @@ def mode_stat(
 ) -> DataFrame:
     """Give the most frequent value, the smallest on ties, and how often it occurs."""
     keys = ["measure", *by]
-    return _modes(value_counts(positive_values(facts, measures, by), keys), keys)
+    return _aggregate(value_counts(positive_values(facts, measures, by), keys), keys, _mode())
 
 
 def distribution_profile(
     facts: DataFrame, measures: Sequence[str] = MEASURES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give all these statistics side by side. Mode and quantiles share one count of values."""
-    keys = ["measure", *by]
-    counts = materialize(value_counts(positive_values(facts, measures, by), keys))
-    ordered = join_null_safe(_percentiles(counts, keys), _modes(counts, keys), keys)
-    return join_null_safe(_moment_stats(facts, measures, by), ordered, keys)
+    """Give all these statistics side by side, from a single count of the distinct values."""
+    keys, n = ["measure", *by], F.max("n")
+    deviation = F.col("units") - F.col("total").cast("double") / F.col("n")
+    m2, m3, m4 = (F.sum(F.col("frequency") * deviation**power) / n for power in (2, 3, 4))
+    shape = F.try_divide(m3, m2**1.5), F.try_divide(m4, m2**2) - 3
+    figures = _moments(n, F.max("total"), m2, *shape) | _mode()
+    figures |= {name: quantile(percent) for name, percent in PERCENTILES.items()}
+    ranked = ranked_values(positive_values(facts, measures, by), keys)
+    return _aggregate(ranked, keys, figures).withColumns(_percentiles())
 
 
 def summary_table(

@@ -87,13 +87,12 @@ def peel(values: np.ndarray) -> tuple:
         kept, passes = kept[kept <= fence], passes + 1
 
 
-@pytest.mark.parametrize("max_distinct", [outliers.MAX_DISTINCT_IN_TASK, 60, 0])
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_peeling_equals_brute_force_however_it_is_distributed(spark, request, folder, max_distinct):
+def test_peeling_equals_brute_force(spark, request, folder):
     facts = read_table(spark, request.getfixturevalue(folder), "facts")
     groups = facts.where("quantity > 0").toPandas().groupby("subgroup")
     expected = [(name, *peel(group["quantity"].to_numpy())) for name, group in groups]
-    assert rows_of(outliers.peel_outliers(facts, max_distinct=max_distinct)) == expected
+    assert rows_of(outliers.peel_outliers(facts)) == expected
 
 
 def test_gini_equals_its_definition_over_all_pairs(make):
