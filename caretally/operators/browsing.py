@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.numbers import whole_quotient
 from caretally.functions.text import is_known, matches_search
 from caretally.operators.filters import filter_equals, search_municipality
-from caretally.operators.scaling import materialize, sum_before, top, with_position
+from caretally.operators.paging import sorted_slice
+from caretally.operators.scaling import with_position
 from caretally.schemas import BUSINESS_COLUMNS
 
 # The last two columns only make the order total, so that pages never overlap.
@@ -29,9 +30,6 @@ DISPLAY_NAMES = {
 
 PAGE_SIZE = 50
 
-# A top-k sends this many rows of each partition to one task at most. Deeper pages use a full sort.
-MAX_TOP_K_ROWS = 1000
-
 
 @dataclass(frozen=True)
 class PageFilter:
@@ -95,11 +93,9 @@ def browse_page(
         raise ValueError("Pages are counted from 1.")
     matches = page_filter.apply(facts).select("fact_id", *BUSINESS_COLUMNS)
     counts = page_count(matches, page_size).select(F.struct("*")).scalar()
-    last = page * page_size
-    numbered = top(matches, last, BROWSE_ORDER) if last <= MAX_TOP_K_ROWS else _numbered(matches)
     return (
-        numbered.where(F.col("position").between(last - page_size + 1, last))
-        .select(F.col("position").cast("long"), *BUSINESS_COLUMNS, counts.alias("counts"))
+        sorted_slice(matches, BROWSE_ORDER, (page - 1) * page_size, page_size)
+        .withColumn("counts", counts)
         .select("position", *BUSINESS_COLUMNS, "counts.*")
         .orderBy("position")
     )
@@ -108,17 +104,3 @@ def browse_page(
 def browse_projection(facts: DataFrame) -> DataFrame:
     """Show the business columns under their display names."""
     return facts.select([F.col(name).alias(shown) for name, shown in DISPLAY_NAMES.items()])
-
-
-def _numbered(matches: DataFrame) -> DataFrame:
-    """Number any amount of rows: sort them in ranges, and add the sizes of the earlier ranges."""
-    # Range bounds come from a sample, so the ranges are stored before they are read twice.
-    in_ranges = matches.repartitionByRange(*BROWSE_ORDER)
-    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
-    sizes = ranged.groupBy("range").count()
-    offsets = sizes.select("range", sum_before("count", Window.orderBy("range")).alias("offset"))
-    within = F.row_number().over(Window.partitionBy("range").orderBy(*BROWSE_ORDER))
-    # There is one offset per shuffle partition, whatever the data.
-    return ranged.join(F.broadcast(offsets), "range").withColumn(
-        "position", F.col("offset") + within
-    )

@@ -56,6 +56,12 @@ def test_a_deep_page_is_numbered_across_sorted_ranges(facts):
     assert page.collect() == expected[59_950:60_000]
 
 
+def test_a_deep_page_within_rows_that_are_all_the_same(make):
+    facts = make.facts(*[{"fact_id": 1}] * 3_000, {"municipality": "Z"})
+    page = browsing.browse_page(facts, page=2, page_size=2_999)
+    assert rows_of(page, "position", "municipality") == [(3_000, "Vila Alta"), (3_001, "Z")]
+
+
 @pytest.mark.parametrize("paging", [{"page": 0}, {"page_size": 0}])
 def test_impossible_pages_are_refused(facts, paging):
     with pytest.raises(ValueError):
