@@ -13,6 +13,7 @@ from caretally.operators import (
     kpis,
     outliers,
     rankings,
+    spending,
     statistics,
     summaries,
     table_quality,
@@ -39,6 +40,7 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
         outliers.peel_outliers,
         outliers.unit_cost_outliers,
         peer_groups.municipality_clusters,
+        rankings.heat_map,
         rankings.leading_subgroups_by_region,
         rankings.top_cross_section,
         rankings.top_municipalities,
@@ -46,6 +48,7 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
         rankings.top_states,
         rankings.top_subgroup_stats,
         rankings.top_subgroups,
+        spending.spending_change_breakdown,
         statistics.approx_quantiles,
         statistics.normality_test,
         statistics.quantity_amount_correlation,

@@ -9,10 +9,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.analyses import ANALYSES
-from caretally.functions.periods import FIRST_PERIOD, LAST_PERIOD, month_range
-from caretally.jobs import charts, downloads, loading, maintenance
-from caretally.operators import browsing, responses
-from caretally.operators.filters import Selection, filter_in
+from caretally.jobs import (
+    charts,
+    crosstabs,
+    curation,
+    downloads,
+    ledger,
+    loading,
+    maintenance,
+    serving,
+    withdrawal,
+)
+from caretally.operators import browsing, needs, responses
+from caretally.operators.filters import Selection, filter_in, months_spanned
 from caretally.operators.framing import LENIENT, STRICT
 from caretally.operators.geography import default_geography
 from caretally.plans.catalog import named_queries
@@ -21,8 +30,9 @@ from caretally.session import build_session
 from caretally.sources import csv_export, report_files, snapshot
 from caretally.sources.inputs import read_input, stream_input
 from caretally.sources.store import Store
+from caretally.sources.table import TableChanged
+from caretally.streaming import ingest
 from caretally.streaming.downloads import stream_fetch_health, stream_report_pairs
-from caretally.streaming.ingest import stream_report_ingest
 from caretally.streaming.live_kpis import stream_live_kpis
 from caretally.streaming.merging import stream_consolidate, stream_revised_totals
 
@@ -48,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("caretally").setLevel(logging.INFO)
     try:
         return args.command(build_session(args.master), args) or 0
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, TableChanged, ValueError) as error:
         logging.getLogger(__name__).error("%s", error)
         return 2
 
@@ -56,22 +66,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 def setup(spark: SparkSession, args: Namespace) -> None:
     """Create a store where it is absent, and list its tables and views."""
     store = Store(spark, args.store)
-    maintenance.setup_store(store)
+    maintenance.setup_store(store, args.keep_half_rows)
     _show(store.describe())
 
 
 def save(spark: SparkSession, args: Namespace) -> int:
     """Save the usable responses as report files. Exits with 1 if any request failed."""
     log = read_input(spark, args.responses, "responses")
-    saved = downloads.save_accepted_responses(log, args.folder, _periods(args), args.measures)
+    saved = downloads.save_accepted_responses(log, args.folder, _periods(log, args), args.measures)
     return _list_failures(saved)
 
 
 def coverage(spark: SparkSession, args: Namespace) -> None:
     """List the expected reports that failed or were never asked for."""
     log = read_input(spark, args.responses, "responses")
-    gaps = responses.report_coverage(log, _periods(args), args.measures).where("status != 'ok'")
-    _deliver(gaps.orderBy(*responses.REQUEST), args)
+    expected = responses.report_coverage(log, _periods(log, args), args.measures)
+    _deliver(expected.where("status != 'ok'").orderBy(*responses.REQUEST), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> int | None:
@@ -81,7 +91,7 @@ def run(spark: SparkSession, args: Namespace) -> int | None:
         downloads.load_saved_reports(geo, args.folder, store)
         return None
     log = read_input(spark, args.responses, "responses")
-    saved, _ = downloads.responses_to_facts(log, geo, args.folder, store, _periods(args))
+    saved, _ = downloads.responses_to_facts(log, geo, args.folder, store, _periods(log, args))
     return _list_failures(saved)
 
 
@@ -91,8 +101,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Add reports to the fact table, and merge quantities with amounts."""
-    loading.load_and_consolidate(*_load_arguments(spark, args))
+    """Add the reports that are not yet loaded, and merge quantities with amounts."""
+    loading.load_and_consolidate(*_load_arguments(spark, args, only_new=True))
 
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +112,8 @@ def load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Store and audit whichever reports an earlier load did not finish."""
-    loading.resume_load(*_load_arguments(spark, args), STRICT if args.strict else LENIENT)
+    framing = STRICT if args.strict else LENIENT
+    loading.resume_load(*_load_arguments(spark, args, only_new=True), framing)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -113,9 +124,15 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Append report files to the fact table as they land in a folder, each exactly once."""
-    reports = report_files.stream_reports(spark, args.reports, args.encoding)
-    store = Store(spark, args.store)
-    stream_report_ingest(reports, _geo(spark, args), store, args.interval).awaitTermination()
+    geo, store = _geo(spark, args), Store(spark, args.store)
+    if args.parquet:
+        reports = stream_input(spark, args.reports, "reports")
+        ingest.stream_report_ingest(reports, geo, store, args.interval).awaitTermination()
+    elif args.interval:
+        watching = ingest.watch_folder(args.reports, geo, store, args.interval, args.encoding)
+        watching.awaitTermination()
+    else:
+        ingest.load_new_files(args.reports, geo, store, args.encoding)
 
 
 def import_facts(spark: SparkSession, args: Namespace) -> None:
@@ -144,6 +161,14 @@ def reload(spark: SparkSession, args: Namespace) -> None:
     maintenance.reload_periods(*_change_arguments(spark, args), args.periods)
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Undo the listed file loads, or those that disagree with the audit, even after a merge."""
+    store = _existing_store(spark, args)
+    listed = [(int(load_id), source_file) for load_id, source_file in args.load or ()]
+    loads = spark.createDataFrame(listed, "load_id long, source_file string")
+    withdrawal.withdraw_loads(withdrawal.faulty_loads(store) if args.faulty else loads, store)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from Parquet files that land in a folder."""
     table, start = _STREAMS[args.job]
@@ -160,6 +185,27 @@ def publish_snapshot(spark: SparkSession, args: Namespace) -> None:
     snapshot.Snapshot(spark, args.folder).publish(_facts(spark, args), args.size)
 
 
+def publish_reports(spark: SparkSession, args: Namespace) -> None:
+    """Write the facts as cross-tab reports, one per month and measure."""
+    crosstabs.publish_crosstabs(_facts(spark, args), args.folder)
+
+
+def curate(spark: SparkSession, args: Namespace) -> None:
+    """Store a clean table with one row per code, subgroup and month, and quarantine the rest."""
+    curation.curate_facts(_facts(spark, args), _geo(spark, args), args.folder)
+
+
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Show a summary view, the heat map's matrix or the states on offer, as the store is now."""
+    _deliver(serving.serve(_existing_store(spark, args), args.result, args.regions), args)
+
+
+def care_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Compare each municipality's yearly volumes with what its population leads one to expect."""
+    populations = read_input(spark, args.populations, "populations")
+    _deliver(needs.care_gaps(_facts(spark, args), populations), args)
+
+
 def kpis(spark: SparkSession, args: Namespace) -> None:
     """Show the headline figures of the selected facts."""
     _show(snapshot.serve_kpis(spark, args.facts, args.fallback, _selection(args)))
@@ -194,8 +240,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.data_dir), args)
 
 
-def _periods(args: Namespace) -> tuple[str, ...]:
-    return month_range(args.start, args.end, args.first_months)
+def _periods(log: DataFrame, args: Namespace) -> tuple[str, ...]:
+    return months_spanned(log, args.start, args.end, args.first_months)
 
 
 def _geo(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -221,9 +267,13 @@ def _page_filter(args: Namespace) -> browsing.PageFilter:
     return browsing.PageFilter(args.region, args.state, args.period, args.subgroup, args.search)
 
 
-def _load_arguments(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame, Store]:
-    reports = report_files.open_reports(spark, args.reports, args.encoding)
-    return reports, _geo(spark, args), Store(spark, args.store)
+def _load_arguments(
+    spark: SparkSession, args: Namespace, only_new: bool = False
+) -> tuple[DataFrame, DataFrame, Store]:
+    store = Store(spark, args.store)
+    skip = ledger.loaded_files(store) if only_new else None
+    reports = report_files.open_reports(spark, args.reports, args.encoding, skip)
+    return reports, _geo(spark, args), store
 
 
 def _change_arguments(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Store]:
@@ -263,8 +313,8 @@ def _shared_arguments() -> Namespace:
         shared.filters.add_argument(f"--{dimension}", help=f"keep only this {dimension}")
         shared.lists.add_argument(f"--{dimension}s", nargs="+", default=(), help="keep only these")
     shared.filters.add_argument("--search", help="piece of a name, with _ and %% as wildcards")
-    shared.months.add_argument("--start", default=FIRST_PERIOD, metavar="YYYY-MM")
-    shared.months.add_argument("--end", default=LAST_PERIOD, metavar="YYYY-MM")
+    shared.months.add_argument("--start", metavar="YYYY-MM", help="default: the log's first month")
+    shared.months.add_argument("--end", metavar="YYYY-MM", help="default: the log's last month")
     shared.months.add_argument("--first-months", type=int, metavar="N", help="stop after N months")
     shared.log.add_argument("responses", help="Parquet table of download responses")
     shared.log.add_argument("--measures", nargs="+", choices=MEASURES, default=MEASURES)
@@ -292,7 +342,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_loads(add: AddCommand, shared: Namespace) -> None:
-    add(setup, shared.store)
+    creating = add(setup, shared.store)
+    creating.add_argument("--keep-half-rows", action="store_true", help="allow withdrawing loads")
     add(save, shared.log, shared.months).add_argument("folder", help="where reports are kept")
     add(coverage, shared.log, shared.months, shared.output)
 
@@ -306,7 +357,8 @@ def _add_loads(add: AddCommand, shared: Namespace) -> None:
         add(command, shared.reports, shared.store, shared.geo)
     resuming = add(resume, shared.reports, shared.store, shared.geo)
     resuming.add_argument("--strict", action="store_true", help="frame reports as load-csv does")
-    add(watch, shared.reports, shared.store, shared.geo, shared.interval)
+    watching = add(watch, shared.reports, shared.store, shared.geo, shared.interval)
+    watching.add_argument("--parquet", action="store_true", help="reports land as Parquet tables")
 
 
 def _add_changes(add: AddCommand, shared: Namespace) -> None:
@@ -320,6 +372,9 @@ def _add_changes(add: AddCommand, shared: Namespace) -> None:
     add(revise, shared.half_rows, shared.store)
     reloading = add(reload, shared.half_rows, shared.store)
     reloading.add_argument("periods", nargs="+", metavar="YYYY-MM")
+    loads = add(withdraw, shared.store).add_mutually_exclusive_group(required=True)
+    loads.add_argument("--load", nargs=2, action="append", metavar=("LOAD_ID", "FILE"))
+    loads.add_argument("--faulty", action="store_true", help="all that disagree with the audit")
 
     streaming = add(stream, shared.interval)
     streaming.add_argument("job", choices=_STREAMS)
@@ -329,6 +384,8 @@ def _add_changes(add: AddCommand, shared: Namespace) -> None:
 
 def _add_readers(add: AddCommand, shared: Namespace) -> None:
     add(publish_charts, shared.facts).add_argument("folder")
+    add(publish_reports, shared.facts).add_argument("folder")
+    add(curate, shared.facts, shared.geo).add_argument("folder")
     sampling = add(publish_snapshot, shared.facts)
     sampling.add_argument("folder")
     sampling.add_argument("--size", type=int, default=snapshot.SAMPLE_SIZE)
@@ -336,6 +393,11 @@ def _add_readers(add: AddCommand, shared: Namespace) -> None:
     add(kpis, shared.facts, shared.lists)
     analysing = add(analyse, shared.facts, shared.lists, shared.output)
     analysing.add_argument("analysis", choices=ANALYSES, metavar="analysis", help="%(choices)s")
+    gaps = add(care_gaps, shared.facts, shared.output)
+    gaps.add_argument("populations", help="Parquet table of population estimates")
+    results = add(serve, shared.store, shared.output)
+    results.add_argument("result", choices=serving.RESULTS)
+    results.add_argument("--regions", nargs="+", default=(), help="offer only the states of these")
 
     paging = add(browse, shared.facts, shared.filters)
     paging.add_argument("--page", type=int, default=1)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretally.functions.periods import MONTH_NAMES, period_label
+from caretally.functions.periods import MONTH_NAMES, is_month, period_label
 from caretally.schemas import AMOUNT, QUANTITY, UNKNOWN
 
 REPORT_EXTENSIONS = ("csv", "htm", "html")
@@ -23,6 +23,10 @@ def _base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def _measure_word(measure: Column) -> Column:
+    return F.when(measure == QUANTITY, SAVED_AS[QUANTITY]).otherwise(SAVED_AS[AMOUNT])
+
+
 def has_extension(path: Column, extensions: tuple[str, ...] = REPORT_EXTENSIONS) -> Column:
     """Tell whether a path ends in one of the extensions, in exactly that case."""
     return path.rlike(rf"\.(?:{'|'.join(extensions)})\z")
@@ -56,8 +60,21 @@ def period_in_name(path: Column) -> Column:
 
 def saved_report_path(feed_id: Column, measure: Column, period: Column) -> Column:
     """Name a downloaded report, like 'feed_7/rel_valor_aprovado_Jun_2024.html'."""
-    word = F.when(measure == QUANTITY, SAVED_AS[QUANTITY]).otherwise(SAVED_AS[AMOUNT])
-    return F.format_string("feed_%s/rel_%s_%s.html", feed_id, word, period_label(period, "_"))
+    month = period_label(period, "_")
+    return F.format_string("feed_%s/rel_%s_%s.html", feed_id, _measure_word(measure), month)
+
+
+def published_report_name(measure: Column, period: Column, page: Column) -> Column:
+    """Name a file of a report that we publish, like 'rel_1_valor_aprovado_Jun_2024.csv'.
+
+    A period that is no month reads 'unknown', after a digest of it if it is spelled otherwise.
+    """
+    month = (
+        F.when(is_month(period), period_label(period, "_"))
+        .when(period == UNKNOWN, period)
+        .otherwise(F.concat(F.md5(period), F.lit(f"_{UNKNOWN}")))
+    )
+    return F.format_string("rel_%s_%s_%s.csv", page, _measure_word(measure), month)
 
 
 def source_code(period: Column) -> Column:

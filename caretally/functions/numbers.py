@@ -29,6 +29,12 @@ def locale_number(cell: Column) -> Column:
     return F.when(digits.rlike(_NUMBER), number).otherwise(F.lit(0).cast(CELL_VALUE))
 
 
+def locale_text(number: Column, decimals: int) -> Column:
+    """Write a number as reports do: thousands dots, a decimal comma, and '-' for 0 or null."""
+    digits = F.translate(F.format_number(number, decimals), ",.", ".,")
+    return F.when(number != 0, digits).otherwise("-")
+
+
 def is_unparsable(cell: Column) -> Column:
     """Tell whether a cell holds neither a number nor a mark for a missing one."""
     return ~cell.isin(*MISSING_MARKS) & ~_without_dots(cell).rlike(_NUMBER)
@@ -45,6 +51,17 @@ def rounded_mean(total: Column, count: Column) -> Column:
     return (whole_quotient(total, count) + hundredths.cast("decimal(3,0)") / 100).cast(TOTAL)
 
 
+def rounded_share(units: Column, part: Column, whole: Column) -> Column:
+    """Return ``units * part / whole`` exactly to the unit, with halves going away from zero.
+
+    All three are whole numbers, and only ``part`` may be negative.
+    """
+    units, size, whole = (value.cast("decimal(19,0)") for value in (units, F.abs(part), whole))
+    doubled = 2 * units * size + whole
+    rounded = ((doubled - doubled % (2 * whole)) / (2 * whole)).cast("decimal(28,0)")
+    return F.when(part < 0, -rounded).otherwise(rounded)
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """Return ``part`` as a percentage of ``whole``, or null when the whole is 0."""
     return F.try_divide(part.cast("double") * 100, whole.cast("double"))

@@ -1,4 +1,4 @@
-"""The reporting calendar. A period is a month written as ``YYYY-MM``, which sorts as text."""
+"""Months and hours. A period is a month written as ``YYYY-MM``, which sorts as text."""
 
 import re
 
@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 # Month names as they appear in report titles and file names.
 MONTH_NAMES = ("Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "Set", "Out", "Nov", "Dez")
 
-FIRST_PERIOD = "2024-01"
-LAST_PERIOD = "2026-01"
+_MONTH = "[0-9]{4}-(0[1-9]|1[0-2])"
 
 
 def add_months(period: str, months: int) -> str:
     """Return the period that lies a number of months after another."""
-    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", period):
+    if not re.fullmatch(_MONTH, period):
         raise ValueError(f"A period must be written as YYYY-MM, not {period!r}.")
     year, month = divmod(int(period[:4]) * 12 + int(period[5:]) - 1 + months, 12)
     return f"{year:04d}-{month + 1:02d}"
 
 
-def month_range(
-    start: str = FIRST_PERIOD, end: str = LAST_PERIOD, first_n: int | None = None
-) -> tuple[str, ...]:
+def month_range(start: str, end: str, first_n: int | None = None) -> tuple[str, ...]:
     """List the periods from ``start`` to ``end``, both included, or only the first few."""
     if first_n is not None and first_n < 1:
         raise ValueError("first_n must be at least 1.")
@@ -34,7 +31,14 @@ def month_range(
     return tuple(periods[:first_n])
 
 
-CALENDAR = month_range()
+def is_month(period: Column) -> Column:
+    """Tell whether a period is a month of any year, rather than text such as 'unknown'."""
+    return period.rlike(rf"\A{_MONTH}\z")
+
+
+def period_of(year: Column, month: Column) -> Column:
+    """Write a year and a month of it as a period."""
+    return F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"))
 
 
 def year_of(period: Column) -> Column:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.functions.periods import CALENDAR
 from caretally.jobs.loading import LoadResult, full_refresh
 from caretally.operators.responses import REQUEST, request_outcomes
 from caretally.operators.scaling import materialize
@@ -31,12 +30,13 @@ class SaveResult:
 def save_accepted_responses(
     responses: DataFrame,
     folder: str,
-    periods: Sequence[str] = CALENDAR,
+    periods: Sequence[str] | None = None,
     measures: Sequence[str] = MEASURES,
 ) -> SaveResult:
     """Save each request's latest usable response as a UTF-8 file, in place of any older one.
 
-    The outcome of every request is kept beside the files, in the table ``_requests``.
+    Every month counts unless ``periods`` lists some. The outcome of every request is kept beside
+    the files, in the table ``_requests``.
     """
     return _save(request_outcomes(responses, periods, measures), folder)
 
@@ -46,7 +46,7 @@ def responses_to_facts(
     geo: DataFrame,
     folder: str,
     store: Store,
-    periods: Sequence[str] = CALENDAR,
+    periods: Sequence[str] | None = None,
 ) -> tuple[SaveResult, LoadResult]:
     """Save the usable responses and rebuild the fact table from them, if there are any."""
     outcomes = materialize(request_outcomes(responses, periods))

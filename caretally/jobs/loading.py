@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.file_names import has_extension
-from caretally.functions.measures import or_zero
-from caretally.jobs.maintenance import merge_new_rows
+from caretally.jobs.ledger import catch_up
+from caretally.jobs.maintenance import merge_loaded_months
 from caretally.operators import ingest
 from caretally.operators.framing import LENIENT, STRICT, Framing
 from caretally.operators.kpis import load_summary
 from caretally.operators.report_quality import LOADED, name_problem, report_outcomes
 from caretally.operators.scaling import materialize
-from caretally.operators.table_quality import load_audit
 from caretally.sources.store import Store
-from caretally.sources.table import periods_in
 
 logger = logging.getLogger(__name__)
 
@@ -44,78 +42,73 @@ def rows_to_store(
 
 
 def append_reports(
-    reports: DataFrame, geo: DataFrame, store: Store, framing: Framing = LENIENT
-) -> DataFrame:
-    """Add the reports' half rows to the fact table, all or none, and return them as stored."""
-    store.facts.create()
-    rows = rows_to_store(reports, geo, store.next_load_id(), framing)
-    return store.facts.append(rows, clustered=True)
-
-
-def audit_rows(stored: DataFrame, store: Store) -> DataFrame:
-    """Append an audit entry for each file among some stored rows, and return the entries."""
-    return store.audit.append(_with_audit_ids(load_audit(stored), store))
+    reports: DataFrame,
+    geo: DataFrame,
+    store: Store,
+    framing: Framing = LENIENT,
+    only_new: bool = False,
+    label: str = "",
+) -> int:
+    """Add the half rows of the reports, or of those not yet loaded, all or none.
+
+    Return the load id. The audit follows with the next ``catch_up``.
+    """
+    store.create()
+    version = catch_up(store)
+    if only_new:
+        reports = reports.join(store.audit.read(), "source_file", "anti")
+    rows = rows_to_store(reports, geo, version + 1, framing)
+    store.facts.append(rows, label, clustered=True, based_on=version)
+    return version + 1
 
 
 def full_refresh(reports: DataFrame, geo: DataFrame, store: Store) -> LoadResult:
-    """Replace the fact table by the reports' half rows. Without a report file it stays as it is.
-
-    An audit table starts afresh too, or ``resume_load`` would skip files whose rows are gone.
-    """
-    store.facts.create()
+    """Replace the fact table and its audit by the reports'. Without a report file both stay."""
+    store.create()
     if reports.select("source_file").where(has_extension(F.col("source_file"))).isEmpty():
         logger.warning("There is no report file, so the fact table was left untouched.")
         return LoadResult(0, summarise(store))
-    load_id = store.next_load_id()
-    stored = store.facts.replace(rows_to_store(reports, geo, load_id), clustered=True)
-    if store.audit.exists():
-        store.audit.replace(_with_audit_ids(load_audit(stored), store))
-    return LoadResult(_record_rejected(reports, stored, store, load_id), summarise(store))
+    version = store.facts.version()
+    store.facts.replace(rows_to_store(reports, geo, version + 1), clustered=True, based_on=version)
+    catch_up(store)
+    n_rejected = _record_rejected(reports, store.audit.read(), store, version + 1)
+    return LoadResult(n_rejected, summarise(store))
 
 
 def load_and_consolidate(reports: DataFrame, geo: DataFrame, store: Store) -> LoadResult:
-    """Add the reports to the fact table and merge it. Figures that it already holds are kept.
+    """Add the reports that are not yet loaded, and merge. Stored figures are kept.
 
-    The half rows are never stored, so readers see a merged table at every moment. The price is a
-    second, lighter parse to find the files that gave none.
+    Each report is parsed once, and the audit and the rejected files follow from its stored rows.
     """
-    store.facts.create()
-    load_id = store.next_load_id()
-    tagged = ingest.loadable_reports(reports)
-    rows = _stamped(ingest.parse_tagged_reports(tagged, geo), load_id)
-    merge_new_rows(rows, periods_in(tagged), store)
-    n_rejected = _record_rejected(reports, ingest.leaf_cells(tagged), store, load_id)
+    load_id = append_reports(reports, geo, store, only_new=True)
+    merge_loaded_months(store)
+    n_rejected = _record_rejected(reports, store.audit.read(), store, load_id)
     return LoadResult(n_rejected, summarise(store))
 
 
 def audited_csv_load(reports: DataFrame, geo: DataFrame, store: Store) -> int:
     """Append the CSV reports under strict framing and audit each. Return how many were rejected.
 
-    The entries are counted from the stored rows. If the job stops between the two writes,
-    ``resume_load`` supplies them.
+    The entries are counted from the stored rows. If the job stops between the two writes, the next
+    job on the store supplies them.
     """
-    store.create()
     csv_files = reports.where(has_extension(F.col("source_file"), ("csv",)))
-    load_id = store.next_load_id()
-    entries = audit_rows(append_reports(csv_files, geo, store, STRICT), store)
+    load_id = append_reports(csv_files, geo, store, STRICT)
+    catch_up(store)
+    entries = store.audit.read().where(F.col("load_id") == load_id)
     return _record_rejected(csv_files, entries, store, load_id)
 
 
 def resume_load(
     reports: DataFrame, geo: DataFrame, store: Store, framing: Framing = LENIENT
 ) -> None:
-    """See to it that every report is stored and audited once, whatever an earlier run left.
+    """See to it that every report is stored and audited once, whatever earlier jobs left.
 
     An append is all-or-nothing, so a file with any stored row is stored whole. Such a file only
     gets its missing entry, and is not parsed again.
     """
-    store.create()
-    audited = store.audit.read().select("source_file")
-    unaudited = materialize(load_audit(store.facts.read()).join(audited, "source_file", "anti"))
-    done = audited.union(unaudited.select("source_file"))
-    added = append_reports(reports.join(done, "source_file", "anti"), geo, store, framing)
-    entries = unaudited.join(reports, "source_file", "semi").unionByName(load_audit(added))
-    store.audit.append(_with_audit_ids(entries, store))
+    append_reports(reports, geo, store, framing, only_new=True)
+    catch_up(store)
 
 
 def quarantine_reports(reports: DataFrame, store: Store) -> DataFrame:
@@ -138,18 +131,11 @@ def _stamped(rows: DataFrame, load_id: int) -> DataFrame:
     return rows.withColumns({"load_id": F.lit(load_id), "loaded_at": now})
 
 
-def _with_audit_ids(entries: DataFrame, store: Store) -> DataFrame:
-    last_id = store.audit.read().agg(or_zero(F.max("audit_id"))).scalar()
-    # The ids only have to be unique and above all earlier ones, which holds when tasks run again.
-    audit_id = last_id + 1 + F.monotonically_increasing_id()
-    return entries.repartition("source_file").withColumn("audit_id", audit_id)
-
-
-def _record_rejected(reports: DataFrame, loaded: DataFrame, store: Store, load_id: int) -> int:
-    """Record the files that a load got no rows from. Only their names are read again."""
+def _record_rejected(reports: DataFrame, entries: DataFrame, store: Store, load_id: int) -> int:
+    """Record the files that a load left without an audit entry. Only their names are read again."""
     rejected = (
         reports.select("source_file")
-        .join(loaded.select("source_file").distinct(), "source_file", "anti")
+        .join(entries, "source_file", "anti")
         .transform(ingest.tag_report_files)
         .withColumns(
             {"reason": F.coalesce(name_problem(), F.lit("no_rows")), "load_id": F.lit(load_id)}

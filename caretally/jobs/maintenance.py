@@ -1,10 +1,8 @@
 """Changing a store's fact table with rows that are already parsed.
 
 Each write takes effect in one step and covers only the months that it touches. So a job that stops
-loses no stored row, and can simply be run again.
-
-Rows that are only copied in are not shuffled. They come in the order of their loads, so the rows of
-a month already lie together.
+loses no stored row, and can simply be run again. The same goes for a job that another writer
+overtakes, which fails with ``TableChanged`` rather than undo that writer's change.
 """
 
 import logging
@@ -13,6 +11,7 @@ from collections.abc import Sequence, Set
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.jobs.ledger import MERGED, REGROUPED, RELOADED, catch_up
 from caretally.operators.merge import consolidate
 from caretally.operators.revisions import apply_revisions, reported_figures
 from caretally.schemas import ARRIVAL_ORDER, FACT_KEY
@@ -21,52 +20,62 @@ from caretally.sources.table import periods_in
 
 logger = logging.getLogger(__name__)
 
-# The label of writes that leave one row per fact key. Their months need no merge.
-_MERGED = "merged"
-
 
-def setup_store(store: Store) -> None:
+def setup_store(store: Store, keep_half_rows: bool = False) -> None:
     """Create whichever tables are absent and define the summary views. Rows stay as they are."""
     store.create()
+    if keep_half_rows:
+        store.keep_half_rows()
     store.define_views()
 
 
 def append_facts(rows: DataFrame, store: Store) -> int:
     """Add facts or half rows after those already stored, repeats included. Return the load id."""
-    load_id, stamped = _as_next_load(rows, store)
-    store.facts.append(stamped, clustered=True)
-    return load_id
+    version = _current_version(store)
+    store.facts.append(_as_load(rows, version + 1), based_on=version)
+    catch_up(store)
+    return version + 1
 
 
 def reload_facts(rows: DataFrame, store: Store, merge: bool = False) -> int:
-    """Put facts or half rows in place of the whole table, merged if asked. Return the load id."""
-    load_id, stamped = _as_next_load(rows, store)
+    """Put facts or half rows in place of the whole table, merged if asked. Return the load id.
+
+    The files that were loaded before no longer count as loaded.
+    """
+    version = _current_version(store)
+    stamped = _as_load(rows, version + 1)
     if merge:
-        store.facts.replace(consolidate(stamped, ["fact_id"]), _MERGED)
+        store.facts.replace(consolidate(stamped, ["fact_id"]), RELOADED, based_on=version)
     else:
-        store.facts.replace(stamped, clustered=True)
-    return load_id
+        store.facts.replace(stamped, based_on=version)
+    catch_up(store)
+    return version + 1
 
 
 def merge_facts(store: Store, key: Sequence[str] = FACT_KEY) -> int:
-    """Collapse the stored facts to one row per key, first load first. Return how many are left.
-
-    Under the usual key, months that nothing was added to since their last merge are skipped.
-    """
+    """Collapse the stored facts to one row per key, first load first. Return how many are left."""
     if set(key) == set(FACT_KEY):
-        if periods := _unmerged_periods(store):
-            _replace_merged(store.facts.read(periods), store)
+        merge_loaded_months(store)
     else:
-        store.facts.replace(consolidate(store.facts.read(), ARRIVAL_ORDER, key))
+        version = _current_version(store)
+        merged = consolidate(store.facts.read(), ARRIVAL_ORDER, key)
+        store.facts.replace(merged, REGROUPED, based_on=version)
     n_rows = store.facts.read().count()
     logger.info("%d rows are left after the merge.", n_rows)
     return n_rows
 
 
-def merge_new_rows(rows: DataFrame, periods: Set[str], store: Store) -> None:
-    """Add a load's stamped rows, which lie within ``periods``, and merge in the same write."""
-    stored = store.facts.read(periods | _unmerged_periods(store))
-    _replace_merged(stored.unionByName(rows, allowMissingColumns=True), store)
+def merge_loaded_months(store: Store) -> None:
+    """Merge, by the usual key, the months that anything was added to since their last merge."""
+    version = _current_version(store)
+    if periods := _unmerged_periods(store):
+        store.facts.replace_periods(read_merged(store, periods), MERGED, version)
+
+
+def read_merged(store: Store, periods: Set[str]) -> DataFrame:
+    """Return some months with one row per key, merging only if they are not stored so."""
+    rows = store.facts.read(periods)
+    return consolidate(rows, ARRIVAL_ORDER) if periods & _unmerged_periods(store) else rows
 
 
 def append_and_merge(half_rows: DataFrame, store: Store) -> int:
@@ -75,7 +84,7 @@ def append_and_merge(half_rows: DataFrame, store: Store) -> int:
     Return the load id, which the rows of new keys carry.
     """
     load_id = append_facts(half_rows, store)
-    merge_facts(store)
+    merge_loaded_months(store)
     return load_id
 
 
@@ -84,37 +93,36 @@ def upsert_revisions(half_rows: DataFrame, store: Store) -> int:
 
     Return the load id. Inserted rows have it as ``load_id`` and updated ones as ``revised_in``.
     """
-    store.facts.create()
-    load_id = store.next_load_id()
-    periods = periods_in(reported_figures(half_rows))
-    target = store.facts.read(periods)
-    if periods & _unmerged_periods(store):
-        target = consolidate(target, ARRIVAL_ORDER)
-    store.facts.replace_periods(apply_revisions(target, half_rows, load_id), _MERGED)
-    return load_id
+    version = _current_version(store)
+    target = read_merged(store, periods_in(reported_figures(half_rows)))
+    store.facts.replace_periods(apply_revisions(target, half_rows, version + 1), MERGED, version)
+    return version + 1
 
 
 def reload_periods(half_rows: DataFrame, store: Store, periods: Sequence[str]) -> int:
     """Replace the listed months by their merged half rows, and return the load id.
 
     A listed month that the half rows lack stays as it was, so a failed download erases nothing.
+    The files of a replaced month no longer count as loaded.
     """
-    load_id, stamped = _as_next_load(half_rows.where(F.col("period").isin(*periods)), store)
-    store.facts.replace_periods(consolidate(stamped, ["fact_id"]), _MERGED)
-    return load_id
+    version = _current_version(store)
+    stamped = _as_load(half_rows.where(F.col("period").isin(*periods)), version + 1)
+    store.facts.replace_periods(consolidate(stamped, ["fact_id"]), RELOADED, version)
+    catch_up(store)
+    return version + 1
 
 
-def _unmerged_periods(store: Store) -> set[str]:
-    return {part.period for part in store.facts.parts() if part.label != _MERGED}
+def _current_version(store: Store) -> int:
+    store.facts.create()
+    return catch_up(store)
 
 
-def _replace_merged(rows: DataFrame, store: Store) -> None:
-    store.facts.replace_periods(consolidate(rows, ARRIVAL_ORDER), _MERGED)
+def _unmerged_periods(store: Store) -> set[str]:
+    return {part.period for part in store.facts.parts() if part.label not in (MERGED, RELOADED)}
 
 
-def _as_next_load(rows: DataFrame, store: Store) -> tuple[int, DataFrame]:
+def _as_load(rows: DataFrame, load_id: int) -> DataFrame:
     """Stamp rows so that they arrive after all stored ones, in the order of their own ids."""
-    store.facts.create()
-    load_id = store.next_load_id()
-    identified = rows.withColumnRenamed("half_id", "fact_id")
-    return load_id, identified.withColumn("load_id", F.lit(load_id))
+    own_load = "imported_load" if "imported_load" in rows.columns else "load_id"
+    identified = rows.withColumnsRenamed({"half_id": "fact_id", own_load: "imported_load"})
+    return identified.withColumn("load_id", F.lit(load_id))

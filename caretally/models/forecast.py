@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import or_zero
-from caretally.functions.periods import FIRST_PERIOD, add_months, month_of, month_range
+from caretally.functions.periods import add_months, month_of
+from caretally.operators.filters import filter_dated
 from caretally.operators.scaling import broadcast_if_small, materialize
 from caretally.operators.trends import monthly_series
 from caretally.schemas import QUANTITY
+from caretally.sources.table import periods_in
 
 MIN_TRAINING_MONTHS = 6
 
@@ -26,12 +28,7 @@ _MAX_DEVIATION = 1.0
 _SEASON_PRIOR = 5
 
 
-def demand_forecast(
-    facts: DataFrame,
-    last_training_period: str,
-    horizon: int = 3,
-    first_period: str = FIRST_PERIOD,
-) -> DataFrame:
+def demand_forecast(facts: DataFrame, last_training_period: str, horizon: int = 3) -> DataFrame:
     """Forecast the ``horizon`` months after the last training month, for series long enough.
 
     ``baseline`` is the demand of the series' last training month. ``actual`` is the demand that
@@ -40,7 +37,8 @@ def demand_forecast(
     if horizon < 1:
         raise ValueError("The horizon must be at least one month.")
     ahead = [add_months(last_training_period, step + 1) for step in range(horizon)]
-    series = materialize(_series(facts, month_range(first_period, last_training_period), ahead))
+    earlier = periods_in(filter_dated(facts).where(F.col("period") < last_training_period))
+    series = materialize(_series(facts, [*sorted(earlier), last_training_period], ahead))
 
     def season(month: Column) -> Column:
         return or_zero(F.try_element_at("seasons", month))

@@ -4,37 +4,38 @@ Text compares exactly, so a changed spelling or heading splits a series in two.
 missing month looks like a quiet one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import counted_totals
-from caretally.functions.periods import CALENDAR, month_index
-from caretally.operators.filters import Selection, filter_active, filter_facts
+from caretally.functions.periods import month_index
+from caretally.operators.filters import filter_active, filter_dated
+
+
+def usual_names(spellings: DataFrame) -> DataFrame:
+    """Pick each code's ``usual_name``: that with most ``n_rows``, or the first in order on ties."""
+    usual = F.min(F.struct(-F.col("n_rows"), "municipality"))["municipality"]
+    return spellings.groupBy("municipality_code").agg(usual.alias("usual_name"))
 
 
 def name_variants(facts: DataFrame) -> DataFrame:
     """List the spellings that differ from their code's ``usual_name``, with what they hold.
 
-    The usual name is the one on most rows, and the first in code point order on ties. Rankings go
-    by name, so these totals are missing from their municipality's rank.
+    Rankings go by name, so these totals are missing from their municipality's rank.
     """
     spellings = (
         filter_active(facts, known=["municipality_code"])
         .groupBy("municipality_code", "municipality")
         .agg(*counted_totals())
     )
-    usual = F.min(F.struct(-F.col("n_rows"), "municipality"))["municipality"].alias("usual_name")
     return (
-        spellings.groupBy("municipality_code")
-        .agg(usual)
+        usual_names(spellings)
         .join(spellings, "municipality_code")
         .where(F.col("municipality") != F.col("usual_name"))
     )
 
 
-def subgroup_lineage(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> DataFrame:
+def subgroup_lineage(facts: DataFrame) -> DataFrame:
     """Give the months in which each heading was in use, and the one that it was ``renamed_to``.
 
     That is the next one to appear under the same leading number. A heading without a number has
@@ -45,7 +46,7 @@ def subgroup_lineage(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> Dat
         "first_period", "last_period", "subgroup"
     )
     return (
-        filter_facts(facts, Selection(periods=periods))
+        filter_dated(facts)
         .select("subgroup", "period")
         .distinct()
         .groupBy("subgroup")
@@ -58,12 +59,12 @@ def subgroup_lineage(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> Dat
     )
 
 
-def reporting_gaps(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> DataFrame:
+def reporting_gaps(facts: DataFrame) -> DataFrame:
     """List the runs of months in which a municipality has no row, between two in which it has."""
     in_order = Window.partitionBy("municipality_code").orderBy("seen_again")
     n_missing = month_index(F.col("seen_again")) - month_index(F.col("last_seen")) - 1
     return (
-        filter_facts(facts, Selection(periods=periods), known=["municipality_code"])
+        filter_active(filter_dated(facts), known=["municipality_code"])
         .select("municipality_code", F.col("period").alias("seen_again"))
         .distinct()
         .withColumn("last_seen", F.lag("seen_again").over(in_order))

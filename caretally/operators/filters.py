@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.functions.periods import is_month, month_range
 from caretally.functions.text import is_known, matches_search
 
 
@@ -66,6 +67,21 @@ def filter_active(
     return facts
 
 
+def filter_dated(rows: DataFrame) -> DataFrame:
+    """Keep the rows whose period is a month, of whichever year."""
+    return rows.where(is_month(F.col("period")))
+
+
+def months_spanned(
+    rows: DataFrame, start: str | None = None, end: str | None = None, first_n: int | None = None
+) -> tuple[str, ...]:
+    """List the months from ``start`` to ``end``, which default to the rows' first and last."""
+    if not (start and end):
+        first, last = filter_dated(rows).agg(F.min("period"), F.max("period")).first()
+        start, end = start or first, end or last
+    return month_range(start, end, first_n) if start and end else ()
+
+
 def filter_facts(
     facts: DataFrame,
     selection: Selection = EVERYTHING,

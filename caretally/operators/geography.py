@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 # Brazil's official region and state codes.
 REGIONS = {"1": "Norte", "2": "Nordeste", "3": "Sudeste", "4": "Sul", "5": "Centro-Oeste"}
-STATES = (
-    "11 RO, 12 AC, 13 AM, 14 RR, 15 PA, 16 AP, 17 TO, "
-    "21 MA, 22 PI, 23 CE, 24 RN, 25 PB, 26 PE, 27 AL, 28 SE, 29 BA, "
-    "31 MG, 32 ES, 33 RJ, 35 SP, "
-    "41 PR, 42 SC, 43 RS, "
-    "50 MS, 51 MT, 52 GO, 53 DF"
-)
+STATES = {
+    "11": "RO", "12": "AC", "13": "AM", "14": "RR", "15": "PA", "16": "AP", "17": "TO",
+    "21": "MA", "22": "PI", "23": "CE", "24": "RN", "25": "PB", "26": "PE", "27": "AL",
+    "28": "SE", "29": "BA",
+    "31": "MG", "32": "ES", "33": "RJ", "35": "SP",
+    "41": "PR", "42": "SC", "43": "RS",
+    "50": "MS", "51": "MT", "52": "GO", "53": "DF",
+}
 
 
 def default_geography(spark: SparkSession) -> DataFrame:
     """Return Brazil's ``(prefix, state, region)`` table, for loads that bring none of their own."""
-    places = [(digit, "") for digit in REGIONS] + [state.split() for state in STATES.split(", ")]
-    rows = [(prefix, state, REGIONS[prefix[0]]) for prefix, state in places]
+    places = dict.fromkeys(REGIONS, "") | STATES
+    rows = [(prefix, state, REGIONS[prefix[0]]) for prefix, state in places.items()]
     values = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
     return spark.tvf.inline(values).toDF("prefix", "state", "region")
 

@@ -70,6 +70,15 @@ def consolidate(rows: DataFrame, order: Sequence[str], key: Sequence[str] = FACT
     return merge_with_donors(with_donors(rows, order), order, key).select(rows.columns)
 
 
+def first_figure(measure: str, row_id: str) -> Column:
+    """Aggregate a measure as ``consolidate`` does, for rows in the order of a unique id.
+
+    Its state has a fixed width, so a merge that needs no text of the first row need not sort.
+    """
+    donor = F.min_by(measure, F.when(F.col(measure) > 0, F.col(row_id)))
+    return F.coalesce(F.nullif(F.min_by(measure, row_id), F.lit(0)), donor, F.lit(0)).alias(measure)
+
+
 def backfill_measures(
     rows: DataFrame, order: Sequence[str], key: Sequence[str] = FACT_KEY
 ) -> DataFrame:

@@ -112,6 +112,11 @@ def cross_section_matrix(cells: DataFrame) -> DataFrame:
     )
 
 
+def heat_map(facts: DataFrame) -> DataFrame:
+    """Return the ``cross_section_matrix`` of the facts' leading states and subgroups."""
+    return cross_section_matrix(top_cross_section(facts))
+
+
 def cross_section_table(cells: DataFrame) -> DataFrame:
     """Lay out ``top_cross_section`` with one column per subgroup. Finding their names is eager."""
     matrix = cross_section_matrix(cells)

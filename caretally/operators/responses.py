@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.file_names import saved_report_path, source_code
-from caretally.functions.periods import CALENDAR, period_label
+from caretally.functions.periods import is_month, period_label
+from caretally.operators.filters import months_spanned
 from caretally.schemas import MEASURES
 
 REQUEST = ("feed_id", "measure", "period")
@@ -67,14 +68,15 @@ def classify_responses(responses: DataFrame, min_chars: int = MIN_RESPONSE_CHARS
 
 
 def request_outcomes(
-    responses: DataFrame, periods: Sequence[str] = CALENDAR, measures: Sequence[str] = MEASURES
+    responses: DataFrame, periods: Sequence[str] | None = None, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Return one row per request that was tried, with its latest usable response if it has one.
 
     A later failure never displaces a usable response. Without any, ``response_id`` and ``content``
-    are null, and ``last_verdict`` says what went wrong the last time.
+    are null, and ``last_verdict`` says what went wrong the last time. By default all months count.
     """
-    wanted = F.col("period").isin(*periods) & F.col("measure").isin(*measures)
+    in_periods = is_month(F.col("period")) if periods is None else F.col("period").isin(*periods)
+    wanted = in_periods & F.col("measure").isin(*measures)
     if_usable = F.when(F.col("verdict") == OK, _recency())
     return (
         with_verdicts(responses.where(wanted))
@@ -89,7 +91,7 @@ def request_outcomes(
 
 
 def report_manifest(
-    feeds: DataFrame, periods: Sequence[str] = CALENDAR, measures: Sequence[str] = MEASURES
+    feeds: DataFrame, periods: Sequence[str], measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """List the reports that each distinct ``feed_id`` should deliver: one per month and measure."""
 
@@ -112,12 +114,13 @@ def report_manifest(
 
 
 def report_coverage(
-    responses: DataFrame, periods: Sequence[str] = CALENDAR, measures: Sequence[str] = MEASURES
+    responses: DataFrame, periods: Sequence[str] | None = None, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Say of every expected report whether it is 'ok', 'failed' or 'missing'.
 
-    ``month_range`` makes ``periods`` from a range of months, or from its first few.
+    Reports are expected for the ``periods``, by default from the log's first month to its last.
     """
+    periods = months_spanned(responses) if periods is None else periods
     attempts = (
         with_verdicts(responses)
         .select(*REQUEST, "response_id", "fetched_at", "verdict")

@@ -105,6 +105,25 @@ def with_position(
     return summary.withColumn("position", F.row_number().over(window))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], within: str) -> DataFrame:
+    """Number the rows of each group from 1 as ``position``, however large the group.
+
+    Rows are sorted in ranges, and each range adds the sizes of those before it.
+    """
+    ranges = rows.repartitionByRange(within, *order).sortWithinPartitions(within, *order)
+    # Range bounds come from a sample, so the ranges are stored before they are read twice.
+    places = {"range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    ranges = materialize(ranges.withColumns(places))
+    earlier = sum_before("size", Window.partitionBy(within).orderBy("range"))
+    shifts = (
+        ranges.groupBy(within, "range")
+        .agg(F.count("*").alias("size"), F.min("position").alias("first"))
+        .select(within, "range", (earlier + 1 - F.col("first")).alias("shift"))
+    )
+    shifted = join_null_safe(ranges, broadcast_if_small(shifts), [within, "range"])
+    return shifted.withColumn("position", F.col("position") + F.col("shift")).drop("range", "shift")
+
+
 def top(
     frame: DataFrame, n: int, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,22 +8,20 @@ from pyspark.sql import functions as F
 from caretally.functions.measures import or_zero, total_amount, total_quantity
 from caretally.operators.merge import consolidate
 from caretally.operators.scaling import fits_broadcast, materialize
-from caretally.schemas import AMOUNT, FACT_KEY, MEASURES, NAME_KEY, QUANTITY
-
-_LOADED_FILE = ["load_id", "source_file"]
+from caretally.schemas import AMOUNT, FACT_KEY, FILE_LOAD, MEASURES, NAME_KEY, QUANTITY
 
 
 def load_audit(half_rows: DataFrame) -> DataFrame:
     """Make the audit entries for unmerged half rows: one per load and file, with its row count."""
-    return half_rows.groupBy(*_LOADED_FILE, "measure", "period").agg(
+    return half_rows.groupBy(*FILE_LOAD, "measure", "period").agg(
         F.count("*").alias("rows_loaded"), F.max("loaded_at").alias("loaded_at")
     )
 
 
 def reconcile_load_audit(half_rows: DataFrame, audit: DataFrame) -> DataFrame:
     """List the loaded files whose audit entries do not agree with the rows that are stored."""
-    stored = half_rows.groupBy(*_LOADED_FILE).agg(F.count("*").alias("rows_stored"))
-    logged = audit.groupBy(*_LOADED_FILE).agg(
+    stored = half_rows.groupBy(*FILE_LOAD).agg(F.count("*").alias("rows_stored"))
+    logged = audit.groupBy(*FILE_LOAD).agg(
         F.count("*").alias("n_entries"), F.max_by("rows_loaded", "audit_id").alias("rows_claimed")
     )
     problem = (
@@ -34,7 +32,7 @@ def reconcile_load_audit(half_rows: DataFrame, audit: DataFrame) -> DataFrame:
         .when(F.col("rows_claimed") != F.col("rows_stored"), "count_differs")
     )
     return (
-        stored.join(logged, _LOADED_FILE, "full")
+        stored.join(logged, list(FILE_LOAD), "full")
         .fillna(0, ["rows_stored", "n_entries"])
         .withColumn("problem", problem)
         .dropna(subset="problem")

@@ -1,6 +1,7 @@
 """Movements over time: seasons, moving averages and sharp changes.
 
-Facts are summed per month first, so a window never holds more rows than the calendar has months.
+Every month in the facts counts, of whichever year; filter the facts for fewer. They are summed per
+month first, so a window never holds more rows than there are months.
 """
 
 from collections.abc import Sequence
@@ -10,20 +11,12 @@ from pyspark.sql import functions as F
 
 from caretally.functions.measures import or_zero, total_quantity
 from caretally.functions.numbers import percentage
-from caretally.functions.periods import (
-    CALENDAR,
-    FIRST_PERIOD,
-    LAST_PERIOD,
-    month_index,
-    month_of,
-    month_range,
-    year_of,
-)
-from caretally.operators.filters import Selection, filter_facts
+from caretally.functions.periods import month_index, month_of, period_of, year_of
+from caretally.operators.filters import Selection, filter_active, filter_dated, filter_facts
 from caretally.schemas import QUANTITY
 
 
-def seasonal_index(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> DataFrame:
+def seasonal_index(facts: DataFrame) -> DataFrame:
     """Compare each calendar month with the average month, per known region and subgroup.
 
     A month without positive quantities is absent rather than zero. A group's indexes average 1.
@@ -31,7 +24,7 @@ def seasonal_index(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> DataF
     series = ("region", "subgroup")
     average_month = F.avg("mean_quantity").over(Window.partitionBy(*series))
     return (
-        filter_facts(facts, Selection(periods=periods), [QUANTITY], known=["region"])
+        filter_active(filter_dated(facts), [QUANTITY], known=["region"])
         .groupBy(*series, "period")
         .agg(total_quantity())
         .groupBy(*series, month_of(F.col("period")).alias("calendar_month"))
@@ -43,7 +36,7 @@ def seasonal_index(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> DataF
     )
 
 
-def year_over_year(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> DataFrame:
+def year_over_year(facts: DataFrame) -> DataFrame:
     """Compare each known state's month with the same month a year before, like for like.
 
     Only municipalities with rows in both months count, so a lost report does not pass for a fall.
@@ -55,7 +48,7 @@ def year_over_year(facts: DataFrame, periods: Sequence[str] = CALENDAR) -> DataF
     )
     quantity, earlier = F.col("total_quantity"), F.col("earlier_quantity")
     return (
-        filter_facts(facts, Selection(periods=periods), known=["state", "municipality_code"])
+        filter_active(filter_dated(facts), known=["state", "municipality_code"])
         .groupBy("state", "municipality_code", "period")
         .agg(total_quantity())
         .withColumn("earlier_quantity", F.max(quantity).over(year_before))
@@ -79,16 +72,14 @@ def current_populations(populations: DataFrame) -> DataFrame:
     )
 
 
-def weighted_moving_average(
-    facts: DataFrame, populations: DataFrame, months: int = 3, periods: Sequence[str] = CALENDAR
-) -> DataFrame:
+def weighted_moving_average(facts: DataFrame, populations: DataFrame, months: int = 3) -> DataFrame:
     """Average the monthly volume of a state's municipalities over some months, by population.
 
     Also gives the rate per thousand inhabitants. Municipalities without an estimate are left out.
     """
     quantity, weight = F.col("total_quantity").cast("decimal(19,0)"), F.col("population")
     state_months = (
-        filter_facts(facts, Selection(periods=periods), known=["state"])
+        filter_active(filter_dated(facts), known=["state"])
         .groupBy("state", "municipality_code", "period")
         .agg(total_quantity())
         .withColumn("estimate_year", year_of(F.col("period")))
@@ -133,31 +124,52 @@ def monthly_series(facts: DataFrame, volume: Column, periods: Sequence[str]) ->
     )
 
 
+def beside_previous_month(facts: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """Sum figures per key and ``period``, each beside its ``previous_`` sum of the month before.
+
+    A month without rows has nulls, and is listed only after one with rows. A key's year comes out
+    of a single aggregation, in which December also counts as month 0 of the next year. Summing by
+    month and then ordering the months would shuffle nearly every fact twice.
+    """
+    month, carried, slot = month_of(F.col("period")), F.col("carried"), F.col("slot")
+    series = [
+        F.array([F.sum(F.when(slot == n, F.col(name))) for n in range(13)]).alias(name)
+        for name in figures
+    ]
+    years = (
+        filter_dated(facts)
+        .select(*keys, "period", *[figure.alias(name) for name, figure in figures.items()])
+        .withColumn("carried", F.explode(F.when(month == 12, F.lit([0, 1])).otherwise(F.lit([0]))))
+        .withColumn("slot", month - 12 * carried)
+        .groupBy(*keys, (year_of(F.col("period")) + carried).alias("year"))
+        .agg(*series)
+    )
+    first = next(iter(figures))
+    return (
+        years.withColumn("slot", F.explode(F.lit(list(range(1, 13)))))
+        .where(F.get(first, slot).isNotNull() | F.get(first, slot - 1).isNotNull())
+        .select(
+            *keys,
+            period_of(F.col("year"), slot).alias("period"),
+            *[F.get(name, slot).alias(name) for name in figures],
+            *[F.get(name, slot - 1).alias(f"previous_{name}") for name in figures],
+        )
+    )
+
+
 def monthly_change_alerts(
-    facts: DataFrame,
-    min_previous: int = 100,
-    min_change_pct: int = 50,
-    start: str = FIRST_PERIOD,
-    end: str = LAST_PERIOD,
+    facts: DataFrame, min_previous: int = 100, min_change_pct: int = 50
 ) -> DataFrame:
     """Flag where a municipality's volume in a subgroup rose or fell sharply from the month before.
 
     A month without rows is more likely a missing report than a zero, and raises no alert.
     """
-    periods = month_range(start, end)
-    previous = F.get("volumes", F.col("month") - 1)
+    coded = filter_active(facts, known=["municipality_code"])
+    previous = F.col("previous_quantity")
     change = F.col(QUANTITY) - previous
     return (
-        monthly_series(facts, or_zero(QUANTITY), periods)
-        .select("*", F.posexplode("volumes").alias("month", QUANTITY))
+        beside_previous_month(coded, ["municipality_code", "subgroup"], quantity=or_zero(QUANTITY))
         .where((previous >= min_previous) & (F.abs(change) * 100 >= previous * min_change_pct))
-        .select(
-            "municipality_code",
-            "subgroup",
-            F.get(F.lit(list(periods)), F.col("month")).alias("period"),
-            QUANTITY,
-            previous.alias("previous_quantity"),
-            F.when(change > 0, "rise").otherwise("fall").alias("direction"),
-            percentage(change, previous).alias("change_pct"),
-        )
+        .withColumn("direction", F.when(change > 0, "rise").otherwise("fall"))
+        .withColumn("change_pct", percentage(change, previous))
     )

@@ -7,9 +7,10 @@ from caretally.operators import responses
 from caretally.operators.kpis import load_summary_by_period
 from caretally.plans.parsing import HALF_ROWS_SQL
 from caretally.plans.sql_parts import MONTHS, TOTALS
+from caretally.plans.window import REPORTING_WINDOW
 from caretally.session import scratch_folder
 from caretally.sources.inputs import read_table
-from caretally.sources.report_files import scan_reports
+from caretally.sources.report_files import with_contents
 from caretally.sources.store import Store
 
 
@@ -41,7 +42,7 @@ FROM ({JUDGED_RESPONSES_SQL})
 
 def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reports that the log's feeds should deliver, with the names to ask for and save."""
-    return responses.report_manifest(read_table(spark, data_dir, "responses"))
+    return responses.report_manifest(read_table(spark, data_dir, "responses"), REPORTING_WINDOW)
 
 
 MANIFEST_SQL = f"""
@@ -59,7 +60,7 @@ FROM (SELECT *, unnest((SELECT list(calendar) FROM {MONTHS} AS calendar), recurs
 
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every expected report whether it arrived in usable form."""
-    return responses.report_coverage(read_table(spark, data_dir, "responses"))
+    return responses.report_coverage(read_table(spark, data_dir, "responses"), REPORTING_WINDOW)
 
 
 COVERAGE_SQL = f"""
@@ -74,11 +75,9 @@ GROUP BY ALL
 
 def save_accepted_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one checked UTF-8 report per feed, measure and month, and read the files back."""
-    folder = scratch_folder(spark, "reports")
-    saved = downloads.save_accepted_responses(read_table(spark, data_dir, "responses"), folder)
-    return saved.accepted.join(scan_reports(spark, folder), "source_file").select(
-        *saved.accepted.columns, "content"
-    )
+    log, folder = read_table(spark, data_dir, "responses"), scratch_folder(spark, "reports")
+    saved = downloads.save_accepted_responses(log, folder, REPORTING_WINDOW)
+    return with_contents(saved.accepted, folder)
 
 
 ACCEPTED_REPORTS_SQL = f"""
@@ -91,9 +90,9 @@ QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY fetched_at DESC, re
 
 def responses_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and save the downloads, rebuild the fact table from them, and sum it up by month."""
-    store = Store(spark, scratch_folder(spark, "store"))
+    store, folder = Store(spark, scratch_folder(spark, "store")), scratch_folder(spark, "reports")
     log, geo = read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "geo")
-    downloads.responses_to_facts(log, geo, scratch_folder(spark, "reports"), store)
+    downloads.responses_to_facts(log, geo, folder, store, REPORTING_WINDOW)
     return load_summary_by_period(store.facts.read())
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import counted_totals
-from caretally.jobs import maintenance
+from caretally.jobs import maintenance, withdrawal
 from caretally.operators import geography, history, merge
+from caretally.operators.scaling import join_null_safe
+from caretally.plans.quality import AUDIT_PROBLEMS_SQL
 from caretally.plans.sql_parts import BUSINESS, KEY, REPORTED_FIGURES, TOTALS, merged_sql
 from caretally.schemas import BUSINESS_COLUMNS, FACT_KEY, MEASURES
 from caretally.session import scratch_folder
@@ -138,6 +140,41 @@ FROM after
 """
 
 
+def withdraw_faulty_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the merged file loads that disagree with the audit, and say what became of each key."""
+    store = Store(spark, scratch_folder(spark, "store"))
+    store.create()
+    store.keep_half_rows()
+    maintenance.append_and_merge(read_table(spark, data_dir, "half_rows"), store)
+    store.audit.append(read_table(spark, data_dir, "load_audit"))
+    old = [f"old_{measure}" for measure in MEASURES]
+    before = store.facts.read().select(*FACT_KEY, *MEASURES).toDF(*FACT_KEY, *old)
+
+    withdrawal.withdraw_loads(withdrawal.faulty_loads(store), store)
+    action = (
+        F.when(F.col("load_id").isNull(), "removed")
+        .when(F.struct(*MEASURES) == F.struct(*old), "unchanged")
+        .otherwise("changed")
+    )
+    compared = join_null_safe(before, store.facts.read(), FACT_KEY, "left")
+    return compared.select(*FACT_KEY, "state", "region", *old, *MEASURES, action.alias("action"))
+
+
+WITHDRAWN_FACTS_SQL = f"""
+WITH faulty AS (FROM ({AUDIT_PROBLEMS_SQL}) WHERE problem IN ('count_differs', 'no_rows')),
+remaining AS (FROM half_rows ANTI JOIN faulty USING (load_id, source_file)),
+both_tables AS (
+    SELECT {KEY}, quantity AS old_quantity, amount AS old_amount FROM ({MERGED_HALF_ROWS_SQL})
+    UNION ALL BY NAME SELECT {BUSINESS} FROM ({merged_sql("remaining", "half_id")}))
+SELECT *, CASE WHEN quantity IS NULL THEN 'removed'
+               WHEN quantity = old_quantity AND amount = old_amount THEN 'unchanged'
+               ELSE 'changed' END AS action
+FROM (SELECT {KEY}, max(state) AS state, max(region) AS region, max(old_quantity) AS old_quantity,
+             max(old_amount) AS old_amount, max(quantity) AS quantity, max(amount) AS amount
+      FROM both_tables GROUP BY {KEY})
+"""
+
+
 def backfill_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each half row's missing measure from another row of its key, and keep every row."""
     half_rows = read_table(spark, data_dir, "half_rows").select("half_id", *FACT_KEY, *MEASURES)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.functions.periods import LAST_PERIOD, add_months, month_range
+from caretally.functions.periods import add_months
 from caretally.models import costs, forecast, peer_groups
+from caretally.plans.window import REPORTING_WINDOW, facts_in_window
 from caretally.sources.inputs import read_table
 
 HELD_BACK_MONTHS = 3
-LAST_TRAINING_PERIOD = add_months(LAST_PERIOD, -HELD_BACK_MONTHS)
+LAST_TRAINING_PERIOD = add_months(REPORTING_WINDOW[-1], -HELD_BACK_MONTHS)
 
 
 def municipality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,12 +18,12 @@ def municipality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the held-back months per municipality and subgroup, beside what really happened."""
-    facts = read_table(spark, data_dir, "facts")
+    facts = facts_in_window(read_table(spark, data_dir, "facts"))
     forecasts = forecast.demand_forecast(facts, LAST_TRAINING_PERIOD, HELD_BACK_MONTHS)
     return forecasts.dropna(subset="actual")
 
 
 def impute_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the missing amounts, and those of the held-back months as a test."""
-    held_back = month_range(add_months(LAST_TRAINING_PERIOD, 1), LAST_PERIOD)
+    held_back = REPORTING_WINDOW[-HELD_BACK_MONTHS:]
     return costs.impute_missing_amounts(read_table(spark, data_dir, "facts"), held_back)

@@ -11,7 +11,7 @@ from caretally.plans.parsing import (
     LENIENT_ROWS_SQL,
     PAYLOADS_SQL,
 )
-from caretally.plans.sql_parts import KEY, MONTHS, TOTALS, merged_sql
+from caretally.plans.sql_parts import ALL_MONTHS, KEY, TOTALS, merged_sql
 from caretally.session import scratch_folder
 from caretally.sources.inputs import read_reports_to_parse, read_table
 from caretally.sources.store import Store
@@ -213,7 +213,7 @@ SELECT *, CASE WHEN subgroup SIMILAR TO '(?s)[0-9].*' THEN lead(subgroup) OVER (
               ORDER BY first_period, last_period, subgroup) END AS renamed_to
 FROM (SELECT subgroup, min(period) AS first_period, max(period) AS last_period,
              count(DISTINCT period) AS n_periods
-      FROM facts JOIN {MONTHS} USING (period) GROUP BY subgroup)
+      FROM facts JOIN {ALL_MONTHS} USING (period) GROUP BY subgroup)
 """
 
 
@@ -225,7 +225,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_MONTHS_SQL = f"""
 WITH seen AS (
     SELECT DISTINCT municipality_code, period, month
-    FROM facts JOIN {MONTHS} USING (period) WHERE municipality_code <> '')
+    FROM facts JOIN {ALL_MONTHS} USING (period) WHERE municipality_code <> '')
 SELECT earlier.municipality_code, earlier.period AS last_seen, later.period AS seen_again,
        (date_diff('month', earlier.month, later.month) - 1)::INT AS n_missing
 FROM seen AS later ASOF JOIN seen AS earlier

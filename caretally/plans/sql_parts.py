@@ -15,6 +15,15 @@ MONTHS = """(
     SELECT strftime(month, '%Y-%m') AS period, month
     FROM generate_series(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) AS t(month))"""
 
+ALL_MONTHS = """(
+    SELECT DISTINCT period, make_date(period[1:4]::INT, period[6:7]::INT, 1) AS month
+    FROM facts WHERE regexp_full_match(period, '[0-9]{4}-(0[1-9]|1[0-2])'))"""
+
+POPULATIONS = """(
+    SELECT municipality_code, estimate_year,
+           last(population ORDER BY published_on, population) AS population
+    FROM populations WHERE population > 0 GROUP BY ALL)"""
+
 # A row per positive figure, in exact cents too: quartiles of whole numbers are exact as doubles.
 POSITIVE_VALUES = """(
     SELECT *, value::DOUBLE AS x, (value * 100)::DOUBLE AS cents

@@ -1,15 +1,16 @@
-"""The facts over time: seasons, moving averages and alerts."""
+"""The facts over time: seasons, moving averages, alerts, care gaps and changes in spending."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.operators import trends
-from caretally.plans.sql_parts import MONTHS
+from caretally.operators import needs, spending, trends
+from caretally.plans.sql_parts import ALL_MONTHS, MONTHS, POPULATIONS
+from caretally.plans.window import facts_in_window
 from caretally.sources.inputs import read_table
 
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the seasonal pattern of each subgroup in each region."""
-    return trends.seasonal_index(read_table(spark, data_dir, "facts"))
+    """Show the seasonal pattern of each subgroup in each region, over the reporting window."""
+    return trends.seasonal_index(facts_in_window(read_table(spark, data_dir, "facts")))
 
 
 SEASONS_SQL = f"""
@@ -29,7 +30,7 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 YEARLY_CHANGES_SQL = f"""
 WITH volumes AS (
     SELECT state, municipality_code, period, month, coalesce(sum(quantity), 0) AS volume
-    FROM facts JOIN {MONTHS} USING (period)
+    FROM facts JOIN {ALL_MONTHS} USING (period)
     WHERE state <> '' AND municipality_code <> '' GROUP BY ALL)
 SELECT state, period, count(*) AS n_municipalities, sum(volume)::BIGINT AS total_quantity,
        sum(earlier)::BIGINT AS earlier_quantity,
@@ -44,15 +45,12 @@ GROUP BY state, period
 
 def weighted_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each state's three-month average of municipal volume, weighted by population."""
-    facts = read_table(spark, data_dir, "facts")
+    facts = facts_in_window(read_table(spark, data_dir, "facts"))
     return trends.weighted_moving_average(facts, read_table(spark, data_dir, "populations"))
 
 
 MOVING_AVERAGES_SQL = f"""
-WITH weights AS (
-    SELECT municipality_code, estimate_year,
-           last(population ORDER BY published_on, population) AS weight
-    FROM populations WHERE population > 0 GROUP BY ALL),
+WITH weights AS (SELECT *, population AS weight FROM {POPULATIONS}),
 observations AS (
     SELECT state, municipality_code, period, month, year(month) AS estimate_year,
            coalesce(sum(quantity), 0) AS volume
@@ -66,8 +64,8 @@ WINDOW recent AS (PARTITION BY state ORDER BY month RANGE INTERVAL 2 MONTH PRECE
 
 
 def monthly_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag volumes of at least 100 that moved by half or more within a month."""
-    return trends.monthly_change_alerts(read_table(spark, data_dir, "facts"))
+    """Flag volumes of at least 100 that moved by half or more within a month of the window."""
+    return trends.monthly_change_alerts(facts_in_window(read_table(spark, data_dir, "facts")))
 
 
 CHANGE_ALERTS_SQL = f"""
@@ -85,3 +83,52 @@ SELECT municipality_code, subgroup, period, quantity, previous_quantity,
 FROM volumes JOIN earlier USING (municipality_code, subgroup, month)
 WHERE 2 * abs(quantity - previous_quantity) >= previous_quantity
 """
+
+
+def care_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each municipality's yearly volumes with what its population leads one to expect."""
+    facts = read_table(spark, data_dir, "facts")
+    return needs.care_gaps(facts, read_table(spark, data_dir, "populations"))
+
+
+EXPECTED_VOLUMES_SQL = f"""
+WITH cells AS (
+    SELECT municipality_code, subgroup, period, year(month)::INT AS estimate_year,
+           sum(greatest(quantity, 0)) AS volume
+    FROM facts JOIN {ALL_MONTHS} USING (period) WHERE quantity IS NOT NULL GROUP BY ALL),
+rated AS (
+    SELECT *, sum(volume) OVER peers / sum(population) OVER peers AS rate
+    FROM cells JOIN {POPULATIONS} USING (municipality_code, estimate_year)
+    WINDOW peers AS (PARTITION BY subgroup, period))
+SELECT municipality_code, subgroup, estimate_year AS year, population, count(*) AS n_months,
+       sum(volume)::BIGINT AS observed, sum(population * rate) AS expected,
+       observed / nullif(expected, 0) AS ratio, observed = 0 AND expected > 0 AS is_gap
+FROM rated GROUP BY municipality_code, subgroup, estimate_year, population
+"""
+
+
+def spending_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each state's monthly change in spending by volume, unit cost and services."""
+    return spending.spending_change_breakdown(read_table(spark, data_dir, "facts"))
+
+
+SPENDING_EFFECTS_SQL = f"""
+WITH active AS (
+    SELECT state, municipality_code, subgroup, month, sum(quantity) AS q, sum(amount) AS a
+    FROM facts JOIN {ALL_MONTHS} USING (period) WHERE state <> '' AND municipality_code <> ''
+    GROUP BY ALL HAVING q > 0 AND a > 0),
+earlier AS (
+    SELECT state, municipality_code, subgroup, (month + INTERVAL 1 MONTH)::DATE AS month,
+           q AS q0, a AS a0
+    FROM active),
+effects AS (
+    SELECT *, sign(q - q0) * (((a0 * 200)::HUGEINT * abs(q - q0) + q0) // (2 * q0)) * 0.01 AS effect
+    FROM active FULL JOIN earlier USING (state, municipality_code, subgroup, month))
+SELECT state, strftime(month, '%Y-%m') AS period, sum(a0)::DECIMAL(28,2) AS previous_amount,
+       sum(a)::DECIMAL(28,2) AS total_amount,
+       coalesce(sum(effect), 0)::DECIMAL(28,2) AS volume_effect,
+       coalesce(sum(a - a0 - effect), 0)::DECIMAL(28,2) AS cost_effect,
+       coalesce(sum(a) FILTER (a0 IS NULL), 0)::DECIMAL(28,2) AS entered,
+       coalesce(sum(a0) FILTER (a IS NULL), 0)::DECIMAL(28,2) AS exited
+FROM effects GROUP BY state, month HAVING count(a) > 0 AND count(a0) > 0
+"""

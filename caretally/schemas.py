@@ -30,6 +30,9 @@ TOTAL = DecimalType(28, 2)
 FACT_KEY = ("municipality_code", "municipality", "subgroup", "period")
 NAME_KEY = ("municipality", "subgroup", "period")
 
+# One file as one load read it. The audit has an entry for each.
+FILE_LOAD = ("load_id", "source_file")
+
 BUSINESS_FIELDS = (
     StructField("municipality", StringType(), False),
     StructField("municipality_code", StringType()),
@@ -62,7 +65,8 @@ HALF_ROWS = StructType(
 )
 
 # The fact table inside a store. An imported row is identified by its fact_id, and a parsed one by
-# its place in its report. revised_in is the last load that replaced one of the row's figures.
+# its place in its report. revised_in is the last load that replaced one of the row's figures,
+# and imported_load is the load_id that a row had before it was imported.
 STORED_FACTS = StructType(
     [
         StructField("fact_id", LongType()),
@@ -74,6 +78,7 @@ STORED_FACTS = StructType(
         StructField("col_no", IntegerType()),
         StructField("measure", StringType()),
         StructField("revised_in", LongType()),
+        StructField("imported_load", LongType()),
     ]
 )
 ARRIVAL_ORDER = ("load_id", "fact_id", "source_file", "line_no", "col_no")

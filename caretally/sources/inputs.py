@@ -3,10 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.schemas import INPUT_TABLES
-from caretally.sources import paths
-
-# Below this much Parquet per core, Spark's file splitting leaves cores without a task.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 # Left to itself, a file stream passes over files that are dated a week before the newest one.
 ACCEPT_LATE_FILES = {"maxFileAge": "36500d"}
@@ -28,16 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_reports_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the reports so that parsing them keeps every core busy.
+    """Read the reports and deal them out evenly, with the same plan at every size.
 
-    Parsing costs far more than reading. A table too small to be split for all cores is therefore
-    dealt out first, and a larger one is parsed where it is read.
+    Their text compresses so well that a single file split can hold far too much parsing. Next to
+    that work the shuffle is cheap.
     """
-    reports = read_table(spark, data_dir, "reports")
-    cores = spark.sparkContext.defaultParallelism
-    if paths.size_in_bytes(spark, table_location(data_dir, "reports")) < cores * _MIN_SPLIT_BYTES:
-        return reports.repartition(cores, "source_file")
-    return reports
+    return read_table(spark, data_dir, "reports").hint("rebalance", "source_file")
 
 
 def stream_input(

@@ -1,6 +1,8 @@
 """Locations, handled by whichever Hadoop file system the session uses for them."""
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -16,11 +18,38 @@ def for_arrow(spark: SparkSession, location: str) -> str:
     return re.sub(r"\As3[an]:", "s3:", qualified(spark, location)).removeprefix("file:")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a file or a folder at a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Return the contents of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Let a small file appear whole, unless there is one already. Tell whether it was made.
+
+    HDFS settles a race for the name. Elsewhere, two calls in the same instant may both succeed.
+    """
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as file:
+        file.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        file_system.delete(draft, False)
+        return False
+    return True
+
+
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Tell whether a location is a Parquet file, or a folder of them with or without partitions."""
     if location.rstrip("/").endswith(".parquet"):
-        file_system, path = _resolve(spark, location)
-        return file_system.exists(path)
+        return exists(spark, location)
     return any(_matches(spark, location, files) for files in ("*.parquet", "*=*/*.parquet"))
 
 

@@ -1,78 +1,117 @@
-"""Folders of report files, read and written as rows of ``(source_file, content)``."""
+"""Folders of report files, read and written as rows of ``(source_file, content)``.
 
+Spark's own file sources pass over names that start with '.' or '_', and keep the whole listing in
+one process. So tasks list, read and write these files themselves, through PyArrow. Their functions
+are self-contained, so that executors need not have this package installed.
+"""
+
+import uuid
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.functions.file_names import REPORT_EXTENSIONS
+from caretally.functions.file_names import has_extension
+from caretally.operators.scaling import materialize
 from caretally.sources import paths
-from caretally.sources.inputs import ACCEPT_LATE_FILES, read_input
+from caretally.sources.inputs import read_input
 
 ENCODINGS = ("utf-8", "latin-1")
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FILE_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": f"*.{{{','.join(REPORT_EXTENSIONS)}}}",
-    # Reports have no Hadoop checksum files, and looking for one fails on a name with a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_BATCH_BYTES = 8 * 1024 * 1024
+_TASK_BYTES = 64 * 1024 * 1024
+# Opening a file costs about as much as reading this many bytes.
+_OPEN_COST_BYTES = 64 * 1024
 
 
-def scan_reports(spark: SparkSession, folder: str, encoding: str = "utf-8") -> DataFrame:
+def scan_reports(
+    spark: SparkSession, folder: str, encoding: str = "utf-8", skip: DataFrame | None = None
+) -> DataFrame:
     """Read every non-empty report under a folder whole, as ``(source_file, content, n_bytes)``.
 
-    ``source_file`` is the path relative to the folder. Bytes that are not valid UTF-8 become
-    U+FFFD, so that one damaged file cannot fail the scan. As everywhere in Spark, names that start
-    with '.' or '_' count as hidden.
+    ``source_file`` is the path relative to the folder. The folder is listed now, and a file is read
+    when its content is needed. Those that ``skip`` names as ``source_file`` are left out unopened.
     """
-    files = spark.read.load(folder, format="binaryFile", **_FILE_OPTIONS)
-    return _decoded(files, paths.qualified(spark, folder), encoding)
-
-
-def stream_reports(spark: SparkSession, folder: str, encoding: str = "utf-8") -> DataFrame:
-    """Follow a folder in which report files keep landing. Rows are those of ``scan_reports``."""
-    reader = spark.readStream.options(**_FILE_OPTIONS, **ACCEPT_LATE_FILES)
-    files = reader.load(folder, format="binaryFile", schema=_FILE_SCHEMA)
-    return _decoded(files, paths.qualified(spark, folder), encoding)
+    is_report = has_extension(F.col("source_file")) & (F.col("n_bytes") > 0)
+    files = list_files(spark, folder).where(is_report)
+    if skip is not None:
+        files = materialize(files.join(skip, "source_file", "anti"))
+    work = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    reports = with_contents(files.repartition(tasks, "source_file"), folder, encoding)
+    return reports.select("source_file", "content", "n_bytes")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List all files under a folder as ``(source_file, n_bytes)``, level by level."""
+    if not paths.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder at {folder}.")
+    root = paths.for_arrow(spark, folder)
+
+    def children(batches):
+        file_system, base = FileSystem.from_uri(root)
+        for prefix in (name for batch in batches for name in batch["source_file"].to_pylist()):
+            entries = file_system.get_file_info(FileSelector(f"{base}/{prefix}"))
+            names = [prefix + e.base_name + "/" * (e.type == FileType.Directory) for e in entries]
+            sizes = pa.array([entry.size for entry in entries], pa.int64())
+            yield pa.record_batch({"source_file": pa.array(names, pa.string()), "n_bytes": sizes})
 
+    is_folder = F.col("source_file").endswith("/")
+    folders, levels = spark.range(1).select(F.lit("").alias("source_file")), []
+    while not levels or not folders.isEmpty():
+        dealt = folders.repartition(spark.sparkContext.defaultParallelism, "source_file")
+        levels.append(materialize(dealt.mapInArrow(children, "source_file string, n_bytes long")))
+        folders = levels[-1].where(is_folder)
+    return reduce(DataFrame.union, levels).where(~is_folder)
 
-def open_reports(spark: SparkSession, location: str, encoding: str = "utf-8") -> DataFrame:
-    """Read reports from a Parquet table or from a folder of files, whichever is there."""
-    if paths.holds_parquet(spark, location):
-        return read_input(spark, location, "reports")
-    return scan_reports(spark, location, encoding)
 
+def with_contents(files: DataFrame, folder: str, encoding: str = "utf-8") -> DataFrame:
+    """Add the ``content`` of each row's ``source_file`` within a folder.
 
-def _decoded(files: DataFrame, root: str, encoding: str) -> DataFrame:
+    Bytes that are not valid UTF-8 become U+FFFD, so that one damaged file cannot fail the read.
+    """
     if encoding not in ENCODINGS:
         raise ValueError(f"The encoding must be one of {ENCODINGS}, not {encoding!r}.")
-    if encoding == "utf-8":
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-    else:
-        text = F.decode("content", "ISO-8859-1")
-    return files.where(F.col("length") > 0).select(
-        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("source_file"),
-        text.alias("content"),
-        F.col("length").alias("n_bytes"),
-    )
+    root = paths.for_arrow(files.sparkSession, folder)
+
+    @F.arrow_udf("string")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, base = FileSystem.from_uri(root)
+        texts, size = [], 0
+        for name in (name for batch in batches for name in batch.to_pylist()):
+            with file_system.open_input_stream(f"{base}/{name}", compression=None) as file:
+                texts.append(file.read().decode(encoding, errors="replace"))
+            if (size := size + len(texts[-1])) >= _BATCH_BYTES:
+                yield pa.array(texts, pa.string())
+                texts, size = [], 0
+        if texts:
+            yield pa.array(texts, pa.string())
+
+    return files.withColumn("content", read("source_file"))
+
+
+def open_reports(
+    spark: SparkSession, location: str, encoding: str = "utf-8", skip: DataFrame | None = None
+) -> DataFrame:
+    """Read reports from a Parquet table, or else the files of a folder but those to ``skip``."""
+    if paths.holds_parquet(spark, location):
+        return read_input(spark, location, "reports")
+    return scan_reports(spark, location, encoding, skip)
 
 
 def saving_report_files(reports: DataFrame, folder: str) -> DataFrame:
     """Return ``reports`` without their content, saving each as a UTF-8 file when it is computed.
 
     Spark's own writers choose their file names, so the tasks write these files themselves. Each
-    is written under a hidden name and then moved into place. A task that runs again, or a later
+    is written as a draft and then moved into place. A task that runs again, or a later
     download, therefore replaces a file whole. Rows with a null content only pass through.
     """
     root = paths.for_arrow(reports.sparkSession, folder)
 
-    # Self-contained, so that executors need not have this package installed.
     def save(batches):
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
         file_system, base = FileSystem.from_uri(root)
         made = set()
         for batch in batches:

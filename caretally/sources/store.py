@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ VIEWS = {
 
 SqlParameters = Mapping[str, Any] | Sequence[Any] | None
 
+# The store whose views each session of this process shows.
+_SHOWN: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+
 
 class Store:
     """The tables that loads write and that the analyses read."""
@@ -30,17 +34,21 @@ class Store:
         self.location = location
         self.facts = Table(spark, f"{location}/facts", STORED_FACTS, by_period=True)
         self.audit = Table(spark, f"{location}/load_audit", LOAD_AUDIT)
+        self.half_rows = Table(spark, f"{location}/half_rows", STORED_FACTS, by_period=True)
         self.rejected = Table(spark, f"{location}/rejected_files", REJECTED_FILES)
         self.quarantine = Table(spark, f"{location}/quarantine", REJECTED_FILES)
+        self.facts.after_write = self.audit.after_write = self._renew_views
 
     def create(self) -> None:
         """Create the fact table and the audit table where they are absent."""
         self.facts.create()
         self.audit.create()
 
-    def next_load_id(self) -> int:
-        """Return a load id above all earlier ones, without reading any rows."""
-        return self.facts.version() + 1
+    def keep_half_rows(self) -> None:
+        """Have a new store keep a copy of its rows as loaded, so that loads can be withdrawn."""
+        if not self.half_rows.exists() and self.facts.parts():
+            raise ValueError("A store can only begin to keep half rows while it is empty.")
+        self.half_rows.create()
 
     def read_facts(self) -> DataFrame:
         """Return the facts for analysis.
@@ -52,20 +60,23 @@ class Store:
         return self.facts.read().withColumn("fact_id", fact_id).select(FACTS.names)
 
     def define_views(self) -> None:
-        """Offer the tables and summary views to SQL, and renew them after each of our writes.
+        """Offer the tables and summary views to SQL in this session.
 
-        Call it again to see what another session has written since.
+        They follow every write that this process makes to the location, through any ``Store``.
+        ``sql`` also shows what other processes have written.
         """
         register_views(self.read_facts(), self.audit.read())
-        self.facts.after_write = self.audit.after_write = self.define_views
+        _SHOWN[self.spark] = paths.qualified(self.spark, self.location)
 
     def sql(self, query: str, parameters: SqlParameters = None) -> DataFrame:
         """Run a caller's SQL against the store as it is now. See ``run_sql``."""
-        return run_sql(self.read_facts(), self.audit.read(), query, parameters)
+        self.define_views()
+        return _bound(self.spark, query, parameters)
 
     def describe(self) -> DataFrame:
-        """List the tables and views as ``(name, kind, n_rows)``."""
-        self.define_views()
+        """List the tables and views as ``(name, kind, n_rows)``, as this session sees them."""
+        if self.spark not in self._viewers():
+            self.define_views()
         kinds = {**dict.fromkeys(TABLES, "table"), **dict.fromkeys(VIEWS, "view")}
         counts = [
             self.spark.table(name).agg(
@@ -75,9 +86,18 @@ class Store:
         ]
         return reduce(DataFrame.union, counts)
 
+    def _viewers(self) -> list[SparkSession]:
+        here = paths.qualified(self.spark, self.location)
+        return [session for session, location in list(_SHOWN.items()) if location == here]
+
+    def _renew_views(self) -> None:
+        for session in self._viewers():
+            Store(session, self.location).define_views()
+
 
 def register_views(facts: DataFrame, audit: DataFrame) -> None:
     """Name both tables and both summary views in the session of ``facts``."""
+    _SHOWN.pop(facts.sparkSession, None)
     for name, table in zip(TABLES, (facts, audit)):
         table.createOrReplaceTempView(name)
     for name, summarise in VIEWS.items():
@@ -92,8 +112,7 @@ def run_sql(
     A mapping binds ``:name`` markers and a sequence binds ``?`` markers, always as values.
     """
     register_views(facts, audit)
-    bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
-    return facts.sparkSession.sql(query, args=bound)
+    return _bound(facts.sparkSession, query, parameters)
 
 
 def find_facts(spark: SparkSession, location: str) -> DataFrame | None:
@@ -102,3 +121,8 @@ def find_facts(spark: SparkSession, location: str) -> DataFrame | None:
     if store.facts.exists():
         return store.read_facts()
     return read_input(spark, location, "facts") if paths.holds_parquet(spark, location) else None
+
+
+def _bound(spark: SparkSession, query: str, parameters: SqlParameters) -> DataFrame:
+    values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
+    return spark.sql(query, args=values)

@@ -1,16 +1,22 @@
 """Parquet tables whose changes are all-or-nothing.
 
 Overwriting Parquet in place loses the table when the job stops halfway, and cannot work at all when
-the job reads the table too. So every change goes into a numbered folder of its own::
+the job reads the table too. So every change writes a folder of its own, and counts once the next
+numbered version file lists the folders that then make up the table::
 
-    facts/write=000001-replace-/period=2024-01/part-....parquet
-    facts/write=000002-periods-merged/period=2024-01/part-....parquet
+    facts/write=000002-5f1c0e9a/period=2024-01/part-....parquet
+    facts/_versions/000002.json
 
-A folder counts once Spark has put its ``_SUCCESS`` marker there. Nothing is ever changed or
-removed, so a frame that was read earlier keeps its rows. A table takes one writer at a time.
+Nothing is ever changed or removed, so a frame that was read earlier keeps its rows. Of two writers
+that start from the same version, the second to finish fails with ``TableChanged``.
 """
 
-from collections.abc import Callable, Collection, Iterator
+import json
+import uuid
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection
+from string import digits
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,34 +26,42 @@ from pyspark.sql.types import StructField, StructType
 
 from caretally.sources import paths
 
-_APPEND, _REPLACE, _REPLACE_PERIODS = "append", "replace", "periods"
+APPEND, REPLACE, REPLACE_PERIODS, REARRANGE = "append", "replace", "periods", "rearrange"
+
+# A period's small folders are written as one as soon as there are this many.
+MAX_SMALL_PARTS = 16
+_SMALL_BYTES = 32 * 1024 * 1024
 
 # The name under which Spark files an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Rows are brought together by these columns. Files are then few and large, and a filter on the
-# region can skip most of them. Spark splits whichever group is too large for one task.
-_CLUSTERING = ("period", "region")
+# Rows are brought together by the first two of these columns, and sorted by all. Files are then few
+# and large, and filters on places skip most of them. Spark splits a group too large for one task.
+_LAYOUT = ("period", "region", "state", "municipality")
 
 
-class _Write(NamedTuple):
-    number: int
-    mode: str
-    label: str
-    folder: str
-
-    @classmethod
-    def at(cls, folder: str) -> "_Write":
-        number, mode, label = folder.rpartition("/write=")[2].split("-", 2)
-        return cls(int(number), mode, label, folder)
+class TableChanged(RuntimeError):
+    """Another writer changed a table first. Nothing was stored, and the job can be run again."""
 
 
 class Part(NamedTuple):
-    """A folder of rows, with its period and the label of the write that made it."""
+    """A folder of rows within a table, with its period and the label of the write that made it."""
 
     folder: str
     period: str | None
     label: str
+    n_bytes: int
+
+
+class Version(NamedTuple):
+    """What a write added and kept. ``labels`` has the latest label of each kind, like 'batch7'."""
+
+    number: int
+    mode: str
+    label: str
+    added: list[Part]
+    kept: list[Part]
+    labels: dict[str, str]
 
 
 class Table:
@@ -56,6 +70,8 @@ class Table:
     Rows are cast to the ``schema`` when written. Nullable columns may be left out, and a null in
     any other column fails the write, which then leaves no trace in the table. Without a schema,
     rows are stored as they come.
+
+    A write whose rows follow from the table names the version that it read as ``based_on``.
     """
 
     def __init__(
@@ -73,12 +89,12 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether any write to the table has finished."""
-        return self.version() >= 0
+        return paths.exists(self.spark, self._version_file(0))
 
     def create(self) -> None:
-        """Store an empty table with the declared schema, unless the table exists."""
+        """Store an empty table, unless the table exists."""
         if not self.exists():
-            self._save(self._scan([], self.schema), _REPLACE, label="", partitioned=False)
+            self._commit(Version(0, REARRANGE, "", [], [], {}))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """Return the rows as they are now, of all periods or some. An absent table is empty."""
@@ -88,100 +104,149 @@ class Table:
         """Return the rows in some of the table's ``parts``."""
         return self._scan(parts, self.schema)
 
-    def append(self, rows: DataFrame, label: str = "", clustered: bool = False) -> DataFrame:
+    def append(
+        self, rows: DataFrame, label: str = "", clustered: bool = False, based_on: int | None = None
+    ) -> DataFrame:
         """Add rows, and return them as read back.
 
-        ``label`` is a word by which ``parts`` and ``has_write`` know this write later.
+        ``label`` is a word, perhaps with a number, by which this write is known later.
         ``clustered`` says that the caller has already brought the rows of each period together.
         """
-        return self._write(rows, _APPEND, label, clustered)
+        return self._write(rows, APPEND, label, based_on, lambda part, new: False, clustered)
 
-    def replace(self, rows: DataFrame, label: str = "", clustered: bool = False) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, label: str = "", clustered: bool = False, based_on: int | None = None
+    ) -> DataFrame:
         """Put rows in place of the whole table, and return them as read back."""
-        return self._write(rows, _REPLACE, label, clustered)
+        return self._write(rows, REPLACE, label, based_on, lambda part, new: True, clustered)
 
-    def replace_periods(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Replace the periods that occur in ``rows`` and leave the files of all others alone."""
+    def replace_periods(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        based_on: int | None = None,
+        periods: Collection[str] = (),
+    ) -> DataFrame:
+        """Replace the periods that occur in ``rows`` or are listed, and leave all others alone."""
         if not self.by_period:
             raise ValueError(f"The table at {self.location} is not stored by period.")
-        return self._write(rows, _REPLACE_PERIODS, label, clustered=False)
+
+        def is_replaced(part: Part, new: set[str]) -> bool:
+            return part.period in new or part.period in periods
+
+        return self._write(rows, REPLACE_PERIODS, label, based_on, is_replaced)
+
+    def compact(self) -> None:
+        """Write each period's small folders as one, where frequent appends have left many."""
+        version = self.version()
+        small = [part for part in self.parts() if part.n_bytes < _SMALL_BYTES]
+        counts = Counter(part.period for part in small)
+        if crowded := {part for part in small if counts[part.period] >= MAX_SMALL_PARTS}:
+            rows = self.read_parts(sorted(crowded))
+            rows = rows if self.by_period else rows.hint("rebalance")
+            self._write(rows, REARRANGE, "", version, lambda part, new: part in crowded)
 
     def has_write(self, label: str) -> bool:
-        """Tell whether a write with this label has finished. A ``*`` stands for any text."""
-        return bool(paths.glob(self.spark, self.location, f"write=*-{label}/_SUCCESS"))
+        """Tell whether this is the label of the latest finished write of its kind."""
+        return label in self._version(self.version()).labels.values()
+
+    def last_number(self, kind: str) -> int:
+        """Return the number in the latest label of a kind, such as 7 for 'batch7', or else -1."""
+        return int(self._version(self.version()).labels.get(kind, "-1").removeprefix(kind))
 
     def version(self) -> int:
-        """Return the number of the latest finished write, or -1 if there is none."""
-        return next((write.number for write in self._finished_writes()), -1)
+        """Return the number of the latest finished write, or -1, without listing the history."""
+
+        def is_free(number: int) -> bool:
+            return not paths.exists(self.spark, self._version_file(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, key=is_free) - 1
+
+    def versions(self, first: int, last: int) -> list[Version]:
+        """Return the finished writes from one number to another, both included."""
+        return [self._version(number) for number in range(first, last + 1)]
 
     def parts(self, periods: Collection[str] | None = None) -> list[Part]:
         """List the folders that now make up all periods or some, newest first."""
-        current: list[Part] = []
-        replaced: set[str | None] = set()
-        for write in self._finished_writes():
-            parts = self._parts_of(write)
-            current += [part for part in parts if part.period not in replaced]
-            if write.mode == _REPLACE_PERIODS:
-                replaced.update(part.period for part in parts)
-            if write.mode == _REPLACE or (periods is not None and replaced.issuperset(periods)):
-                break
-        return [part for part in current if periods is None or part.period in periods]
+        now = self._version(self.version())
+        return [part for part in now.added + now.kept if periods is None or part.period in periods]
 
     def superseded(self) -> list[str]:
         """List the folders of replaced rows and abandoned writes, for a retention rule to clear."""
-        # An unfinished write may still be running, unless a later one has begun.
-        ended, finished = self._started_writes()[:-1], list(self._finished_writes())
-        abandoned = [write for write in ended if write not in finished]
-        written = [part for write in finished for part in self._parts_of(write)]
-        current = set(self.parts())
-        return [unused.folder for unused in (*written, *abandoned) if unused not in current]
-
-    def _started_writes(self) -> list[_Write]:
-        return sorted(map(_Write.at, paths.glob(self.spark, self.location, "write=*")))
-
-    def _finished_writes(self) -> Iterator[_Write]:
-        """Go back from the newest write, so that callers can stop before a long history."""
-        for write in reversed(self._started_writes()):
-            if paths.glob(self.spark, write.folder, "_SUCCESS"):
-                yield write
-
-    def _parts_of(self, write: _Write) -> list[Part]:
-        if not self.by_period:
-            return [Part(write.folder, None, write.label)]
-        parts = []
-        for folder in paths.glob(self.spark, write.folder, "period=*"):
-            period = unquote(folder.rpartition("/period=")[2])
-            parts.append(Part(folder, "" if period == _EMPTY_PARTITION else period, write.label))
-        return parts
+        now = self._version(self.version())
+        current = {part.folder for part in now.added + now.kept}
+        # A write with a higher number may still be running.
+        return [
+            f"{self.location}/{folder}"
+            for folder in self._folders("write=*")
+            if folder not in current and int(folder[len("write=") :].split("-")[0]) <= now.number
+        ]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/_versions/{number:06d}.json"
+
+    def _version(self, number: int) -> Version:
+        if number < 0:
+            return Version(number, REARRANGE, "", [], [], {})
+        stored = json.loads(paths.read_text(self.spark, self._version_file(number)))
+        parts = {name: [Part(*part) for part in stored[name]] for name in ("added", "kept")}
+        return Version(**stored | parts)
+
+    def _folders(self, write: str) -> list[str]:
+        found = paths.glob(self.spark, self.location, write + "/period=*" * self.by_period)
+        return [folder[folder.rindex("/write=") + 1 :] for folder in found]
+
+    def _part(self, folder: str, label: str) -> Part:
+        period = unquote(folder.rpartition("/period=")[2]) if self.by_period else None
+        n_bytes = paths.size_in_bytes(self.spark, f"{self.location}/{folder}")
+        return Part(folder, "" if period == _EMPTY_PARTITION else period, label, n_bytes)
 
     def _scan(self, parts: list[Part], schema: StructType | None) -> DataFrame:
         if not parts:
             if schema is None:
                 raise FileNotFoundError(f"There is no table at {self.location}.")
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls)
-        folders = [part.folder for part in parts]
+            return self.spark.range(0).limit(0).select(nulls)
+        folders = [f"{self.location}/{part.folder}" for part in parts]
         rows = self.spark.read.load(folders, "parquet", schema, basePath=self.location)
         rows = rows.select(schema.names) if schema else rows.drop("write")
         return rows.fillna("", "period") if self.by_period else rows
 
-    def _write(self, rows: DataFrame, mode: str, label: str, clustered: bool) -> DataFrame:
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        label: str,
+        based_on: int | None,
+        is_replaced: Callable[[Part, set], bool],
+        clustered: bool = False,
+    ) -> DataFrame:
+        base = self._version(self.version() if based_on is None else based_on)
         if self.schema:
             present = set(rows.columns)
             rows = rows.select([_conformed(field, field.name in present) for field in self.schema])
-        if self.by_period and not clustered:
-            rows = rows.hint("rebalance", *[name for name in _CLUSTERING if name in rows.columns])
-        write = self._save(rows, mode, label, self.by_period)
-        return self._scan(self._parts_of(write), rows.schema)
-
-    def _save(self, rows: DataFrame, mode: str, label: str, partitioned: bool) -> _Write:
-        number = max((write.number + 1 for write in self._started_writes()), default=0)
-        folder = f"{self.location}/write={number:06d}-{mode}-{label}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy="period" if partitioned else None)
+        if self.by_period:
+            rows = _laid_out(rows, clustered)
+        write = f"write={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        partition = "period" if self.by_period else None
+        rows.write.parquet(f"{self.location}/{write}", partitionBy=partition)
+
+        added = [self._part(folder, label) for folder in self._folders(write)]
+        new_periods = {part.period for part in added}
+        kept = [part for part in base.added + base.kept if not is_replaced(part, new_periods)]
+        labels = base.labels | {label.rstrip(digits): label}
+        self._commit(Version(base.number + 1, mode, label, added, kept, labels))
+        return self._scan(added, rows.schema)
+
+    def _commit(self, version: Version) -> None:
+        text = json.dumps(version._asdict())
+        if not paths.create_text(self.spark, self._version_file(version.number), text):
+            raise TableChanged(f"Another job changed {self.location} first. Run this one again.")
         if self.after_write:
             self.after_write()
-        return _Write.at(folder)
 
 
 def periods_in(rows: DataFrame) -> set[str]:
@@ -189,6 +254,13 @@ def periods_in(rows: DataFrame) -> set[str]:
     return {row["period"] for row in rows.select("period").distinct().collect()}
 
 
+def _laid_out(rows: DataFrame, clustered: bool) -> DataFrame:
+    present = [name for name in _LAYOUT if name in rows.columns]
+    if not clustered:
+        rows = rows.hint("rebalance", *[name for name in _LAYOUT[:2] if name in present])
+    return rows.sortWithinPartitions(*present)
+
+
 def _conformed(field: StructField, is_present: bool) -> Column:
     value = F.col(field.name) if is_present or not field.nullable else F.lit(None)
     value = value.cast(field.dataType)

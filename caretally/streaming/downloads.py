@@ -88,4 +88,9 @@ def stream_report_pairs(
         .where(F.abs(F.col(QUANTITY) - F.col(AMOUNT)) <= max_gap)
         .withColumn("ready_at", F.greatest(QUANTITY, AMOUNT))
     )
-    return start(pairs, table, table.append, interval)
+
+    def append(batch: DataFrame, label: str) -> None:
+        table.append(batch, label)
+        table.compact()
+
+    return start(pairs, table, append, interval)

@@ -1,9 +1,14 @@
-"""Loading report files as they land."""
+"""Loading reports as they land, each file exactly once whichever job meets it first."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from caretally.jobs.loading import rows_to_store
+from caretally.jobs.ledger import catch_up, loaded_files
+from caretally.jobs.loading import append_reports
+from caretally.session import scratch_folder
+from caretally.sources.report_files import scan_reports
 from caretally.sources.store import Store
 from caretally.streaming.runner import start
 
@@ -11,13 +16,38 @@ from caretally.streaming.runner import start
 def stream_report_ingest(
     reports: DataFrame, geo: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the half rows of a stream of reports to the fact table, each file exactly once.
+    """Append the half rows of a stream of reports to the fact table, and audit their files.
+
+    Parsing keeps no state, and a batch reads none of the facts that were loaded before it.
+    """
+    store.create()
+    catch_up(store)
+    return start(reports, store.facts, partial(_add, geo, store), interval)
+
+
+def watch_folder(
+    folder: str, geo: DataFrame, store: Store, interval: str, encoding: str = "utf-8"
+) -> StreamingQuery:
+    """Run ``load_new_files`` at every ``interval``, such as '10 minutes', until it is stopped.
 
-    Parsing keeps no state, so a batch costs the same however much has been loaded before.
+    Spark's file stream would miss names that start with '.' or '_', so the stream only keeps time.
     """
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return (
+        ticks.writeStream.foreachBatch(lambda *_: load_new_files(folder, geo, store, encoding))
+        .option("checkpointLocation", scratch_folder(store.spark, "ticks"))
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
+def load_new_files(folder: str, geo: DataFrame, store: Store, encoding: str = "utf-8") -> None:
+    """Append the report files under a folder that the audit does not know. No other is opened."""
+    _add(geo, store, scan_reports(store.spark, folder, encoding, skip=loaded_files(store)))
 
-    def append(batch: DataFrame, label: str) -> None:
-        store.facts.append(rows_to_store(batch, geo, store.next_load_id()), label, clustered=True)
 
-    store.facts.create()
-    return start(reports, store.facts, append, interval)
+def _add(geo: DataFrame, store: Store, reports: DataFrame, label: str = "") -> None:
+    append_reports(reports, geo, store, only_new=True, label=label)
+    catch_up(store)
+    for table in (store.facts, store.audit, store.half_rows):
+        table.compact()

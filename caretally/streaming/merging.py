@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from caretally.functions.measures import total_amount, total_quantity
+from caretally.functions.measures import or_zero
 from caretally.operators.merge import DONORS, merge_with_donors, with_donors
 from caretally.operators.revisions import FIGURE, current_figures, reported_figures
-from caretally.schemas import AMOUNT, BUSINESS_COLUMNS, FACT_KEY, HALF_ROWS, MEASURES, QUANTITY
+from caretally.operators.scaling import materialize
+from caretally.schemas import BUSINESS_COLUMNS, FACT_KEY, HALF_ROWS, MEASURES
 from caretally.sources.table import Table
 from caretally.streaming.runner import start
 from caretally.streaming.upserts import UpsertTable
@@ -57,7 +58,9 @@ def stream_revised_totals(
 ) -> StreamingQuery:
     """Keep totals per state and month in which each figure counts with its newest value.
 
-    A batch updates the table of current figures, and the months that it touches are summed again.
+    A batch takes its figures' old values out of the totals and puts their new ones in, so no month
+    is summed again. The totals are written first. After a stop between the two writes, the stored
+    figures are therefore still the old ones, and the label shows that the totals are done.
     """
     spark = half_rows.sparkSession
     totals = revised_totals_table(spark, location)
@@ -65,17 +68,20 @@ def stream_revised_totals(
     figures = UpsertTable(stored, FIGURE, current_figures)
 
     def revise(batch: DataFrame, label: str) -> None:
-        periods = figures.upsert(batch)
-        untouched = totals.read().where(~F.col("period").isin(*periods))
-        revised = _totals_by_state(figures.read(periods))
-        totals.replace(untouched.union(revised).hint("rebalance"), label)
-
-    return start(reported_figures(half_rows).select(*_FIGURE_COLUMNS), totals, revise, interval)
-
-
-def _totals_by_state(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("state", "period").agg(
-        F.count("*").alias("n_figures"),
-        total_quantity(F.when(F.col("measure") == QUANTITY, F.col(QUANTITY))),
-        total_amount(F.when(F.col("measure") == AMOUNT, F.col(AMOUNT))),
-    )
+        offered = materialize(current_figures(batch))
+        if not totals.has_write(label):
+            old = materialize(figures.lookup(offered))
+            new = current_figures(old.union(offered))
+            parts = totals.read().union(_counted(new, 1)).union(_counted(old, -1))
+            sums = [F.sum(name).alias(name) for name in parts.columns[2:]]
+            revised = parts.groupBy("state", "period").agg(*sums)
+            totals.replace(revised.where("n_figures > 0"), label)
+        figures.upsert(offered, label)
+
+    return start(reported_figures(half_rows).select(*_FIGURE_COLUMNS), stored, revise, interval)
+
+
+def _counted(figures: DataFrame, sign: int) -> DataFrame:
+    """Return what each figure adds to the totals, or takes from them."""
+    values = [or_zero(F.when(F.col("measure") == name, F.col(name))) * sign for name in MEASURES]
+    return figures.select("state", "period", F.lit(sign), *values)

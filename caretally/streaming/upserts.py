@@ -4,9 +4,9 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caretally.operators.scaling import broadcast_if_small, join_null_safe
-from caretally.sources import paths
 from caretally.sources.table import Part, Table
 
 # Months are rewritten once their changes amount to this share of them, or to this many writes each.
@@ -30,18 +30,29 @@ class UpsertTable:
     key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
 
-    def upsert(self, rows: DataFrame, label: str = "") -> set[str]:
-        """Merge rows into the table in a single write, and return the periods that they touch."""
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Merge rows into the table in a single write."""
+        version = self.table.version()
         counts = dict(rows.groupBy("period").count().collect())
         settled, pending = self._parts(counts)
-        changed_bytes = self._bytes(pending) + sum(counts.values()) * _ROW_BYTES
-        is_large = changed_bytes >= REWRITE_SHARE * self._bytes(settled)
+        changed_bytes = _bytes(pending) + sum(counts.values()) * _ROW_BYTES
+        is_large = changed_bytes >= REWRITE_SHARE * _bytes(settled)
         if is_large or len(pending) >= _MAX_PENDING_WRITES * len(settled):
             stored = self.table.read_parts(settled + pending)
-            self.table.replace_periods(self.merge(stored.unionByName(rows)), label)
+            self.table.replace_periods(self.merge(stored.unionByName(rows)), label, version)
         else:
-            self.table.append(self.merge(rows), label)
-        return set(counts)
+            self.table.append(self.merge(rows), label, based_on=version)
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """Return the current row of each key that occurs in ``rows``, from a single scan.
+
+        Files are sorted by place, so a batch of few municipalities skips most of their months.
+        """
+        name = F.col("municipality")
+        periods, first, last = rows.agg(F.collect_set("period"), F.min(name), F.max(name)).first()
+        nearby = self.table.read(periods).where(name.between(first, last))
+        keys = broadcast_if_small(rows.select(*self.key).distinct())
+        return self.merge(join_null_safe(nearby, keys, self.key, "semi"))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """Return the current row of each key. Only keys with a pending change are merged again."""
@@ -60,5 +71,6 @@ class UpsertTable:
         oldest = {part.period: part for part in newest_first}
         return list(oldest.values()), [part for part in newest_first if part != oldest[part.period]]
 
-    def _bytes(self, parts: list[Part]) -> int:
-        return sum(paths.size_in_bytes(self.table.spark, part.folder) for part in parts)
+
+def _bytes(parts: list[Part]) -> int:
+    return sum(part.n_bytes for part in parts)

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caretally.functions.periods import CALENDAR, month_range
 from caretally.models import costs, forecast, peer_groups
 from caretally.plans import models
+from caretally.plans.window import REPORTING_WINDOW
 from caretally.sources.inputs import read_table
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -73,7 +73,7 @@ def test_forecast_covers_every_long_enough_series(spark, filled_dir):
     expected = f"""
     WITH demand AS (
         SELECT municipality_code, subgroup, period, sum(greatest(quantity, 0))::BIGINT AS actual
-        FROM facts WHERE municipality_code <> '' AND period IN {CALENDAR} GROUP BY ALL)
+        FROM facts WHERE municipality_code <> '' AND period IN {REPORTING_WINDOW} GROUP BY ALL)
     FROM demand JOIN (
         SELECT municipality_code, subgroup, arg_max(actual, period) AS baseline
         FROM demand WHERE period <= '2025-10' GROUP BY ALL HAVING count(*) >= 6
@@ -92,7 +92,7 @@ def test_forecast_ignores_the_months_that_it_predicts(facts):
 
 
 def test_forecast_follows_a_season_and_shrugs_off_a_spike(make):
-    demand = {period: 200 if period.endswith("-07") else 100 for period in month_range()[:18]}
+    demand = {period: 200 if period.endswith("-07") else 100 for period in REPORTING_WINDOW[:18]}
     demand["2025-06"] = 90_000
     rows = [
         {"municipality_code": str(code), "period": period, "quantity": quantity}

@@ -12,6 +12,7 @@ from caretally.plans import (
     loading,
     maintenance,
     parsing,
+    publishing,
     quality,
     rankings,
     statistics,
@@ -123,6 +124,11 @@ STATEMENTS = {
     trends.year_over_year: trends.YEARLY_CHANGES_SQL,
     trends.weighted_moving_average: trends.MOVING_AVERAGES_SQL,
     trends.monthly_change_alerts: trends.CHANGE_ALERTS_SQL,
+    trends.care_gaps: trends.EXPECTED_VOLUMES_SQL,
+    trends.spending_change_breakdown: trends.SPENDING_EFFECTS_SQL,
+    maintenance.withdraw_faulty_loads: maintenance.WITHDRAWN_FACTS_SQL,
+    publishing.curate_facts: publishing.CURATED_FACTS_SQL,
+    publishing.publish_crosstabs: publishing.CROSSTAB_LINES_SQL,
 }
 
 # Samples, estimates, iterations and models. Their own tests hold them against brute force.

@@ -8,14 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from caretally.jobs import maintenance
-from caretally.operators import filters, history, merge, rankings
+from caretally.jobs import ledger, loading, maintenance
+from caretally.operators import browsing, filters, history, merge, rankings
 from caretally.operators.ingest import ingest_reports
 from caretally.operators.scaling import broadcast_if_small
 from caretally.plans.catalog import named_queries
 from caretally.session import checkpoint_folder, scratch_folder
 from caretally.sources.inputs import read_table
-from tests.builders import NOON
+from caretally.sources.report_files import scan_reports
+from tests.builders import NOON, report_text
 
 ANALYSES = ("browsing", "distributions", "parsing", "rankings", "statistics", "summaries", "trends")
 
@@ -29,12 +30,53 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """Collect the frames that are checkpointed, whose plans the final one no longer shows."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording(frame):
+        frames.append(frame)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return frames
+
+
 @pytest.mark.parametrize(
     "name", [name for name, query in named_queries().items() if query.__module__.endswith(ANALYSES)]
 )
-def test_no_analysis_has_a_cross_join_or_row_wise_python(spark, small_dir, plan_of, name):
-    plan = plan_of(named_queries()[name](spark, small_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+def test_no_analysis_has_a_cross_join_or_row_wise_python(spark, small_dir, plan_of, stored, name):
+    result = named_queries()[name](spark, small_dir)
+    for plan in map(plan_of, [*stored, result]):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
+@pytest.mark.parametrize("name", ["statistics_report", "histogram", "box_stats", "peel_outliers"])
+def test_exact_statistics_scan_the_facts_once(spark, small_dir, plan_of, stored, name):
+    result = named_queries()[name](spark, small_dir)
+    result.collect()
+    executed = [plan_of(frame).split("== Initial Plan ==")[0] for frame in [*stored, result]]
+    assert "".join(executed).count("FileScan parquet") == 1
+
+
+def test_a_deep_page_neither_shuffles_nor_stores_its_matches(facts, plan_of, stored):
+    plan = plan_of(browsing.browse_page(facts, page=1_000))
+    assert not stored and not re.search("(hash|range)partitioning", plan)
+    assert int(re.search(r"TakeOrderedAndProject\(limit=(\d+)", plan)[1]) <= 1_050
+
+
+def test_a_load_opens_only_new_files_and_each_once(spark, make, store, tmp_path, plan_of):
+    for name in ("qtd_1.csv", "qtd_2.csv"):
+        (tmp_path / name).write_text(report_text("220001 Vila;1"), "utf-8")
+    reports = scan_reports(spark, str(tmp_path))
+    assert plan_of(loading.rows_to_store(reports, make.geo(), 1)).count("ArrowEvalPython") == 1
+    loading.resume_load(reports.where("source_file = 'qtd_1.csv'"), make.geo(), store)
+    new = scan_reports(spark, str(tmp_path), skip=ledger.loaded_files(store))
+    (tmp_path / "qtd_1.csv").unlink()
+    loading.load_and_consolidate(new, make.geo(), store)
+    assert store.audit.read().count() == 2
 
 
 def test_parsing_shuffles_nothing_and_unwraps_each_file_once(spark, data_dir, plan_of):
