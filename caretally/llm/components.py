@@ -1,30 +1,48 @@
-"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
+"""Connected components of a graph of any size, by contracting it task by task."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.operators.scaling import materialize
+from caretally.llm.arrays import scramble
+from caretally.operators.scaling import broadcast_if_small, materialize
+
+# The most links that a task contracts at once.
+LINKS_PER_TASK = 1_000_000
+
+# Several lookup sides are alive at once, so each gets a small share of the memory for broadcasts.
+_LOOKUP_BYTES = 16 * 1024 * 1024
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give both ends of all ``(node, other)`` links a ``component``, which is one of its nodes.
 
-    In each step every node joins the node with the lowest lot within two links, and the graph
-    shrinks to the links between the clusters. A star takes one step, and any graph a logarithmic
-    number. Lookup sides are stored first, which lets Spark split the joins at a hub.
+    Links are dealt out by node, and Spark splits those of a hub. Each task names the pieces that
+    its own links connect after their node with the lowest lot. A node that lies in several pieces
+    links their names, and that smaller graph is the next step's. The result is a ``lookup_side``.
     """
-    edges = materialize(links.select("node", "other").union(links.select("other", "node")))
-    steps = []
-    while not steps or not edges.isEmpty():
-        steps.append(clusters := _clusters(edges, seed=len(steps)))
-        edges = relabel(relabel(edges, clusters, "node"), clusters, "other")
-        edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
-    components = steps.pop()
-    for clusters in reversed(steps):
-        components = materialize(relabel(clusters, components, "component"))
+    steps, links = [], materialize(_one_part_per_core(links.select("node", "other")))
+    while n_links := links.count():
+        pieces = _pieces(links, n_links, seed=len(steps)).groupBy("node")
+        names = F.collect_set("piece").alias("names")
+        steps.append(lookup_side(pieces.agg(F.min("piece").alias("component"), names)))
+        links = steps[-1].select("component", F.explode("names")).toDF("node", "other")
+        links = links.where(F.col("node") != F.col("other"))
+    components = steps.pop().drop("names") if steps else links.limit(0).toDF("node", "component")
+    for step in reversed(steps):
+        components = lookup_side(relabel(step.drop("names"), components, "component"))
     return components
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Store the side of a join that has few rows per key.
+
+    It is broadcast if it measures small. If not, being stored lets Spark split the join at a hub.
+    """
+    return broadcast_if_small(_one_part_per_core(rows), _LOOKUP_BYTES)
+
+
 def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in a column by their components. A node without one stays."""
     lookup = components.select(F.col("node").alias(column), F.col("component").alias("new_label"))
@@ -32,12 +50,38 @@ def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
 
 
-def _clusters(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+def _pieces(links: DataFrame, n_links: int, seed: int) -> DataFrame:
+    """Return ``(node, piece)`` for every task in which a node has links."""
+    limit = 2 * LINKS_PER_TASK
+
+    def contract(batches):
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield _contracted(pa.Table.from_batches(held), seed)
+                held = []
+        if held:
+            yield _contracted(pa.Table.from_batches(held), seed)
+
+    both_ways = links.union(links.select("other", "node")).hint("rebalance", "node")
+    dealt = both_ways.coalesce(1 + n_links // LINKS_PER_TASK)
+    return dealt.mapInArrow(contract, "node long, piece long")
+
+
+def _contracted(links: pa.Table, seed: int) -> pa.RecordBatch:
+    ends = np.concatenate([column.to_numpy() for column in links.columns])
+    lots = scramble(ends.view(np.uint64) + np.uint64(seed))
+    _, first, numbers = np.unique(lots, return_index=True, return_inverse=True)
+    roots, pairs = np.arange(len(first)), numbers.reshape(2, -1)
+    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots != (higher := roots[roots])).any():
+            roots = higher
+        pairs = roots[pairs]
+    return pa.record_batch({"node": ends[first], "piece": ends[first][roots]})
+
 
-    lower_end = F.when(lot("node") < lot("other"), F.col("node")).otherwise(F.col("other"))
-    lowest = F.min_by("near", lot("near"))
-    within_one = edges.withColumn("near", lower_end).groupBy("other").agg(lowest.alias("near"))
-    within_two = edges.join(materialize(within_one), "other").groupBy("node")
-    return materialize(within_two.agg(lowest.alias("component")))
+def _one_part_per_core(rows: DataFrame) -> DataFrame:
+    """Rows of a few numbers need far fewer tasks than the texts that the shuffle is sized for."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

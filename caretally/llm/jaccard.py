@@ -2,13 +2,15 @@
 
 1. Equal texts become one *node*. A node with too many shingles that no other has can link to
    nothing, and is set aside. That is most of a corpus.
-2. Similar nodes are partitioned into groups. This only saves work: no link depends on it.
-3. The matrix holds each group's union of shingles, as one row per shingle and group.
-4. A node's overlap with a union bounds its overlap with every member. Only the groups whose bound
-   is high enough are opened, and their members compared exactly.
-
-A passage or a family of copies, however common, is thus one row per shingle in the matrix. Texts
-and shingles are told apart by 64-bit hashes.
+2. Each node is compared with a few typical ones, and those links connect *clusters*. Clusters are
+   cut into *groups* of bounded size. This only saves work: no link depends on it.
+3. The matrix says which groups hold which shingles. By row it is each group's union, and by column
+   it leads a node from its rarest shingles to the few groups that could hold a partner.
+4. A node's overlap with such a union bounds its overlap with every member. Only the groups whose
+   bound is high enough are opened, and their members compared exactly.
+
+No list of candidate pairs is ever made within a passage or a family of copies, however common.
+Texts are told apart by hashes of 64 bits, and shingles by hashes of at least 58.
 """
 
 from dataclasses import dataclass
@@ -19,14 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.llm.arrays import GOLDEN, distinct, scramble, select, to_lists
+from caretally.llm.arrays import GOLDEN, distinct, from_lists, scramble, select, to_lists
 from caretally.llm.batches import map_column, named, text_of
-from caretally.llm.components import connected_components, relabel
+from caretally.llm.components import connected_components, lookup_side, relabel
 from caretally.llm.words import SHINGLE_WORDS, shingles
-from caretally.operators.scaling import broadcast_if_small, materialize
+from caretally.operators.scaling import materialize
 
-# Nodes are offered to each other for grouping if they agree on one of so many pairs of min-hashes.
+# A node is compared with one typical node for each of so many pairs of its min-hashes.
 _BANDS = 8
+# A group's members have about this many shingles together.
+_GROUP_TOKENS = 4_096
+
+_TOKENS = "tokens array<long>"
+_CELL = ["token", "cluster"]
 
 
 @dataclass(frozen=True)
@@ -60,7 +67,7 @@ def jaccard_components(
 ) -> DataFrame:
     """Return each row's key, its ``n_shingles``, and the least key that its links lead to.
 
-    That key is the ``component_id``. Members of one group are known to be connected and are never
+    That key is the ``component_id``. Members of one cluster are known to be connected and are never
     compared, so the work does not grow with the square of a family of near copies.
 
     A row without shingles is a component of its own. A row with a null key takes part, but names
@@ -86,7 +93,8 @@ def jaccard_links(
     have about n * n / 2 links; deduplication needs only the components.
     """
     rows, sets = _sets(_texts(docs, text, key), similarity)
-    links = _matrix_join(sets, _groups(sets, similarity), similarity, within_groups=True)
+    clusters = _clusters(sets, similarity)
+    links = _matrix_join(sets, clusters, similarity, within_clusters=True)
     ids = materialize(rows.groupBy("node").agg(F.min("key").alias("text_id")))
     pairs = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
     pairs = pairs.select(
@@ -127,15 +135,15 @@ def _texts(docs: DataFrame, text: str, key: str) -> DataFrame:
 def _with_firsts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Return ``(key, node, size)`` per row, with the key and node of its component's ``first``."""
     rows, sets = _sets(texts, similarity)
-    groups = _groups(sets, similarity)
-    bridges = _matrix_join(sets, groups, similarity, within_groups=False)
-    merged = connected_components(bridges.select("group", "other_group").toDF("node", "other"))
-    rows = relabel(rows.withColumn("component", F.col("node")), groups, "component")
+    clusters = _clusters(sets, similarity)
+    bridges = _matrix_join(sets, clusters, similarity, within_clusters=False)
+    merged = connected_components(bridges.select("home", "cluster").toDF("node", "other"))
+    rows = relabel(rows.withColumn("component", F.col("node")), clusters, "component")
     rows = materialize(relabel(rows, merged, "component"))
 
     own = F.struct("key", "node")
     first = F.min_by(own, F.struct(F.col("key").isNull(), own))
-    firsts = materialize(
+    firsts = lookup_side(
         rows.where("size > 0")
         .groupBy("component")
         .agg(first.alias("first"), F.count("*").alias("n_rows"))
@@ -145,140 +153,168 @@ def _with_firsts(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Return ``(key, node, size)`` for every row, and the sets of the nodes that might link."""
-    width = similarity.width
+    """Return ``(key, node, size)`` for every row, and the sets of the nodes that might link.
 
-    def sizes(chunk: pa.Array) -> list[np.ndarray]:
-        return [np.diff(distinct(*shingles(chunk, width))[1])]
+    A set keeps only the ``tokens`` that another node has too, the rarest first.
+    """
+    width = similarity.width
 
-    def sets(chunk: pa.Array) -> list[pa.Array]:
+    def whole_sets(chunk: pa.Array) -> list[pa.Array]:
         tokens, offsets, _ = distinct(*shingles(chunk, width))
-        return [to_lists(tokens.view(np.int64), offsets), _bands(tokens, offsets)]
+        return [to_lists(tokens.view(np.int64), offsets)]
 
-    rows = materialize(map_column(texts, F.col("text"), sizes, "size long", ["key", "node"]))
-    nodes = rows.where("size > 0").select("node", "size").distinct()
-    nodes = nodes.join(_lonely_counts(texts, similarity), "node", "left").fillna({"lonely": 0})
-    hopeful = nodes.where(similarity.is_in_reach(F.col("size") - F.col("lonely"), "size"))
-    chosen = texts.select("node", "text").join(broadcast_if_small(hopeful), "node")
-    schema, keep = "tokens array<long>, bands array<long>", ["node", "size", "lonely"]
-    once = chosen.dropDuplicates(["node"])
-    return rows, materialize(map_column(once, F.col("text"), sets, schema, keep))
+    rows, hopeful = _screened(texts, similarity)
+    chosen = texts.select("node", "text").dropDuplicates(["node"]).join(hopeful, "node", "semi")
+    whole = materialize(map_column(chosen, F.col("text"), whole_sets, _TOKENS, ["node"]))
+
+    held = whole.select("node", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    # The magnitude of a token's count replaces its top bits, so that plain numbers sort by rarity.
+    level = F.shiftleft(F.least(F.floor(F.log2("count")), F.lit(31)), 58)
+    ranked = level.bitwiseOR(F.shiftrightunsigned("token", 6)).alias("ranked")
+    common = held.groupBy("token").count().where("count > 1").select("*", ranked)
+    shared = (
+        held.join(lookup_side(common), "token")
+        .groupBy("node", "size")
+        .agg(F.collect_list("ranked").alias("tokens"), F.expr("sum(count) / size AS typicality"))
+        .where(similarity.is_in_reach(F.size("tokens"), "size"))
+    )
+    schema = f"{_TOKENS}, bands array<long>"
+    return rows, materialize(map_column(shared, F.col("tokens"), _banded, schema, shared.columns))
 
 
-def _lonely_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return a lower bound on the number of each node's shingles that no other node has.
+def _screened(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Return ``(key, node, size)`` for every row, and the nodes with few enough lonely shingles.
 
-    A link leaves room for a share of ``1 - threshold`` such shingles. Counting them in a range of
-    hashes half as large again therefore rules out an unrelated text, and never a linked one.
+    A link leaves room for a share of ``1 - threshold`` shingles that no other node has. Counting
+    them in a range of hashes half as large again rules out unrelated texts, and never a linked one.
     """
     share = 1.5 * (1 - min(similarity.threshold, 0.95))
     width, bound = similarity.width, min(int(share * 2**64), 2**64 - 1)
 
-    def in_range(chunk: pa.Array) -> list[pa.Array]:
-        tokens, offsets = shingles(chunk, width)
-        tokens, offsets = select(tokens, offsets, tokens <= np.uint64(bound))
-        return [to_lists(tokens.view(np.int64), offsets)]
+    def in_range(chunk: pa.Array) -> list:
+        tokens, offsets, _ = distinct(*shingles(chunk, width))
+        chosen = select(tokens.view(np.int64), offsets, tokens <= np.uint64(bound))
+        return [np.diff(offsets), to_lists(*chosen)]
 
-    return (
-        map_column(texts, F.col("text"), in_range, "tokens array<long>", ["node"])
-        .select("node", F.explode("tokens").alias("token"))
+    schema = f"size long, {_TOKENS}"
+    rows = materialize(map_column(texts, F.col("text"), in_range, schema, ["key", "node"]))
+    lonely = (
+        rows.select("node", F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.min("node").alias("node"), F.max("node").alias("last"))
         .where(F.col("node") == F.col("last"))
+    )
+    hopeful = (
+        rows.select("node", "size", F.lit(0).alias("lonely"))
+        .union(lonely.select("node", F.lit(0), F.lit(1)))
         .groupBy("node")
-        .agg(F.count("*").alias("lonely"))
+        .agg(F.max("size").alias("size"), (F.max("size") - F.sum("lonely")).alias("others"))
+        .where((F.col("size") > 0) & similarity.is_in_reach("others", "size"))
     )
+    return rows.drop("tokens"), lookup_side(hopeful.select("node"))
 
 
-def _bands(tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def _banded(sets: pa.Array) -> list[pa.Array]:
+    """Sort each set, and hash pairs of its min-hashes into bands."""
+    tokens, offsets, _ = distinct(*from_lists(sets))
     multipliers = scramble(np.arange(1, 2 * _BANDS + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
-    minima = np.column_stack([np.minimum.reduceat(tokens * m, offsets[:-1]) for m in multipliers])
-    bands = scramble(minima[:, :_BANDS]) + minima[:, _BANDS:]
-    return to_lists(bands.ravel().view(np.int64), _BANDS * np.arange(len(offsets)))
+    minima = [np.minimum.reduceat(tokens.view(np.uint64) * m, offsets[:-1]) for m in multipliers]
+    bands = scramble(np.column_stack(minima[:_BANDS])) + np.column_stack(minima[_BANDS:])
+    band_offsets = _BANDS * np.arange(len(offsets))
+    return [to_lists(tokens, offsets), to_lists(bands.ravel().view(np.int64), band_offsets)]
 
 
-def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Partition nodes into connected groups, by comparing each with the leaders of its bands.
+def _clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Connect each node with the most typical node of each of its bands, where the two link.
 
-    A band's leader is its most typical node: the one with the least share of lonely shingles.
+    That is the node whose shingles are most common, such as the original of many edited copies.
     """
-    banded = sets.select("node", "size", "lonely", F.explode("bands").alias("band"))
-    leader = F.min(F.struct(F.col("lonely") / F.col("size"), "node", "size")).alias("leader")
-    leaders = banded.groupBy("band").agg(leader, F.count("*").alias("n")).where("n > 1")
-    smaller = F.least("size", "leader.size")
+    banded = sets.select("node", "typicality", F.explode("bands").alias("band"))
+    leader = F.max(F.struct("typicality", "node"))["node"].alias("other")
+    leaders = banded.groupBy("band").agg(leader, F.count("*").alias("n")).where("n > 1").drop("n")
     offers = (
-        banded.join(materialize(leaders), "band")
-        .where(F.col("node") != F.col("leader.node"))
-        .where(similarity.is_reached(smaller, "size", "leader.size"))
-        .select("node", F.col("leader.node").alias("other"))
+        banded.join(lookup_side(leaders), "band")
+        .where(F.col("node") != F.col("other"))
+        .groupBy("node")
+        .agg(F.explode(F.collect_set("other")).alias("other"))
     )
-    return connected_components(_verified(offers.distinct(), sets, similarity))
+    own = sets.select("node", "size", "tokens")
+    pairs = offers.join(own, "node").join(own.toDF("other", "other_size", "other_tokens"), "other")
+    is_link = similarity.is_reached(_overlap(F.col("other_tokens")), "size", "other_size")
+    return connected_components(pairs.where(is_link))
 
 
 def _matrix_join(
-    sets: DataFrame, groups: DataFrame, similarity: Similarity, within_groups: bool
+    sets: DataFrame, clusters: DataFrame, similarity: Similarity, within_clusters: bool
 ) -> DataFrame:
-    """Find the links between groups, and those within them if asked, each from its larger set."""
-    grouped = sets.select("node", "size", "tokens", F.col("node").alias("group"))
-    members = _shared_tokens(
-        relabel(grouped, broadcast_if_small(groups), "group"),
-        "node" if within_groups else "group",
-        similarity,
-    )
-    # A token's reach is the overlap that is still possible if it is the rarest in common.
-    entries = members.select("node", "group", "size", "n_shared", F.posexplode("tokens"))
-    entries = entries.withColumns({"token": F.col("col"), "reach": F.expr("n_shared - pos")})
-    leads = F.when(similarity.is_reached("reach", "size", "size"), F.col("size"))
-    unions = entries.groupBy("token", F.col("group").alias("other_group"))
-    matrix = materialize(unions.agg(F.min(leads).alias("least")))
-
-    # A union's bound can only be high enough if one of the node's rarest tokens leads a member.
-    met = (
-        entries.where(similarity.is_in_reach("reach", "size"))
-        .join(matrix, "token")
-        .where((F.col("least") <= F.col("size")) & similarity.is_reached("reach", "size", "least"))
-        .where(F.lit(within_groups) | (F.col("group") != F.col("other_group")))
-        .select("node", "other_group")
-        .distinct()
+    """Find the links between clusters, and those within them if asked, each from its larger set.
+
+    A row has that ``node`` and its ``home`` cluster, and the ``other`` node and its ``cluster``.
+    """
+    members = _grouped(sets, clusters)
+    met = lookup_side(_meetings(members, similarity, within_clusters))
+    member = F.struct(F.col("size").alias("other_size"), F.col("node").alias("other"), "tokens")
+    groups = materialize(
+        members.join(met, ["cluster", "part"], "semi")
+        .groupBy("cluster", "part")
+        .agg(F.collect_list(member).alias("members"), F.min("size").alias("least"))
+        .withColumn("union", F.array_distinct(F.flatten("members.tokens")))
     )
-    qualifying = (
-        met.join(members, "node")
-        .select("node", "group", "size", "other_group", F.explode("tokens").alias("token"))
-        .join(matrix, ["token", "other_group"])
-        .groupBy("node", "group", "size", "other_group")
-        .agg(F.count("*").alias("bound"))
-        .where(similarity.is_in_reach("bound", "size"))
+
+    def compared(member: Column) -> Column:
+        is_smaller = F.struct(member["other_size"], member["other"]) < F.struct("size", "node")
+        overlap = F.when(is_smaller, _overlap(member["tokens"]))
+        return member.withField("overlap", overlap).dropFields("tokens")
+
+    def is_link(member: Column) -> Column:
+        return similarity.is_reached(member["overlap"], "size", member["other_size"])
+
+    return (
+        sets.select("node", "size", "tokens")
+        .join(met, "node")
+        .join(groups, ["cluster", "part"])
+        .where(similarity.is_reached(_overlap(F.col("union")), "size", "least"))
+        .select("*", F.inline(F.filter(F.transform("members", compared), is_link)))
+        .select("node", "size", "home", "other", "other_size", "cluster", "overlap")
     )
-    inside = members.select("group", "node", "size", "n_shared")
-    opened = (
-        materialize(qualifying)
-        .join(inside.toDF("other_group", "other", "other_size", "n_shared"), "other_group")
-        .where(F.struct("other_size", "other") < F.struct("size", "node"))
-        .where(similarity.is_reached(F.least("bound", "n_shared"), "size", "other_size"))
+
+
+def _grouped(sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Give each set its group: its ``cluster``, and its ``part`` of that."""
+    clustered = relabel(sets.withColumn("cluster", F.col("node")), clusters, "cluster")
+    n_parts = F.ceil(F.sum(F.size("tokens")) / _GROUP_TOKENS).alias("n_parts")
+    large = lookup_side(clustered.groupBy("cluster").agg(n_parts).where("n_parts > 1"))
+    part = F.pmod("node", F.coalesce("n_parts", F.lit(1)))
+    return clustered.join(large, "cluster", "left").withColumn("part", part)
+
+
+def _meetings(members: DataFrame, similarity: Similarity, within_clusters: bool) -> DataFrame:
+    """Return the ``(node, home, cluster, part)`` of each group that may hold a smaller partner.
+
+    A token's *reach* is the overlap that is still possible if it is the rarest that two sets have
+    in common, so that token must have enough reach in both. Clusters are looked up before their
+    groups, which spares a node the groups of its own.
+    """
+    entries = materialize(
+        members.withColumn("n", F.size("tokens"))
+        .select("*", F.posexplode("tokens").alias("pos", "token"))
+        .select("token", "cluster", "part", "node", "size", F.expr("n - pos").alias("reach"))
+        .where(similarity.is_in_reach("reach", "size"))
     )
-    return _verified(opened.select("node", "group", "other", "other_group"), members, similarity)
-
-
-def _shared_tokens(sets: DataFrame, holder: str, similarity: Similarity) -> DataFrame:
-    """Cut sets down to the tokens with several holders, rarest first, and drop hopeless sets."""
-    held = sets.select("node", "group", "size", F.explode("tokens").alias("token"))
-    spread = held.select("token", holder).distinct().groupBy("token").count().where("count > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))
-    return materialize(
-        held.join(broadcast_if_small(spread), "token")
-        .groupBy("node", "group", "size")
-        .agg(by_rarity["token"].alias("tokens"), F.count("*").alias("n_shared"))
-        .where(similarity.is_in_reach("n_shared", "size"))
+    columns = entries.where(similarity.is_reached("reach", "size", "size"))
+    least = F.min("size").alias("least")
+    fits = (F.col("least") <= F.col("size")) & similarity.is_reached("reach", "size", "least")
+    return (
+        entries.select("token", "node", "size", "reach", F.col("cluster").alias("home"))
+        .join(lookup_side(columns.groupBy(*_CELL).agg(least)), "token")
+        .where(fits & (F.lit(within_clusters) | (F.col("home") != F.col("cluster"))))
+        .drop("least")
+        .join(lookup_side(columns.groupBy(*_CELL, "part").agg(least)), _CELL)
+        .where(fits)
+        .select("node", "home", "cluster", "part")
+        .distinct()
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the ``(node, other)`` pairs that link, with their sizes and their ``overlap``."""
-    own = sets.select("node", "size", "tokens")
-    return materialize(
-        pairs.join(own, "node")
-        .join(own.toDF("other", "other_size", "other_tokens"), "other")
-        .withColumn("overlap", F.size(F.array_intersect("tokens", "other_tokens")))
-        .where(similarity.is_reached("overlap", "size", "other_size"))
-        .drop("tokens", "other_tokens")
-    )
+def _overlap(others: Column) -> Column:
+    return F.size(F.array_intersect(others, "tokens"))
