@@ -13,12 +13,14 @@ No list of candidate pairs is ever made within a passage or a family of copies,
 Texts are told apart by hashes of 64 bits, and shingles by hashes of at least 58.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.llm.arrays import GOLDEN, distinct, from_lists, scramble, select, to_lists
@@ -92,7 +94,8 @@ def jaccard_links(
     and ``text_id``. Odd rows are treated as in ``jaccard_components``. Mind that n near copies
     have about n * n / 2 links; deduplication needs only the components.
     """
-    rows, sets = _sets(_texts(docs, text, key), similarity)
+    with _freeing_shuffle_files(docs.sparkSession):
+        rows, sets = _sets(_texts(docs, text, key), similarity)
     clusters = _clusters(sets, similarity)
     links = _matrix_join(sets, clusters, similarity, within_clusters=True)
     ids = materialize(rows.groupBy("node").agg(F.min("key").alias("text_id")))
@@ -134,7 +137,8 @@ def _texts(docs: DataFrame, text: str, key: str) -> DataFrame:
 
 def _with_firsts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Return ``(key, node, size)`` per row, with the key and node of its component's ``first``."""
-    rows, sets = _sets(texts, similarity)
+    with _freeing_shuffle_files(texts.sparkSession):
+        rows, sets = _sets(texts, similarity)
     clusters = _clusters(sets, similarity)
     bridges = _matrix_join(sets, clusters, similarity, within_clusters=False)
     merged = connected_components(bridges.select("home", "cluster").toDF("node", "other"))
@@ -152,6 +156,18 @@ def _with_firsts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.join(firsts, "component", "left").withColumn("first", F.coalesce("first", own))
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each step's shuffle files at its end. A stored result never needs them."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Return ``(key, node, size)`` for every row, and the sets of the nodes that might link.
 
