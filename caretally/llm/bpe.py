@@ -21,7 +21,6 @@ from caretally.llm.arrays import (
     from_lists,
     from_strings,
     offsets_of,
-    ranges,
     select,
     sums,
     to_lists,
@@ -122,6 +121,9 @@ class Tokenizer:
 
     Words may keep their leading space or carry an end-of-word mark. A file that asks for anything
     else is refused. Its truncation, padding and post-processing are not used.
+
+    Letters and accents follow this Python's Unicode tables. Another implementation may therefore
+    differ on characters that only the latest versions of Unicode define.
     """
 
     def __init__(self, path: str | Path):

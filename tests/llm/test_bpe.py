@@ -18,9 +18,9 @@ from tests.comparing import in_order, rows_of
 from tests.llm.corpora import ODD_ROWS
 
 PIECES = [
-    *"aAeés'tİΣςß1²٣.-<|>中̣́가K ​　\x00\x1c\x85\xa0 \t\n\r",
-    *("  ", "'ll", "'RE", "the", "aaaa", "</w>", "<|endoftext|>", "<|startoftext|>", "<|EndOfText|>"),
-    "\N{GRINNING FACE}",
+    *"aAeés'tİΣςß1²٣.-<|>中\u0301\u0323\u1100\u1161\u212a\u2000\u200b\u3000\x00\x1c\x85\xa0 \t\n\r",
+    *("  ", "'ll", "'RE", "the", "aaaa", "</w>", "\N{GRINNING FACE}"),
+    *("<|endoftext|>", "<|startoftext|>", "<|EndOfText|>"),
 ]
 
 
@@ -53,8 +53,9 @@ def test_tricky_texts(both, texts):
 
 
 def test_every_character_of_the_common_scripts(both):
-    codes = [*range(0x530), *range(0x1E00, 0x2070), *range(0x3000, 0x3100), *range(0x1F300, 0x1F650)]
-    assert_same(both, [f"a{chr(code)}b {chr(code)}̣ 1{chr(code)}" for code in codes])
+    blocks = (0, 0x530), (0x1E00, 0x2070), (0x3000, 0x3100), (0x1F300, 0x1F650)
+    codes = [code for block in blocks for code in range(*block)]
+    assert_same(both, [f"a{chr(code)}b {chr(code)}\u0323 1{chr(code)}" for code in codes])
 
 
 def test_very_long_words(both):
@@ -78,7 +79,7 @@ def test_ids_that_spell_nothing_or_half_a_character(spark, both):
     ours, library = both
     rows = [(1, None), (2, [None, -1, 10**6, 320]), (3, [158, 64, 172, 253])]
     decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), ours)
-    assert rows_of(decoded) == [(1, ""), (2, library.decode([320])), (3, library.decode(rows[2][1]))]
+    assert rows_of(decoded) == list(enumerate(library.decode_batch([[], [320], rows[2][1]]), 1))
 
 
 def test_overlapping_pairs_merge_from_the_left():
@@ -106,5 +107,6 @@ def test_digests_of_the_corpus(spark, data_dir, corpus):
     for doc_id, text in rows_of(corpus, "doc_id", "text"):
         ids, decoded = round_trip(library, text)
         forms = " ".join(map(str, ids)), decoded
-        expected.append((doc_id, len(ids), *(hashlib.sha256(f.encode()).hexdigest() for f in forms)))
+        digests = [hashlib.sha256(form.encode()).hexdigest() for form in forms]
+        expected.append((doc_id, len(ids), *digests))
     assert rows_of(queries.token_digests(spark, data_dir)) == expected

@@ -47,7 +47,8 @@ def test_no_single_move_improves_the_clustering():
 def test_classes_capture_word_order(spark):
     model = class_lm.train_class_model(documents(spark, sentences(300, 0)), n_classes=4)
     texts = ["the fox eats A HEN sits", "eats the sits hen fox a", "the fox eats a yak sits"]
-    fluent, shuffled, unseen = sorted(class_lm.score_texts(documents(spark, texts), model).collect())
+    scored = class_lm.score_texts(documents(spark, texts), model)
+    fluent, shuffled, unseen = sorted(scored.collect())
     # Each word is one of 3, 4 or 3 in its class, and after a verb the text ends half the time.
     assert fluent.score == pytest.approx(-2 * math.log10(3 * 4 * 3 * 2), abs=0.2)
     assert fluent.base_score == shuffled.base_score

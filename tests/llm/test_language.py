@@ -24,7 +24,8 @@ def count_by_search(text: bytes, sample: bytes) -> int:
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    return documents(spark, [(n, prose(50, n, lang), lang, "") for n in range(20) for lang in LANGUAGES])
+    rows = [(n, prose(50, n, lang), lang, "") for n in range(20) for lang in LANGUAGES]
+    return documents(spark, rows)
 
 
 @pytest.fixture(scope="module")

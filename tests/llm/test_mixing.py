@@ -12,6 +12,8 @@ from caretally.llm import mixing, queries
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import ODD_ROWS, words_of
 
+LENGTHS = st.dictionaries(st.integers(0, 40), st.integers(1, 4), min_size=1, max_size=5)
+
 
 def plan(spark, sizes: dict, weights: dict, **settings):
     rows = [(source, size) for source, own in sizes.items() for size in own]
@@ -27,7 +29,7 @@ def taken_by_source(planned) -> dict:
     return {source: (target, taken) for source, target, taken in totals.collect()}
 
 
-@given(st.dictionaries(st.integers(0, 40), st.integers(1, 4), min_size=1, max_size=5), st.floats(0, 1))
+@given(LENGTHS, st.floats(0, 1))
 def test_no_choice_of_documents_comes_nearer(lengths, share):
     sizes, counts = np.array(list(lengths)), np.array(list(lengths.values()))
     budget = share * (sizes @ counts)

@@ -20,7 +20,8 @@ PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-PIECES = [*"a@.-+ ()0é٣\n", "a@b.c", ".1", "256", "0255", "1.2.3.4", "+49", "4111 1111 ", "11111111"]
+PIECES = [*"a@.-+ ()0é٣\n", "a@b.c", ".1", "256", "0255", "1.2.3.4", "+49"]
+PIECES += ["4111 1111 ", "11111111"]
 
 
 def plain_rule_spans(text: str) -> list[tuple[str, int, int]]:
@@ -71,7 +72,7 @@ def test_rules_take_hostile_texts_in_their_stride(unit):
         ("we saw Dr. Ëlvira Quorn at noon", [("name", "Ëlvira Quorn", False)]),
         (f'set token = "{"0a1b" * 10}" first', [("secret", "0a1b" * 10, False)]),
         (f"see commit {'0a1b' * 10} first", []),
-        ("In 2019, version 3.12.1 cost 1,250,000.00. It was. Then 12:30:00 came on 2024-01-31.", []),
+        ("In 2019, version 3.12.1 cost 1,250,000.00. It was. Then 12:30:00 on 2024-01-31.", []),
     ],
 )
 def test_the_field_adds_to_the_rules(tagger, text, expected):
@@ -97,7 +98,8 @@ def test_odd_rows_and_an_empty_table(tagger, odd_docs, no_docs):
     found = pii.find_personal_data(odd_docs, tagger, keep=odd_docs.columns)
     assert rows_of(found, "spans") == [([],)] * len(ODD_ROWS)
     assert rows_of(pii.redact(odd_docs, tagger)) == rows_of(odd_docs)
-    assert pii.find_personal_data(no_docs, tagger).isEmpty() and pii.redact(no_docs, tagger).isEmpty()
+    assert pii.find_personal_data(no_docs, tagger).isEmpty()
+    assert pii.redact(no_docs, tagger).isEmpty()
 
 
 def test_redaction_joins_overlapping_spans(spark, tagger):

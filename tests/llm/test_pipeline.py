@@ -10,7 +10,7 @@ from caretally.llm.queries import word_tokenizer
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, edited, prose
 
-STAGES = pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=lambda s: str(s)[:15])
+STAGES = dict(corpus_pipeline.STAGES)
 
 
 def test_every_decision_takes_effect(spark, tmp_path):
@@ -37,9 +37,9 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert list(tokens) == word_tokenizer().encode(pa.array([texts[n] for n in ids])).to_pylist()
 
 
-@STAGES
-def test_a_stage_takes_odd_rows(spark, odd_docs, tmp_path, name, stage):
-    stage(spark, odd_docs, "").write.parquet(str(tmp_path / name))
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_takes_odd_rows(spark, odd_docs, tmp_path, name):
+    STAGES[name](spark, odd_docs, "").write.parquet(str(tmp_path / name))
     result = spark.read.parquet(str(tmp_path / name))
     everyone = [None, -10, 1, 2, 3, 4, 5, 6, 7, 8, 8, 9]
     expected = {
@@ -51,7 +51,7 @@ def test_a_stage_takes_odd_rows(spark, odd_docs, tmp_path, name, stage):
     assert name == "tokens" or result.dtypes == odd_docs.dtypes
 
 
-@STAGES
-def test_a_stage_takes_an_empty_table(spark, no_docs, tmp_path, name, stage):
-    stage(spark, no_docs, "").write.parquet(str(tmp_path / name))
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_takes_an_empty_table(spark, no_docs, tmp_path, name):
+    STAGES[name](spark, no_docs, "").write.parquet(str(tmp_path / name))
     assert spark.read.parquet(str(tmp_path / name)).isEmpty()

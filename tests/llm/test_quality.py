@@ -27,15 +27,17 @@ def test_two_updates_by_hand():
 def test_word_order_is_learned_whatever_the_partitioning(spark):
     texts = [f"{prose(5, n)} {'not bad good' if n % 2 else 'not good bad'}" for n in range(600)]
     docs, known = documents(spark, texts), labels(spark, [(n, n % 2) for n in range(500)])
-    model = quality.train_classifier(docs, known)
+    model = quality.train_classifier(docs, known, shard_labels=100)
     assert (model.probabilities(pa.array(texts[500:])).round() == [0, 1] * 50).all()
-    again = quality.train_classifier(docs.union(docs).repartition(5), known.repartition(3))
+    repeated = docs.union(docs).repartition(5)
+    again = quality.train_classifier(repeated, known.repartition(3), shard_labels=100)
     assert (again.weights == model.weights).all()
 
 
 def test_the_bound_on_labels_holds(spark):
     docs = documents(spark, [f"word{n}" for n in range(200)])
-    model = quality.train_classifier(docs, labels(spark, [(n, 1) for n in range(200)]), max_labels=5)
+    known = labels(spark, [(n, 1) for n in range(200)])
+    model = quality.train_classifier(docs, known, max_labels=5)
     assert 0 < np.count_nonzero(model.weights) <= 2 * 5 + 3
 
 
@@ -62,5 +64,6 @@ def test_held_out_labels_are_predicted_but_never_read(spark, data_dir, corpus, t
         assert np.mean([found == label for truth, found in held_out if truth == label]) >= least
 
     corpus.write.parquet(f"{tmp_path}/documents.parquet")
-    known.join(scores.where("held_out"), "doc_id", "anti").write.parquet(f"{tmp_path}/labels.parquet")
+    without = known.join(scores.where("held_out"), "doc_id", "anti")
+    without.write.parquet(f"{tmp_path}/labels.parquet")
     assert rows_of(queries.quality_scores(spark, str(tmp_path))) == rows_of(scores)

@@ -27,8 +27,9 @@ def sorted_scores(asked, rows, k: int) -> list[tuple]:
 @pytest.mark.parametrize("size", [1, 300, 10**5, 3 * 10**8], ids=lambda size: f"up to {size}")
 def test_random_vectors_in_several_blocks(spark, size):
     rows = list(enumerate(np.random.default_rng(size).integers(-size, size + 1, (400, 6)).tolist()))
-    found = top_k.top_k_search(vectors(spark, rows[::20]), vectors(spark, rows), 7, block_queries=15)
-    assert rows_of(found) == sorted_scores(rows[::20], rows, 7)
+    asked = rows[::20]
+    found = top_k.top_k_search(vectors(spark, asked), vectors(spark, rows), 7, block_queries=15)
+    assert rows_of(found) == sorted_scores(asked, rows, 7)
 
 
 def test_many_tiles_in_which_a_third_of_the_vectors_are_equal(spark, monkeypatch):

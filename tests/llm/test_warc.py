@@ -31,7 +31,8 @@ def written(records, folder):
 
 def foreign_record(kind: str, name: str, block: bytes, *fields: str) -> bytes:
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <urn:example:{name}>", *fields]
-    lines += ["Content-Type: application/http;", " msgtype=response", f"Content-Length: {len(block)}"]
+    lines += ["Content-Type: application/http;", " msgtype=response"]
+    lines += [f"Content-Length: {len(block)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -60,7 +61,7 @@ def test_odd_pages_survive_and_repeats_become_revisits(spark, tmp_path):
         *[(11, 10, "http://a.example/10")] * 2,
     ]
     payloads = dict(rows_of(read.dropna(subset="payload"), "payload_digest", "payload"))
-    restored = [(n, payloads[digest]) for n, digest in rows_of(read, "capture_id", "payload_digest")]
+    restored = [(n, payloads[key]) for n, key in rows_of(read, "capture_id", "payload_digest")]
     assert restored == in_order((n, (html or "").encode()) for n, _, html in rows)
 
 
@@ -100,7 +101,8 @@ def test_revisits_follow_their_payload_to_an_earlier_crawl(spark, tmp_path):
 
 def test_an_archive_of_another_writer_is_resolved(spark, tmp_path):
     def digest(payload: bytes) -> str:
-        return "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        spelled = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        return f"WARC-Payload-Digest: sha1:{spelled}"
 
     head = b"HTTP/1.0 200 OK\r\n\r\n"
     response = foreign_record("response", "a", head + b"\xff\xfe", digest(b"\xff\xfe"))

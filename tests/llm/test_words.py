@@ -18,7 +18,8 @@ TEXTS = st.lists(st.none() | st.text("aAbé\x00\x1c\xa0 \t\n\v\f\r", max_size=60
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     words = split_words(pa.array(["skipped", *texts], pa.string())[1:], lower=True)
     found = [words.data[start:end].tobytes() for start, end in zip(words.starts, words.ends)]
-    assert [found[start:end] for start, end in pairwise(words.offsets)] == list(map(words_of, texts))
+    by_text = [found[start:end] for start, end in pairwise(words.offsets)]
+    assert by_text == list(map(words_of, texts))
     hashes = words.hashes().tolist()
     assert len(set(found)) == len(set(hashes)) == len(set(zip(found, hashes)))
 
