@@ -47,8 +47,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document appears at most three times, under its own id. Null is a source like any other, and
     a null text has no words.
     """
-    plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs), mixing.word_count("text"))
-    return mixing.repeat_copies(plan)
+    size = mixing.word_count("text").alias("size")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", size)
+    plan = mixing.plan_mix(rows, mixing.cyclic_weights(docs), F.col("size"))
+    return mixing.repeat_copies(plan).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
