@@ -58,10 +58,14 @@ def map_column(
     result = StructType([*rows.select(*kept).schema, *computed])
     names = result.names
 
+    def extended(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        *carried, values = chunk.columns
+        return pa.record_batch([*carried, *compute(values)], names=names)
+
     def run(batches):
-        for chunk in chunks(batches, chunk_size):
-            *carried, values = chunk.columns
-            yield pa.record_batch([*carried, *compute(values)], names=names)
+        yield from map(extended, chunks(batches, chunk_size))
+        # A worker outlives its task, and would keep its peak memory from the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     inputs = [source.alias(f"input_{n}") for n, source in enumerate([*kept, column])]
     return rows.select(*inputs).mapInArrow(run, result)
