@@ -12,7 +12,7 @@ from caretally.operators.scaling import broadcast_if_small, materialize
 LINKS_PER_TASK = 1_000_000
 
 # Several lookup sides are alive at once, so each gets a small share of the memory for broadcasts.
-_LOOKUP_BYTES = 16 * 1024 * 1024
+LOOKUP_BYTES = 16 * 1024 * 1024
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
     It is broadcast if it measures small. If not, being stored lets Spark split the join at a hub.
     """
-    return broadcast_if_small(_one_part_per_core(rows), _LOOKUP_BYTES)
+    return broadcast_if_small(_one_part_per_core(rows), LOOKUP_BYTES)
 
 
 def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:

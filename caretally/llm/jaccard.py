@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from caretally.llm.arrays import GOLDEN, distinct, from_lists, scramble, select, to_lists
 from caretally.llm.batches import map_column, named, text_of
-from caretally.llm.components import connected_components, lookup_side, relabel
+from caretally.llm.components import LOOKUP_BYTES, connected_components, lookup_side, relabel
 from caretally.llm.words import SHINGLE_WORDS, shingles
-from caretally.operators.scaling import materialize
+from caretally.operators.scaling import broadcast_if_small, materialize
 
 # A node is compared with one typical node for each of so many pairs of its min-hashes.
 _BANDS = 8
@@ -189,7 +189,7 @@ def _sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     ranked = level.bitwiseOR(F.shiftrightunsigned("token", 6)).alias("ranked")
     common = held.groupBy("token").count().where("count > 1").select("*", ranked)
     shared = (
-        held.join(lookup_side(common), "token")
+        held.join(broadcast_if_small(common, LOOKUP_BYTES), "token")
         .groupBy("node", "size")
         .agg(F.collect_list("ranked").alias("tokens"), F.expr("sum(count) / size AS typicality"))
         .where(similarity.is_in_reach(F.size("tokens"), "size"))
@@ -227,7 +227,7 @@ def _screened(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
         .agg(F.max("size").alias("size"), (F.max("size") - F.sum("lonely")).alias("others"))
         .where((F.col("size") > 0) & similarity.is_in_reach("others", "size"))
     )
-    return rows.drop("tokens"), lookup_side(hopeful.select("node"))
+    return rows.drop("tokens"), broadcast_if_small(hopeful.select("node"), LOOKUP_BYTES)
 
 
 def _banded(sets: pa.Array) -> list[pa.Array]:
