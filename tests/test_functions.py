@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caretally.functions import file_names, markup, numbers, periods, text
+from caretally.plans.window import REPORTING_WINDOW
 
 few_examples = settings(max_examples=15, deadline=None, database=None, derandomize=True)
 
@@ -49,11 +50,11 @@ def test_a_saved_name_tells_its_own_month(make):
         path = file_names.saved_report_path(F.lit(7), F.lit("amount"), period)
         return file_names.period_in_name(path)
 
-    assert tuple(apply(make, round_trip, periods.CALENDAR)) == periods.CALENDAR
+    assert tuple(apply(make, round_trip, REPORTING_WINDOW)) == REPORTING_WINDOW
 
 
 def test_month_range():
-    assert len(periods.CALENDAR) == 25
+    assert len(REPORTING_WINDOW) == 25
     assert periods.month_range("2024-11", "2025-06", first_n=3) == ("2024-11", "2024-12", "2025-01")
     assert periods.month_range("2025-02", "2025-01") == ()
     with pytest.raises(ValueError, match="YYYY-MM"):
