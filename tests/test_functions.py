@@ -58,7 +58,7 @@ def test_month_range():
     assert periods.month_range("2024-11", "2025-06", first_n=3) == ("2024-11", "2024-12", "2025-01")
     assert periods.month_range("2025-02", "2025-01") == ()
     with pytest.raises(ValueError, match="YYYY-MM"):
-        periods.month_range("2025-13")
+        periods.month_range("2025-13", "2026-01")
 
 
 def test_locale_numbers(make):
