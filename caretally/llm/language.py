@@ -7,6 +7,7 @@ that sample, and the language that needs the fewest wins.
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from caretally.operators.scaling import materialize, sum_before, top
 
 UNDETERMINED = "und"
 
-# Texts are parsed in lanes of this many bytes, thousands side by side. A phrase ends with its lane.
+# Texts are parsed in lanes of this many bytes, thousands side by side. Lanes change no result.
 LANE_BYTES = 256
 
 _LETTER = r"\p{L}"
@@ -53,8 +54,10 @@ class LanguageModel:
         steps = np.ascontiguousarray(lanes.T)
         # Every byte of padding is unknown, and so a phrase of its own.
         padding = np.diff(first_lane) * LANE_BYTES - lengths
-        counts = [sums(_parse(table, steps), first_lane) - padding for table in self._tables]
-        return np.column_stack(counts), lengths
+        continues = np.ones(len(lanes) + 1, bool)
+        continues[first_lane] = False
+        counts = [sums(_parse(table, steps, continues), first_lane) for table in self._tables]
+        return np.column_stack(counts) - padding[:, None], lengths
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Return the language and the score of each text."""
@@ -178,10 +181,34 @@ def _parsing_table(sample: list[int], n_symbols: int) -> np.ndarray:
     return table
 
 
-def _parse(table: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Count the phrases of every lane. Row ``i`` of ``steps`` has the lanes' ``i``-th symbols."""
+def _parse(table: np.ndarray, steps: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    """Count the phrases that begin in every lane.
+
+    Row ``i`` of ``steps`` has the lanes' ``i``-th symbols. ``continues`` marks the lanes that go on
+    with the text of the lane before, and has one more element, which is false.
+    """
     n_symbols, moves = table.shape[1], table.ravel()
     states = np.zeros((len(steps) + 1, steps.shape[1]), table.dtype)
     for before, symbols, after in zip(states, steps, states[1:]):
         moves.take(before.astype(np.intp) * n_symbols + symbols, out=after, mode="clip")
+    _join_lanes(table, steps, states, continues)
     return (states[1:] < n_symbols).sum(axis=0)
+
+
+def _join_lanes(table: np.ndarray, steps: np.ndarray, states: np.ndarray, continues: np.ndarray):
+    """Correct the ``states`` in place, so that each lane starts where the one before it ends.
+
+    A lane's new parse soon meets its old one, and is the same from there on. Where it never does,
+    as in a text that repeats itself, the lane ends otherwise and its successors follow one by one.
+    """
+    lanes = np.flatnonzero(continues)
+    states[0, lanes] = states[-1, lanes - 1]
+    for before, symbols, after in zip(states, steps, states[1:]):
+        old, new = after[lanes], table[before[lanes], symbols[lanes]]
+        after[lanes] = new
+        if not len(lanes := lanes[new != old]):
+            return
+    for lane in (lanes + 1).tolist():
+        while continues[lane] and states[0, lane] != (start := states.item(-1, lane - 1)):
+            states[:, lane] = list(accumulate(steps[:, lane].tolist(), table.item, initial=start))
+            lane += 1

@@ -13,12 +13,10 @@ LANGUAGES = ("aa", "bb", "cc")
 
 
 def count_by_search(text: bytes, sample: bytes) -> int:
-    count = 0
-    for lane in range(0, len(text), language.LANE_BYTES):
-        phrase = None
-        for byte in text[lane : lane + language.LANE_BYTES]:
-            if phrase is None or (phrase := phrase + bytes([byte])) not in sample:
-                count, phrase = count + 1, bytes([byte])
+    count, phrase = 0, None
+    for byte in text:
+        if phrase is None or (phrase := phrase + bytes([byte])) not in sample:
+            count, phrase = count + 1, bytes([byte])
     return count
 
 
@@ -43,6 +41,14 @@ def test_phrases_are_the_longest_matches(sample, texts):
     assert lengths.tolist() == [len(text.encode()) for text in texts]
 
 
+def test_phrases_run_across_lanes_but_not_across_texts():
+    sample = f"{prose(400, 0)} aaa"
+    texts = [sample, "a" * 2 * language.LANE_BYTES, "a" * 5_000, "", prose(2_000, 1), sample[:700]]
+    counts, _ = language.LanguageModel({"xx": sample.encode()}).count_phrases(pa.array(texts))
+    assert counts[:, 0].tolist() == [count_by_search(t.encode(), sample.encode()) for t in texts]
+    assert counts[0, 0] == 1
+
+
 def test_folding_keeps_only_lower_case_words():
     data, offsets = language.fold(pa.array(["  Ça, 12 VA!", None, "...", "x"]))
     assert data.tobytes().decode() == "ça va x" and offsets.tolist() == [0, 7, 7, 7, 8]
