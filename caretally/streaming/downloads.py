@@ -17,6 +17,7 @@ from caretally.sources.table import Table
 from caretally.streaming.runner import add_to_counters, first_sightings, start, without_copies
 
 MAX_PAIR_GAP = timedelta(hours=24)
+PAIR_LOTS = 4
 
 _HEALTH = "hour_start timestamp_ntz, n_attempts long, n_retries long, " + ", ".join(
     f"n_{verdict} long" for verdict in VERDICTS
@@ -56,41 +57,57 @@ def report_pairs_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, _PAIRS)
 
 
-def stream_report_pairs(
-    responses: DataFrame,
-    location: str,
-    interval: str | None = None,
-    max_gap: timedelta = MAX_PAIR_GAP,
-) -> StreamingQuery:
-    """Record each usable quantity and amount download of a month fetched within ``max_gap``.
+def pair_downloads(
+    usable: DataFrame, max_gap: timedelta = MAX_PAIR_GAP, lots: int = PAIR_LOTS
+) -> DataFrame:
+    """Pair the quantity and amount downloads of a feed's month fetched within ``max_gap``.
 
-    The day is part of the join key. So a feed that asks for a month without end is spread over
-    many tasks, and a response is compared only with those fetched around the same time.
+    ``usable`` is a table or a stream of responses, in which copies count once. The day is part of
+    the join key, so a response is compared only with those fetched around the same time. Each
+    measure's responses are also dealt into ``lots``, and every pair of lots meets under a key of
+    its own. A crowded day is thus shared by ``lots * lots`` keys, for ``lots`` times the state.
     """
-    table = report_pairs_table(responses.sparkSession, location)
 
-    def usable(measure: str) -> DataFrame:
+    def side(measure: str, other: str) -> DataFrame:
         return (
-            with_verdicts(responses.where(F.col("measure") == measure))
-            .where(F.col("verdict") == OK)
+            usable.where(F.col("measure") == measure)
             .select("feed_id", "period", "response_id", "fetched_at")
             .transform(without_copies, ["response_id"])
             .withColumn("day", F.col("fetched_at").cast("date"))
+            .withColumn(f"{measure}_lot", F.pmod(F.xxhash64("response_id"), lots).cast("int"))
+            .withColumn(f"{other}_lot", F.explode(F.lit(list(range(lots)))))
             .withColumnsRenamed({"response_id": f"{measure}_response_id", "fetched_at": measure})
         )
 
     days = ceil(max_gap / timedelta(days=1))
     nearby_days = F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days)))
-    pairs = (
-        usable(QUANTITY)
+    key = ["feed_id", "period", "day", f"{QUANTITY}_lot", f"{AMOUNT}_lot"]
+    return (
+        side(QUANTITY, AMOUNT)
         .withColumn("day", nearby_days)
-        .join(usable(AMOUNT), ["feed_id", "period", "day"])
+        .join(side(AMOUNT, QUANTITY), key)
         .where(F.abs(F.col(QUANTITY) - F.col(AMOUNT)) <= max_gap)
         .withColumn("ready_at", F.greatest(QUANTITY, AMOUNT))
+        .select("feed_id", "period", "quantity_response_id", "amount_response_id", "ready_at")
     )
 
+
+def stream_report_pairs(
+    responses: DataFrame,
+    location: str,
+    interval: str | None = None,
+    max_gap: timedelta = MAX_PAIR_GAP,
+    lots: int = PAIR_LOTS,
+) -> StreamingQuery:
+    """Record each usable quantity and amount download of a month fetched within ``max_gap``.
+
+    ``max_gap`` and ``lots`` shape the saved state, so a restart must be given the same ones.
+    """
+    table = report_pairs_table(responses.sparkSession, location)
+    usable = with_verdicts(responses).where(F.col("verdict") == OK)
+
     def append(batch: DataFrame, label: str) -> None:
         table.append(batch, label)
         table.compact()
 
-    return start(pairs, table, append, interval)
+    return start(pair_downloads(usable, max_gap, lots), table, append, interval)

@@ -1,6 +1,7 @@
 """Every stream ends with the batch answer, whatever the order, batching and stops."""
 
 import os
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -169,3 +170,20 @@ def test_each_pair_within_a_day_is_stored_once(spark, awkward_dir, deliver):
     ]
     assert len(expected) > 20
     assert rows_of(downloads.report_pairs_table(spark, location).read()) == in_order(expected)
+
+
+def test_the_pairs_of_a_crowded_day_are_shared_among_tasks(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "64")
+    usable = spark.range(200).selectExpr(
+        "id AS response_id",
+        "1 AS feed_id",
+        "'2025-01' AS period",
+        "if(id < 100, 'quantity', 'amount') AS measure",
+        "TIMESTAMP_NTZ '2025-02-01 12:00:00' AS fetched_at",
+    )
+    pairs = downloads.pair_downloads(usable).selectExpr("*", "spark_partition_id() AS task")
+    found = rows_of(pairs, "quantity_response_id", "amount_response_id", "task")
+    assert [row[:2] for row in found] == [(q, a) for q in range(100) for a in range(100, 200)]
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 4
