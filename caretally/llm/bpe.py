@@ -65,7 +65,24 @@ def decode(
     """
     tokens = named(ids).cast("array<int>")
     spelled = map_column(rows, tokens, lambda ids: [tokenizer.decode(ids)], "decoded binary", keep)
-    return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    return _decoded_as_text(spelled)
+
+
+def round_trip(
+    docs: DataFrame, tokenizer: "Tokenizer", text: str = "text", keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Return the ``keep`` columns of every row, its ``ids``, and their text as ``decoded``.
+
+    The result is that of ``encode`` and then ``decode``, for odd rows too. But a task needs one
+    Python worker instead of two, and the ids are handed over once instead of three times.
+    """
+
+    def both_ways(texts: pa.Array) -> list[pa.Array]:
+        ids = tokenizer.encode(texts)
+        return [ids, tokenizer.decode(ids)]
+
+    schema = "ids array<int>, decoded binary"
+    return _decoded_as_text(map_column(docs, text_of(text), both_ways, schema, keep, _CHUNK_BYTES))
 
 
 class MergeTable:
@@ -203,6 +220,10 @@ class Tokenizer:
         return _concatenated(merged.take(words.indices), found.offsets.to_numpy())
 
 
+def _decoded_as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+
+
 def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return to_lists(lists.values, lists.offsets.to_numpy()[offsets])
 

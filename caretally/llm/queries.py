@@ -35,12 +35,13 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, count its tokens, and digest both forms."""
-    tokenizer = word_tokenizer()
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer)
-    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
-    decoded = bpe.decode(encoded.withColumns(digests), tokenizer, keep=["doc_id", *digests])
-    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, word_tokenizer()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,14 +65,16 @@ def test_very_long_words(both):
 def test_odd_rows(both, odd_docs):
     ours, library = both
     encoded = bpe.encode(odd_docs, ours, keep=odd_docs.columns)
-    decoded = bpe.decode(encoded, ours, keep=encoded.columns)
-    assert sorted(decoded.columns) == sorted(odd_docs.columns)
+    in_two_steps = bpe.decode(encoded, ours, keep=encoded.columns)
     expected = [(row[0], *round_trip(library, row[1])) for row in ODD_ROWS]
-    assert rows_of(decoded, "doc_id", "ids", "decoded") == in_order(expected)
+    for decoded in in_two_steps, bpe.round_trip(odd_docs, ours, keep=odd_docs.columns):
+        assert sorted(decoded.columns) == sorted(odd_docs.columns)
+        assert rows_of(decoded, "doc_id", "ids", "decoded") == in_order(expected)
 
 
 def test_an_empty_table(both, no_docs):
     assert bpe.decode(bpe.encode(no_docs, both[0]), both[0]).collect() == []
+    assert bpe.round_trip(no_docs, both[0]).collect() == []
 
 
 def test_ids_that_spell_nothing_or_half_a_character(spark, both):
