@@ -58,10 +58,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Of the other columns, the id, language and source stay.
     """
-    tokenizer, keep = word_tokenizer(), ["doc_id", "lang", "source"]
-    encoded = bpe.encode(docs, tokenizer, keep=keep)
-    decoded = bpe.decode(encoded, tokenizer, keep=[*keep, "ids"])
-    return decoded.select(*keep, F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+    keep = ["doc_id", "lang", "source"]
+    tokens = bpe.round_trip(docs, word_tokenizer(), keep=keep)
+    return tokens.select(*keep, F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
