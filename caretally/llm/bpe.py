@@ -36,6 +36,12 @@ _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
+# One word of A-Z and small Latin, Greek or Cyrillic letters, which Unicode composition leaves be.
+_SMALL_LETTERS = "".join(c for c in map(chr, range(0x530)) if unicodedata.category(c) == "Ll")
+_ORDINARY_WORD = f"^ ?[A-Z{_SMALL_LETTERS}]+$"
+# What most often ends a run of letters, beside a space.
+_STOPS = ".,\n"
+
 
 def encode(
     docs: DataFrame, tokenizer: "Tokenizer", text: str = "text", keep: Sequence[str] = ("doc_id",)
@@ -156,6 +162,7 @@ class Tokenizer:
         self._special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = f"({'|'.join(map(regex.escape, longest_first))})" if added else r"([^\s\S])"
+        self._stops = [ord(stop) for stop in _STOPS if stop not in "".join(self._special_ids)]
 
         tokens = {number: token for token, number in (ids | self._special_ids).items()}
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
@@ -174,10 +181,13 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the token ids of each text."""
         data, offsets = from_strings(texts)
-        # No word reaches from a visible ASCII character into a space, so texts can be cut there,
-        # and each distinct stretch between two cuts is encoded only once.
+        # No word reaches from a visible ASCII character into a space, or from a letter into a stop.
+        # So texts can be cut there, and each distinct stretch between cuts is encoded only once.
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+        for stop in self._stops:
+            is_cut[1:-1] |= is_letter & (data[1:] == stop)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = to_strings(data, cuts).dictionary_encode()
@@ -194,24 +204,18 @@ class Tokenizer:
 
     def _encode_distinct(self, texts: pa.Array) -> pa.ListArray:
         if not pc.any(pc.match_substring_regex(texts, self._special)).as_py():
-            return self._encode_plain(texts.to_pylist())
+            return self._encode_plain(texts)
         split = regex.compile(self._special).split
         parts = [split(text) for text in texts.to_pylist()]
         flat = [part for text in parts for part in text]
         place = {token: len(flat) + n for n, token in enumerate(self._special_ids)}
         special = pa.array([[n] for n in self._special_ids.values()], pa.list_(pa.int32()))
-        encoded = pa.concat_arrays([self._encode_plain(flat), special])
+        encoded = pa.concat_arrays([self._encode_plain(pa.array(flat, texts.type)), special])
         chosen = encoded.take([place.get(part, n) for n, part in enumerate(flat)])
         return _concatenated(chosen, offsets_of([len(text) for text in parts]))
 
-    def _encode_plain(self, texts: list[str]) -> pa.ListArray:
-        for step in self._steps:
-            if step == "NFC":
-                texts = [unicodedata.normalize("NFC", text) for text in texts]
-            elif step == "Lowercase":
-                # Letters are lowered one by one, so a sigma at a word's end takes no special form.
-                texts = [text.replace("Σ", "σ").lower() for text in texts]
-        found = pa.array(map(self._pattern.findall, texts), pa.list_(pa.string()), size=len(texts))
+    def _encode_plain(self, texts: pa.Array) -> pa.ListArray:
+        found = self._words(texts)
         words = found.flatten().dictionary_encode()
         data, offsets = from_strings(words.dictionary)
         symbols = self._inner_ids[data]
@@ -219,6 +223,23 @@ class Tokenizer:
         merged = self._merges.apply(symbols, np.diff(offsets))
         return _concatenated(merged.take(words.indices), found.offsets.to_numpy())
 
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """Normalize and split texts. Most are one ordinary word, and need no Python for that."""
+        is_ordinary = np.asarray(pc.match_substring_regex(texts, _ORDINARY_WORD))
+        words, others = texts.filter(is_ordinary), texts.filter(~is_ordinary).to_pylist()
+        for step in self._steps:
+            if step == "NFC":
+                others = [unicodedata.normalize("NFC", text) for text in others]
+            elif step == "Lowercase":
+                # Letters are lowered one by one, so a sigma at a word's end takes no special form.
+                others = [text.replace("Σ", "σ").lower() for text in others]
+                words = pc.ascii_lower(words)
+        if self._pattern.pattern == _BARE_WORDS:
+            words = pc.ascii_ltrim(words, " ")
+        split = pa.array(map(self._pattern.findall, others), pa.list_(texts.type), size=len(others))
+        both = pa.concat_arrays([split, to_lists(words, np.arange(len(words) + 1))])
+        return both.take(np.argsort(np.argsort(is_ordinary, kind="stable"), kind="stable"))
+
 
 def _decoded_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
