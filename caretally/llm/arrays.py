@@ -55,11 +55,25 @@ def distinct(values: np.ndarray, offsets: np.ndarray):
     values = values.copy()
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         values[start:end].sort()
+    runs = _runs(values, offsets)
+    return values[runs[:-1]], np.searchsorted(runs, offsets), np.diff(runs)
+
+
+def weighted_distinct(values: np.ndarray, offsets: np.ndarray, weights: np.ndarray):
+    """Do as ``distinct`` does, with each element counting as often as its weight says."""
+    order = np.empty(len(values), np.intp)
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        order[start:end] = start + values[start:end].argsort()
+    runs = _runs(values := values[order], offsets)
+    return values[runs[:-1]], np.searchsorted(runs, offsets), sums(weights[order], runs)
+
+
+def _runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Return the offsets of the runs of equal elements within each sequence."""
     is_new = np.ones(len(values) + 1, bool)
     is_new[1:-1] = values[1:] != values[:-1]
     is_new[offsets] = True
-    positions = np.flatnonzero(is_new)
-    return values[positions[:-1]], np.searchsorted(positions, offsets), np.diff(positions)
+    return np.flatnonzero(is_new)
 
 
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
@@ -85,3 +99,15 @@ def from_strings(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def to_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Wrap flat sequences as an Arrow column of bytes, which moves far faster than one of lists."""
+    values = np.ascontiguousarray(values)
+    return to_strings(values, np.asarray(offsets) * values.itemsize).view(pa.large_binary())
+
+
+def from_bytes(packed: pa.Array, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """Unwrap a column that ``to_bytes`` made from values of this type."""
+    data, offsets = from_strings(packed.cast(pa.large_binary()).view(pa.large_string()))
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize

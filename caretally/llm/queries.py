@@ -10,9 +10,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.llm import bpe, class_lm, jaccard, language, mixing, pii, quality, top_k, warc
+from caretally.llm import (
+    alignment,
+    bpe,
+    class_lm,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    pii,
+    quality,
+    top_k,
+    warc,
+)
 from caretally.llm.pii_examples import starter_examples
 from caretally.llm.pii_rules import RULE_KINDS
+from caretally.llm.tokenizer_pair import TokenizerPair
 from caretally.operators.scaling import materialize
 from caretally.session import scratch_folder
 from caretally.sources.inputs import table_location
@@ -28,6 +41,12 @@ def word_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def tokenizer_pair(folder: str | None = None) -> TokenizerPair:
+    """Load the byte-level and the SentencePiece vocabulary, by default from ``TOKENIZER_DIR``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return TokenizerPair(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Tell whether a row's ``doc_id`` falls into one of so many folds."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
@@ -151,3 +170,51 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 7))
     model = class_lm.train_class_model(docs.where("NOT held_out"))
     return class_lm.score_texts(docs, model, keep=["doc_id", "held_out"])
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document's licenses, and say where the common ones are named word for word."""
+    found = licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    base = F.col("base")
+    return found.withColumn("base", licenses.exact_matches(licenses.COMMON_NOTICES)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+# All columns but the two that inexact matches decide.
+EXACT_NOTICES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), onwards AS (
+    SELECT doc_id, place, string_agg(word || ' ', '') OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+), places AS (
+    SELECT doc_id, place,
+           CASE WHEN run ^@ 'gnu general public license ' THEN 'gpl'
+                WHEN run ^@ 'apache license ' THEN 'apache'
+                WHEN run ^@ 'cc by ' THEN 'cc-by'
+                WHEN run ^@ 'mit license ' THEN 'mit' END AS label
+    FROM onwards WHERE label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
+       min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (doc_id) GROUP BY ALL
+"""
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizations of every document, and rate its links by their corpus counts."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return alignment.link_statistics(docs, tokenizer_pair()).documents
