@@ -6,7 +6,7 @@ are self-contained, so that executors need not have this package installed.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -39,12 +39,17 @@ def scan_reports(
     files = list_files(spark, folder).where(is_report)
     if skip is not None:
         files = materialize(files.join(skip, "source_file", "anti"))
-    work = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
-    reports = with_contents(files.repartition(tasks, "source_file"), folder, encoding)
+    reports = with_contents(deal_files(files), folder, encoding)
     return reports.select("source_file", "content", "n_bytes")
 
 
+def deal_files(files: DataFrame, by: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Deal a stored listing out to as many tasks as its ``n_bytes`` call for."""
+    work = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES)
+    return files.repartition(tasks, *by)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """List all files under a folder as ``(source_file, n_bytes)``, level by level."""
     if not paths.exists(spark, folder):
