@@ -3,9 +3,8 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are words with A-Z in lower case, told apart by a 64-bit hash, and one end mark per text.
-Classes come from exchange clustering of *units*: each frequent word is a unit, and all other words
-are units by their ending. So every token of the corpus takes part, while the table of bigrams has
-a fixed size. The vocabulary has no bound: it stays in Spark, with the exact count of every word.
+The vocabulary has no bound: it stays in Spark, and every word has its exact count and its own place
+in the exchange clustering.
 """
 
 from collections.abc import Sequence
@@ -17,18 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.arrays import scramble, select, sums, to_lists
-from caretally.llm.batches import chunks, map_column, named, text_of
-from caretally.llm.exchange import class_bigrams, exchange_clustering
-from caretally.llm.words import split_words
+from caretally.llm.arrays import from_bytes, from_lists, owners_of, select, sums, to_bytes, to_lists
+from caretally.llm.batches import map_column, named, text_of
+from caretally.llm.staging import most_frequent
+from caretally.llm.word_classes import CLASS, MAX_CLASSES, cluster_words, tokens_of
 from caretally.operators.scaling import materialize
 
-_END_WORD = 0
-_END_UNIT = 0
-_ENDINGS = 512
-_ENDING_BYTES = 3
-_COUNTING_BYTES = 4 << 20
-
 # Logarithms are summed as whole multiples of 1 / _LOG_SCALE, so their order changes no score.
 _LOG_SCALE = 2**32
 _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
@@ -36,51 +29,38 @@ _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perple
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A vocabulary of ``(word, ending, n)`` rows, and the parts of the model that have a bound.
+    """A vocabulary of ``(word, n, word_class)`` rows, and the steps between classes.
 
     ``log_steps[a, b]`` is log10 of P(class b | class a) over the smoothed size of class ``b``.
-    Adding log10(n + 1) of a word in ``b`` gives its log-probability after a word in ``a``.
+    Adding log10(n + 1) of a word in ``b`` gives its log-probability after a word in ``a``. The last
+    row and column stand for an unseen word.
     """
 
     vocabulary: DataFrame
     n_tokens: int
     n_words: int
-    frequent: pd.Index
-    class_of_unit: np.ndarray
     log_steps: np.ndarray
 
 
 def train_class_model(
-    docs: DataFrame, text: str = "text", n_classes: int = 64, n_frequent: int = 1_024
+    docs: DataFrame, text: str = "text", n_classes: int = 64, tolerance: float = 0.01
 ) -> ClassModel:
-    """Count the words and bigrams of all whole texts, and cluster them into ``n_classes``.
+    """Count the words of all whole texts, and cluster every one of them into ``n_classes``.
 
-    The ``n_frequent`` most frequent words move between classes on their own; ties go by hash. Words
-    are add-one smoothed within their class, which keeps one share for unseen words. Transitions
-    are Witten-Bell smoothed. A null text is an empty one, and repeated rows each count.
+    Words move until all remaining moves together would lower the perplexity by a share of at most
+    ``tolerance``. They are add-one smoothed within their class, so each class keeps one share for
+    an unseen word. Transitions are Witten-Bell smoothed, and after an unseen word they follow the
+    overall shares of the classes. A null text is an empty one, and repeated rows each count.
     """
     texts = docs.select(text_of(text).alias("text"))
-    vocabulary = materialize(
-        texts.mapInArrow(_count_words, "word long, ending int, n long")
-        .groupBy("word", "ending")
-        .agg(F.sum("n").alias("n"))
-    )
-    leaders = vocabulary.where(F.col("word") != _END_WORD).orderBy(F.desc("n"), "word")
-    leaders = leaders.limit(n_frequent).toArrow()
-    frequent = pd.Index(leaders["word"].to_numpy())
-
-    words_of_unit = np.concatenate([np.zeros(_ENDINGS), np.ones(len(frequent))])
-    endings = vocabulary.groupBy("ending").count().toArrow()
-    words_of_unit[endings["ending"].to_numpy()] = endings["count"].to_numpy()
-    np.subtract.at(words_of_unit, leaders["ending"].to_numpy(), 1)
-
-    bigrams = _count_bigrams(texts, frequent)
-    class_of_unit = exchange_clustering(bigrams, n_classes)
-    transitions = class_bigrams(bigrams, class_of_unit, n_classes)
-    words_of_class = np.bincount(class_of_unit, words_of_unit, n_classes)
-    log_steps = np.log10(_smoothed(transitions) / (transitions.sum(axis=0) + words_of_class + 1))
-    sizes = int(bigrams.sum()), int(words_of_unit.sum())
-    return ClassModel(vocabulary, *sizes, frequent, class_of_unit, log_steps)
+    vocabulary, between = cluster_words(texts, n_classes, tolerance)
+    words_of_class = np.zeros(n_classes, np.int64)
+    for word_class, n_words in vocabulary.groupBy("word_class").count().collect():
+        words_of_class[word_class] = n_words
+    steps = _smoothed(np.vstack([between, np.zeros(n_classes)]))
+    steps /= between.sum(axis=0) + words_of_class + 1
+    log_steps = np.log10(np.column_stack([steps, steps.sum(axis=1)]))
+    return ClassModel(vocabulary, int(between.sum()), int(words_of_class.sum()), log_steps)
 
 
 def score_texts(
@@ -96,116 +76,67 @@ def score_texts(
     is that of an add-one unigram model, to compare with. ``n_known`` of the ``n_tokens`` occur
     among the model's ``train_tokens``.
 
-    The counts of at most ``broadcast_words`` common words go to every task. All other words are
-    joined to the vocabulary, so that join meets no hot key of it. The split changes no result.
+    At most ``broadcast_words`` common words go to every task. All other words are joined to the
+    vocabulary, so that join meets no hot key of it. The split changes no result.
 
     A null or empty text is just its end mark. Repeated rows are each scored, an empty table gives
     an empty one, and kept columns with the names of the scores are replaced.
     """
-    common, common_logs = _common_words(model.vocabulary, broadcast_words)
-    frequent, class_of_unit, log_steps = model.frequent, model.class_of_unit, model.log_steps
-
-    def score_in_task(texts: pa.Array) -> list:
-        words, endings, offsets = _tokens(texts)
-        classes = class_of_unit[_units(words, endings, frequent)]
-        steps = log_steps[np.roll(classes, 1), classes]
-        found = common.get_indexer(words)
-        rare, rare_offsets = select(words, offsets, found < 0)
-        logs = sums(common_logs[found], offsets)
-        return [np.diff(offsets), sums(steps, offsets), logs, to_lists(rare, rare_offsets)]
+    word_log = F.rint(F.log10(F.col("n") + 1) * _LOG_SCALE).cast("long").alias("log")
+    common = most_frequent(model.vocabulary, "n", broadcast_words)[0]
+    common = common.select("word", word_log, "word_class").toArrow()
+    log_steps, unseen = model.log_steps, len(model.log_steps) - 1
+    # The last elements serve the words that are not found.
+    common_words, common_logs = pd.Index(common["word"].to_numpy()), np.append(common["log"], 0)
+    common_classes = np.append(common["word_class"], unseen).astype(CLASS)
+
+    def look_up(texts: pa.Array) -> list:
+        words, offsets = tokens_of(texts)
+        found = common_words.get_indexer(words)
+        logs, classes = sums(common_logs[found], offsets), to_bytes(common_classes[found], offsets)
+        return [np.diff(offsets), logs, classes, to_lists(*select(words, offsets, found < 0))]
+
+    @F.arrow_udf("double")
+    def summed_steps(packed: pa.Array, rare_classes: pa.Array) -> pa.Array:
+        (classes, offsets), (found, starts) = from_bytes(packed, CLASS), from_lists(rare_classes)
+        classes, gaps = classes.copy(), np.flatnonzero(classes == unseen)
+        first_gaps = np.searchsorted(gaps, offsets)[owners_of(starts)]
+        classes[gaps[first_gaps + found // MAX_CLASSES]] = found % MAX_CLASSES
+        return pa.array(sums(log_steps[np.roll(classes, 1), classes], offsets))
 
     kept = [named(name) for name in keep if name.lower() not in _SCORES]
     rows = docs.select(F.struct(*kept).alias("kept"), text_of(text).alias("text"))
-    schema = "n_tokens long, steps double, common_logs long, rare array<long>"
-    partial = map_column(rows, F.col("text"), score_in_task, schema, ["kept"])
+    schema = "n_tokens long, common_logs long, classes binary, rare array<long>"
+    partial = map_column(rows, F.col("text"), look_up, schema, ["kept"])
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    rare_log = F.rint(F.log10(F.col("n") + 1) * _LOG_SCALE).cast("long")
+    placed = F.col("gap").cast("long") * MAX_CLASSES + F.col("word_class")
     known_rare = (
-        partial.select("row", F.explode("rare").alias("word"))
+        partial.select("row", F.posexplode("rare").alias("gap", "word"))
         .join(model.vocabulary, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(rare_log).alias("rare_logs"))
+        .agg(F.collect_list(placed).alias("rare_classes"), F.sum(word_log).alias("rare_logs"))
     )
     n_tokens = F.col("n_tokens")
     logs = (F.col("common_logs") + F.zeroifnull("rare_logs")) / _LOG_SCALE
     unigram_size = float(np.log10(model.n_tokens + model.n_words + 1))
-    totals = partial.withColumn("n_common", n_tokens - F.size("rare")).drop("rare")
-    return totals.join(known_rare, "row", "left").select(
-        "kept.*",
-        n_tokens,
-        (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        (logs - n_tokens * unigram_size).alias("base_score"),
-        (logs + F.col("steps")).alias("score"),
-        F.pow(10.0, -(logs + F.col("steps")) / n_tokens).alias("perplexity"),
-    )
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the tokens' hashes, their endings, and where each text's tokens begin.
-
-    Every text closes with an end mark. Rolled by one, the tokens therefore give each its context,
-    with an end mark before the first word of every text.
-    """
-    words = split_words(texts, lower=True)
-    lengths = np.minimum(words.ends - words.starts, _ENDING_BYTES)
-    endings = scramble(words.blocks(words.ends - lengths, lengths)) % np.uint64(_ENDINGS - 1)
     return (
-        np.insert(words.hashes().view(np.int64), words.offsets[1:], _END_WORD),
-        np.insert(endings.astype(np.int32) + 1, words.offsets[1:], _END_UNIT),
-        words.offsets + np.arange(len(words.offsets)),
+        partial.withColumn("n_common", n_tokens - F.size("rare"))
+        .join(known_rare, "row", "left")
+        .withColumn("score", logs + summed_steps("classes", "rare_classes"))
+        .select(
+            "kept.*",
+            n_tokens,
+            (F.col("n_common") + F.zeroifnull(F.array_size("rare_classes"))).alias("n_known"),
+            F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+            (logs - n_tokens * unigram_size).alias("base_score"),
+            "score",
+            F.pow(10.0, -F.col("score") / n_tokens).alias("perplexity"),
+        )
     )
 
 
-def _units(words: np.ndarray, endings: np.ndarray, frequent: pd.Index) -> np.ndarray:
-    found = frequent.get_indexer(words)
-    return np.where(found < 0, endings, _ENDINGS + found)
-
-
-def _count_words(batches):
-    for chunk in chunks(batches, _COUNTING_BYTES):
-        words, endings, _ = _tokens(chunk["text"])
-        codes, found = pd.factorize(words)
-        ending_of = np.empty(len(found), np.int32)
-        ending_of[codes] = endings
-        yield pa.record_batch({"word": found, "ending": ending_of, "n": np.bincount(codes)})
-
-
-def _count_bigrams(texts: DataFrame, frequent: pd.Index) -> np.ndarray:
-    n_units = _ENDINGS + len(frequent)
-
-    def count(batches):
-        counts = np.zeros(n_units**2, np.int64)
-        for chunk in chunks(batches):
-            words, endings, _ = _tokens(chunk["text"])
-            units = _units(words, endings, frequent)
-            np.add.at(counts, np.roll(units, 1) * n_units + units, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts[cells]})
-
-    cells = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    cells = cells.toArrow()
-    bigrams = np.zeros((n_units, n_units), np.int64)
-    bigrams.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return bigrams
-
-
 def _smoothed(transitions: np.ndarray) -> np.ndarray:
     """Blend each class's successors with the overall shares, the more the more varied they are."""
-    shares = (transitions.sum(axis=0) + 1) / (transitions.sum() + len(transitions))
+    shares = (transitions.sum(axis=0) + 1) / (transitions.sum() + transitions.shape[1])
     variety = np.maximum(np.count_nonzero(transitions, axis=1, keepdims=True), 1)
     return (transitions + variety * shares) / (transitions.sum(axis=1, keepdims=True) + variety)
-
-
-def _common_words(vocabulary: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray]:
-    """Return at most ``limit`` of the most frequent words, and their scaled log10(n + 1).
-
-    A last logarithm of 0 serves the words that are not found.
-    """
-    level = F.floor(8 * F.log2("n"))
-    levels = vocabulary.groupBy(level.alias("level")).count().toArrow().sort_by("level")
-    too_many = np.cumsum(levels["count"].to_numpy()[::-1])[::-1] > limit
-    cut = int(levels["level"].to_numpy()[too_many].max(initial=-1))
-    common = vocabulary.where(level > cut).select("word", "n").toArrow()
-    logs = np.rint(np.log10(common["n"].to_numpy() + 1) * _LOG_SCALE).astype(np.int64)
-    return pd.Index(common["word"].to_numpy()), np.append(logs, 0)

@@ -1,66 +1,139 @@
-"""Exchange clustering of a table of bigram counts (Martin, Liermann and Ney, 1998)."""
+"""The arithmetic of exchange clustering (Martin, Liermann and Ney, 1998), for many words at once.
+
+Tokens are numbers of words, and the first token follows the last. A word's *context* counts its
+neighbours in sparse cells: one per class after it, then one per class before it, and a last one
+for the times that it follows itself.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-# A move must gain this share of the unit's count, so that rounding errors move nothing.
+# A move must gain this share of the word's count, so that rounding errors move nothing.
 _LEAST_GAIN = 1e-6
+_TABULATED = 64
+
+
+def class_bigrams(tokens: np.ndarray, class_of: np.ndarray, n_classes: int) -> np.ndarray:
+    """Count how often each class follows each class."""
+    classes = class_of[tokens].astype(np.intp)
+    counts = np.bincount(classes * n_classes + np.roll(classes, -1), minlength=n_classes**2)
+    return counts.reshape(n_classes, n_classes)
+
+
+def likelihood(between: np.ndarray) -> float:
+    """Return the part of the log-likelihood that depends on the classes, given their bigrams."""
+    return _growth(0, between).sum() - 2 * _growth(0, between.sum(axis=1)).sum()
+
+
+class Contexts(NamedTuple):
+    """The filled ``cells`` of some words with their ``counts``, and where each word's begin."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, class_of: np.ndarray, n_classes: int) -> "Contexts":
+        """Count the neighbours of every word."""
+        width = 2 * n_classes + 1
+        firsts = tokens.astype(np.promote_types(np.min_scalar_type(len(class_of) * width), "u4"))
+        firsts *= width
+        seconds, classes = np.roll(firsts, -1), class_of[tokens]
+        is_loop = firsts == seconds
+        after = firsts + np.where(is_loop, width - 1, np.roll(classes, -1))
+        before = (seconds + classes + n_classes)[~is_loop]
+        keys, counts = np.unique(np.concatenate([after, before]), return_counts=True)
+        starts = width * np.arange(len(class_of) + 1, dtype=keys.dtype)
+        return cls(keys % width, counts, np.searchsorted(keys, starts))
+
+
+class Moves:
+    """Rates moves between classes, given the class bigrams with every word in its home class."""
+
+    def __init__(self, between: np.ndarray):
+        self._n_classes = n_classes = len(between)
+        self.width = 2 * n_classes + 1
+        self._bigrams, self._sizes = _Growth(between.ravel()), _Growth(between.sum(axis=1))
+        # The class bigram that each cell of a context adds to, for each class that is joined.
+        numbers = np.arange(n_classes**2).reshape(between.shape)
+        self._targets = np.vstack([numbers.T, numbers, np.diagonal(numbers)])
+
+    def best(self, contexts: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each word's best class, and what the log-likelihood gains if it alone moves there.
+
+        ``contexts`` has a row of ``width`` cells per word. On a tie, a word stays at home.
+        """
+        n_classes, width, grow = self._n_classes, self.width, self._bigrams
+        after, before, loops = contexts[:, :n_classes], contexts[:, n_classes:-1], contexts[:, -1]
+        homes, totals = homes.astype(np.intp), after.sum(axis=1) + loops
+        at_home = np.arange(len(homes)), homes
+
+        # What joining each class gains, cell by cell. Few pairs of cell and count are distinct.
+        filled = np.flatnonzero(contexts > 0)
+        kind_of, kinds = pd.factorize(contexts.ravel()[filled] * width + filled % width)
+        rows = grow(self._targets[kinds % width], kinds[:, None] // width)
+        gains = _summed_rows(rows, kind_of, np.searchsorted(filled, width * at_home[0]))
+        kind_of, kinds = pd.factorize(totals)
+        gains -= (2 * self._sizes(np.arange(n_classes), kinds[:, None]))[kind_of]
+
+        # In a neighbour's class, several cells add to one bigram, and some of them leave another.
+        words, others = np.divmod(np.flatnonzero(after + before > 0), n_classes)
+        to, of, own = after[words, others], before[words, others], loops[words]
+        inner = others * n_classes + others
+        outward, inward = homes[words] * n_classes + others, others * n_classes + homes[words]
+        gains[words, others] += (
+            grow.jointly(inner, to, of)
+            + grow.jointly(inner, to + of, own)
+            + grow.jointly(inward, after[at_home][words], -of)
+            + grow.jointly(outward, before[at_home][words], -to)
+        )
+
+        lost = (grow(outward, -to) + grow(inward, -of)) * (outward != inner)
+        gains[at_home] = (
+            2 * self._sizes(homes, -totals)
+            - np.bincount(words, lost, len(homes))
+            - grow(homes * n_classes + homes, -(after[at_home] + before[at_home] + loops))
+        )
+        best = gains.argmax(axis=1)
+        gained = gains[at_home[0], best] - gains[at_home]
+        moves = gained > _LEAST_GAIN * totals
+        return np.where(moves, best, homes), gained * moves
+
+
+class _Growth:
+    """By how much n * log(n) grows if some counts change. Small changes come from a table."""
+
+    def __init__(self, counts: np.ndarray):
+        self._counts = counts
+        self._table = _growth(counts, np.arange(-_TABULATED, _TABULATED + 1)[:, None]).ravel()
+
+    def __call__(self, which: np.ndarray, change: np.ndarray) -> np.ndarray:
+        which, change = np.broadcast_arrays(which, change)
+        grown = self._table.take((change + _TABULATED) * len(self._counts) + which, mode="clip")
+        large = np.nonzero(np.abs(change) > _TABULATED)
+        grown[large] = _growth(self._counts[which[large]], change[large])
+        return grown
+
+    def jointly(self, which: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Return what two changes of a count add together, beyond what each adds alone."""
+        beyond, both = np.zeros(len(which)), np.flatnonzero((one != 0) & (other != 0))
+        which, one, other = which[both], one[both], other[both]
+        beyond[both] = self(which, one + other) - self(which, one) - self(which, other)
+        return beyond
+
+
+def _summed_rows(rows: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sum each run of chosen rows. Taking runs of one length together beats ``reduceat``."""
+    lengths, summed = np.diff(starts, append=len(chosen)), np.empty((len(starts), rows.shape[1]))
+    for length in np.unique(lengths):
+        runs = np.flatnonzero(lengths == length)
+        summed[runs] = rows[chosen[starts[runs] + np.arange(length)[:, None]]].sum(axis=0)
+    return summed
 
 
-def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, n_classes: int) -> np.ndarray:
-    """Sum the bigrams of units into those of their classes."""
-    members = np.eye(n_classes)[class_of]
-    return members.T @ bigrams @ members
-
-
-def exchange_clustering(bigrams: np.ndarray, n_classes: int, max_sweeps: int = 8) -> np.ndarray:
-    """Assign units to classes so that class bigrams explain the counts as well as they can.
-
-    A sweep moves each unit in turn, the most frequent first, to the class where the likelihood is
-    highest. It stays where it is on a tie.
-    """
-    totals = bigrams.sum(axis=0) + bigrams.sum(axis=1)
-    order = np.argsort(-totals, kind="stable")
-    class_of = np.empty(len(order), np.intp)
-    class_of[order] = np.minimum(np.arange(len(order)), n_classes - 1)
-    between = class_bigrams(bigrams, class_of, n_classes)
-    for _ in range(max_sweeps):
-        before = class_of.copy()
-        for unit in order[: np.count_nonzero(totals)]:
-            home, loops = class_of[unit], bigrams[unit, unit]
-            outgoing = np.bincount(class_of, bigrams[unit], n_classes)
-            incoming = np.bincount(class_of, bigrams[:, unit], n_classes)
-            outgoing[home] -= loops
-            incoming[home] -= loops
-            _add_unit(between, home, -outgoing, -incoming, -loops)
-            gains = _gains(between, outgoing, incoming, loops)
-            if gains.max() > gains[home] + _LEAST_GAIN * totals[unit]:
-                class_of[unit] = gains.argmax()
-            _add_unit(between, class_of[unit], outgoing, incoming, loops)
-        if (class_of == before).all():
-            break
-    return class_of
-
-
-def _add_unit(between: np.ndarray, home: int, outgoing, incoming, loops) -> None:
-    between[home] += outgoing
-    between[:, home] += incoming
-    between[home, home] += loops
-
-
-def _gains(between: np.ndarray, outgoing: np.ndarray, incoming: np.ndarray, loops) -> np.ndarray:
-    """Return what the log-likelihood gains if a unit that is in no class joins each class."""
-    within, to, of = np.diagonal(between), outgoing > 0, incoming > 0
-    return (
-        _growth(between[:, to], outgoing[to]).sum(axis=1)
-        + _growth(between[of], incoming[of, None]).sum(axis=0)
-        - _growth(within, outgoing)
-        - _growth(within, incoming)
-        + _growth(within, outgoing + incoming + loops)
-        - _growth(between.sum(axis=1), outgoing.sum() + loops)
-        - _growth(between.sum(axis=0), incoming.sum() + loops)
-    )
-
-
-def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-    grown = counts + added
-    return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))
+def _growth(counts: np.ndarray | int, added: np.ndarray) -> np.ndarray:
+    """Return by how much n * log(n) grows, precisely even where few are added to very many."""
+    old, new = np.maximum(counts, 1), np.maximum(counts + added, 1)
+    return added * np.log(new) + counts * np.log1p((new - old) / old)

@@ -2,15 +2,18 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from caretally.llm import class_lm, queries
-from caretally.llm.exchange import class_bigrams, exchange_clustering
+from caretally.llm import class_lm, queries, word_classes
+from caretally.llm.arrays import owners_of
+from caretally.llm.exchange import Contexts, Moves, class_bigrams
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_ROWS, documents, words_of
+from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 
 PARTS_OF_SPEECH = ("a the one".split(), "cat dog hen fox".split(), "runs sits eats".split())
 
@@ -31,17 +34,71 @@ def assert_unigram_figures(scored, training_texts) -> None:
     assert row.train_tokens == counts.total()
 
 
-def test_no_single_move_improves_the_clustering():
-    def likelihood(classes: np.ndarray) -> float:
-        between = class_bigrams(bigrams, classes, 4)
-        chance = np.outer(between.sum(axis=1), between.sum(axis=0))[between > 0]
-        return between[between > 0] @ np.log(between[between > 0] / chance)
+def tokens_in(texts) -> list[bytes | None]:
+    return [token for text in texts for token in [*words_of(text), None]]
 
-    bigrams = np.random.default_rng(0).poisson(0.8, (20, 20)) ** 3
-    classes = exchange_clustering(bigrams, 4, max_sweeps=50)
-    for unit, other in np.ndindex(20, 4):
-        moved = np.where(np.arange(20) == unit, other, classes)
-        assert likelihood(moved) <= likelihood(classes) + 0.001
+
+def classes_in(model: class_lm.ClassModel, texts) -> dict[bytes | None, int]:
+    stored = dict(rows_of(model.vocabulary, "word", "word_class"))
+    hashes = word_classes.tokens_of(pa.array(texts))[0].tolist()
+    return {token: stored[own] for token, own in zip(tokens_in(texts), hashes)}
+
+
+def likelihood(tokens: list, class_of: dict) -> float:
+    classes = [class_of[token] for token in tokens]
+    sizes, steps = Counter(classes), Counter(pairwise(classes + classes[:1]))
+    return sum(n * math.log(n / sizes[one] / sizes[other]) for (one, other), n in steps.items())
+
+
+@pytest.mark.parametrize("n_tokens", [5, 200, 20_000])
+def test_the_best_move_of_every_word_gains_what_recounting_shows(n_tokens):
+    chance = np.random.default_rng(n_tokens)
+    words, tokens = np.unique(chance.geometric(0.5, n_tokens), return_inverse=True)
+    classes = chance.integers(0, 4, len(words), word_classes.CLASS)
+    moves, sparse = Moves(class_bigrams(tokens, classes, 4)), Contexts.of(tokens, classes, 4)
+    contexts = np.zeros((len(words), moves.width), np.int64)
+    contexts[owners_of(sparse.offsets), sparse.cells] = sparse.counts
+    class_of, tokens = dict(enumerate(classes.tolist())), tokens.tolist()
+    for word, (best, gain) in enumerate(zip(*moves.best(contexts, classes))):
+        moved = [likelihood(tokens, class_of | {word: other}) for other in range(4)]
+        assert [moved[best], moved[class_of[word]] + gain] == pytest.approx([max(moved)] * 2)
+
+
+def test_no_single_move_improves_the_clustering_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(word_classes, "BLOCK_BYTES", 1_000)
+    texts = [*sentences(100, 2), "a duckling runs the cat sits", "a dog tickling the hen eats"]
+    model = class_lm.train_class_model(documents(spark, texts), n_classes=4, tolerance=0)
+    tokens, class_of = tokens_in(texts), classes_in(model, texts)
+    moved = [likelihood(tokens, class_of | {word: n}) for word in class_of for n in range(4)]
+    assert max(moved) <= likelihood(tokens, class_of) + 0.001
+    # Two words that occur once each, and end alike, go where their neighbours put them.
+    assert class_of[b"cat"] == class_of[b"duckling"] != class_of[b"tickling"] == class_of[b"runs"]
+
+
+def test_scores_follow_from_the_classes_and_the_counts(spark):
+    training, others = [prose(40, n) for n in range(30)], ["", "zz yy ka zz", prose(60, 99)]
+    model = class_lm.train_class_model(documents(spark, training), n_classes=5, tolerance=0.1)
+    tokens, class_of = tokens_in(training), classes_in(model, training)
+    counts, classes = Counter(tokens), [class_of[token] for token in tokens]
+    sizes, steps = Counter(classes), Counter(pairwise(classes + classes[:1]))
+
+    def chance(previous: int | None, own: int) -> float:
+        variety = sum(steps[previous, other] > 0 for other in range(5)) or 1
+        share = (sizes[own] + 1) / (len(tokens) + 5)
+        transition = (steps[previous, own] + variety * share) / (sizes[previous] + variety)
+        return transition / (sizes[own] + list(class_of.values()).count(own) + 1)
+
+    def score(text: str) -> float:
+        total = 0
+        for previous, token in pairwise([None, *tokens_in([text])]):
+            possible = [class_of[token]] if token in class_of else range(5)
+            per_count = sum(chance(class_of.get(previous), own) for own in possible)
+            total += math.log10((counts[token] + 1) * per_count)
+        return total
+
+    scored = class_lm.score_texts(documents(spark, training + others), model, broadcast_words=20)
+    found = [own for _, own in rows_of(scored, "doc_id", "score")]
+    assert found == pytest.approx([score(text) for text in training + others])
 
 
 def test_classes_capture_word_order(spark):
@@ -57,17 +114,21 @@ def test_classes_capture_word_order(spark):
 
 def test_the_probabilities_of_the_next_token_add_up_to_one(spark):
     texts = sentences(40, 1)
-    model = class_lm.train_class_model(documents(spark, texts), n_classes=1, n_frequent=4)
+    model = class_lm.train_class_model(documents(spark, texts), n_classes=1)
     words = [word for part in PARTS_OF_SPEECH for word in part]
     scored = class_lm.score_texts(documents(spark, ["", "unseen", *words]), model)
     end, *word_then_end = [10**score for _, score in rows_of(scored, "doc_id", "score")]
     assert end + sum(word_then_end) / end == pytest.approx(1)
 
 
+@pytest.fixture(scope="module")
+def odd_model(odd_docs):
+    return class_lm.train_class_model(odd_docs.where("source = 'web'"))
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 50, 10**6])
-def test_odd_rows_however_many_words_are_broadcast(odd_docs, broadcast_words):
-    model = class_lm.train_class_model(odd_docs.where("source = 'web'"))
-    scored = class_lm.score_texts(odd_docs, model, "text", odd_docs.columns, broadcast_words)
+def test_odd_rows_however_many_words_are_broadcast(odd_docs, odd_model, broadcast_words):
+    scored = class_lm.score_texts(odd_docs, odd_model, "text", odd_docs.columns, broadcast_words)
     assert scored.count() == len(ODD_ROWS) and len(set(scored.columns)) == len(scored.columns)
     assert_unigram_figures(scored, [row[1] for row in ODD_ROWS if row[3] == "web"])
 
