@@ -22,25 +22,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     its own links connect after their node with the lowest lot. A node that lies in several pieces
     links their names, and that smaller graph is the next step's. The result is a ``lookup_side``.
     """
-    steps, links = [], materialize(_one_part_per_core(links.select("node", "other")))
+    steps, n_parts, links = [], 0, materialize(links.select("node", "other"))
     while n_links := links.count():
+        n_parts = max(n_parts, n_links // LINKS_PER_TASK)
         pieces = _pieces(links, n_links, seed=len(steps)).groupBy("node")
         names = F.collect_set("piece").alias("names")
-        steps.append(lookup_side(pieces.agg(F.min("piece").alias("component"), names)))
+        steps.append(lookup_side(pieces.agg(F.min("piece").alias("component"), names), n_parts))
         links = steps[-1].select("component", F.explode("names")).toDF("node", "other")
         links = links.where(F.col("node") != F.col("other"))
     components = steps.pop().drop("names") if steps else links.limit(0).toDF("node", "component")
     for step in reversed(steps):
-        components = lookup_side(relabel(step.drop("names"), components, "component"))
+        components = lookup_side(relabel(step.drop("names"), components, "component"), n_parts)
     return components
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Store the side of a join that has few rows per key.
+def in_parts(rows: DataFrame, n_parts: int) -> DataFrame:
+    """Use as many tasks as the measured size of some rows calls for, and at least one per core.
+
+    Rows of a few numbers need far fewer tasks than the texts that the shuffle is sized for.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, n_parts))
+
+
+def lookup_side(rows: DataFrame, n_parts: int) -> DataFrame:
+    """Store, ``in_parts``, the side of a join that has few rows per key.
 
     It is broadcast if it measures small. If not, being stored lets Spark split the join at a hub.
     """
-    return broadcast_if_small(_one_part_per_core(rows), LOOKUP_BYTES)
+    return broadcast_if_small(in_parts(rows, n_parts), LOOKUP_BYTES)
 
 
 def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
@@ -50,6 +59,17 @@ def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
 
 
+def merge_roots(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Given each node's least connected node, return those after adding two rows of linked ones."""
+    pairs = roots[pairs]
+    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots != (higher := roots[roots])).any():
+            roots = higher
+        pairs = roots[pairs]
+    return roots
+
+
 def _pieces(links: DataFrame, n_links: int, seed: int) -> DataFrame:
     """Return ``(node, piece)`` for every task in which a node has links."""
     limit = 2 * LINKS_PER_TASK
@@ -73,15 +93,5 @@ def _contracted(links: pa.Table, seed: int) -> pa.RecordBatch:
     ends = np.concatenate([column.to_numpy() for column in links.columns])
     lots = scramble(ends.view(np.uint64) + np.uint64(seed))
     _, first, numbers = np.unique(lots, return_index=True, return_inverse=True)
-    roots, pairs = np.arange(len(first)), numbers.reshape(2, -1)
-    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
-        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
-        while (roots != (higher := roots[roots])).any():
-            roots = higher
-        pairs = roots[pairs]
+    roots = merge_roots(np.arange(len(first)), numbers.reshape(2, -1))
     return pa.record_batch({"node": ends[first], "piece": ends[first][roots]})
-
-
-def _one_part_per_core(rows: DataFrame) -> DataFrame:
-    """Rows of a few numbers need far fewer tasks than the texts that the shuffle is sized for."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -2,40 +2,54 @@
 
 1. Equal texts become one *node*. A node with too many shingles that no other has can link to
    nothing, and is set aside. That is most of a corpus.
-2. Each node is compared with a few typical ones, and those links connect *clusters*. Clusters are
-   cut into *groups* of bounded size. This only saves work: no link depends on it.
-3. The matrix says which groups hold which shingles. By row it is each group's union, and by column
-   it leads a node from its rarest shingles to the few groups that could hold a partner.
-4. A node's overlap with such a union bounds its overlap with every member. Only the groups whose
-   bound is high enough are opened, and their members compared exactly.
-
-No list of candidate pairs is ever made within a passage or a family of copies, however common.
-Texts are told apart by hashes of 64 bits, and shingles by hashes of at least 58.
+2. The others are dealt into *blocks* of bounded size by their first min-hash. A task sorts a
+   block's sets into groups of similar ones, and keeps each group's union in a ``TokenGroupMatrix``.
+3. Every block is probed by its own members, and by a few typical nodes from elsewhere. The links
+   found connect *clusters*, which span a family of copies however many blocks it fills.
+4. A node then visits each other block in which its rarest shingles occur outside its cluster.
+
+All links come through the matrix, and no step shuffles a row per candidate pair: a node travels
+once to a whole block, and a task returns only what the links connect. Texts are told apart by
+hashes of 64 bits, and shingles by hashes of at least 58.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.llm.arrays import GOLDEN, distinct, from_lists, scramble, select, to_lists
+from caretally.functions.numbers import whole_quotient
+from caretally.llm.arrays import distinct, from_lists, scramble, select, to_lists
 from caretally.llm.batches import map_column, named, text_of
-from caretally.llm.components import LOOKUP_BYTES, connected_components, lookup_side, relabel
+from caretally.llm.components import (
+    LINKS_PER_TASK,
+    LOOKUP_BYTES,
+    connected_components,
+    in_parts,
+    lookup_side,
+    merge_roots,
+    relabel,
+)
+from caretally.llm.staging import freeing_shuffle_files
+from caretally.llm.token_groups import TokenGroupMatrix, min_hashes
 from caretally.llm.words import SHINGLE_WORDS, shingles
 from caretally.operators.scaling import broadcast_if_small, materialize
 
-# A node is compared with one typical node for each of so many pairs of its min-hashes.
+# A block's sets weigh about this much together. A set weighs its tokens and a fixed amount more.
+BLOCK_WEIGHT = 1 << 20
+_SET_WEIGHT = 256
+# A block meets one typical node for each of so many pairs of its members' min-hashes.
 _BANDS = 8
-# A group's members have about this many shingles together.
-_GROUP_TOKENS = 4_096
 
 _TOKENS = "tokens array<long>"
-_CELL = ["token", "cluster"]
+_CONNECTIONS = "node long, other long"
+_LINKS = f"{_CONNECTIONS}, size long, other_size long, overlap long"
 
 
 @dataclass(frozen=True)
@@ -49,28 +63,45 @@ class Similarity:
     width: int = SHINGLE_WORDS
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1:
-            raise ValueError("The threshold must be above 0 and at most 1.")
+        if not 0.0001 <= self.threshold <= 1:
+            raise ValueError("The threshold must be from 0.0001 to 1.")
+
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10_000)
 
     def is_reached(self, overlap: Column | str, size: Column | str, other: Column | str) -> Column:
         """Tell, in whole numbers, whether this overlap links two sets of these sizes."""
         given = overlap, size, other
         overlap, size, other = (F.col(part) if isinstance(part, str) else part for part in given)
-        above, below = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+        above, below = self.ratio.as_integer_ratio()
         return overlap.cast("long") * (above + below) >= (size + other).cast("long") * above
 
     def is_in_reach(self, overlap: Column | str, size: Column | str) -> Column:
         """Tell whether this overlap could link a set of this size to any other."""
         return self.is_reached(overlap, size, overlap)
 
+    def room(self, overlap: Column, size: Column) -> Column:
+        """Return the size of the largest set that this overlap links to one of this size."""
+        above, below = self.ratio.as_integer_ratio()
+        return whole_quotient(overlap.cast("long") * (above + below), above) - size
+
+
+class _Blocks(NamedTuple):
+    """The sets, each with its ``weight`` and its ``block``, and about how many blocks they fill."""
+
+    members: DataFrame
+    n_blocks: int
+
 
 def jaccard_components(
     docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
     """Return each row's key, its ``n_shingles``, and the least key that its links lead to.
 
-    That key is the ``component_id``. Members of one cluster are known to be connected and are never
-    compared, so the work does not grow with the square of a family of near copies.
+    That key is the ``component_id``. Members of one cluster are known to be connected, and meet
+    only within a block, so the work does not grow with the square of a family of near copies.
 
     A row without shingles is a component of its own. A row with a null key takes part, but names
     no component. Repeated rows each get their result, an empty table gives an empty one, and other
@@ -94,10 +125,12 @@ def jaccard_links(
     and ``text_id``. Odd rows are treated as in ``jaccard_components``. Mind that n near copies
     have about n * n / 2 links; deduplication needs only the components.
     """
-    with _freeing_shuffle_files(docs.sparkSession):
+    with freeing_shuffle_files(docs.sparkSession):
         rows, sets = _sets(_texts(docs, text, key), similarity)
-        clusters = _clusters(sets, similarity)
-    links = _matrix_join(sets, clusters, similarity, within_clusters=True)
+        blocks = _blocks(sets)
+        apart = blocks.members.withColumns(dict.fromkeys(("cluster", "rank"), F.col("block")))
+        visits = _meetings(blocks._replace(members=apart), similarity)
+    links = _probe(blocks, visits, similarity, _listed, _LINKS, by_members=True)
     ids = materialize(rows.groupBy("node").agg(F.min("key").alias("text_id")))
     pairs = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
     pairs = pairs.select(
@@ -137,11 +170,12 @@ def _texts(docs: DataFrame, text: str, key: str) -> DataFrame:
 
 def _with_firsts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Return ``(key, node, size)`` per row, with the key and node of its component's ``first``."""
-    with _freeing_shuffle_files(texts.sparkSession):
+    with freeing_shuffle_files(texts.sparkSession):
         rows, sets = _sets(texts, similarity)
-        clusters = _clusters(sets, similarity)
-    bridges = _matrix_join(sets, clusters, similarity, within_clusters=False)
-    merged = connected_components(bridges.select("home", "cluster").toDF("node", "other"))
+        blocks = _blocks(sets)
+        clusters = _connect(blocks, _introductions(blocks), similarity, by_members=True)
+        blocks = _ranked(blocks, clusters)
+        merged = _connect(blocks, _meetings(blocks, similarity), similarity, by_members=False)
     rows = relabel(rows.withColumn("component", F.col("node")), clusters, "component")
     rows = materialize(relabel(rows, merged, "component"))
 
@@ -151,23 +185,12 @@ def _with_firsts(texts: DataFrame, similarity: Similarity) -> DataFrame:
         rows.where("size > 0")
         .groupBy("component")
         .agg(first.alias("first"), F.count("*").alias("n_rows"))
-        .where("n_rows > 1")
+        .where("n_rows > 1"),
+        rows.count() // LINKS_PER_TASK,
     )
     return rows.join(firsts, "component", "left").withColumn("first", F.coalesce("first", own))
 
 
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each step's shuffle files at its end. A stored result never needs them."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Return ``(key, node, size)`` for every row, and the sets of the nodes that might link.
 
@@ -194,7 +217,7 @@ def _sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
         .agg(F.collect_list("ranked").alias("tokens"), F.expr("sum(count) / size AS typicality"))
         .where(similarity.is_in_reach(F.size("tokens"), "size"))
     )
-    schema = f"{_TOKENS}, bands array<long>"
+    schema = f"{_TOKENS}, family long, bands array<long>"
     return rows, materialize(map_column(shared, F.col("tokens"), _banded, schema, shared.columns))
 
 
@@ -230,107 +253,147 @@ def _screened(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
     return rows.drop("tokens"), broadcast_if_small(hopeful.select("node"), LOOKUP_BYTES)
 
 
-def _banded(sets: pa.Array) -> list[pa.Array]:
-    """Sort each set, and hash pairs of its min-hashes into bands."""
+def _banded(sets: pa.Array) -> list:
+    """Sort each set, name its family after its first min-hash, and hash pairs of them to bands."""
     tokens, offsets, _ = distinct(*from_lists(sets))
-    multipliers = scramble(np.arange(1, 2 * _BANDS + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
-    minima = [np.minimum.reduceat(tokens.view(np.uint64) * m, offsets[:-1]) for m in multipliers]
-    bands = scramble(np.column_stack(minima[:_BANDS])) + np.column_stack(minima[_BANDS:])
-    band_offsets = _BANDS * np.arange(len(offsets))
-    return [to_lists(tokens, offsets), to_lists(bands.ravel().view(np.int64), band_offsets)]
+    firsts, seconds = np.hsplit(min_hashes(tokens, offsets, 2 * _BANDS), 2)
+    bands = (scramble(firsts) + seconds).ravel().view(np.int64)
+    family = scramble(firsts[:, 0]).view(np.int64)
+    return [to_lists(tokens, offsets), family, to_lists(bands, _BANDS * np.arange(len(offsets)))]
 
 
-def _clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Connect each node with the most typical node of each of its bands, where the two link.
-
-    That is the node whose shingles are most common, such as the original of many edited copies.
-    """
-    banded = sets.select("node", "typicality", F.explode("bands").alias("band"))
-    leader = F.max(F.struct("typicality", "node"))["node"].alias("other")
-    leaders = banded.groupBy("band").agg(leader, F.count("*").alias("n")).where("n > 1").drop("n")
-    offers = (
-        banded.join(lookup_side(leaders), "band")
-        .where(F.col("node") != F.col("other"))
-        .groupBy("node")
-        .agg(F.explode(F.collect_set("other")).alias("other"))
-    )
-    own = sets.select("node", "size", "tokens")
-    pairs = offers.join(own, "node").join(own.toDF("other", "other_size", "other_tokens"), "other")
-    is_link = similarity.is_reached(_overlap(F.col("other_tokens")), "size", "other_size")
-    return connected_components(pairs.where(is_link))
+def _blocks(sets: DataFrame) -> _Blocks:
+    """Let small families share blocks, and deal a large one over blocks of its own."""
+    sets = sets.withColumns({"weight": F.size("tokens") + _SET_WEIGHT, "cluster": F.col("node")})
+    families = sets.groupBy("family").agg((F.sum("weight") / BLOCK_WEIGHT).alias("fills"))
+    fills, is_large = F.col("fills"), F.col("fills") > 0.5
+    totals = families.agg(F.sum(fills), F.sum(F.when(~is_large, fills))).first()
+    n_blocks, n_shared = (1 + int(total or 0) for total in totals)
+    own = F.when(is_large, F.xxhash64("family", F.pmod("node", F.ceil(fills))))
+    members = sets.join(lookup_side(families.where(is_large), n_blocks), "family", "left")
+    block = F.coalesce(own, F.pmod("family", F.lit(n_shared)))
+    return _Blocks(members.withColumn("block", block), n_blocks)
 
 
-def _matrix_join(
-    sets: DataFrame, clusters: DataFrame, similarity: Similarity, within_clusters: bool
-) -> DataFrame:
-    """Find the links between clusters, and those within them if asked, each from its larger set.
+def _introductions(blocks: _Blocks) -> DataFrame:
+    """Send the most typical node of each band to the other blocks in which that band occurs.
 
-    A row has that ``node`` and its ``home`` cluster, and the ``other`` node and its ``cluster``.
+    That is the node whose shingles are most common, such as the original of many edited copies.
+    This only saves work: no link depends on it.
     """
-    members = _grouped(sets, clusters)
-    met = lookup_side(_meetings(members, similarity, within_clusters))
-    member = F.struct(F.col("size").alias("other_size"), F.col("node").alias("other"), "tokens")
-    groups = materialize(
-        members.join(met, ["cluster", "part"], "semi")
-        .groupBy("cluster", "part")
-        .agg(F.collect_list(member).alias("members"), F.min("size").alias("least"))
-        .withColumn("union", F.array_distinct(F.flatten("members.tokens")))
-    )
-
-    def compared(member: Column) -> Column:
-        is_smaller = F.struct(member["other_size"], member["other"]) < F.struct("size", "node")
-        overlap = F.when(is_smaller, _overlap(member["tokens"]))
-        return member.withField("overlap", overlap).dropFields("tokens")
-
-    def is_link(member: Column) -> Column:
-        return similarity.is_reached(member["overlap"], "size", member["other_size"])
-
-    return (
-        sets.select("node", "size", "tokens")
-        .join(met, "node")
-        .join(groups, ["cluster", "part"])
-        .where(similarity.is_reached(_overlap(F.col("union")), "size", "least"))
-        .select("*", F.inline(F.filter(F.transform("members", compared), is_link)))
-        .select("node", "size", "home", "other", "other_size", "cluster", "overlap")
-    )
+    best = F.max(F.struct("typicality", "node", "weight", "block")).alias("best")
+    local = blocks.members.withColumn("band", F.explode("bands")).groupBy("band", "block").agg(best)
+    led = local.withColumn("leader", F.max("best").over(Window.partitionBy("band")))
+    visits = led.where("leader.block != block").select("leader.node", "leader.weight", "block")
+    return lookup_side(visits.distinct(), blocks.n_blocks)
 
 
-def _grouped(sets: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Give each set its group: its ``cluster``, and its ``part`` of that."""
-    clustered = relabel(sets.withColumn("cluster", F.col("node")), clusters, "cluster")
-    n_parts = F.ceil(F.sum(F.size("tokens")) / _GROUP_TOKENS).alias("n_parts")
-    large = lookup_side(clustered.groupBy("cluster").agg(n_parts).where("n_parts > 1"))
-    part = F.pmod("node", F.coalesce("n_parts", F.lit(1)))
-    return clustered.join(large, "cluster", "left").withColumn("part", part)
+def _ranked(blocks: _Blocks, clusters: DataFrame) -> _Blocks:
+    """Give each set its ``cluster``, and a ``rank`` by which small clusters visit large ones."""
+    members = relabel(blocks.members, clusters, "cluster")
+    is_spread = (F.min("block") < F.max("block")).alias("is_spread")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("count"), is_spread)
+    spread = lookup_side(sizes.where("is_spread"), blocks.n_blocks)
+    members = members.join(spread, "cluster", "left")
+    # Clusters within one block rank by that block, so that two blocks meet in one direction only.
+    rank = F.struct("count", F.when(F.col("count").isNull(), F.col("block")), "cluster")
+    return blocks._replace(members=members.withColumn("rank", rank))
 
 
-def _meetings(members: DataFrame, similarity: Similarity, within_clusters: bool) -> DataFrame:
-    """Return the ``(node, home, cluster, part)`` of each group that may hold a smaller partner.
+def _meetings(blocks: _Blocks, similarity: Similarity) -> DataFrame:
+    """Send each node to every other block that may hold a partner of a higher rank.
 
     A token's *reach* is the overlap that is still possible if it is the rarest that two sets have
-    in common, so that token must have enough reach in both. Clusters are looked up before their
-    groups, which spares a node the groups of its own.
+    in common. That reach must leave ``room`` for the other's size in both of them.
     """
-    entries = materialize(
+    members, n_blocks = blocks
+    reach = F.col("n") - F.col("pos")
+    entries = (
         members.withColumn("n", F.size("tokens"))
         .select("*", F.posexplode("tokens").alias("pos", "token"))
-        .select("token", "cluster", "part", "node", "size", F.expr("n - pos").alias("reach"))
-        .where(similarity.is_in_reach("reach", "size"))
-    )
-    columns = entries.where(similarity.is_reached("reach", "size", "size"))
-    least = F.min("size").alias("least")
-    fits = (F.col("least") <= F.col("size")) & similarity.is_reached("reach", "size", "least")
-    return (
-        entries.select("token", "node", "size", "reach", F.col("cluster").alias("home"))
-        .join(lookup_side(columns.groupBy(*_CELL).agg(least)), "token")
-        .where(fits & (F.lit(within_clusters) | (F.col("home") != F.col("cluster"))))
-        .drop("least")
-        .join(lookup_side(columns.groupBy(*_CELL, "part").agg(least)), _CELL)
-        .where(fits)
-        .select("node", "home", "cluster", "part")
-        .distinct()
+        .where(similarity.is_in_reach(reach, "size"))
+        .withColumn("room", similarity.room(reach, F.col("size")))
+        .select("token", "node", "weight", "size", "room", "block", "cluster", "rank")
     )
+    is_spread = (F.min("cluster") < F.max("cluster")) & (F.min("block") < F.max("block"))
+    spread = entries.groupBy("token").agg(is_spread.alias("is_spread")).where("is_spread")
+    entries = materialize(entries.join(lookup_side(spread, n_blocks), "token", "semi"))
+
+    def hosts(*by: str) -> DataFrame:
+        bounds = F.max("rank"), F.min("size"), F.max("room")
+        cells = entries.groupBy(*by).agg(*bounds).toDF(*by, "top", "least", "most")
+        return lookup_side(cells, n_blocks)
 
+    # Tokens are looked up before their blocks, which spares a large cluster all of its own.
+    fits = "rank < top AND least <= room AND size <= most"
+    hopeful = entries.join(hosts("token"), "token").where(fits).select(*entries.columns)
+    met = hopeful.withColumnRenamed("block", "home").join(hosts("token", "block"), "token")
+    visits = met.where(fits).where("home != block").select("node", "weight", "block")
+    return broadcast_if_small(visits.distinct(), LOOKUP_BYTES)
 
-def _overlap(others: Column) -> Column:
-    return F.size(F.array_intersect(others, "tokens"))
+
+def _connect(
+    blocks: _Blocks, visits: DataFrame, similarity: Similarity, by_members: bool
+) -> DataFrame:
+    """Return the components into which the links of some visits join the clusters."""
+    found = _probe(blocks, visits, similarity, _contracted, _CONNECTIONS, by_members)
+    return connected_components(found)
+
+
+def _probe(
+    blocks: _Blocks,
+    visits: DataFrame,
+    similarity: Similarity,
+    report: Callable[[TokenGroupMatrix, pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str,
+    by_members: bool,
+) -> DataFrame:
+    """Probe each block's matrix with its visitors, and with its own members if asked.
+
+    A block with many visitors sees them in several shifts, so no task holds more than two blocks.
+    """
+    members, n_blocks = blocks
+    n_shifts = F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("n_shifts")
+    shifts = lookup_side(visits.groupBy("block").agg(n_shifts), n_blocks)
+    n_tasks = n_blocks + (shifts.agg(F.sum("n_shifts")).first()[0] or 0)
+
+    shift, carried = F.col("shift"), ["node", "cluster", F.col("size").cast("long"), "tokens"]
+    guests = members.select(*carried).join(visits, "node").join(shifts, "block")
+    guests = guests.select(*carried, "block", F.pmod("node", "n_shifts"), F.lit(False), F.lit(True))
+    hosts = (
+        members.join(shifts, "block", "left" if by_members else "inner")
+        .fillna(1, "n_shifts")
+        .select(*carried, "block", F.explode(F.expr("sequence(0, n_shifts - 1)")).alias("shift"))
+        .withColumns({"is_member": F.lit(True), "is_query": (shift == 0) & F.lit(by_members)})
+    )
+    threshold = similarity.ratio
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(list(batches))
+        matrix = TokenGroupMatrix(rows.filter(rows["is_member"]), threshold)
+        yield from report(matrix, rows.filter(rows["is_query"]))
+
+    found = hosts.union(guests).groupBy("block", "shift").applyInArrow(run, schema)
+    return in_parts(found, n_tasks)
+
+
+def _contracted(matrix: TokenGroupMatrix, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Report one connection for each cluster that the links join to another."""
+    ends = np.concatenate([queries["cluster"], matrix.members["cluster"]])
+    clusters, numbers = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(clusters))
+    for own, members, _ in matrix.links(queries):
+        roots = merge_roots(roots, numbers[np.stack([own, len(queries) + members])])
+    found = pa.record_batch({"node": clusters, "other": clusters[roots]})
+    yield found.filter(pc.not_equal(*found.columns))
+
+
+def _listed(matrix: TokenGroupMatrix, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Report every link. Two members find each other, and the greater one reports it."""
+    nodes, sizes, is_member = (np.asarray(queries[name]) for name in ("node", "size", "is_member"))
+    others, other_sizes = (np.asarray(matrix.members[name]) for name in ("node", "size"))
+    for own, members, overlaps in matrix.links(queries):
+        ends = {"node": nodes[own], "other": others[members]}
+        figures = {"size": sizes[own], "other_size": other_sizes[members], "overlap": overlaps}
+        is_first = ~is_member[own] | (ends["node"] > ends["other"])
+        yield pa.record_batch(ends | figures).filter(is_first)

@@ -5,9 +5,11 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from caretally.llm import components, jaccard, queries
+from caretally.llm.token_groups import TokenGroupMatrix
 from caretally.operators import scaling
 from tests.comparing import rows_of
 from tests.llm.corpora import LONG_TEXT, documents, edited, prose, shingles_of
@@ -49,6 +51,31 @@ def tangled_texts(seed: int) -> list[str]:
     return chance.sample(sorted(texts), len(texts))
 
 
+def templated_texts(count: int) -> list[str]:
+    """Make each text of 8 out of 30 passages, so that all are similar and hardly any link."""
+    chance, passages = Random(0), [prose(40, seed) for seed in range(30)]
+    return [" ".join(chance.sample(passages, 8)) for _ in range(count)]
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 2_000)
+
+
+@pytest.fixture
+def n_visits(monkeypatch):
+    probe, counts = jaccard._probe, []
+
+    def counting(blocks, visits, *others):
+        counts.append(visits.count())
+        return probe(blocks, visits, *others)
+
+    monkeypatch.setattr(jaccard, "_probe", counting)
+    monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 50_000)
+    return counts
+
+
+@pytest.mark.usefixtures("small_blocks")
 @pytest.mark.parametrize("settings", [(0.75, 5), (0.3, 2), (1, 3)], ids=str)
 def test_components_equal_those_of_all_pairs(spark, settings):
     texts, similarity = tangled_texts(settings[1]), jaccard.Similarity(*settings)
@@ -56,15 +83,17 @@ def test_components_equal_those_of_all_pairs(spark, settings):
     assert rows_of(found) == all_components(texts, similarity)
 
 
-def test_the_matrix_finds_every_link_without_clusters_or_broadcasts(spark, monkeypatch, setting):
-    ungrouped = spark.createDataFrame([], "node long, component long")
-    monkeypatch.setattr(jaccard, "_clusters", lambda *_: ungrouped)
+@pytest.mark.usefixtures("small_blocks")
+def test_every_link_is_found_without_introductions_or_broadcasts(spark, monkeypatch, setting):
+    nobody = spark.createDataFrame([], "node long, weight int, block long")
+    monkeypatch.setattr(jaccard, "_introductions", lambda _: nobody)
     monkeypatch.setattr(scaling, "_FIXED_FIELD_BYTES", scaling.MAX_BROADCAST_BYTES + 1)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     texts = tangled_texts(7)
     assert rows_of(jaccard.jaccard_components(documents(spark, texts))) == all_components(texts)
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_links_equal_all_pairs_and_copies_are_not_expanded(spark):
     texts = tangled_texts(8)
     links, members = jaccard.jaccard_links(documents(spark, [*texts, texts[3], None, None]))
@@ -82,17 +111,27 @@ def test_exactly_three_quarters_link_and_a_long_text_counts_to_its_end(spark):
     assert [component for _, _, component in found] == [0, 0, 2, 3, 4, 5, 6, 6, 8]
 
 
-def test_a_large_family_around_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
-    chance, base, find, n_met = Random(0), prose(150, 0), jaccard._meetings, []
+def test_a_large_family_around_the_threshold_is_not_compared_pair_by_pair(spark, n_visits):
+    chance, base = Random(0), prose(150, 0)
+    texts = [edited(base, chance.randint(0, 12), chance) for _ in range(1_000)]
+    assert rows_of(jaccard.jaccard_components(documents(spark, texts))) == all_components(texts)
+    assert sum(n_visits) < math.comb(len(texts), 2) / 100
 
-    def counting(*arguments):
-        n_met.append((met := find(*arguments)).count())
-        return met
 
-    monkeypatch.setattr(jaccard, "_meetings", counting)
-    texts = [edited(base, chance.randint(0, 12), chance) for _ in range(1_000)]
+def test_templated_texts_travel_to_blocks_and_not_to_each_other(spark, n_visits):
+    texts = templated_texts(600)
+    texts += [" ".join(text.split()[40:]) for text in texts[:50]]
     assert rows_of(jaccard.jaccard_components(documents(spark, texts))) == all_components(texts)
-    assert sum(n_met) < math.comb(len(texts), 2) / 100
+    assert sum(n_visits) < math.comb(len(texts), 2) / 50
+
+
+def test_similar_sets_share_groups_although_they_do_not_link():
+    texts = templated_texts(500)
+    sets = [[hash(shingle) for shingle in shingles_of(text)] for text in texts]
+    members = pa.record_batch({"size": [len(own) for own in sets], "tokens": sets})
+    matrix = TokenGroupMatrix(members, Fraction(3, 4))
+    n_links = sum(len(overlaps) for _, _, overlaps in matrix.links(members))
+    assert not all_links(texts) and n_links == len(texts) > 3 * len(matrix.groups)
 
 
 def test_odd_rows(odd_docs):
