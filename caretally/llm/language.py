@@ -5,24 +5,27 @@ suffix automaton finds in one step per byte. Phrases are weighed by the bits it
 that sample, and the language that needs the fewest wins.
 """
 
-from collections import defaultdict
+import pickle
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.llm.arrays import from_strings, offsets_of, ranges, select, sums
 from caretally.llm.batches import map_column, named, text_of
-from caretally.operators.scaling import materialize, sum_before, top
+from caretally.llm.suffix_automaton import PhraseParser
+from caretally.operators.scaling import materialize, top
 
 UNDETERMINED = "und"
 
 # Texts are parsed in lanes of this many bytes, thousands side by side. Lanes change no result.
 LANE_BYTES = 256
+# The automata go to every task, and those of more text than this would take over a gigabyte.
+MAX_SAMPLE_BYTES = 40 << 20
 
 _LETTER = r"\p{L}"
 _LITERAL_BITS = 8
@@ -32,17 +35,17 @@ _FOLDED = np.array([b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(2
 
 
 class LanguageModel:
-    """One suffix automaton per language, as a table of at most two rows per byte of its sample."""
-
-    def __init__(self, samples: Mapping[str, bytes]):
-        self.languages = sorted(samples)
-        seen = sorted(set(b"".join(samples.values())))
-        # Symbol 0 stands for every byte that no sample has.
-        self._symbol_of = np.zeros(256, np.uint8)
-        self._symbol_of[seen] = np.arange(1, len(seen) + 1)
-        coded = [self._symbol_of[list(samples[name])].tolist() for name in self.languages]
-        self._tables = [_parsing_table(sample, len(seen) + 1) for sample in coded]
-        self._phrase_bits = np.log2([len(sample) + 1 for sample in coded]) + _LITERAL_BITS
+    """One suffix automaton per language."""
+
+    def __init__(self, parsers: Mapping[str, PhraseParser]):
+        self.languages = sorted(parsers)
+        self._parsers = [parsers[name] for name in self.languages]
+        self._phrase_bits = np.log2([own.sample_bytes + 1 for own in self._parsers]) + _LITERAL_BITS
+
+    @classmethod
+    def of(cls, samples: Mapping[str, bytes]) -> "LanguageModel":
+        """Build a model from one sample per language, as ``fold`` gives it."""
+        return cls({name: PhraseParser.of(sample) for name, sample in samples.items()})
 
     def count_phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return how many phrases each text needs in each language, and its length in bytes."""
@@ -50,13 +53,13 @@ class LanguageModel:
         lengths = np.diff(offsets)
         first_lane = offsets_of(-(-lengths // LANE_BYTES))
         lanes = np.zeros((first_lane[-1], LANE_BYTES), np.uint8)
-        lanes.ravel()[ranges(first_lane[:-1] * LANE_BYTES, lengths)] = self._symbol_of[data]
+        lanes.ravel()[ranges(first_lane[:-1] * LANE_BYTES, lengths)] = data
         steps = np.ascontiguousarray(lanes.T)
         # Every byte of padding is unknown, and so a phrase of its own.
         padding = np.diff(first_lane) * LANE_BYTES - lengths
         continues = np.ones(len(lanes) + 1, bool)
         continues[first_lane] = False
-        counts = [sums(_parse(table, steps, continues), first_lane) for table in self._tables]
+        counts = [sums(_parse(parser, steps, continues), first_lane) for parser in self._parsers]
         return np.column_stack(counts) - padding[:, None], lengths
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -68,52 +71,41 @@ class LanguageModel:
         best = bits.argmin(axis=1)
         odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / _BITS_PER_DOUBLING)
         fit = 1 - phrases[np.arange(len(best)), best] / np.maximum(lengths, 1)
-        has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
+        is_prose = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
         names = pa.array([*self.languages, UNDETERMINED])
-        chosen = names.take(np.where(has_letter, best, len(self.languages)))
-        return chosen, has_letter * fit / odds.sum(axis=1)
+        chosen = names.take(np.where(is_prose, best, len(self.languages)))
+        return chosen, is_prose * fit / odds.sum(axis=1)
 
 
 def learn_languages(
     labelled: DataFrame,
     text: str = "text",
     lang: str = "lang",
-    sample_bytes: int = 32_000,
-    sample_texts: int = 2_000,
+    sample_texts: int = 50,
     max_languages: int = 256,
 ) -> LanguageModel:
-    """Build a model from at most ``sample_texts`` texts and ``sample_bytes`` bytes per language.
+    """Build a model from at most ``sample_texts`` whole texts per language, each in its own task.
 
-    Texts are drawn by their hash, so neither copies nor partitioning change the sample. Those that
-    would fill much of it come last. Rows without a label or without a letter teach nothing, and a
-    table of only such rows gives a model without languages. More than ``max_languages`` labels
-    are refused, which bounds the model that is broadcast.
+    Texts are drawn by their hash alone, so neither their length, their copies nor partitioning
+    change the sample. Rows without a label or without a letter teach nothing, and a table of only
+    such rows gives a model without languages. The model is broadcast, so a sample of more than
+    ``max_languages`` labels or ``MAX_SAMPLE_BYTES`` is refused rather than cut.
     """
     texts = (
         labelled.select(named(lang).cast("string").alias("lang"), text_of(text).alias("text"))
         .where(F.col("lang").isNotNull())
-        .withColumn("lot", F.xxhash64("text"))
-    )
-    sizes = texts.where(F.col("text").rlike(_LETTER)).select(
-        "lang", "lot", F.octet_length("text").alias("size")
-    )
-    order = [F.col("size") > sample_bytes // 16, "lot"]
-    earlier = sum_before("size", Window.partitionBy("lang").orderBy("position"))
-    drawn = materialize(
-        top(sizes.distinct(), sample_texts, order, within=["lang"])
-        .withColumn("earlier", earlier)
-        .where(F.col("earlier") < sample_bytes)
+        .withColumns({"lot": F.xxhash64("text"), "size": F.octet_length("text")})
     )
-    if drawn.where(F.col("position") == 1).count() > max_languages:
+    lots = texts.where(has_letter("text")).drop("text").distinct()
+    drawn = materialize(top(lots, sample_texts, ["lot"], within=["lang"]))
+    n_languages, n_bytes = drawn.agg(F.count_if(F.col("position") == 1), F.sum("size")).first()
+    if n_languages > max_languages:
         raise ValueError(f"The column {lang!r} holds more than {max_languages} languages.")
-    sample = texts.join(F.broadcast(drawn), ["lang", "lot"]).select(
-        "lang", "position", F.left("text", sample_bytes - F.col("earlier"))
-    )
-    parts = defaultdict(list)
-    for name, _, part in sorted(sample.distinct().collect()):
-        parts[name].append(part)
-    folded = {name: fold(pa.array([" ".join(own)]))[0] for name, own in parts.items()}
-    return LanguageModel({name: data[:sample_bytes].tobytes() for name, data in folded.items()})
+    if (n_bytes or 0) > MAX_SAMPLE_BYTES:
+        raise ValueError(f"The sample has {n_bytes} bytes. Draw fewer texts per language.")
+    sample = texts.join(F.broadcast(drawn), ["lang", "lot"], "semi").distinct()
+    built = sample.groupBy("lang").applyInArrow(_built_parser, "lang string, parser binary")
+    return LanguageModel({name: PhraseParser(*pickle.loads(own)) for name, own in built.collect()})
 
 
 def identify_languages(
@@ -130,6 +122,11 @@ def identify_languages(
     return map_column(docs, text_of(text), model.predict, "lang_pred string, score double", keep)
 
 
+def has_letter(text: str) -> Column:
+    """Tell whether a column's text has a letter of any script. A null text gives null."""
+    return text_of(text).rlike(_LETTER)
+
+
 def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return texts as flat lower-case bytes, with one space for each run of ASCII non-letters."""
     data, offsets = from_strings(pc.utf8_lower(texts))
@@ -140,62 +137,26 @@ def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return select(data, offsets, is_letter | follows_letter[:-1])
 
 
-def _suffix_automaton(sample: list[int]) -> list[dict[int, int]]:
-    """Return the moves of each state. From state 0, exactly the sample's substrings can be read."""
-    moves, link, depth, last = [{}], [-1], [0], 0
-    for symbol in sample:
-        state, last = last, len(moves)
-        moves.append({})
-        link.append(0)
-        depth.append(depth[state] + 1)
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = last
-            state = link[state]
-        if state < 0:
-            continue
-        link[last] = target = moves[state][symbol]
-        if depth[target] > depth[state] + 1:
-            twin = len(moves)
-            moves.append(dict(moves[target]))
-            link.append(link[target])
-            depth.append(depth[state] + 1)
-            link[last] = link[target] = twin
-            while state >= 0 and moves[state][symbol] == target:
-                moves[state][symbol] = twin
-                state = link[state]
-    return moves
-
-
-def _parsing_table(sample: list[int], n_symbols: int) -> np.ndarray:
-    """Tabulate the automaton so that a symbol which ends a match begins the next phrase.
-
-    Row ``s`` below ``n_symbols`` means that a phrase has just begun with symbol ``s``. The
-    automaton's own states follow.
-    """
-    moves = _suffix_automaton(sample)
-    rows = [moves[moves[0][s]] if s in moves[0] else {} for s in range(n_symbols)] + moves
-    table = np.tile(np.arange(n_symbols, dtype=np.min_scalar_type(len(rows))), (len(rows), 1))
-    for row, own in zip(table, rows):
-        for symbol, state in own.items():
-            row[symbol] = n_symbols + state
-    return table
+def _built_parser(sample: pa.Table) -> pa.Table:
+    joined = " ".join(sample.sort_by("lot")["text"].to_pylist())
+    parser = PhraseParser.of(fold(pa.array([joined]))[0].tobytes())
+    return pa.table({"lang": sample["lang"][:1], "parser": [pickle.dumps(tuple(parser))]})
 
 
-def _parse(table: np.ndarray, steps: np.ndarray, continues: np.ndarray) -> np.ndarray:
+def _parse(parser: PhraseParser, steps: np.ndarray, continues: np.ndarray) -> np.ndarray:
     """Count the phrases that begin in every lane.
 
-    Row ``i`` of ``steps`` has the lanes' ``i``-th symbols. ``continues`` marks the lanes that go on
+    Row ``i`` of ``steps`` has the lanes' ``i``-th bytes. ``continues`` marks the lanes that go on
     with the text of the lane before, and has one more element, which is false.
     """
-    n_symbols, moves = table.shape[1], table.ravel()
-    states = np.zeros((len(steps) + 1, steps.shape[1]), table.dtype)
+    steps, states = parser.symbol_of[steps], np.zeros((len(steps) + 1, steps.shape[1]), np.int32)
     for before, symbols, after in zip(states, steps, states[1:]):
-        moves.take(before.astype(np.intp) * n_symbols + symbols, out=after, mode="clip")
-    _join_lanes(table, steps, states, continues)
-    return (states[1:] < n_symbols).sum(axis=0)
+        after[:] = parser.step(before, symbols)
+    _join_lanes(parser, steps, states, continues)
+    return (states[1:] < parser.n_symbols).sum(axis=0)
 
 
-def _join_lanes(table: np.ndarray, steps: np.ndarray, states: np.ndarray, continues: np.ndarray):
+def _join_lanes(parser: PhraseParser, steps: np.ndarray, states: np.ndarray, continues: np.ndarray):
     """Correct the ``states`` in place, so that each lane starts where the one before it ends.
 
     A lane's new parse soon meets its old one, and is the same from there on. Where it never does,
@@ -204,11 +165,12 @@ def _join_lanes(table: np.ndarray, steps: np.ndarray, states: np.ndarray, contin
     lanes = np.flatnonzero(continues)
     states[0, lanes] = states[-1, lanes - 1]
     for before, symbols, after in zip(states, steps, states[1:]):
-        old, new = after[lanes], table[before[lanes], symbols[lanes]]
+        old, new = after[lanes], parser.step(before[lanes], symbols[lanes])
         after[lanes] = new
         if not len(lanes := lanes[new != old]):
             return
     for lane in (lanes + 1).tolist():
         while continues[lane] and states[0, lane] != (start := states.item(-1, lane - 1)):
-            states[:, lane] = list(accumulate(steps[:, lane].tolist(), table.item, initial=start))
+            symbols = steps[:, lane].tolist()
+            states[:, lane] = list(accumulate(symbols, parser.step_one, initial=start))
             lane += 1

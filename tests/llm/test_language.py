@@ -1,5 +1,7 @@
 """Language identification: phrases against substring search, and accuracy on held-out texts."""
 
+import math
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -35,7 +37,7 @@ def model(labelled):
 @given(st.text("abé", min_size=1, max_size=60), st.lists(st.text("abcé", max_size=40), min_size=1))
 def test_phrases_are_the_longest_matches(sample, texts):
     texts = [*texts, (sample + texts[0]) * 20]
-    model = language.LanguageModel({"xx": sample.encode()})
+    model = language.LanguageModel.of({"xx": sample.encode()})
     counts, lengths = model.count_phrases(pa.array(texts))
     assert counts[:, 0].tolist() == [count_by_search(t.encode(), sample.encode()) for t in texts]
     assert lengths.tolist() == [len(text.encode()) for text in texts]
@@ -44,7 +46,7 @@ def test_phrases_are_the_longest_matches(sample, texts):
 def test_phrases_run_across_lanes_but_not_across_texts():
     sample = f"{prose(400, 0)} aaa"
     texts = [sample, "a" * 2 * language.LANE_BYTES, "a" * 5_000, "", prose(2_000, 1), sample[:700]]
-    counts, _ = language.LanguageModel({"xx": sample.encode()}).count_phrases(pa.array(texts))
+    counts, _ = language.LanguageModel.of({"xx": sample.encode()}).count_phrases(pa.array(texts))
     assert counts[:, 0].tolist() == [count_by_search(t.encode(), sample.encode()) for t in texts]
     assert counts[0, 0] == 1
 
@@ -64,18 +66,41 @@ def test_the_whole_text_decides_and_unknown_scripts_score_low(model):
 
 def test_a_tiny_sample_does_not_win_and_ties_go_to_the_first_label():
     sample = prose(2_000, 0).encode()
-    model = language.LanguageModel({"z": sample, "y": sample, "tiny": b"k"})
+    model = language.LanguageModel.of({"z": sample, "y": sample, "tiny": b"k"})
     found, scores = model.predict(pa.array([prose(30, 1)]))
     assert found.to_pylist() == ["y"] and scores[0] < 0.5
 
 
-def test_the_sample_is_bounded_and_ignores_copies_and_partitioning(labelled):
+def test_predictions_follow_from_the_phrases_found_by_search():
+    samples = {lang: prose(50 * n, n, lang).encode() for n, lang in enumerate(LANGUAGES, start=1)}
+    texts = [f"{prose(n % 3, n, 'bb')} {prose(2, n, lang)}" for n in range(9) for lang in LANGUAGES]
+    found, scores = language.LanguageModel.of(samples).predict(pa.array(texts))
+    for text, lang, score in zip(texts, found.to_pylist(), scores):
+        data = text.strip().encode()
+        phrases = {name: count_by_search(data, sample) for name, sample in samples.items()}
+        bits = {name: n * (math.log2(len(samples[name]) + 1) + 8) for name, n in phrases.items()}
+        odds = sum(2 ** ((bits[lang] - other) / 8) for other in bits.values())
+        assert lang == min(bits, key=bits.get)
+        assert score == pytest.approx((1 - phrases[lang] / len(data)) / odds)
+
+
+def test_a_text_that_opens_with_figures_still_teaches_its_language(spark):
+    rows = [(1, "1234567 " * 10_000 + prose(3_000, 1), "aa", ""), (2, prose(99, 2, "bb"), "bb", "")]
+    model = language.learn_languages(documents(spark, rows))
+    found, scores = model.predict(pa.array([prose(50, 3)]))
+    assert found.to_pylist() == ["aa"] and scores[0] > 0.8
+
+
+def test_the_sample_is_bounded_and_ignores_copies_and_partitioning(labelled, monkeypatch):
     texts = pa.array([prose(40, 99, lang) for lang in LANGUAGES])
-    one = language.learn_languages(labelled, sample_bytes=1_000)
-    other = language.learn_languages(labelled.union(labelled).repartition(7), sample_bytes=1_000)
+    one = language.learn_languages(labelled, sample_texts=3)
+    other = language.learn_languages(labelled.union(labelled).repartition(7), sample_texts=3)
     assert (one.count_phrases(texts)[0] == other.count_phrases(texts)[0]).all()
     with pytest.raises(ValueError, match="more than 2 languages"):
         language.learn_languages(labelled, max_languages=2)
+    monkeypatch.setattr(language, "MAX_SAMPLE_BYTES", 100)
+    with pytest.raises(ValueError, match="Draw fewer texts"):
+        language.learn_languages(labelled)
 
 
 def test_odd_rows(odd_docs):
