@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from caretally.llm.batches import map_text, named
 from caretally.llm.words import split_words
-from caretally.operators.scaling import join_null_safe, materialize, sum_before, with_position
+from caretally.operators.scaling import join_null_safe, materialize, numbered, sum_before
 
-# The knapsack fits about this many words. The rest of a budget is taken evenly from all lengths.
-KNAPSACK_WORDS = 1 << 17
 # Documents of one source and length are ranked in so many separate parts.
 _LOT_BUCKETS = 1_024
 _PLAN = ("source_size", "target", "copies")
@@ -29,8 +27,9 @@ def word_count(text: str) -> Column:
 def cyclic_weights(docs: DataFrame, source: str = "source", period: int = 3) -> DataFrame:
     """Weigh the sources 1, 2, ..., ``period``, 1, ... in code point order, with null last."""
     sources = docs.select(named(source).cast("string").alias("source")).distinct()
-    numbered = with_position(sources, [F.asc_nulls_last("source")])
-    return numbered.select("source", ((F.col("position") - 1) % period + 1).alias("weight"))
+    sources = sources.withColumns({"all": F.lit(0), "is_last": F.col("source").isNull()})
+    ranked = numbered(sources, ["is_last", "source"], within="all")
+    return ranked.select("source", ((F.col("position") - 1) % period + 1).alias("weight"))
 
 
 def plan_mix(
@@ -48,7 +47,7 @@ def plan_mix(
     ``weights`` has a ``source`` and a ``weight``. Sources share the ``budget``, by default the sum
     of all sizes, by weight. A target stops at ``max_copies`` times its source's size, and the
     excess is shared out again. The copies of a source's documents differ by at most one, and their
-    sizes add up to the target as nearly as the knapsack can. The same seed gives the same mix.
+    sizes add up to the target as nearly as any choice can. The same seed gives the same mix.
 
     Null is a source like any other. One without a positive weight gets no copies, and repeated
     weights add up. A null or negative size counts as 0. Repeated rows are documents of their own,
@@ -95,26 +94,42 @@ def repeat_copies(plan: DataFrame) -> DataFrame:
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: float, seed: int = 0) -> np.ndarray:
     """Choose how many of ``counts[i]`` documents of ``sizes[i]`` to take, to add up to ``budget``.
 
-    Up to ``KNAPSACK_WORDS``, no other choice comes nearer. Of a larger budget, every length first
-    gives the same share, from the longest down, so that the mix keeps the source's lengths.
+    No other choice comes nearer. Every length first gives the same share, so that the mix keeps the
+    source's lengths, and the knapsack fits the remainder. As long as a nearer sum may exist, each
+    length hands twice as many documents back to it. Twice the longest length is always enough, as
+    a best choice lies within that many documents of any good one (Eisenbrand and Weismantel, 2018).
     """
-    share = max(budget - KNAPSACK_WORDS, 0) / max(int(sizes @ counts), 1)
+    if not sizes @ counts:
+        return np.zeros_like(counts)
+    unit = np.gcd.reduce(sizes[counts > 0])
+    sizes, budget = sizes // unit, budget / unit
+    total, longest = int(sizes @ counts), int(sizes.max())
+    if budget > total / 2:
+        return counts * (sizes > 0) - fit_budget(sizes, counts, max(total - budget, 0), seed)
+
+    even, returned = _even_share(sizes, counts, max(budget - 2 * longest, 0) / total), 0
+    while True:
+        fixed = np.maximum(even - returned, 0)
+        taken = fixed + _knapsack(sizes, counts - fixed, budget - sizes @ fixed, seed)
+        if abs(sizes @ taken - budget) <= 0.5 or not fixed.any() or returned >= 2 * longest:
+            return taken
+        returned = 2 * returned or 1
+
+
+def _even_share(sizes: np.ndarray, counts: np.ndarray, share: float) -> np.ndarray:
+    """Take a share of every length, from the longest down, and pass on what rounding leaves."""
     taken, owed = np.zeros_like(counts), 0.0
     for length in np.argsort(-sizes)[: np.count_nonzero(sizes)]:
         size, count = int(sizes[length]), int(counts[length])
         owed += share * count * size
-        taken[length] = max(0, min(round(owed / size), count, budget // size))
+        taken[length] = max(0, min(round(owed / size), count))
         owed -= taken[length] * size
-        budget -= taken[length] * size
-    added = _knapsack(sizes, counts - taken, budget, seed)
-    # If only a very long document could close the gap, shorter ones give way to it.
-    excess = max(sizes @ added - budget, 0)
-    return taken + added - _knapsack(sizes, taken, excess, seed)
+    return taken
 
 
 def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: float, seed: int) -> np.ndarray:
-    # No sum beyond twice the budget is nearer than taking nothing.
-    limit = int(2 * budget) + 1
+    # A sum beyond this would come nearer without one of its documents, or without all.
+    limit = int(budget + min(budget, sizes.max())) + 1
     # Bundles of 1, 2, 4, ... documents can make up any number of a length.
     bundles = []
     for length in np.flatnonzero(sizes):
@@ -124,7 +139,8 @@ def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: float, seed: int) -
             left, bundle = left - bundle, 2 * bundle
     np.random.default_rng(seed % 2**64).shuffle(bundles)
 
-    reached, last_bundle = np.zeros(limit + 1, bool), np.zeros(limit + 1, np.int32)
+    reached = np.zeros(limit + 1, bool)
+    last_bundle = np.zeros(limit + 1, np.min_scalar_type(len(bundles)))
     reached[0] = True
     for number, (length, count) in enumerate(bundles):
         if reached[round(budget)]:

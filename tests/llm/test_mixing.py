@@ -1,5 +1,6 @@
 """Mixing sources: targets by hand, and the knapsack against all subsets."""
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -38,6 +39,22 @@ def test_no_choice_of_documents_comes_nearer(lengths, share):
     assert ((0 <= taken) & (taken <= counts)).all() and abs(sizes @ taken - budget) == nearest
 
 
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 300), min_size=1, max_size=3), st.data())
+def test_the_even_share_never_stands_in_the_way_of_the_nearest_sum(lengths, data):
+    sizes, counts, reachable = np.array(list(lengths)), np.array(list(lengths.values())), 1
+    for size in np.repeat(sizes, counts).tolist():
+        reachable |= reachable << size
+    budget = data.draw(st.integers(0, int(sizes @ counts)))
+    nearest = min(abs(n - budget) for n, bit in enumerate(f"{reachable:b}") if bit == "1")
+    assert abs(sizes @ mixing.fit_budget(sizes, counts, budget) - budget) == nearest
+
+
+@pytest.mark.parametrize("shortest", [60_000, 60_001])
+def test_a_few_long_documents_are_fitted_exactly(shortest):
+    sizes, counts = np.array([80_000, 100_000, shortest]), np.array([3, 2, 2])
+    assert sizes @ mixing.fit_budget(sizes, counts, 280_000) == 280_000
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_lengths():
     sizes, counts = np.arange(1, 5_001), 10**9 // np.arange(1, 5_001)
     budget = int(sizes @ counts) // 3
@@ -103,4 +120,11 @@ def test_every_source_of_the_corpus_meets_its_target(spark, data_dir, corpus):
     assert all(row.size == len(words_of(row.text)) and row.taken <= 3 * row.size for row in rows)
     targets, taken = zip(*taken_by_source(mix).values())
     assert taken == pytest.approx(targets, abs=0.5)
-    assert sum(targets) == pytest.approx(sum(row.size for row in rows))
+    sizes = sum((Counter({row.source: row.size}) for row in rows), Counter())
+    weights, full = {source: n % 3 + 1 for n, source in enumerate(sorted(sizes))}, {}
+    for _ in sizes:
+        level = (sizes.total() - sum(full.values())) / sum(map(weights.get, sizes.keys() - full))
+        full = {own: 3 * size for own, size in sizes.items() if level * weights[own] > 3 * size}
+    expected = {source: level * weight for source, weight in weights.items()} | full
+    assert {row.source: row.target for row in rows} == pytest.approx(expected)
+    assert sum(targets) == pytest.approx(sizes.total())
