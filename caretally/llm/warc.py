@@ -22,6 +22,7 @@ from caretally.llm.batches import CHUNK_SIZE, chunks, named
 from caretally.llm.warc_format import HTTP_RESPONSE, RECORD, format_record, parse_records
 from caretally.operators.scaling import broadcast_if_small, materialize
 from caretally.sources import paths
+from caretally.sources.report_files import deal_files, list_files
 
 _HTML_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -140,20 +141,19 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     Each file is streamed by one task, so it may be larger than memory. Without ``payloads``, these
     are measured and digested but not returned. A folder without archives gives an empty table.
+    Names that start with '.' or '_' count like any other.
     """
     schema = RECORD if payloads else RECORD.remove(RECORD.get_field_index("payload"))
-    root, prefix = paths.for_arrow(spark, folder), paths.qualified(spark, folder)
+    root = paths.for_arrow(spark, folder)
 
     def read(batches):
         file_system, base = FileSystem.from_uri(root)
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with file_system.open_input_stream(base + path.removeprefix(prefix)) as file:
+        for name in chain.from_iterable(batch["source_file"].to_pylist() for batch in batches):
+            with file_system.open_input_stream(f"{base}/{name}") as file:
                 yield from _batched(parse_records(io.BufferedReader(file, CHUNK_SIZE)), schema)
 
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc{,.gz}"
-    )
-    return files.select("path").mapInArrow(read, from_arrow_schema(schema))
+    files = list_files(spark, folder).where(F.col("source_file").rlike(r"\.warc(\.gz)?\z"))
+    return deal_files(files).mapInArrow(read, from_arrow_schema(schema))
 
 
 def _batched(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

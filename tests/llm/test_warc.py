@@ -142,3 +142,10 @@ def test_archived_pages_match_their_sql(spark, data_dir, tmp_path):
         database.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
         expected = database.sql(queries.ARCHIVED_PAGES_SQL).fetchall()
     assert rows_of(queries.archived_pages(spark, str(tmp_path))) == in_order(expected)
+
+
+def test_archives_are_read_under_names_that_spark_takes_for_hidden(spark, tmp_path):
+    for name in ("a/x.warc", "_b/x.warc", "a/.y.warc", "a/x.warc.txt"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(foreign_record("response", name, b"HTTP/1.1 200 OK\r\n\r\nx"))
+    assert warc.read_archives(spark, str(tmp_path)).count() == 3
