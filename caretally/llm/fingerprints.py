@@ -5,16 +5,18 @@ bins borrow from others by optimal densification (Shrivastava, 2017). Only a few
 bin are stored, and comparisons correct for their chance agreement (Li and König, 2010).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.llm.arrays import GOLDEN, owners_of, scramble, to_lists
-from caretally.llm.batches import map_text
+from caretally.llm.batches import map_text, text_of
+from caretally.llm.successors import with_successors
 from caretally.llm.words import SHINGLE_WORDS, shingles
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -93,6 +95,34 @@ class MinHasher:
         return to_lists(words.view(np.int64), offsets)
 
 
+def compare_with_edits(
+    docs: DataFrame,
+    edit: Callable[[Column, Column], Column],
+    hasher: MinHasher = MinHasher(),
+    text: str = "text",
+) -> DataFrame:
+    """Show how well fingerprints tell an edited copy from another document, to set a threshold.
+
+    ``edit`` makes the copy from a text and that of the next ``doc_id``, which after the last is the
+    first. Each row has its ``text`` and the ``edited`` one, their ``fingerprint`` and
+    ``edited_fingerprint``, and the likenesses ``near_edited`` and ``near_next``.
+
+    A null text is an empty one, and texts of any length are hashed whole, once each. A null id
+    comes last, and repeated rows follow each other. An empty table gives an empty one, and other
+    columns are left out.
+    """
+    rows = docs.select("doc_id", F.coalesce(text_of(text), F.lit("")).alias("text"))
+    rows = rows.withColumn("fingerprint", hasher.fingerprint("text"))
+    return (
+        with_successors(rows, ["text", "fingerprint"])
+        .withColumn("edited", edit(F.col("text"), F.col("next.text")))
+        .withColumn("edited_fingerprint", hasher.fingerprint("edited"))
+        .withColumn("near_edited", hasher.likeness("fingerprint", "edited_fingerprint"))
+        .withColumn("near_next", hasher.likeness("fingerprint", "next.fingerprint"))
+        .drop("next")
+    )
+
+
 def as_hex(fingerprint: Column | str) -> Column:
     """Spell a fingerprint in lower-case hexadecimal digits."""
     digits = F.transform(fingerprint, lambda word: F.lpad(F.hex(word), 16, "0"))

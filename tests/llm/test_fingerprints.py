@@ -1,12 +1,17 @@
 """Fingerprints, against the exact Jaccard similarity."""
 
+from itertools import count
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from caretally.llm.fingerprints import MinHasher, as_hex
-from tests.comparing import rows_of
-from tests.llm.corpora import LONG_TEXT, prose, shingles_of
+from caretally.llm.fingerprints import MinHasher, as_hex, compare_with_edits
+from caretally.llm.successors import with_successors
+from caretally.llm.words import shingles
+from tests.comparing import in_order, rows_of
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, shingles_of
 
 
 def estimates(spark, hasher: MinHasher, pairs) -> np.ndarray:
@@ -60,3 +65,53 @@ def test_chance_agreement_is_taken_out(spark):
 def test_bins_must_fill_whole_words():
     with pytest.raises(ValueError, match="whole 64-bit words"):
         MinHasher(bins=10)
+
+
+def plain_fingerprint(text: str, hasher: MinHasher) -> str:
+    def mixed(value: int, steps: int) -> int:
+        """Take so many steps of the SplitMix64 generator."""
+        value = (value + steps * 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def bin_of(value: int) -> int:
+        return (value >> 32) * hasher.bins >> 32
+
+    hashes = sorted(shingles(pa.array([text]))[0].tolist(), reverse=True)
+    least, packed = {bin_of(value): value for value in hashes or [0]}, 0
+    for n in range(hasher.bins):
+        path = (bin_of(mixed(0, step)) for step in count(n + 1, hasher.bins))
+        value = least[n if n in least else next(other for other in path if other in least)]
+        packed |= mixed(value, n + 1) % 2**hasher.bits << n * hasher.bits
+    return "".join(f"{(packed >> n) % 2**64:016x}" for n in range(0, hasher.bins * hasher.bits, 64))
+
+
+@pytest.mark.parametrize("hasher", [MinHasher(), MinHasher(100, 16)], ids=str)
+def test_bins_densification_and_packing_equal_their_plain_forms(spark, hasher):
+    texts = [prose(n_words, n_words) for n_words in (0, 1, 6, 80, 3_000)]
+    signed = documents(spark, texts).select("doc_id", as_hex(hasher.fingerprint("text")))
+    assert rows_of(signed) == list(enumerate(plain_fingerprint(text, hasher) for text in texts))
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2, 300])
+def test_each_row_meets_the_next_and_the_last_meets_the_first(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id * id * id - 50 AS doc_id", "id AS n").repartition(3)
+    found = rows_of(with_successors(rows, ["n"]), "n", "next.n")
+    assert found == [(n, (n + 1) % n_rows) for n in range(n_rows)]
+
+
+def test_edits_of_odd_rows_and_of_an_empty_table(odd_docs, no_docs):
+    def similarity(one: str, other: str):
+        one, other = shingles_of(one), shingles_of(other)
+        return pytest.approx(len(one & other) / len(one | other) if one | other else 1, abs=0.1)
+
+    (last, *rows) = in_order((doc_id, text or "") for doc_id, text, _, _ in ODD_ROWS)
+    expected = [
+        (doc_id, len(text + other), similarity(text, text + other), similarity(text, other))
+        for (doc_id, text), (_, other) in zip([last, *rows], [*rows, last])
+    ]
+    found = compare_with_edits(odd_docs, F.concat)
+    figures = rows_of(found, "doc_id", F.length("edited"), "near_edited", "near_next")
+    assert figures == in_order(expected)
+    assert compare_with_edits(no_docs, F.concat).collect() == []
