@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 result is stored as Parquet before the next one begins, so a lost executor repeats little work.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,31 +14,46 @@ from caretally.llm.pii_examples import starter_examples
 from caretally.llm.queries import read_corpus_table, word_tokenizer
 from caretally.session import scratch_folder
 
-# Prose in a learned language scores about 0.75, and text in none of them far less.
+logger = logging.getLogger(__name__)
+
+# Prose in a learned language scores about 0.8, and text in none of them far less.
 MIN_LANGUAGE_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that fit none of them.
 
-    Null texts and texts without a letter go. A null label keeps no document out, but without any
-    label there is no language to keep.
+    Null and empty texts go, as do those without a letter, and a very long text is judged whole. A
+    null label keeps no document out. Without any label no text can be judged, so all with a letter
+    stay, after a warning. Repeated rows and all other columns stay, whatever their names, and an
+    empty table gives an empty one.
     """
+    model = language.learn_languages(docs)
+    if not model.languages:
+        logger.warning("No document teaches a language, so every text with a letter is kept.")
+        return docs.where(language.has_letter("text"))
     rows = docs.select(F.struct("*").alias("row"), "text")
-    judged = language.identify_languages(rows, language.learn_languages(docs), keep=["row"])
+    judged = language.identify_languages(rows, model, keep=["row"])
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies, once.
 
-    Texts without words are copies of nothing, and a null id comes last in its group.
+    Null and empty texts are copies of nothing, and very long ones are compared whole. A null id
+    comes last in its group, and of repeated rows one stays. All other columns stay, whatever their
+    names, and an empty table gives an empty one.
     """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count ``n_chars`` again. Every row stays, null or not."""
+    """Replace personal data by marks, and count ``n_chars`` again.
+
+    Every row stays, repeated or not. Null and empty texts stay as they are, and very long ones are
+    searched whole. All other columns stay, whatever their names, and an empty table gives an empty
+    one.
+    """
     redacted = pii.redact(docs, pii.train_tagger(starter_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -45,7 +62,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that the sources share the words at weights 1, 2, 3, 1, ...
 
     A document appears at most three times, under its own id. Null is a source like any other, and
-    a null text has no words.
+    a null or empty text has no words. A very long text is taken whole or not at all, and repeated
+    rows are documents of their own. All other columns stay, whatever their names, and an empty
+    table gives an empty one.
     """
     size = mixing.word_count("text").alias("size")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", size)
@@ -56,7 +75,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ``ids``, their number, and the text that they decode to.
 
-    A null text has no tokens. Of the other columns, the id, language and source stay.
+    A null or empty text has no tokens, a very long one is encoded whole, and repeated rows are each
+    encoded. Of the other columns only the id, language and source stay, so none can clash. An empty
+    table gives an empty one.
     """
     keep = ["doc_id", "lang", "source"]
     tokens = bpe.round_trip(docs, word_tokenizer(), keep=keep)
