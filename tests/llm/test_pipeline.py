@@ -55,3 +55,9 @@ def test_a_stage_takes_odd_rows(spark, odd_docs, tmp_path, name):
 def test_a_stage_takes_an_empty_table(spark, no_docs, tmp_path, name):
     STAGES[name](spark, no_docs, "").write.parquet(str(tmp_path / name))
     assert spark.read.parquet(str(tmp_path / name)).isEmpty()
+
+
+def test_without_any_label_no_text_is_dropped_for_its_language(spark, caplog):
+    docs = documents(spark, [(1, prose(9, 1), None, "a"), (2, "12 ...", None, "a")])
+    assert rows_of(STAGES["language_id"](spark, docs, ""), "doc_id") == [(1,)]
+    assert "No document teaches a language" in caplog.text

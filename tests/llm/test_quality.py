@@ -1,10 +1,15 @@
 """The quality classifier: its updates by hand, and its accuracy on held-out labels."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from caretally.llm import quality, queries
+from caretally.llm.words import ngrams, split_words
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -24,6 +29,43 @@ def test_two_updates_by_hand():
     assert state[:, 0] == pytest.approx([-0.5 + gradient - (squares**0.5 - 0.5) * 0.2, squares])
 
 
+def plain_features(text: str) -> list[tuple[int, float]]:
+    def slot(gram: tuple, width: int) -> int:
+        words = split_words(pa.array([" ".join(gram)]))
+        return ngrams(words.hashes(), words.offsets, width)[0].item() >> 46
+
+    words, features = text.split(), []
+    for width in (1, 2):
+        starts = range(max(len(words) - width + 1, bool(words)))
+        grams = Counter(tuple(words[n : n + width]) for n in starts)
+        features += [(slot(gram, width), math.sqrt(n / len(starts))) for gram, n in grams.items()]
+    repeats = 1 - len(grams) / max(len(starts), 1)
+    return [*features, (0, 1), (1, repeats), (2 + int(math.log2(1 + len(words))), 1)]
+
+
+def test_scores_equal_those_of_a_plain_learner(spark):
+    texts = [prose(n % 9, n, "aa" if n % 3 else "bb") for n in range(60)]
+    docs, known = documents(spark, texts), labels(spark, [(n, n % 3 and 1) for n in range(45)])
+    adjusted, squared, ftrl = Counter(), Counter(), quality.Ftrl()
+
+    def weight(slot: int) -> float:
+        shrunk = math.copysign(max(abs(adjusted[slot]) - ftrl.l1, 0), -adjusted[slot])
+        return shrunk / ((ftrl.beta + math.sqrt(squared[slot])) / ftrl.alpha + ftrl.l2)
+
+    def score(features: list) -> float:
+        return 1 / (1 + math.exp(-sum(weight(slot) * value for slot, value in features)))
+
+    rows = [plain_features(text) for text in texts]
+    for doc in 3 * docs.where("doc_id < 45").orderBy(F.xxhash64("doc_id", "text")).collect():
+        error = score(rows[doc.doc_id]) - bool(doc.doc_id % 3)
+        for slot, value in rows[doc.doc_id]:
+            step = math.sqrt(squared[slot] + (error * value) ** 2) - math.sqrt(squared[slot])
+            adjusted[slot] += error * value - step / ftrl.alpha * weight(slot)
+            squared[slot] += (error * value) ** 2
+    found = rows_of(quality.classify(docs, quality.train_classifier(docs, known)))
+    assert [own for _, own, _ in found] == pytest.approx(list(map(score, rows)), abs=1e-5)
+
+
 def test_word_order_is_learned_whatever_the_partitioning(spark):
     texts = [f"{prose(5, n)} {'not bad good' if n % 2 else 'not good bad'}" for n in range(600)]
     docs, known = documents(spark, texts), labels(spark, [(n, n % 2) for n in range(500)])
