@@ -12,13 +12,13 @@ from caretally.functions.numbers import whole_quotient
 from caretally.operators.filters import filter_active
 from caretally.operators.order_statistics import (
     QUARTILES,
+    CountedValues,
     exact_quantiles,
     positive_values,
     quantile,
-    ranked_values,
 )
 from caretally.operators.sampling import SEED, sample_rows
-from caretally.operators.scaling import join_null_safe, materialize
+from caretally.operators.scaling import materialize
 from caretally.schemas import MEASURES
 
 BINS = 50
@@ -29,7 +29,7 @@ WHISKER_REACH = Decimal("1.5")
 
 def histogram(facts: DataFrame, measures: Sequence[str] = MEASURES, bins: int = BINS) -> DataFrame:
     """Count each measure in equal bins, empty ones included, with the exact mean and median."""
-    ranked = ranked_values(positive_values(facts, measures), ["measure"])
+    ranked = CountedValues(facts, measures).ranked_near([50])
     mean = F.sum(F.col("units").cast("double") * F.col("frequency") / F.col("n"))
     return _count_in_bins(ranked, bins, mean=mean, median=quantile(50))
 
@@ -61,8 +61,8 @@ def box_stats(
 ) -> DataFrame:
     """Give the exact quartiles, whiskers and number of outliers for each known value of ``by``."""
     keys = ["measure", by]
-    values = positive_values(filter_active(facts, known=[by]), measures, [by])
-    ranked = materialize(ranked_values(values, keys).drop("lowest", "highest", "total"))
+    values = CountedValues(filter_active(facts, known=[by]), measures, [by])
+    ranked = values.ranked_near(QUARTILES.values()).where("is_near")
     quartiles = [quantile(percent).alias(name) for name, percent in QUARTILES.items()]
     reach = (F.col("q3") - F.col("q1")) * WHISKER_REACH
     boxes = ranked.groupBy(*keys).agg(*quartiles).select(
@@ -75,7 +75,7 @@ def box_stats(
     units = F.col("units")
     inside = F.when(units.between(F.col("low_fence"), F.col("high_fence")), units)
     return (
-        join_null_safe(ranked, boxes, keys)
+        values.beside(boxes)
         .groupBy(*keys)
         .agg(
             *[F.max(name).alias(name) for name in ("n", *QUARTILES)],

@@ -6,15 +6,22 @@ buckets give each bucket's ranks, and only the buckets of interest are then coun
 With values up to V, no window sees more than about 16 * sqrt(V) rows, however many rows there are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import to_units
-from caretally.operators.scaling import broadcast_if_small, join_null_safe, materialize, sum_before
+from caretally.operators.scaling import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    fits_broadcast,
+    join_null_safe,
+    materialize,
+    sum_before,
+)
 from caretally.schemas import MEASURES
 
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
@@ -30,9 +37,7 @@ def positive_values(
 
     Units are procedures or cents, so that all arithmetic on ranks and fences is exact.
     """
-    if not measures or not set(measures) <= set(MEASURES):
-        raise ValueError(f"Measures must be chosen from {MEASURES}, not {measures!r}.")
-    active = facts.where(reduce(or_, [F.col(measure) > 0 for measure in measures]))
+    active = _active(facts, measures)
     wide = active.select(*carry, *[to_units(measure).alias(measure) for measure in measures])
     return wide.unpivot(list(carry), list(measures), "measure", "units").where(F.col("units") > 0)
 
@@ -45,6 +50,58 @@ def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "units").agg(_frequency(values))
 
 
+class CountedValues:
+    """The stored ``value_counts`` of the facts' positive figures, from one scan of them.
+
+    Figures are counted as they are stored, and only the distinct ones are turned into units.
+    """
+
+    def __init__(self, facts: DataFrame, measures: Sequence[str], by: Sequence[str] = ()):
+        active, types = _active(facts, measures), dict(facts.dtypes)
+        # Each figure gets a row in which the other measure is 0, as null keys aggregate slowly.
+        cells = [m if m == own else f"CAST(0 AS {types[m]})" for own in measures for m in measures]
+        stacked = F.expr(f"stack({len(measures)}, {', '.join(cells)})").alias(*measures)
+        figures = _active(active.select(*by, stacked), measures)
+        counts = figures.groupBy(*by, *measures).agg(F.count("*").alias("frequency"))
+        measure = F.coalesce(*(F.when(F.col(name) > 0, name) for name in measures)).alias("measure")
+        units = reduce(add, map(to_units, measures)).alias("units")
+        self.keys = ["measure", *by]
+        self.counts = materialize(counts.select(measure, *by, units, "frequency"))
+        # There are only two measures. With the keys within their share, a row per group fits too.
+        groups = self.counts.select(self.keys).distinct()
+        self._are_few = not by or fits_broadcast(groups, MAX_BROADCAST_BYTES // 8)
+
+    def beside(self, groups: DataFrame) -> DataFrame:
+        """Give every count the columns of its group's one row."""
+        groups = F.broadcast(groups) if self._are_few else groups
+        return join_null_safe(self.counts, groups, self.keys)
+
+    def ranked_near(self, percents: Iterable[int]) -> DataFrame:
+        """Return what ``ranked_values`` does, as far as ``quantile`` needs it for these percents.
+
+        Only a bucket that holds one of them ``is_near``, and is sorted. All other values are put
+        past the last rank, where they add to no quantile.
+        """
+        near = reduce(or_, [_share(percent, F.col("n")) > 0 for percent in percents])
+        ranks = F.map_from_entries(F.collect_list(F.when(near, F.struct("bucket", "below"))))
+        total = F.sum(F.col("units").cast("decimal(19,0)") * F.col("frequency")).alias("total")
+        bounds = F.min("units").alias("lowest"), F.max("units").alias("highest")
+        groups = (
+            _ranked_buckets(self.counts, self.keys, total, *bounds)
+            .groupBy(*self.keys, "n")
+            .agg(F.sum("total"), F.min("lowest"), F.max("highest"), ranks)
+            .toDF(*self.keys, "n", "total", "lowest", "highest", "ranks")
+        )
+        placed = self.beside(groups).select("*", _bucket())
+        below, is_near = F.try_element_at("ranks", "bucket"), F.col("below").isNotNull()
+        placed = placed.withColumn("below", below).drop("ranks")
+        within = Window.partitionBy(*self.keys, "bucket").orderBy("units")
+        exact = {"below": F.col("below") + sum_before("frequency", within), "is_near": F.lit(True)}
+        apart = {"below": F.col("n"), "is_near": F.lit(False)}
+        ranked, others = placed.where(is_near), placed.where(~is_near)
+        return ranked.withColumns(exact).union(others.withColumns(apart))
+
+
 def ranked_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Extend ``value_counts`` by the number of values ``below``, and by figures of the whole group.
 
@@ -113,6 +170,12 @@ def _share(percent: int, n: Column) -> Column:
     return F.greatest(F.least(end, start + 100) - F.greatest(first, start), F.lit(0))
 
 
+def _active(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    if not measures or not set(measures) <= set(MEASURES):
+        raise ValueError(f"Measures must be chosen from {MEASURES}, not {measures!r}.")
+    return facts.where(reduce(or_, [F.col(measure) > 0 for measure in measures]))
+
+
 def _frequency(values: DataFrame) -> Column:
     counted = F.sum("frequency") if "frequency" in values.columns else F.count("*")
     return counted.alias("frequency")
@@ -122,10 +185,10 @@ def _bucket() -> Column:
     return F.floor(F.sqrt("units") / _ROOTS_PER_BUCKET).alias("bucket")
 
 
-def _ranked_buckets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _ranked_buckets(values: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy("bucket")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    buckets = values.groupBy(*keys, _bucket()).agg(_frequency(values))
+    buckets = values.groupBy(*keys, _bucket()).agg(_frequency(values), *figures)
     return buckets.withColumns(
         {"below": sum_before("frequency", group), "n": F.sum("frequency").over(whole_group)}
     )

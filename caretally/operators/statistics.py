@@ -13,10 +13,10 @@ from caretally.functions.measures import from_units, units_per_value
 from caretally.operators.filters import filter_active
 from caretally.operators.order_statistics import (
     QUARTILES,
+    CountedValues,
     exact_quantiles,
     positive_values,
     quantile,
-    ranked_values,
     value_counts,
 )
 from caretally.operators.scaling import join_null_safe
@@ -138,7 +138,7 @@ def distribution_profile(
     shape = F.try_divide(m3, m2**1.5), F.try_divide(m4, m2**2) - 3
     figures = _moments(n, F.max("total"), m2, *shape) | _mode()
     figures |= {name: quantile(percent) for name, percent in PERCENTILES.items()}
-    ranked = ranked_values(positive_values(facts, measures, by), keys)
+    ranked = CountedValues(facts, measures, by).ranked_near(PERCENTILES.values())
     return _aggregate(ranked, keys, figures).withColumns(_percentiles())
 
 
