@@ -39,6 +39,22 @@ def first_element(html: Column, tag: str) -> Column:
     return F.regexp_extract(html, _first_element(tag), 1)
 
 
+def after_opening(html: Column, tag: str) -> Column:
+    """Return all that follows the first opening ``tag``, or null if there is none."""
+    opening = rf"(?is)\A(?>.*?{_opening(tag)})>"
+    return F.when(html.rlike(opening), F.regexp_replace(html, opening, ""))
+
+
+def has_closing(html: Column, tag: str) -> Column:
+    """Tell whether ``tag`` is closed, wherever it was opened."""
+    return html.rlike(f"(?i)</{tag}>")
+
+
+def before_closing(html: Column, tag: str) -> Column:
+    """Return all that precedes the first closing ``tag``, or all if there is none."""
+    return F.regexp_extract(html, rf"(?i)\A{_inside(tag)}", 0)
+
+
 def elements(html: Column, tag: str) -> Column:
     """Return the inside of every closed ``tag`` element, in document order."""
     # An unclosed element swallows the rest of the text. Only a closed one takes a '<' with it.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.text import unquote
+from caretally.operators.payloads import LINE_SHIFT
 
 SEPARATOR = ";"
 
@@ -93,15 +94,16 @@ def split_report_rows(payloads: DataFrame, framing: Framing = LENIENT) -> DataFr
     lines = locate_tables(payloads, framing).select(
         "*", F.posexplode_outer("lines").alias("offset", "line")
     )
+    shift = F.zeroifnull(LINE_SHIFT) if LINE_SHIFT in payloads.columns else 0
     return (
         lines.where(is_data_line(F.col("line")))
         .withColumns(
             {
-                "line_no": F.col("header_no") + F.col("offset") + 1,
+                "line_no": F.col("header_no") + F.col("offset") + 1 + shift,
                 "cells": split_fields(F.col("line")),
             }
         )
-        .drop("lines", "header_no", "offset", "line")
+        .drop("lines", "header_no", "offset", "line", LINE_SHIFT)
     )
 
 

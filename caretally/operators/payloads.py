@@ -7,6 +7,10 @@ from caretally.functions import markup
 
 MIN_PAYLOAD_CHARS = 100
 
+# A row with a value in this column is a piece of a large report, and its text is already unwrapped.
+# The value turns the numbers of the piece's lines into those of the report's.
+LINE_SHIFT = "line_shift"
+
 # The label column's heading, which tells a page with bare report lines from an error page.
 _LABEL_HEADING = "Município|(?i:municipio)"
 
@@ -36,7 +40,11 @@ def unwrap(content: Column, min_chars: int = MIN_PAYLOAD_CHARS) -> Column:
 
 def extract_payloads(reports: DataFrame, min_chars: int = MIN_PAYLOAD_CHARS) -> DataFrame:
     """Put ``form`` and ``payload`` in place of ``content``, and drop files without usable text."""
-    return reports.select("*", F.inline(unwrap(F.col("content"), min_chars))).drop("content")
+    found = unwrap(F.col("content"), min_chars)
+    if LINE_SHIFT in reports.columns:
+        piece = F.struct(F.lit("piece").alias("form"), F.col("content").alias("payload"))
+        found = F.when(F.col(LINE_SHIFT).isNull(), found).otherwise(F.array(piece))
+    return reports.select("*", F.inline(found)).drop("content")
 
 
 def flatten_html_tables(reports: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ are self-contained, so that executors need not have this package installed.
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -35,12 +36,15 @@ def scan_reports(
     ``source_file`` is the path relative to the folder. The folder is listed now, and a file is read
     when its content is needed. Those that ``skip`` names as ``source_file`` are left out unopened.
     """
+    reports = with_contents(deal_files(list_reports(spark, folder, skip)), folder, encoding)
+    return reports.select("source_file", "content", "n_bytes")
+
+
+def list_reports(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    """List the non-empty report files under a folder, but for those that ``skip`` names."""
     is_report = has_extension(F.col("source_file")) & (F.col("n_bytes") > 0)
     files = list_files(spark, folder).where(is_report)
-    if skip is not None:
-        files = materialize(files.join(skip, "source_file", "anti"))
-    reports = with_contents(deal_files(files), folder, encoding)
-    return reports.select("source_file", "content", "n_bytes")
+    return files if skip is None else materialize(files.join(skip, "source_file", "anti"))
 
 
 def deal_files(files: DataFrame, by: Sequence[str] = ("source_file",)) -> DataFrame:
@@ -144,3 +148,23 @@ def write_report_files(reports: DataFrame, folder: str) -> None:
     paths.make_folder(reports.sparkSession, folder)
     saving = saving_report_files(reports.select("source_file", "content"), folder)
     saving.write.format("noop").mode("append").save()
+
+
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Stream ``(source_file, line_no, line)`` rows into UTF-8 files, each of which appears whole."""
+    paths.make_folder(lines.sparkSession, folder)
+    root = paths.for_arrow(lines.sparkSession, folder)
+
+    def save(batches):
+        file_system, base = FileSystem.from_uri(root)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for name, own in groupby(rows, key=lambda row: row["source_file"]):
+            draft = f"{base}/.{uuid.uuid4().hex}.draft"
+            with file_system.open_output_stream(draft, buffer_size=_BATCH_BYTES) as file:
+                file.writelines(f"{row['line']}\n".encode() for row in own)
+            file_system.move(draft, f"{base}/{name}")
+            yield pa.record_batch({"name": [name]})
+
+    dealt = lines.select("source_file", "line_no", "line").repartition("source_file")
+    saving = dealt.sortWithinPartitions("source_file", "line_no").mapInArrow(save, "name string")
+    saving.write.format("noop").mode("append").save()
