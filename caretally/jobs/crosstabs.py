@@ -1,11 +1,10 @@
 """Publishing the facts as report files, which ``load`` can read again.
 
-Each edition goes into a folder of its own, and replaces the one before once the table ``_files``
-lists it. Readers therefore never see files of two editions together.
+A report always has the same name, so a new edition takes the place of the old one. Files that only
+an earlier edition had are emptied, and no load reads an empty file. The table ``_files`` lists what
+has been published, so no other file in the folder is ever touched.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,8 @@ from caretally.functions.file_names import published_report_name
 from caretally.functions.numbers import whole_quotient
 from caretally.operators.crosstabs import crosstab_lines
 from caretally.operators.scaling import materialize
-from caretally.sources.report_files import saving_report_files, with_contents
+from caretally.sources.large_reports import read_lines
+from caretally.sources.report_files import list_reports, write_lines, write_report_files
 from caretally.sources.table import Table
 
 _REPORT = ["measure", "period"]
@@ -25,39 +25,35 @@ def published_files(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/_files", schema)
 
 
-def publish_crosstabs(facts: DataFrame, folder: str, lines_per_file: int = 20_000) -> None:
-    """Write one UTF-8 report per period and measure, in place of all earlier ones.
+def publish_crosstabs(facts: DataFrame, folder: str, lines_per_file: int | None = None) -> None:
+    """Write one UTF-8 file per period and measure, in place of all earlier ones.
 
-    A longer report goes on in further files, each of which repeats the header. Mind that
+    Each file is streamed by one task, and appears whole. With ``lines_per_file``, a longer report
+    goes on in further files, which repeat the header and are written side by side. Mind that
     ``load`` takes a file of under a hundred characters for a failed download.
     """
-    if lines_per_file < 1:
+    if lines_per_file is not None and lines_per_file < 1:
         raise ValueError("A file must have room for at least one line.")
+    page = whole_quotient(F.col("line_no") - 2, lines_per_file) + 1 if lines_per_file else F.lit(1)
+    name = published_report_name(F.col("measure"), F.col("period"), page)
     lines = materialize(crosstab_lines(facts))
-    headers = lines.where("line_no = 1").select(*_REPORT, F.col("line").alias("header"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    pages = (
-        lines.where("line_no > 1")
-        .groupBy(*_REPORT, (whole_quotient(F.col("line_no") - 2, lines_per_file) + 1).alias("page"))
-        .agg(F.min("line_no").alias("second_line"), in_order.alias("lines"))
-    )
-    name = published_report_name(F.col("measure"), F.col("period"), F.col("page"))
-    files = pages.join(headers, _REPORT).select(
-        *_REPORT,
-        F.concat(F.lit(f"edition-{uuid.uuid4().hex[:8]}/"), name).alias("source_file"),
-        "second_line",
-        F.concat_ws("\n", "header", "lines", F.lit("")).alias("content"),
-    )
-    published_files(facts.sparkSession, folder).replace(saving_report_files(files, folder))
+    body = lines.where("line_no > 1").withColumn("source_file", name)
+    files = body.groupBy(*_REPORT, "source_file").agg(F.min("line_no").alias("second_line"))
+    files, listing = materialize(files), published_files(facts.sparkSession, folder)
+
+    # A file is listed before it is written and until it is emptied, so a stop leaves none behind.
+    if listing.exists():
+        obsolete = listing.read().join(files, "source_file", "anti")
+        write_report_files(obsolete.withColumn("content", F.lit("")), folder)
+    listing.replace(files)
+    headers = files.drop("second_line").join(lines.where("line_no = 1"), _REPORT)
+    write_lines(body.unionByName(headers), folder)
 
 
 def read_crosstabs(spark: SparkSession, folder: str) -> DataFrame:
     """Read the current reports back as ``(measure, period, line_no, line)``."""
-    files = with_contents(published_files(spark, folder).read(), folder)
-    lines = files.select("*", F.posexplode_outer(F.split("content", "\n")).alias("offset", "line"))
-    is_header = F.col("offset") == 0
-    line_no = F.when(is_header, 1).otherwise(F.col("second_line") + F.col("offset") - 1)
-    is_repeat = is_header & (F.col("second_line") > 2)
-    return lines.where((F.col("line") != "") & ~is_repeat).select(
-        *_REPORT, line_no.alias("line_no"), "line"
-    )
+    files = published_files(spark, folder).read().join(list_reports(spark, folder), "source_file")
+    is_header = F.col("line_no") == 1
+    line_no = F.when(is_header, 1).otherwise(F.col("second_line") + F.col("line_no") - 2)
+    lines = read_lines(materialize(files), folder).where(~is_header | (F.col("second_line") == 2))
+    return lines.select(*_REPORT, line_no.alias("line_no"), "line")

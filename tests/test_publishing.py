@@ -64,6 +64,19 @@ def test_published_reports_load_as_the_same_facts(spark, make, store, tmp_path):
     assert rows_of(store.facts.read(), *BUSINESS_COLUMNS) == rows_of(facts, *BUSINESS_COLUMNS)
 
 
+def test_a_new_edition_leaves_one_file_per_report_and_none_of_the_old(spark, make, tmp_path):
+    (tmp_path / "notes.csv").write_text("not ours")
+    places = [{"municipality_code": f"22000{n}", "quantity": 1} for n in range(3)]
+    crosstabs.publish_crosstabs(make.facts(*places, {"period": "2020-01"}), str(tmp_path), 2)
+    crosstabs.publish_crosstabs(make.facts(*places), str(tmp_path))
+    files = rows_of(scan_reports(spark, str(tmp_path)))
+    assert [(name, content.splitlines()[-1]) for name, content, _ in files] == [
+        ("notes.csv", "not ours"),
+        ("rel_1_quantidade_aprovada_Jan_2025.csv", '"Total";3;3'),
+        ("rel_1_valor_aprovado_Jan_2025.csv", '"Total";-;-'),
+    ]
+
+
 def test_lines_are_numbered_across_sorted_ranges(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
     rows = spark.range(1_000).selectExpr("nullif(id % 2, 0) AS half", "id")
