@@ -1,11 +1,11 @@
 """Merging rows of the same key, where the first one to arrive wins.
 
 Quantities and amounts are loaded from separate reports, and a report may be loaded twice. Summing
-would count the repeats, so a merge picks values instead. All picking is done by aggregates, which
-shrink a hot key within every task before the shuffle; a window would send it whole to one task.
+would count the repeats, so a merge picks values instead. A window would send a hot key whole to one
+task, so such a key always meets an aggregate first, which shrinks it in every task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +70,33 @@ def consolidate(rows: DataFrame, order: Sequence[str], key: Sequence[str] = FACT
     return merge_with_donors(with_donors(rows, order), order, key).select(rows.columns)
 
 
+def consolidate_by_month(
+    rows: DataFrame, order: Sequence[str], slices: Mapping[str, int]
+) -> DataFrame:
+    """Do as ``consolidate`` does, and leave the rows of each month together, ready to be stored.
+
+    The one shuffle cuts each month into its number of ``slices`` by place. Places are counted
+    first, and the rows of a crowded one are merged before that shuffle.
+    """
+    place = [name for name in FACT_KEY if name != "subgroup"]
+    thinned = route_hot_keys(rows, place, lambda own: own, lambda own: consolidate(own, order))
+    counts = [F.when(F.col("period") == period, n) for period, n in slices.items() if n > 1]
+    own_slice = F.pmod(F.xxhash64(*place), F.coalesce(*counts, F.lit(1)))
+    sliced = thinned.withColumn("slice", own_slice).repartition("period", "slice")
+
+    # With a hash in front, the sort compares numbers rather than texts.
+    arrival = Window.partitionBy(F.xxhash64(*FACT_KEY), "slice", *FACT_KEY).orderBy(*order)
+    whole_key = arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def figure(measure: str) -> Column:
+        donor = F.first(F.when(F.col(measure) > 0, F.col(measure)), True).over(whole_key)
+        return F.coalesce(F.nullif(measure, F.lit(0)), donor, F.lit(0))
+
+    figures = {measure: figure(measure) for measure in MEASURES}
+    ranked = sliced.withColumns(figures | {"arrival": F.row_number().over(arrival)})
+    return ranked.where("arrival = 1").select(rows.columns)
+
+
 def first_figure(measure: str, row_id: str) -> Column:
     """Aggregate a measure as ``consolidate`` does, for rows in the order of a unique id.
 

@@ -33,6 +33,14 @@ def test_consolidate_is_backfill_then_dedup_and_is_idempotent(spark, awkward_dir
     assert rows_of(merged) == rows_of(merge.consolidate(merged, order, key))
 
 
+@pytest.mark.parametrize("min_hot_rows", [100, 10**6], ids=["a hot place", "no hot place"])
+def test_merging_by_month_gives_the_same_rows(spark, awkward_dir, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(scaling, "MIN_HOT_ROWS", min_hot_rows)
+    rows = read_table(spark, awkward_dir, "half_rows")
+    by_month = merge.consolidate_by_month(rows, ["half_id"], {"2025-12": 3})
+    assert rows_of(by_month) == rows_of(merge.consolidate(rows, ["half_id"]))
+
+
 def test_a_null_code_is_a_key_of_its_own(make):
     rows = make.half_rows(
         {"municipality_code": None, "quantity": 3},

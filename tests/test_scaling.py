@@ -91,6 +91,11 @@ def test_a_merge_reduces_rows_before_its_only_shuffle(facts, plan_of):
     assert plan.count("Exchange") == 1 and "partial_min" in plan and "Window" not in plan
 
 
+def test_a_stored_merge_has_one_shuffle_and_no_sort_aggregate(facts, plan_of):
+    plan = plan_of(merge.consolidate_by_month(facts, ["fact_id"], {"2025-12": 3}))
+    assert plan.count("Exchange") == plan.count("Window [") == 1 and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize(
     "operator",
     [lambda rows: merge.backfill_measures(rows, ["half_id"]), history.revision_history],
