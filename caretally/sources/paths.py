@@ -2,10 +2,19 @@
 
 import re
 import uuid
-from contextlib import closing
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Set this to 'true' to promise that no two jobs ever write to one table at the same time.
+SINGLE_WRITER = "spark.caretally.singleWriter"
+
+# The file systems on which a rename is atomic and fails if its target exists.
+_EXCLUSIVE_RENAMES = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+# Hadoop's name for a write that an object store accepts only if the name is free.
+_CONDITIONAL_PUT = "fs.option.create.conditional.overwrite"
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """Return a location in full, with its scheme, as Spark reports it in file listings."""
@@ -34,15 +43,47 @@ def read_text(spark: SparkSession, location: str) -> str:
 def create_text(spark: SparkSession, location: str, text: str) -> bool:
     """Let a small file appear whole, unless there is one already. Tell whether it was made.
 
-    HDFS settles a race for the name. Elsewhere, two calls in the same instant may both succeed.
+    Of several calls that race, from any processes, exactly one makes it. That takes a hard link, an
+    exclusive rename or a conditional put. A file system without any is refused, unless
+    ``SINGLE_WRITER`` is set.
     """
     file_system, path = _resolve(spark, location)
+    scheme = file_system.getUri().getScheme()
+    may_rename = scheme in _EXCLUSIVE_RENAMES or spark.conf.get(SINGLE_WRITER, "") == "true"
+    if not may_rename and scheme != "file":
+        return _put_if_absent(spark, location, text)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft)) as file:
         file.write(text.encode())
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        file_system.delete(draft, False)
+    try:
+        if may_rename:
+            return not file_system.exists(path) and file_system.rename(draft, path)
+        link, target = (file_system.pathToFile(own).toPath() for own in (path, draft))
+        getattr(spark._jvm, "java.nio.file.Files").createLink(link, target)
+        return True
+    except Py4JJavaError:
+        if not file_system.exists(path):
+            raise
         return False
+    finally:
+        file_system.delete(draft, False)
+
+
+def _put_if_absent(spark: SparkSession, location: str, text: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    if not file_system.hasPathCapability(path, _CONDITIONAL_PUT):
+        raise ValueError(
+            f"The file system of {location} cannot keep two writers apart. "
+            f"Set {SINGLE_WRITER} to true if there is never more than one."
+        )
+    try:
+        with closing(file_system.createFile(path).must(_CONDITIONAL_PUT, "true").build()) as file:
+            file.write(text.encode())
+    except Py4JJavaError:
+        if not file_system.exists(path):
+            raise
+        # A put whose answer was lost is sent again, and then fails on its own file.
+        return read_text(spark, location) == text
     return True
 
 
@@ -59,6 +100,17 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def remove_empty_output(spark: SparkSession, own_folder: str) -> None:
+    """Take back the folder that this job has just made for a write that had no rows.
+
+    Nothing goes but Spark's marker, and then the folder if that was all it held.
+    """
+    for location in (f"{own_folder}/_SUCCESS", own_folder):
+        file_system, path = _resolve(spark, location)
+        with suppress(Py4JJavaError):
+            file_system.delete(path, False)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """Return the size of a file, or of all files under a folder."""
     file_system, path = _resolve(spark, location)
