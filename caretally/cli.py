@@ -16,19 +16,22 @@ from caretally.jobs import (
     downloads,
     ledger,
     loading,
+    lookups,
     maintenance,
     serving,
+    syncing,
     withdrawal,
 )
 from caretally.operators import browsing, needs, responses
 from caretally.operators.filters import Selection, filter_in, months_spanned
-from caretally.operators.framing import LENIENT, STRICT
+from caretally.operators.framing import LENIENT, STRICT, Framing
 from caretally.operators.geography import default_geography
 from caretally.plans.catalog import named_queries
 from caretally.schemas import FACT_KEY, MEASURES, NAME_KEY
 from caretally.session import build_session
-from caretally.sources import csv_export, report_files, snapshot
+from caretally.sources import csv_export, paths, report_files, snapshot
 from caretally.sources.inputs import read_input, stream_input
+from caretally.sources.large_reports import scan_report_pieces
 from caretally.sources.store import Store
 from caretally.sources.table import TableChanged
 from caretally.streaming import ingest
@@ -107,18 +110,30 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Append the CSV reports under strict framing, with an audit entry for each."""
-    loading.audited_csv_load(*_load_arguments(spark, args))
+    loading.audited_csv_load(*_load_arguments(spark, args, STRICT))
 
 
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Store and audit whichever reports an earlier load did not finish."""
     framing = STRICT if args.strict else LENIENT
-    loading.resume_load(*_load_arguments(spark, args, only_new=True), framing)
+    loading.resume_load(*_load_arguments(spark, args, framing, only_new=True), framing)
+
+
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Store only the latest download of each report, in place of the earlier ones."""
+    reports = read_input(spark, args.reports, "reports")
+    syncing.sync_latest_reports(reports, _geo(spark, args), Store(spark, args.store))
+
+
+def load_rows(spark: SparkSession, args: Namespace) -> None:
+    """Append and audit the half rows of new file loads, while other loaders do the same."""
+    maintenance.load_half_rows(*_change_arguments(spark, args))
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Try reports without loading them, and quarantine those that would give no rows."""
-    reports, _, store = _load_arguments(spark, args)
+    reports = report_files.open_reports(spark, args.reports, args.encoding)
+    store = Store(spark, args.store)
     _show(loading.quarantine_reports(reports, store).groupBy("outcome").count().orderBy("outcome"))
 
 
@@ -196,10 +211,16 @@ def curate(spark: SparkSession, args: Namespace) -> None:
 
 
 def serve(spark: SparkSession, args: Namespace) -> None:
-    """Show a summary view, the heat map's matrix or the states on offer, as the store is now."""
+    """Show one of the dashboard's results as the store is now, from its rollups."""
     _deliver(serving.serve(_existing_store(spark, args), args.result, args.regions), args)
 
 
+def lookup(spark: SparkSession, args: Namespace) -> None:
+    """Find a store's facts by name, subgroup, place or month, without reading the others."""
+    store = _existing_store(spark, args)
+    _deliver(lookups.look_up(store, _page_filter(args), args.municipality), args)
+
+
 def care_gaps(spark: SparkSession, args: Namespace) -> None:
     """Compare each municipality's yearly volumes with what its population leads one to expect."""
     populations = read_input(spark, args.populations, "populations")
@@ -218,7 +239,8 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
 
 def browse(spark: SparkSession, args: Namespace) -> None:
     """Show one sorted page of the matching facts, or export it as CSV."""
-    page = browsing.browse_page(_facts(spark, args), _page_filter(args), args.page, args.page_size)
+    facts = _searched_facts(spark, args)
+    page = browsing.browse_page(facts, _page_filter(args), args.page, args.page_size)
     if args.csv:
         csv_export.export_page(page, args.csv)
     else:
@@ -227,7 +249,7 @@ def browse(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export all matching facts as sorted CSV."""
-    csv_export.export_csv(_facts(spark, args), args.folder, _page_filter(args))
+    csv_export.export_csv(_searched_facts(spark, args), args.folder, _page_filter(args))
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -259,6 +281,13 @@ def _facts(spark: SparkSession, args: Namespace) -> DataFrame:
     return snapshot.read_facts(spark, args.facts, args.fallback).rows
 
 
+def _searched_facts(spark: SparkSession, args: Namespace) -> DataFrame:
+    store = Store(spark, args.facts)
+    if store.facts.exists():
+        return lookups.look_up(store, _page_filter(args))
+    return _facts(spark, args)
+
+
 def _selection(args: Namespace) -> Selection:
     return Selection(args.regions, args.states, args.periods, args.subgroups)
 
@@ -268,11 +297,14 @@ def _page_filter(args: Namespace) -> browsing.PageFilter:
 
 
 def _load_arguments(
-    spark: SparkSession, args: Namespace, only_new: bool = False
+    spark: SparkSession, args: Namespace, framing: Framing = LENIENT, only_new: bool = False
 ) -> tuple[DataFrame, DataFrame, Store]:
     store = Store(spark, args.store)
-    skip = ledger.loaded_files(store) if only_new else None
-    reports = report_files.open_reports(spark, args.reports, args.encoding, skip)
+    if paths.holds_parquet(spark, args.reports):
+        reports = read_input(spark, args.reports, "reports")
+    else:
+        skip = ledger.loaded_files(store) if only_new else None
+        reports = scan_report_pieces(spark, args.reports, args.encoding, skip, framing)
     return reports, _geo(spark, args), store
 
 
@@ -359,6 +391,10 @@ def _add_loads(add: AddCommand, shared: Namespace) -> None:
     resuming.add_argument("--strict", action="store_true", help="frame reports as load-csv does")
     watching = add(watch, shared.reports, shared.store, shared.geo, shared.interval)
     watching.add_argument("--parquet", action="store_true", help="reports land as Parquet tables")
+    syncing_run = add(sync, shared.geo)
+    syncing_run.add_argument("reports", help="Parquet table of reports, with feeds and save times")
+    syncing_run.add_argument("store", help="location of the store")
+    add(load_rows, shared.half_rows, shared.store)
 
 
 def _add_changes(add: AddCommand, shared: Namespace) -> None:
@@ -399,6 +435,9 @@ def _add_readers(add: AddCommand, shared: Namespace) -> None:
     results.add_argument("result", choices=serving.RESULTS)
     results.add_argument("--regions", nargs="+", default=(), help="offer only the states of these")
 
+    finding = add(lookup, shared.store, shared.filters, shared.output)
+    finding.add_argument("--municipality", help="keep only this exact name")
+
     paging = add(browse, shared.facts, shared.filters)
     paging.add_argument("--page", type=int, default=1)
     paging.add_argument("--page-size", type=int, default=browsing.PAGE_SIZE)

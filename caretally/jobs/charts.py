@@ -51,7 +51,8 @@ def publish_chart_tables(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     @inheritable_thread_target(spark)
     def publish(name: str, source: DataFrame) -> DataFrame:
-        return chart_table(spark, folder, name).replace(CHARTS[name](source))
+        table = chart_table(spark, folder, name)
+        return table.read_parts(table.replace(CHARTS[name](source)).added)
 
     with ThreadPoolExecutor(len(CHARTS)) as pool:
         running = {name: pool.submit(publish, name, facts) for name in _FROM_FACTS}

@@ -11,7 +11,8 @@ from caretally.jobs.loading import LoadResult, full_refresh
 from caretally.operators.responses import REQUEST, request_outcomes
 from caretally.operators.scaling import materialize
 from caretally.schemas import MEASURES
-from caretally.sources.report_files import saving_report_files, scan_reports
+from caretally.sources.large_reports import scan_report_pieces
+from caretally.sources.report_files import saving_report_files
 from caretally.sources.store import Store
 from caretally.sources.table import Table
 
@@ -57,12 +58,12 @@ def responses_to_facts(
 
 def load_saved_reports(geo: DataFrame, folder: str, store: Store) -> LoadResult:
     """Rebuild the fact table from the files that earlier runs saved, without the download log."""
-    return full_refresh(scan_reports(store.spark, folder), geo, store)
+    return full_refresh(scan_report_pieces(store.spark, folder), geo, store)
 
 
 def _save(outcomes: DataFrame, folder: str) -> SaveResult:
     log = Table(outcomes.sparkSession, f"{folder}/_requests")
-    requests = log.replace(saving_report_files(outcomes, folder))
+    requests = log.read_parts(log.replace(saving_report_files(outcomes, folder)).added)
     failed = requests.where(F.col("response_id").isNull()).select(*REQUEST, "last_verdict")
     n_failed = failed.count()
     if n_failed:

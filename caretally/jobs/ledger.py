@@ -1,75 +1,76 @@
 """Keeps the audit, and the half rows that a store may keep, in step with its fact table.
 
-The audit is the record of which files are loaded, so it must stay true through merges, reloads and
-stops. It notes the last write to the facts that it reflects, and every job first makes up for the
-writes since. That reads only what those writes added, however large the table.
+The audit and the list of superseded files say which files must not be loaded again, so they must
+stay true through merges, reloads and stops. Every job first makes up for the writes that they do
+not reflect yet. That reads only what those writes added, however large the table.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from caretally.functions.measures import or_zero
+from caretally.operators.scaling import materialize
 from caretally.operators.table_quality import load_audit
-from caretally.schemas import FILE_LOAD
+from caretally.sources import audit
 from caretally.sources.store import Store
-from caretally.sources.table import APPEND, REARRANGE, REPLACE, REPLACE_PERIODS, Version
-
-# Labels of writes to the facts. The first two only rework what was loaded before: by the usual key,
-# or by another. The third puts merged rows from elsewhere in place of it.
-MERGED, REGROUPED, RELOADED = "merged", "regrouped", "reloaded"
-
-_THROUGH = "through"
+from caretally.sources.table import APPEND, REPLACE, retrying
 
 
 def catch_up(store: Store) -> int:
-    """Let the audit and the kept half rows reflect every load, and return the facts' version."""
+    """Let the audit and the kept half rows reflect every load, and return the facts' version.
+
+    Several jobs may do so at once. Each step takes effect for just one of them.
+    """
     version = store.facts.version()
-    for table, follow in ((store.audit, _follow_in_audit), (store.half_rows, _follow_in_half_rows)):
-        if table.exists():
-            for write in store.facts.versions(table.last_number(_THROUGH) + 1, version):
-                if write.mode != REARRANGE and write.label not in (MERGED, REGROUPED):
-                    follow(write, store, f"{_THROUGH}{write.number}")
+    if store.audit.exists():
+        retrying(lambda: _follow_in_audit(store, version))
+    if store.half_rows.exists():
+        retrying(lambda: _follow_in_half_rows(store, version))
     return version
 
 
 def loaded_files(store: Store) -> DataFrame:
-    """Return the ``source_file`` of every report whose rows the store holds, merged or not."""
+    """Return the ``source_file`` of every report that is stored, merged or not, or superseded."""
     catch_up(store)
-    return store.audit.read().select("source_file")
+    return store.audit.read().select("source_file").union(store.superseded_files.read())
 
 
-def audit_rows(stored: DataFrame, store: Store, label: str = "") -> None:
+def audit_rows(stored: DataFrame, store: Store) -> None:
     """Append an audit entry for each parsed file among some stored rows, unless it has one."""
-    version = store.audit.version()
-    entries = _entries(stored).join(store.audit.read(), list(FILE_LOAD), "anti")
-    store.audit.append(_with_audit_ids(entries, store), label, based_on=version)
-
-
-def _follow_in_audit(write: Version, store: Store, label: str) -> None:
-    added = store.facts.read_parts(write.added)
-    if write.mode == APPEND:
-        audit_rows(added, store, label)
-    elif write.mode == REPLACE:
-        store.audit.replace(_with_audit_ids(_entries(added), store), label)
-    else:
-        version, periods = store.audit.version(), [part.period for part in write.added]
-        others = store.audit.read().where(~F.col("period").isin(periods))
-        store.audit.replace(others, label, based_on=version)
-
-
-def _follow_in_half_rows(write: Version, store: Store, label: str) -> None:
-    kept, added = store.half_rows, store.facts.read_parts(write.added)
-    # A row that came in merged stands for several files, so none of them can claim it.
-    rows = added.drop("source_file") if write.label == RELOADED else added
-    change = {APPEND: kept.append, REPLACE: kept.replace, REPLACE_PERIODS: kept.replace_periods}
-    change[write.mode](rows, label)
-
-
-def _entries(stored: DataFrame) -> DataFrame:
-    return load_audit(stored.where(F.col("line_no").isNotNull()))
-
-
-def _with_audit_ids(entries: DataFrame, store: Store) -> DataFrame:
-    last_id = store.audit.read().agg(or_zero(F.max("audit_id"))).scalar()
-    # The ids only have to be unique and above all earlier ones, which holds when tasks run again.
-    return entries.withColumn("audit_id", last_id + 1 + F.monotonically_increasing_id())
+    version, files = store.audit.version(), load_audit(stored.dropna(subset="line_no"))
+    store.audit.append(audit.as_entries(files, store.audit.read()), based_on=version)
+
+
+def note_superseded(files: DataFrame, store: Store) -> None:
+    """Remember that newer figures have taken the place of some files' rows."""
+    names = files.select("source_file").distinct()
+    unknown = materialize(names.join(store.superseded_files.read(), "source_file", "anti"))
+    if not unknown.isEmpty():
+        store.superseded_files.append(unknown)
+
+
+def _follow_in_audit(store: Store, version: int) -> None:
+    state = store.audit.current()
+    for load in audit.loads_since(state, store.facts, version):
+        entries, label = store.audit.read_parts(state.parts), f"{audit.THROUGH}{load.number}"
+        if load.mode == APPEND:
+            added = audit.new_entries(entries, store.facts, load)
+            state = store.audit.append(added, label, based_on=state.number)
+            continue
+        if load.mode != REPLACE:
+            note_superseded(audit.replaced_entries(entries, store.facts, load), store)
+        elif store.superseded_files.parts():
+            store.superseded_files.replace(store.superseded_files.read().limit(0))
+        after = audit.audit_after(entries, store.facts, load)
+        state = store.audit.replace(after, label, based_on=state.number)
+
+
+def _follow_in_half_rows(store: Store, version: int) -> None:
+    kept, state = store.half_rows, store.half_rows.current()
+    for load in audit.loads_since(state, store.facts, version):
+        rows, label = store.facts.read_parts(load.added), f"{audit.THROUGH}{load.number}"
+        # A row that came in merged stands for several files, so none of them can claim it.
+        rows = rows.drop("source_file") if load.label == audit.RELOADED else rows
+        if load.mode in (APPEND, REPLACE):
+            write = kept.append if load.mode == APPEND else kept.replace
+            state = write(rows, label, based_on=state.number)
+        else:
+            state = kept.exchange(rows, audit.replaced_periods(load), label, state.number)

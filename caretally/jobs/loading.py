@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.file_names import has_extension
-from caretally.jobs.ledger import catch_up
+from caretally.jobs.ledger import catch_up, loaded_files
 from caretally.jobs.maintenance import merge_loaded_months
 from caretally.operators import ingest
 from caretally.operators.framing import LENIENT, STRICT, Framing
 from caretally.operators.kpis import load_summary
+from caretally.operators.payloads import LINE_SHIFT
 from caretally.operators.report_quality import LOADED, name_problem, report_outcomes
 from caretally.operators.scaling import materialize
+from caretally.sources.rollups import condensed_facts
 from caretally.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -36,7 +38,8 @@ def rows_to_store(
 
     A report is a far smaller thing to shuffle than its rows, so the clustering comes first.
     """
-    tagged = ingest.loadable_reports(reports.select("source_file", "content"))
+    needed = [name for name in ("source_file", "content", LINE_SHIFT) if name in reports.columns]
+    tagged = ingest.loadable_reports(reports.select(needed))
     clustered = tagged.hint("rebalance", "period", "measure")
     return _stamped(ingest.parse_tagged_reports(clustered, geo, framing), load_id)
 
@@ -56,7 +59,7 @@ def append_reports(
     store.create()
     version = catch_up(store)
     if only_new:
-        reports = reports.join(store.audit.read(), "source_file", "anti")
+        reports = reports.join(loaded_files(store), "source_file", "anti")
     rows = rows_to_store(reports, geo, version + 1, framing)
     store.facts.append(rows, label, clustered=True, based_on=version)
     return version + 1
@@ -120,8 +123,8 @@ def quarantine_reports(reports: DataFrame, store: Store) -> DataFrame:
 
 
 def summarise(store: Store) -> dict[str, Any]:
-    """Log and return the figures by which the stored fact table is checked."""
-    summary = load_summary(store.facts.read()).first().asDict()
+    """Log and return the figures by which the fact table is checked, from its rollups."""
+    summary = load_summary(condensed_facts(store.facts)).first().asDict()
     logger.info("The fact table now has %s", ", ".join(f"{k}={v}" for k, v in summary.items()))
     return summary
 
@@ -136,12 +139,13 @@ def _record_rejected(reports: DataFrame, entries: DataFrame, store: Store, load_
     rejected = (
         reports.select("source_file")
         .join(entries, "source_file", "anti")
+        .distinct()
         .transform(ingest.tag_report_files)
         .withColumns(
             {"reason": F.coalesce(name_problem(), F.lit("no_rows")), "load_id": F.lit(load_id)}
         )
     )
-    count = store.rejected.append(rejected).count()
-    if count:
+    written = store.rejected.append(rejected, may_follow=lambda _: True)
+    if count := store.rejected.read_parts(written.added).count():
         logger.warning("%d files gave no rows; see %s.", count, store.rejected.location)
     return count

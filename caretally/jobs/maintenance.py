@@ -2,24 +2,33 @@
 
 Each write takes effect in one step and covers only the months that it touches. So a job that stops
 loses no stored row, and can simply be run again. The same goes for a job that another writer
-overtakes, which fails with ``TableChanged`` rather than undo that writer's change.
+overtakes, which fails with ``TableChanged`` rather than undo that writer's change. Appends undo
+nothing, so they just take effect after it.
 """
 
 import logging
+import math
+from collections import Counter
 from collections.abc import Sequence, Set
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.jobs.ledger import MERGED, REGROUPED, RELOADED, catch_up
-from caretally.operators.merge import consolidate
+from caretally.jobs.ledger import catch_up
+from caretally.operators.merge import consolidate, consolidate_by_month
 from caretally.operators.revisions import apply_revisions, reported_figures
-from caretally.schemas import ARRIVAL_ORDER, FACT_KEY
+from caretally.operators.scaling import broadcast_if_small
+from caretally.schemas import ARRIVAL_ORDER, AUDIT_KEY, FACT_KEY
+from caretally.sources.audit import AUDITED, MERGED, REGROUPED, RELOADED
+from caretally.sources.rollups import FILES, read_rollup
 from caretally.sources.store import Store
-from caretally.sources.table import periods_in
+from caretally.sources.table import Version, periods_in, retrying
 
 logger = logging.getLogger(__name__)
 
+# A task merges about this many stored bytes of a month, which is a million rows or two.
+_SLICE_BYTES = 16 * 1024 * 1024
+
 
 def setup_store(store: Store, keep_half_rows: bool = False) -> None:
     """Create whichever tables are absent and define the summary views. Rows stay as they are."""
@@ -30,11 +39,42 @@ def setup_store(store: Store, keep_half_rows: bool = False) -> None:
 
 
 def append_facts(rows: DataFrame, store: Store) -> int:
-    """Add facts or half rows after those already stored, repeats included. Return the load id."""
+    """Add facts or half rows after those already stored, repeats included. Return the load id.
+
+    Without any row nothing changes, and no row has that id.
+    """
     version = _current_version(store)
-    store.facts.append(_as_load(rows, version + 1), based_on=version)
+    stamped = _as_load(rows, version + 1)
+    written = store.facts.append(stamped, based_on=version, may_follow=lambda _: True)
     catch_up(store)
-    return version + 1
+    return max(written.number, version + 1)
+
+
+def load_half_rows(half_rows: DataFrame, store: Store) -> int | None:
+    """Append and audit the file loads among some half rows that the store lacks, as one change.
+
+    Return that change's number once it is stored, or None if there was nothing to add. Any number
+    of loaders can run at once, from any machines. Each writes its rows once and then waits for its
+    turn to commit, without a lock, so one that stops leaves nothing visible and blocks nobody. Only
+    if another brought one of the same file loads first does it start again, without those.
+    """
+
+    def attempt() -> Version:
+        version = catch_up(store)
+        files = half_rows.select(*AUDIT_KEY).distinct()
+        files = broadcast_if_small(files.join(store.audit.read(), list(AUDIT_KEY), "anti"))
+
+        def is_unrelated(other: Version) -> bool:
+            theirs = read_rollup(store.facts, FILES, other.added if other.label == AUDITED else [])
+            return theirs.join(files, list(AUDIT_KEY), "semi").isEmpty()
+
+        rows = _as_load(half_rows.join(files, list(AUDIT_KEY), "semi"), version + 1)
+        return store.facts.append(rows, AUDITED, based_on=version, may_follow=is_unrelated)
+
+    store.create()
+    written = retrying(attempt)
+    catch_up(store)
+    return written.number if written.added else None
 
 
 def reload_facts(rows: DataFrame, store: Store, merge: bool = False) -> int:
@@ -69,7 +109,9 @@ def merge_loaded_months(store: Store) -> None:
     """Merge, by the usual key, the months that anything was added to since their last merge."""
     version = _current_version(store)
     if periods := _unmerged_periods(store):
-        store.facts.replace_periods(read_merged(store, periods), MERGED, version)
+        rows, slices = store.facts.read(periods), _slices(store, periods)
+        merged = consolidate_by_month(rows, ARRIVAL_ORDER, slices)
+        store.facts.replace_periods(merged, MERGED, version, clustered=True)
 
 
 def read_merged(store: Store, periods: Set[str]) -> DataFrame:
@@ -103,7 +145,7 @@ def reload_periods(half_rows: DataFrame, store: Store, periods: Sequence[str]) -
     """Replace the listed months by their merged half rows, and return the load id.
 
     A listed month that the half rows lack stays as it was, so a failed download erases nothing.
-    The files of a replaced month no longer count as loaded.
+    The files of a replaced month count as superseded, so no later load brings them back.
     """
     version = _current_version(store)
     stamped = _as_load(half_rows.where(F.col("period").isin(*periods)), version + 1)
@@ -117,6 +159,15 @@ def _current_version(store: Store) -> int:
     return catch_up(store)
 
 
+def _slices(store: Store, periods: Set[str]) -> dict[str, int]:
+    """Cut months by their stored size, into enough slices to keep every core busy."""
+    sizes = Counter()
+    for part in store.facts.parts(periods):
+        sizes[part.period] += part.n_bytes
+    per_slice = min(_SLICE_BYTES, sizes.total() / store.spark.sparkContext.defaultParallelism)
+    return {period: math.ceil(size / per_slice) for period, size in sizes.items()}
+
+
 def _unmerged_periods(store: Store) -> set[str]:
     return {part.period for part in store.facts.parts() if part.label not in (MERGED, RELOADED)}
 

@@ -1,14 +1,27 @@
-"""The results that a dashboard asks a store for, again and again, while loads go on."""
+"""The results that a dashboard asks a store for, again and again, while loads go on.
+
+They come from the store's rollups, so no fact is read unless its write has never been rolled up.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from caretally.operators.browsing import states_in_regions
+from caretally.operators.browsing import dimension_values, states_in_regions
+from caretally.operators.kpis import kpi_summary
 from caretally.operators.rankings import heat_map
+from caretally.operators.summaries import period_totals, region_share
+from caretally.sources.rollups import CELLS, condensed_facts, read_rollup
 from caretally.sources.store import VIEWS, Store
 
-RESULTS = (*VIEWS, "cross_section_matrix", "states_in_regions")
+_WITH_NAMES = VIEWS | {"kpi_summary": kpi_summary}
+_FROM_CELLS = {
+    "cross_section_matrix": heat_map,
+    "dimension_values": dimension_values,
+    "period_totals": period_totals,
+    "region_share": region_share,
+}
+RESULTS = (*_WITH_NAMES, *_FROM_CELLS, "states_in_regions")
 
 
 def serve(store: Store, name: str, regions: Sequence[str] = ()) -> DataFrame:
@@ -19,7 +32,7 @@ def serve(store: Store, name: str, regions: Sequence[str] = ()) -> DataFrame:
     """
     if name not in RESULTS:
         raise ValueError(f"A store serves {RESULTS}, not {name!r}.")
-    facts = store.read_facts()
-    if name == "states_in_regions":
-        return states_in_regions(facts, regions)
-    return VIEWS[name](facts) if name in VIEWS else heat_map(facts)
+    if name in _WITH_NAMES:
+        return _WITH_NAMES[name](condensed_facts(store.facts))
+    cells = read_rollup(store.facts, CELLS)
+    return _FROM_CELLS[name](cells) if name in _FROM_CELLS else states_in_regions(cells, regions)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.jobs.ledger import MERGED, catch_up
+from caretally.jobs.ledger import catch_up
 from caretally.jobs.maintenance import read_merged
 from caretally.operators.merge import consolidate
 from caretally.operators.scaling import broadcast_if_small, join_null_safe
 from caretally.operators.table_quality import reconcile_load_audit
 from caretally.schemas import ARRIVAL_ORDER, FACT_KEY, FILE_LOAD
+from caretally.sources.audit import MERGED
 from caretally.sources.store import Store
 from caretally.sources.table import periods_in
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.functions.measures import combined_totals, counted_totals
+from caretally.functions.measures import combined_totals, counted_totals, totals
 from caretally.functions.numbers import money_label, percentage, scaled_label
 from caretally.operators.filters import EVERYTHING, Selection, filter_active, filter_in
 from caretally.operators.scaling import materialize
@@ -29,10 +29,12 @@ def _reduced(facts: DataFrame, *dimensions: str) -> DataFrame:
     """Stack the distinct places on top of the totals by period, subgroup and ``dimensions``.
 
     Four distinct counts in one aggregate would make Spark copy every fact five times. Here two
-    narrow scans each read their own columns, and the counting happens on what they leave.
+    narrow scans each read their own columns, and the counting happens on what they leave. A row
+    with ``n_facts`` stands for that many facts.
     """
     places = facts.select("municipality", "state").distinct()
-    figures = facts.groupBy("period", "subgroup", *dimensions).agg(*counted_totals())
+    n_rows = (F.sum("n_facts") if "n_facts" in facts.columns else F.count("*")).alias("n_rows")
+    figures = facts.groupBy("period", "subgroup", *dimensions).agg(n_rows, *totals())
     return places.unionByName(figures, allowMissingColumns=True)
 
 

@@ -32,6 +32,7 @@ NAME_KEY = ("municipality", "subgroup", "period")
 
 # One file as one load read it. The audit has an entry for each.
 FILE_LOAD = ("load_id", "source_file")
+AUDIT_KEY = (*FILE_LOAD, "measure", "period")
 
 BUSINESS_FIELDS = (
     StructField("municipality", StringType(), False),
@@ -103,6 +104,18 @@ REJECTED_FILES = StructType(
     ]
 )
 
+# A report file that gives rows, with what tells the report that it is an edition of.
+EDITIONS = StructType(
+    [
+        StructField("source_file", StringType(), False),
+        StructField("feed_id", LongType(), False),
+        StructField("measure", StringType(), False),
+        StructField("period", StringType(), False),
+        StructField("saved_at", TimestampNTZType(), False),
+    ]
+)
+SUPERSEDED_FILES = StructType([EDITIONS["source_file"]])
+
 REPORTS = StructType(
     [
         StructField("source_file", StringType(), False),

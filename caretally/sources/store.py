@@ -9,10 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.operators.summaries import region_period_summary, state_period_summary
-from caretally.schemas import ARRIVAL_ORDER, FACTS, LOAD_AUDIT, REJECTED_FILES, STORED_FACTS
+from caretally.schemas import (
+    ARRIVAL_ORDER,
+    EDITIONS,
+    FACTS,
+    LOAD_AUDIT,
+    REJECTED_FILES,
+    STORED_FACTS,
+    SUPERSEDED_FILES,
+)
 from caretally.sources import paths
+from caretally.sources.audit import audit_after, loads_since
 from caretally.sources.inputs import read_input
-from caretally.sources.table import Table
+from caretally.sources.table import Layout, Part, Table
+
+# Within a state, each subgroup is one run of rows sorted by name. Pages are far shorter than
+# Parquet's usual 20,000 rows, so that its page index can skip the runs that a lookup does not need.
+LOOKUP_LAYOUT = Layout(
+    ("period", "region", "state", "subgroup", "municipality"),
+    {"parquet.page.row.count.limit": "1024"},
+)
 
 TABLES = ("facts", "load_audit")
 VIEWS = {
@@ -26,17 +42,39 @@ SqlParameters = Mapping[str, Any] | Sequence[Any] | None
 _SHOWN: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 
+class FactTable(Table):
+    """The stored facts, whose ``load_id`` is the number of the write that brought them."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location, STORED_FACTS, by_period=True, layout=LOOKUP_LAYOUT)
+
+    def read_parts(self, parts: list[Part]) -> DataFrame:
+        """Read some parts. A load that had to wait gets the number under which it took effect."""
+        numbers = {part.write.removeprefix("write="): part.number for part in parts if part.number}
+        late = [
+            F.when(F.col("write") == write, number)
+            for write, number in numbers.items()
+            if int(write.partition("-")[0]) != number
+        ]
+        rows = self._scan(parts)
+        if late:
+            rows = rows.withColumn("load_id", F.coalesce(*late, "load_id"))
+        return rows.drop("write")
+
+
 class Store:
     """The tables that loads write and that the analyses read."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.facts = Table(spark, f"{location}/facts", STORED_FACTS, by_period=True)
+        self.facts = FactTable(spark, f"{location}/facts")
         self.audit = Table(spark, f"{location}/load_audit", LOAD_AUDIT)
         self.half_rows = Table(spark, f"{location}/half_rows", STORED_FACTS, by_period=True)
         self.rejected = Table(spark, f"{location}/rejected_files", REJECTED_FILES)
         self.quarantine = Table(spark, f"{location}/quarantine", REJECTED_FILES)
+        self.editions = Table(spark, f"{location}/editions", EDITIONS)
+        self.superseded_files = Table(spark, f"{location}/superseded_files", SUPERSEDED_FILES)
         self.facts.after_write = self.audit.after_write = self._renew_views
 
     def create(self) -> None:
@@ -50,14 +88,29 @@ class Store:
             raise ValueError("A store can only begin to keep half rows while it is empty.")
         self.half_rows.create()
 
-    def read_facts(self) -> DataFrame:
-        """Return the facts for analysis.
+    def read_facts(self, parts: list[Part] | None = None) -> DataFrame:
+        """Return the facts for analysis, or those in some of the table's parts.
 
         A parsed row's ``fact_id`` is a hash of its place in its report. That serves to break ties
         and draw samples, but says nothing about when the row arrived.
         """
         fact_id = F.coalesce("fact_id", F.xxhash64(*ARRIVAL_ORDER))
-        return self.facts.read().withColumn("fact_id", fact_id).select(FACTS.names)
+        rows = self.facts.read() if parts is None else self.facts.read_parts(parts)
+        return rows.withColumn("fact_id", fact_id).select(FACTS.names)
+
+    def read_audit(self) -> DataFrame:
+        """Return the entries of all loads that have taken effect, even if their job then stopped."""
+        return self.read_both()[1]
+
+    def read_both(self) -> tuple[DataFrame, DataFrame]:
+        """Return the facts and the audit as one and the same write left them."""
+        # In this order, the stored audit cannot be ahead of the facts.
+        stored, facts = self.audit.current(), self.facts.current()
+        audit = self.audit.read_parts(stored.parts)
+        if stored.number >= 0:
+            for load in loads_since(stored, self.facts, facts.number):
+                audit = audit_after(audit, self.facts, load)
+        return self.read_facts(facts.parts), audit
 
     def define_views(self) -> None:
         """Offer the tables and summary views to SQL in this session.
@@ -65,7 +118,7 @@ class Store:
         They follow every write that this process makes to the location, through any ``Store``.
         ``sql`` also shows what other processes have written.
         """
-        register_views(self.read_facts(), self.audit.read())
+        register_views(*self.read_both())
         _SHOWN[self.spark] = paths.qualified(self.spark, self.location)
 
     def sql(self, query: str, parameters: SqlParameters = None) -> DataFrame:

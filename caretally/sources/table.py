@@ -8,21 +8,24 @@ numbered version file lists the folders that then make up the table::
     facts/_versions/000002.json
 
 Nothing is ever changed or removed, so a frame that was read earlier keeps its rows. Of two writers
-that start from the same version, the second to finish fails with ``TableChanged``.
+that start from the same version, exactly one creates the next. The other fails with
+``TableChanged``, unless it is an append that may just as well take effect afterwards.
 """
 
 import json
+import time
 import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from string import digits
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from caretally.sources import paths
 
@@ -35,9 +38,19 @@ _SMALL_BYTES = 32 * 1024 * 1024
 # The name under which Spark files an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Rows are brought together by the first two of these columns, and sorted by all. Files are then few
-# and large, and filters on places skip most of them. Spark splits a group too large for one task.
-_LAYOUT = ("period", "region", "state", "municipality")
+# An append waits for its turn for at most this long. After that its folder counts as abandoned.
+PATIENCE_SECONDS = 24 * 60 * 60
+
+
+class Layout(NamedTuple):
+    """How a table by period sorts its files, and the options with which it writes them.
+
+    Rows are brought together by the first two columns of the ``order``, so files are few and large.
+    Spark splits a group that is too large for one task.
+    """
+
+    order: tuple[str, ...] = ("period", "region", "state", "municipality")
+    options: dict[str, str] = {}
 
 
 class TableChanged(RuntimeError):
@@ -45,12 +58,18 @@ class TableChanged(RuntimeError):
 
 
 class Part(NamedTuple):
-    """A folder of rows within a table, with its period and the label of the write that made it."""
+    """A folder of rows within a table, with its period, and the label and number of its write."""
 
     folder: str
     period: str | None
     label: str
     n_bytes: int
+    number: int | None = None
+
+    @property
+    def write(self) -> str:
+        """The folder that all parts of the same write share."""
+        return self.folder.partition("/")[0]
 
 
 class Version(NamedTuple):
@@ -63,6 +82,15 @@ class Version(NamedTuple):
     kept: list[Part]
     labels: dict[str, str]
 
+    @property
+    def parts(self) -> list[Part]:
+        """The folders that make up the table after this write, newest first."""
+        return self.added + self.kept
+
+    def last_number(self, kind: str) -> int:
+        """Return the number in the latest label of a kind, such as 7 for 'batch7', or else -1."""
+        return int(self.labels.get(kind, "-1").removeprefix(kind))
+
 
 class Table:
     """A stored table, optionally partitioned by ``period``.
@@ -71,7 +99,8 @@ class Table:
     any other column fails the write, which then leaves no trace in the table. Without a schema,
     rows are stored as they come.
 
-    A write whose rows follow from the table names the version that it read as ``based_on``.
+    A write whose rows follow from the table names the version that it read as ``based_on``. Every
+    write returns the version that it made.
     """
 
     def __init__(
@@ -80,11 +109,13 @@ class Table:
         location: str,
         schema: StructType | str | None = None,
         by_period: bool = False,
+        layout: Layout = Layout(),
     ):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.by_period = by_period
+        self.layout = layout
         self.after_write: Callable[[], None] | None = None
 
     def exists(self) -> bool:
@@ -102,23 +133,44 @@ class Table:
 
     def read_parts(self, parts: list[Part]) -> DataFrame:
         """Return the rows in some of the table's ``parts``."""
-        return self._scan(parts, self.schema)
+        return self._scan(parts).drop("write")
+
+    def read_write(self, write: str) -> DataFrame:
+        """Return all rows that one write added, also those that have been replaced since."""
+        return self.read_parts([Part(write, None, "", 0)])
 
     def append(
-        self, rows: DataFrame, label: str = "", clustered: bool = False, based_on: int | None = None
-    ) -> DataFrame:
-        """Add rows, and return them as read back.
+        self,
+        rows: DataFrame,
+        label: str = "",
+        clustered: bool = False,
+        based_on: int | None = None,
+        may_follow: Callable[[Version], bool] | None = None,
+    ) -> Version:
+        """Add rows. Without any, a table by period stays at its version and hinders no writer.
 
         ``label`` is a word, perhaps with a number, by which this write is known later.
         ``clustered`` says that the caller has already brought the rows of each period together.
+        If ``may_follow`` accepts every write that overtakes this one, it takes effect after them,
+        without writing its rows again.
         """
-        return self._write(rows, APPEND, label, based_on, lambda part, new: False, clustered)
+        return self._write(rows, APPEND, label, based_on, lambda *_: False, clustered, may_follow)
 
     def replace(
         self, rows: DataFrame, label: str = "", clustered: bool = False, based_on: int | None = None
-    ) -> DataFrame:
-        """Put rows in place of the whole table, and return them as read back."""
-        return self._write(rows, REPLACE, label, based_on, lambda part, new: True, clustered)
+    ) -> Version:
+        """Put rows in place of the whole table."""
+        return self._write(rows, REPLACE, label, based_on, lambda *_: True, clustered)
+
+    def exchange(
+        self,
+        rows: DataFrame,
+        periods: Collection[str],
+        label: str = "",
+        based_on: int | None = None,
+    ) -> Version:
+        """Drop the listed periods and add rows of any periods, in one step."""
+        return self._write(rows, REPLACE_PERIODS, label, based_on, lambda p, _: p.period in periods)
 
     def replace_periods(
         self,
@@ -126,7 +178,8 @@ class Table:
         label: str = "",
         based_on: int | None = None,
         periods: Collection[str] = (),
-    ) -> DataFrame:
+        clustered: bool = False,
+    ) -> Version:
         """Replace the periods that occur in ``rows`` or are listed, and leave all others alone."""
         if not self.by_period:
             raise ValueError(f"The table at {self.location} is not stored by period.")
@@ -134,7 +187,7 @@ class Table:
         def is_replaced(part: Part, new: set[str]) -> bool:
             return part.period in new or part.period in periods
 
-        return self._write(rows, REPLACE_PERIODS, label, based_on, is_replaced)
+        return self._write(rows, REPLACE_PERIODS, label, based_on, is_replaced, clustered)
 
     def compact(self) -> None:
         """Write each period's small folders as one, where frequent appends have left many."""
@@ -148,11 +201,11 @@ class Table:
 
     def has_write(self, label: str) -> bool:
         """Tell whether this is the label of the latest finished write of its kind."""
-        return label in self._version(self.version()).labels.values()
+        return label in self.current().labels.values()
 
-    def last_number(self, kind: str) -> int:
-        """Return the number in the latest label of a kind, such as 7 for 'batch7', or else -1."""
-        return int(self._version(self.version()).labels.get(kind, "-1").removeprefix(kind))
+    def current(self) -> Version:
+        """Return the latest finished write."""
+        return self._version(self.version())
 
     def version(self) -> int:
         """Return the number of the latest finished write, or -1, without listing the history."""
@@ -171,18 +224,22 @@ class Table:
 
     def parts(self, periods: Collection[str] | None = None) -> list[Part]:
         """List the folders that now make up all periods or some, newest first."""
-        now = self._version(self.version())
-        return [part for part in now.added + now.kept if periods is None or part.period in periods]
+        return [part for part in self.current().parts if periods is None or part.period in periods]
 
     def superseded(self) -> list[str]:
         """List the folders of replaced rows and abandoned writes, for a retention rule to clear."""
-        now = self._version(self.version())
-        current = {part.folder for part in now.added + now.kept}
-        # A write with a higher number may still be running.
+        checked_at, now = time.time(), self.current()
+        current = {part.folder for part in now.parts}
+
+        def may_still_count(folder: str) -> bool:
+            number, _, *others = folder.removeprefix("write=").partition("/")[0].split("-")
+            deadline = int(others[0]) if others and others[0].isdigit() else 0
+            return int(number) > now.number or deadline > checked_at
+
         return [
             f"{self.location}/{folder}"
             for folder in self._folders("write=*")
-            if folder not in current and int(folder[len("write=") :].split("-")[0]) <= now.number
+            if folder not in current and not may_still_count(folder)
         ]
 
     def _version_file(self, number: int) -> str:
@@ -204,15 +261,17 @@ class Table:
         n_bytes = paths.size_in_bytes(self.spark, f"{self.location}/{folder}")
         return Part(folder, "" if period == _EMPTY_PARTITION else period, label, n_bytes)
 
-    def _scan(self, parts: list[Part], schema: StructType | None) -> DataFrame:
+    def _scan(self, parts: list[Part]) -> DataFrame:
+        """Read some parts, with the name of each row's folder as ``write``."""
+        schema = self.schema and StructType([*self.schema, StructField("write", StringType())])
         if not parts:
             if schema is None:
                 raise FileNotFoundError(f"There is no table at {self.location}.")
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).limit(0).select(nulls)
+            nulls = [f"CAST(NULL AS {own.dataType.simpleString()}) AS {own.name}" for own in schema]
+            return self.spark.range(0).limit(0).selectExpr(*nulls)
         folders = [f"{self.location}/{part.folder}" for part in parts]
         rows = self.spark.read.load(folders, "parquet", schema, basePath=self.location)
-        rows = rows.select(schema.names) if schema else rows.drop("write")
+        rows = rows.selectExpr(*schema.names) if schema else rows
         return rows.fillna("", "period") if self.by_period else rows
 
     def _write(
@@ -223,30 +282,47 @@ class Table:
         based_on: int | None,
         is_replaced: Callable[[Part, set], bool],
         clustered: bool = False,
-    ) -> DataFrame:
+        may_follow: Callable[[Version], bool] | None = None,
+    ) -> Version:
         base = self._version(self.version() if based_on is None else based_on)
         if self.schema:
             present = set(rows.columns)
-            rows = rows.select([_conformed(field, field.name in present) for field in self.schema])
+            rows = rows.selectExpr(*(_conformed(own, own.name in present) for own in self.schema))
         if self.by_period:
-            rows = _laid_out(rows, clustered)
-        write = f"write={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        partition = "period" if self.by_period else None
-        rows.write.parquet(f"{self.location}/{write}", partitionBy=partition)
+            rows = _laid_out(rows, self.layout.order, clustered)
+        deadline = int(time.time()) + PATIENCE_SECONDS if may_follow else 0
+        write = f"write={base.number + 1:06d}-{uuid.uuid4().hex[:8]}-{deadline}".removesuffix("-0")
+        own_folder, writer = f"{self.location}/{write}", rows.write.options(**self.layout.options)
+        writer.parquet(own_folder, partitionBy="period" if self.by_period else None)
 
         added = [self._part(folder, label) for folder in self._folders(write)]
+        if mode == APPEND and not added:
+            paths.remove_empty_output(self.spark, own_folder)
+            return base._replace(added=[], kept=base.parts)
         new_periods = {part.period for part in added}
-        kept = [part for part in base.added + base.kept if not is_replaced(part, new_periods)]
-        labels = base.labels | {label.rstrip(digits): label}
-        self._commit(Version(base.number + 1, mode, label, added, kept, labels))
-        return self._scan(added, rows.schema)
-
-    def _commit(self, version: Version) -> None:
+        while True:
+            added = [part._replace(number=base.number + 1) for part in added]
+            kept = [part for part in base.parts if not is_replaced(part, new_periods)]
+            labels = base.labels | {label.rstrip(digits): label}
+            if self._commit(version := Version(base.number + 1, mode, label, added, kept, labels)):
+                return version
+            base = self._version(base.number + 1)
+            if not (may_follow and may_follow(base) and time.time() < deadline):
+                raise TableChanged(f"Another job changed {self.location} first. Run it again.")
+
+    def _commit(self, version: Version) -> bool:
         text = json.dumps(version._asdict())
-        if not paths.create_text(self.spark, self._version_file(version.number), text):
-            raise TableChanged(f"Another job changed {self.location} first. Run this one again.")
-        if self.after_write:
+        is_first = paths.create_text(self.spark, self._version_file(version.number), text)
+        if is_first and self.after_write:
             self.after_write()
+        return is_first
+
+
+def retrying[T](job: Callable[[], T]) -> T:
+    """Run a job again for as long as others overtake it. Each time, one of them has got ahead."""
+    while True:
+        with suppress(TableChanged):
+            return job()
 
 
 def periods_in(rows: DataFrame) -> set[str]:
@@ -254,16 +330,16 @@ def periods_in(rows: DataFrame) -> set[str]:
     return {row["period"] for row in rows.select("period").distinct().collect()}
 
 
-def _laid_out(rows: DataFrame, clustered: bool) -> DataFrame:
-    present = [name for name in _LAYOUT if name in rows.columns]
+def _laid_out(rows: DataFrame, order: tuple[str, ...], clustered: bool) -> DataFrame:
+    present = [name for name in order if name in rows.columns]
     if not clustered:
-        rows = rows.hint("rebalance", *[name for name in _LAYOUT[:2] if name in present])
+        rows = rows.hint("rebalance", *[name for name in order[:2] if name in present])
     return rows.sortWithinPartitions(*present)
 
 
-def _conformed(field: StructField, is_present: bool) -> Column:
-    value = F.col(field.name) if is_present or not field.nullable else F.lit(None)
-    value = value.cast(field.dataType)
+def _conformed(field: StructField, is_present: bool) -> str:
+    value = field.name if is_present or not field.nullable else "NULL"
+    value = f"CAST({value} AS {field.dataType.simpleString()})"
     if not field.nullable:
-        value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
-    return value.alias(field.name)
+        value = f"coalesce({value}, raise_error('{field.name} must not be null'))"
+    return f"{value} AS {field.name}"

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from caretally.jobs.ledger import catch_up, loaded_files
 from caretally.jobs.loading import append_reports
 from caretally.session import scratch_folder
-from caretally.sources.report_files import scan_reports
+from caretally.sources.large_reports import scan_report_pieces
 from caretally.sources.store import Store
+from caretally.sources.table import retrying
 from caretally.streaming.runner import start
 
 
@@ -42,12 +43,18 @@ def watch_folder(
 
 
 def load_new_files(folder: str, geo: DataFrame, store: Store, encoding: str = "utf-8") -> None:
-    """Append the report files under a folder that the audit does not know. No other is opened."""
-    _add(geo, store, scan_reports(store.spark, folder, encoding, skip=loaded_files(store)))
+    """Append the report files under a folder that the store does not know. No other is opened.
+
+    Without new rows nothing is committed, so an idle watch never gets in another job's way.
+    """
+    store.create()
+    _add(geo, store, scan_report_pieces(store.spark, folder, encoding, skip=loaded_files(store)))
 
 
 def _add(geo: DataFrame, store: Store, reports: DataFrame, label: str = "") -> None:
-    append_reports(reports, geo, store, only_new=True, label=label)
+    if reports.select("source_file").isEmpty():
+        return
+    retrying(lambda: append_reports(reports, geo, store, only_new=True, label=label))
     catch_up(store)
     for table in (store.facts, store.audit, store.half_rows):
-        table.compact()
+        retrying(table.compact)

@@ -31,7 +31,8 @@ def start(
     takes what has arrived and ends, and the next start goes on from there.
     """
     progress = f"{target.location}/_progress"
-    if target.last_number("batch") >= 0 and not paths.glob(target.spark, progress, "offsets/*"):
+    has_batches = target.current().last_number("batch") >= 0
+    if has_batches and not paths.glob(target.spark, progress, "offsets/*"):
         # Batches would be counted from 0 again, and new rows be skipped as already written.
         raise FileNotFoundError(f"A stream has written to this table, but {progress} is gone.")
 

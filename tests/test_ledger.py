@@ -58,12 +58,19 @@ def test_load_stopped_reload_resume(make, store, load, monkeypatch):
     assert_loaded_once(store, quantity=37)
 
 
-def test_only_the_files_of_a_reloaded_month_can_be_loaded_again(make, store, load):
+def test_the_files_of_a_reloaded_month_are_not_loaded_on_top_of_it(make, store, load, monkeypatch):
+    def reload() -> None:
+        maintenance.reload_periods(make.half_rows({"quantity": 30}), store, ["2025-01", "2025-02"])
+
     load(loading.resume_load)
-    maintenance.reload_periods(make.half_rows({"quantity": 30}), store, ["2025-01", "2025-02"])
-    assert rows_of(store.audit.read(), "period") == [("2025-02",)]
+    stopping(monkeypatch, store.audit, reload)
+    assert rows_of(store.read_audit(), "period") == [("2025-02",)]
     load(loading.resume_load)
-    assert_loaded_once(store, quantity=37)
+    assert rows_of(store.facts.read(), "quantity", "amount") == [(2, 0), (30, 0)]
+
+    load(loading.full_refresh, dict(list(FILES.items())[:1]))
+    load(loading.resume_load)
+    assert_loaded_once(store)
 
 
 def test_a_revision_to_zero_survives_the_next_load(make, store, load):

@@ -1,5 +1,7 @@
 """Every named query against its SQL, on realistic, hostile and empty tables."""
 
+from itertools import accumulate
+
 import pytest
 
 from caretally.operators import scaling
@@ -11,6 +13,7 @@ from caretally.plans import (
     downloads,
     loading,
     maintenance,
+    operations,
     parsing,
     publishing,
     quality,
@@ -20,7 +23,7 @@ from caretally.plans import (
     trends,
 )
 from caretally.plans.catalog import named_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
 
 STATEMENTS = {
     downloads.classify_responses: downloads.VERDICTS_SQL,
@@ -129,6 +132,8 @@ STATEMENTS = {
     maintenance.withdraw_faulty_loads: maintenance.WITHDRAWN_FACTS_SQL,
     publishing.curate_facts: publishing.CURATED_FACTS_SQL,
     publishing.publish_crosstabs: publishing.CROSSTAB_LINES_SQL,
+    operations.sync_latest_reports: operations.SYNCED_EDITIONS_SQL,
+    operations.store_lookups: operations.LOOKED_UP_FACTS_SQL,
 }
 
 # Samples, estimates, iterations and models. Their own tests hold them against brute force.
@@ -174,11 +179,20 @@ def test_audited_load_matches_its_sql_apart_from_the_load_time(spark, any_dir):
     assert entries.where("loaded_at IS NULL").isEmpty()
 
 
+def test_concurrent_loads_match_their_sql_and_take_effect_one_by_one(spark, any_dir):
+    loads = operations.concurrent_loads(spark, any_dir)
+    unordered = loads.drop("change_no", "rows_after")
+    assert_matches_sql(unordered, operations.CONCURRENT_FILE_LOADS_SQL, any_dir)
+    changes = rows_of(loads.groupBy("change_no", "rows_after", "writer").sum("rows_stored"))
+    sizes = accumulate(change[-1] for change in changes)
+    assert [change[:2] for change in changes] == list(enumerate(sizes, start=1))
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_gives_no_rows_for_no_facts(spark, empty_dir, name):
     assert named_queries()[name](spark, empty_dir).collect() == []
 
 
 def test_no_query_is_left_untested():
-    tested = {query.__name__ for query in STATEMENTS} | {*WITHOUT_SQL, "audited_csv_load"}
-    assert tested == set(named_queries())
+    tested = {query.__name__ for query in STATEMENTS} | set(WITHOUT_SQL)
+    assert tested | {"audited_csv_load", "concurrent_loads"} == set(named_queries())
