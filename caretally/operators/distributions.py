@@ -65,8 +65,9 @@ def box_stats(
     ranked = values.ranked_near(QUARTILES.values()).where("is_near")
     quartiles = [quantile(percent).alias(name) for name, percent in QUARTILES.items()]
     reach = (F.col("q3") - F.col("q1")) * WHISKER_REACH
-    boxes = ranked.groupBy(*keys).agg(*quartiles).select(
+    boxes = ranked.groupBy(*keys, "n").agg(*quartiles).select(
         *keys,
+        "n",
         *[from_units(name).alias(name) for name in QUARTILES],
         # Units are whole, so the fences can be too, and comparing them takes no decimals.
         F.ceil(F.col("q1") - reach).cast("long").alias("low_fence"),
