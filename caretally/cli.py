@@ -69,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def setup(spark: SparkSession, args: Namespace) -> None:
     """Create a store where it is absent, and list its tables and views."""
     store = Store(spark, args.store)
-    maintenance.setup_store(store, args.keep_half_rows)
+    maintenance.setup_store(store, args.keep_half_rows, args.for_lookups)
     _show(store.describe())
 
 
@@ -376,6 +376,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_loads(add: AddCommand, shared: Namespace) -> None:
     creating = add(setup, shared.store)
     creating.add_argument("--keep-half-rows", action="store_true", help="allow withdrawing loads")
+    creating.add_argument("--for-lookups", action="store_true", help="sort the facts for lookup")
     add(save, shared.log, shared.months).add_argument("folder", help="where reports are kept")
     add(coverage, shared.log, shared.months, shared.output)
 

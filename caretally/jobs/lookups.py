@@ -1,8 +1,9 @@
 """Finding a few facts in a large store, without reading most of it.
 
-A month is a folder. Its files are sorted by region, state, subgroup and name, in small pages whose
-ranges Parquet indexes, so a filter on any of the first three skips most pages. A name is first
-looked up among the stored places, which gives its states and months and lets those filters work.
+A month is a folder. In a store that is prepared for lookups, its files are sorted by region, state,
+subgroup and name, in small pages whose ranges Parquet indexes. A filter on any of the first three
+then skips most pages. A name is first looked up among the stored places, which gives its states and
+months and so lets those filters work. Any other store gives the same rows, but reads more.
 """
 
 from pyspark.sql import Column, DataFrame

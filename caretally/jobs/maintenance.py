@@ -30,11 +30,13 @@ logger = logging.getLogger(__name__)
 _SLICE_BYTES = 16 * 1024 * 1024
 
 
-def setup_store(store: Store, keep_half_rows: bool = False) -> None:
+def setup_store(store: Store, keep_half_rows: bool = False, for_lookups: bool = False) -> None:
     """Create whichever tables are absent and define the summary views. Rows stay as they are."""
     store.create()
     if keep_half_rows:
         store.keep_half_rows()
+    if for_lookups:
+        store.facts.prepare_for_lookups()
     store.define_views()
 
 

@@ -84,8 +84,9 @@ def consolidate_by_month(
     own_slice = F.pmod(F.xxhash64(*place), F.coalesce(*counts, F.lit(1)))
     sliced = thinned.withColumn("slice", own_slice).repartition("period", "slice")
 
-    # With a hash in front, the sort compares numbers rather than texts.
-    arrival = Window.partitionBy(F.xxhash64(*FACT_KEY), "slice", *FACT_KEY).orderBy(*order)
+    # With this in front the sort compares numbers, and keeps a place's rows together for the write.
+    lot = F.shiftleft(F.xxhash64(*place), 16).bitwiseOR(F.hash("subgroup").bitwiseAND(0xFFFF))
+    arrival = Window.partitionBy(lot, "slice", *FACT_KEY).orderBy(*order)
     whole_key = arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def figure(measure: str) -> Column:

@@ -95,17 +95,17 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         for change in store.facts.versions(0, store.facts.version())
     ]
     entries = store.read_audit().groupBy(*AUDIT_KEY)
-    entries = entries.agg(F.count("*").alias("audit_entries"), F.max("rows_loaded").alias("claimed"))
+    claims = F.count("*").alias("audit_entries"), F.max("rows_loaded").alias("rows_loaded")
     return (
         store.facts.read()
         .withColumns({"change_no": F.col("load_id").cast("int"), "load_id": F.col("imported_load")})
         .groupBy(*AUDIT_KEY, "change_no")
         .agg(F.count("*").alias("rows_stored"), *totals())
-        .join(entries, list(AUDIT_KEY), "left")
+        .join(entries.agg(*claims), list(AUDIT_KEY), "left")
         .join(reduce(DataFrame.union, sizes), "change_no")
         .select(
             *AUDIT_KEY, writer.alias("writer"), "rows_stored", "total_quantity", "total_amount",
-            "audit_entries", F.col("claimed").alias("rows_loaded"), "change_no", "rows_after",
+            "audit_entries", "rows_loaded", "change_no", "rows_after",
         )
     )
 
@@ -122,6 +122,7 @@ FROM half_rows GROUP BY ALL
 def store_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts, append the half rows, and look up a name, a subgroup, places and months."""
     store = Store(spark, scratch_folder(spark, "store"))
+    store.facts.prepare_for_lookups()
     for name in ("facts", "half_rows"):
         maintenance.append_facts(read_table(spark, data_dir, name), store)
 

@@ -46,7 +46,21 @@ class FactTable(Table):
     """The stored facts, whose ``load_id`` is the number of the write that brought them."""
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, STORED_FACTS, by_period=True, layout=LOOKUP_LAYOUT)
+        super().__init__(spark, location, STORED_FACTS, by_period=True)
+        self._lookup_mark = f"{location}/_for_lookups"
+
+    def layout(self) -> Layout:
+        """Tell how new rows are written, which is the same for every writer."""
+        return LOOKUP_LAYOUT if paths.exists(self.spark, self._lookup_mark) else Layout()
+
+    def prepare_for_lookups(self) -> None:
+        """Write the stored rows once more, and all later ones, so that lookups skip most of them.
+
+        The files then take up to about half as much space again, and are slower to write.
+        """
+        paths.create_text(self.spark, self._lookup_mark, "")
+        if (now := self.current()).parts:
+            self._rearrange(set(now.parts), now.number)
 
     def read_parts(self, parts: list[Part]) -> DataFrame:
         """Read some parts. A load that had to wait gets the number under which it took effect."""

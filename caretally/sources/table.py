@@ -109,15 +109,17 @@ class Table:
         location: str,
         schema: StructType | str | None = None,
         by_period: bool = False,
-        layout: Layout = Layout(),
     ):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.by_period = by_period
-        self.layout = layout
         self.after_write: Callable[[], None] | None = None
 
+    def layout(self) -> Layout:
+        """Tell how new rows are written."""
+        return Layout()
+
     def exists(self) -> bool:
         """Tell whether any write to the table has finished."""
         return paths.exists(self.spark, self._version_file(0))
@@ -195,9 +197,7 @@ class Table:
         small = [part for part in self.parts() if part.n_bytes < _SMALL_BYTES]
         counts = Counter(part.period for part in small)
         if crowded := {part for part in small if counts[part.period] >= MAX_SMALL_PARTS}:
-            rows = self.read_parts(sorted(crowded))
-            rows = rows if self.by_period else rows.hint("rebalance")
-            self._write(rows, REARRANGE, "", version, lambda part, new: part in crowded)
+            self._rearrange(crowded, version)
 
     def has_write(self, label: str) -> bool:
         """Tell whether this is the label of the latest finished write of its kind."""
@@ -242,6 +242,11 @@ class Table:
             if folder not in current and not may_still_count(folder)
         ]
 
+    def _rearrange(self, parts: set[Part], based_on: int) -> None:
+        rows = self.read_parts(sorted(parts))
+        rows = rows if self.by_period else rows.hint("rebalance")
+        self._write(rows, REARRANGE, "", based_on, lambda part, _: part in parts)
+
     def _version_file(self, number: int) -> str:
         return f"{self.location}/_versions/{number:06d}.json"
 
@@ -288,11 +293,12 @@ class Table:
         if self.schema:
             present = set(rows.columns)
             rows = rows.selectExpr(*(_conformed(own, own.name in present) for own in self.schema))
+        layout = self.layout()
         if self.by_period:
-            rows = _laid_out(rows, self.layout.order, clustered)
+            rows = _laid_out(rows, layout.order, clustered)
         deadline = int(time.time()) + PATIENCE_SECONDS if may_follow else 0
         write = f"write={base.number + 1:06d}-{uuid.uuid4().hex[:8]}-{deadline}".removesuffix("-0")
-        own_folder, writer = f"{self.location}/{write}", rows.write.options(**self.layout.options)
+        own_folder, writer = f"{self.location}/{write}", rows.write.options(**layout.options)
         writer.parquet(own_folder, partitionBy="period" if self.by_period else None)
 
         added = [self._part(folder, label) for folder in self._folders(write)]

@@ -28,6 +28,7 @@ def changed_store(spark, awkward_dir, tmp_path_factory):
     """A store that was merged, partly reloaded and then appended to."""
     store = Store(spark, str(tmp_path_factory.mktemp("changed")))
     half_rows = read_table(spark, awkward_dir, "half_rows")
+    store.facts.prepare_for_lookups()
     maintenance.append_and_merge(read_table(spark, awkward_dir, "facts"), store)
     serving.serve(store, "kpi_summary")
     maintenance.reload_periods(half_rows.where("half_id < 30"), store, ["2025-12"])
@@ -43,7 +44,9 @@ def large_store(spark, tmp_path_factory):
         "id AS fact_id", "'place ' || id % 8000 AS municipality", "'S' || id % 8 AS state",
         "'R' || id % 4 AS region", "'G' || id % 49 AS subgroup", "'2025-01' AS period",
     )
-    maintenance.append_facts(facts, store)
+    maintenance.append_facts(facts.where("state < 'S4'"), store)
+    store.facts.prepare_for_lookups()
+    maintenance.append_facts(facts.where("state >= 'S4'"), Store(spark, store.location))
     return store
 
 
@@ -79,7 +82,8 @@ def test_lookups_equal_filters_after_a_merge_and_a_reload(changed_store, monkeyp
 
 @pytest.mark.parametrize("name", serving.RESULTS)
 def test_a_served_result_equals_that_of_the_facts_and_reads_none(changed_store, name):
-    served, expected = serving.serve(changed_store, name), FROM_FACTS[name](changed_store.read_facts())
+    served = serving.serve(changed_store, name)
+    expected = FROM_FACTS[name](changed_store.read_facts())
     assert served.dtypes == expected.dtypes and rows_of(served) == rows_of(expected)
     assert all("/_rollup/" in path for path in served.inputFiles())
 
