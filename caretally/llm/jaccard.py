@@ -291,12 +291,11 @@ def _introductions(blocks: _Blocks) -> DataFrame:
 def _ranked(blocks: _Blocks, clusters: DataFrame) -> _Blocks:
     """Give each set its ``cluster``, and a ``rank`` by which small clusters visit large ones."""
     members = relabel(blocks.members, clusters, "cluster")
-    is_spread = (F.min("block") < F.max("block")).alias("is_spread")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("count"), is_spread)
-    spread = lookup_side(sizes.where("is_spread"), blocks.n_blocks)
-    members = members.join(spread, "cluster", "left")
-    # Clusters within one block rank by that block, so that two blocks meet in one direction only.
-    rank = F.struct("count", F.when(F.col("count").isNull(), F.col("block")), "cluster")
+    weights = members.groupBy("cluster").agg(F.sum("weight").alias("total"))
+    large = lookup_side(weights.where(F.col("total") > BLOCK_WEIGHT / 8), blocks.n_blocks)
+    members = members.join(large, "cluster", "left")
+    # The sets of small clusters rank by their block, so that two blocks meet in one direction only.
+    rank = F.struct("total", F.when(F.col("total").isNull(), F.col("block")), "cluster")
     return blocks._replace(members=members.withColumn("rank", rank))
 
 
