@@ -127,7 +127,7 @@ def _running(
     before = (
         turns.groupBy(*key)
         .agg(*(total(value).alias(name) for name, value in values.items()))
-        .select(*key, *(total(F.col(name)).over(earlier).alias(f"{name}_before") for name in values))
+        .select(*key, *(total(F.col(own)).over(earlier).alias(f"{own}_before") for own in values))
         .dropna()
     )
     within = Window.partitionBy(*key).orderBy(*order).rowsBetween(start, 0)

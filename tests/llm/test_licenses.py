@@ -86,7 +86,8 @@ def test_spans_cover_the_notice_as_written_even_at_the_end_of_a_long_text(spark)
     ]
     found = sorted(licenses.scan_licenses(documents(spark, texts)).collect())
     written = [[text[m.start : m.end] for m in row.matches] for row, text in zip(found, texts)]
-    assert written == [["GNU  General\nPublic Licence", "CC-BY", "CC-BY_NC"], ["Apache Lisence"], []]
+    assert written[0] == ["GNU  General\nPublic Licence", "CC-BY", "CC-BY_NC"]
+    assert written[1:] == [["Apache Lisence"], []]
     assert [row.labels for row in found] == [["cc-by", "cc-by-nc", "gpl"], ["apache"], []]
     assert [row.score for row in found] == [1, 1 - 2 / len("apache license"), 0]
 

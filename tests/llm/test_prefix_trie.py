@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 
 import pytest
@@ -42,7 +43,7 @@ def found_nodes(trie: prefix_trie.PrefixTrie) -> list[tuple]:
 def branching_conversations(seed: int) -> dict[int, list[tuple[str, str]]]:
     """Let each conversation follow an earlier one for a while, and then go its own way."""
     chance = Random(seed)
-    choices = [(role, text) for role in ("user", "use") for text in ("", "r", "é\N{GRINNING FACE}")]
+    choices = list(product(("user", "use"), ("", "r", "é\N{GRINNING FACE}")))
     conversations = {0: chance.choices(choices, k=40)}
     for conv_id in chance.sample(range(-300, 300), 80):
         earlier = chance.choice(list(conversations.values()))
@@ -70,7 +71,7 @@ def test_two_very_long_conversations_take_few_rounds(spark, monkeypatch):
 
     monkeypatch.setattr(prefix_trie, "_rolled_up", counting)
     turns = spark.range(40_000).selectExpr(
-        "id % 2 AS conv_id", "id div 2 AS turn", "'user' AS role", "if(id = 30001, '', 'ab') AS text"
+        "id % 2 AS conv_id", "id div 2 AS turn", "'u' AS role", "if(id = 30001, '', 'ab') AS text"
     )
     nodes = prefix_trie.prefix_trie(turns, band_height=32).nodes
     shared = rows_of(nodes.where("n_convs = 2"), "depth", "n_leaves", "saved_tokens")
