@@ -15,7 +15,7 @@ from caretally.jobs.loading import rows_to_store
 from caretally.operators import ingest
 from caretally.operators.scaling import broadcast_if_small, materialize
 from caretally.operators.table_quality import reconcile_load_audit
-from caretally.schemas import EDITIONS, UNKNOWN
+from caretally.schemas import EDITIONS, REPORTS, UNKNOWN
 from caretally.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def sync_latest_reports(reports: DataFrame, geo: DataFrame, store: Store) -> Syn
     """
     store.create()
     version = catch_up(store)
-    offered = ingest.loadable_reports(reports.select("source_file", "feed_id", "saved_at", "content"))
+    offered = ingest.loadable_reports(reports.select(REPORTS.names))
     _note_editions(offered, store)
     editions = materialize(_judged_editions(offered, store))
     coming = editions.where("is_current AND NOT is_loaded")

@@ -27,7 +27,8 @@ THROUGH = "through"
 def loads_since(follower: Version, facts: Table, version: int) -> list[Version]:
     """Return the loads up to a version that a table does not reflect. A run of appends is one."""
     writes = facts.versions(follower.last_number(THROUGH) + 1, version)
-    loads = [own for own in writes if own.mode != REARRANGE and own.label not in (MERGED, REGROUPED)]
+    changes = [write for write in writes if write.mode != REARRANGE]
+    loads = [write for write in changes if write.label not in (MERGED, REGROUPED)]
     runs = [list(run) for _, run in groupby(loads, lambda own: own.mode == APPEND or own)]
     return [run[-1]._replace(added=[part for own in run for part in own.added]) for run in runs]
 

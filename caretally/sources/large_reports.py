@@ -59,7 +59,7 @@ def scan_report_pieces(
 
 
 def read_lines(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``line_no`` and the ``line`` of every ended line of some ``(source_file, n_bytes)``."""
+    """Add the ``line_no`` and ``line`` of every ended line of some ``(source_file, n_bytes)``."""
     ranges = with_range_texts(byte_ranges(files), folder).withColumn("n_lines", _n_ends("text"))
     ranges = materialize(ranges.drop("text").withColumn("before", _lines_before()))
     lines = F.posexplode(F.slice(F.split("text", "\n"), 1, F.col("n_lines")))

@@ -151,7 +151,7 @@ def write_report_files(reports: DataFrame, folder: str) -> None:
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Stream ``(source_file, line_no, line)`` rows into UTF-8 files, each of which appears whole."""
+    """Stream ``(source_file, line_no, line)`` rows into UTF-8 files, which appear whole."""
     paths.make_folder(lines.sparkSession, folder)
     root = paths.for_arrow(lines.sparkSession, folder)
 

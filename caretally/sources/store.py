@@ -113,7 +113,7 @@ class Store:
         return rows.withColumn("fact_id", fact_id).select(FACTS.names)
 
     def read_audit(self) -> DataFrame:
-        """Return the entries of all loads that have taken effect, even if their job then stopped."""
+        """Return the entries of all loads that have taken effect, even if their job stopped."""
         return self.read_both()[1]
 
     def read_both(self) -> tuple[DataFrame, DataFrame]:

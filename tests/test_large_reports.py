@@ -27,7 +27,8 @@ WRAPPERS = [
 
 def damaged_report(chance: Random) -> str:
     def line(number: int) -> str:
-        return chance.choice(ODD_LINES) if chance.random() < 0.15 else f"2200{number} São;{number};2"
+        ordinary = f"2200{number} São;{number};2"
+        return chance.choice(ODD_LINES) if chance.random() < 0.15 else ordinary
 
     lines = [*chance.choices(ODD_LINES, k=chance.randint(0, 2)), '"Município";"a";"b"']
     lines += [line(number) for number in range(10, chance.randint(10, 40))]

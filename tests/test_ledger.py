@@ -81,16 +81,16 @@ def test_a_revision_to_zero_survives_the_next_load(make, store, load):
 
 
 def test_a_merge_that_an_append_overtakes_fails_and_loses_nothing(spark, make, store, monkeypatch):
-    read_merged = maintenance.read_merged
+    merge = maintenance.consolidate_by_month
 
     def overtaken(*arguments):
-        rows = read_merged(*arguments)
+        rows = merge(*arguments)
         maintenance.append_facts(make.quantities(2, subgroup="late"), Store(spark, store.location))
         return rows
 
     maintenance.append_facts(make.quantities(1, 1), store)
     with monkeypatch.context() as patch, pytest.raises(table.TableChanged):
-        patch.setattr(maintenance, "read_merged", overtaken)
+        patch.setattr(maintenance, "consolidate_by_month", overtaken)
         maintenance.merge_facts(store)
     assert rows_of(store.facts.read(), "quantity") == [(1,), (1,), (2,)]
     assert maintenance.merge_facts(store) == 2

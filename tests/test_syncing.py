@@ -52,8 +52,8 @@ def test_a_newer_edition_takes_the_place_of_the_old_in_one_change(make, store, s
 def test_a_run_can_stop_at_any_write(store, sync, monkeypatch):
     store.keep_half_rows()
     sync(FIRST)
-    for table in (store.editions, store.facts, store.superseded_files, store.audit, store.half_rows):
-        stopping(monkeypatch, table, lambda: sync(LATER))
+    for own in (store.editions, store.facts, store.superseded_files, store.audit, store.half_rows):
+        stopping(monkeypatch, own, lambda: sync(LATER))
     sync(LATER)
     assert rows_of(store.facts.read(), "quantity") == CURRENT
     assert rows_of(store.half_rows.read()) == rows_of(store.facts.read())
