@@ -47,7 +47,7 @@ def train_class_model(
 ) -> ClassModel:
     """Count the words of all whole texts, and cluster every one of them into ``n_classes``.
 
-    Words move until all remaining moves together would lower the perplexity by a share of at most
+    Words move until a whole sweep over them offers to lower the perplexity by a share of at most
     ``tolerance``. They are add-one smoothed within their class, so each class keeps one share for
     an unseen word. Transitions are Witten-Bell smoothed, and after an unseen word they follow the
     overall shares of the classes. A null text is an empty one, and repeated rows each count.
@@ -58,7 +58,8 @@ def train_class_model(
     for word_class, n_words in vocabulary.groupBy("word_class").count().collect():
         words_of_class[word_class] = n_words
     steps = _smoothed(np.vstack([between, np.zeros(n_classes)]))
-    steps /= between.sum(axis=0) + words_of_class + 1
+    # Even without any text, the end mark takes a share beside that of the unseen words.
+    steps /= between.sum(axis=0) + words_of_class + (1 if between.any() else 2)
     log_steps = np.log10(np.column_stack([steps, steps.sum(axis=1)]))
     return ClassModel(vocabulary, int(between.sum()), int(words_of_class.sum()), log_steps)
 

@@ -35,18 +35,20 @@ class Contexts(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, tokens: np.ndarray, class_of: np.ndarray, n_classes: int) -> "Contexts":
-        """Count the neighbours of every word."""
+    def of(
+        cls, tokens: np.ndarray, class_of: np.ndarray, n_classes: int, wanted: np.ndarray
+    ) -> "Contexts":
+        """Count the neighbours of the words that are marked as ``wanted``."""
         width = 2 * n_classes + 1
-        firsts = tokens.astype(np.promote_types(np.min_scalar_type(len(class_of) * width), "u4"))
-        firsts *= width
-        seconds, classes = np.roll(firsts, -1), class_of[tokens]
-        is_loop = firsts == seconds
-        after = firsts + np.where(is_loop, width - 1, np.roll(classes, -1))
-        before = (seconds + classes + n_classes)[~is_loop]
+        key_type = np.promote_types(np.min_scalar_type(len(class_of) * width), np.uint32)
+        places = np.flatnonzero(wanted[tokens])
+        own, following = tokens[places], tokens.take(places + 1, mode="wrap")
+        firsts, preceding = own.astype(key_type) * width, tokens[places - 1]
+        after = firsts + np.where(own == following, width - 1, class_of[following])
+        before = (firsts + class_of[preceding] + n_classes)[own != preceding]
         keys, counts = np.unique(np.concatenate([after, before]), return_counts=True)
-        starts = width * np.arange(len(class_of) + 1, dtype=keys.dtype)
-        return cls(keys % width, counts, np.searchsorted(keys, starts))
+        starts = np.searchsorted(keys, width * np.flatnonzero(wanted).astype(key_type))
+        return cls(keys % width, counts, np.append(starts, len(keys)))
 
 
 class Moves:

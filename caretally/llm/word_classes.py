@@ -7,6 +7,7 @@ however frequent it is, and only the class bigrams ever reach the driver.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ MAX_CLASSES = 256
 # A block holds the tokens of about this much text, and there are as many shards as blocks.
 BLOCK_BYTES = 32 << 20
 _WORDS_AT_ONCE = 4_096
+# So many tasks add up the class bigrams of all blocks, and each returns one table of them.
+_SUMMING_TASKS = 64
 
 _BLOCK = {"words": np.uint64, "tokens": np.int32, "classes": CLASS, "offered": CLASS}
 _MESSAGE = {"words": np.uint64, "classes": CLASS, "sizes": CLASS, "cells": CLASS, "counts": "u4"}
@@ -56,13 +59,14 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def cluster_words(texts: DataFrame, n_classes: int, tolerance: float) -> WordClasses:
     """Move the words of a table of ``text`` between classes until they settle.
 
-    The most frequent words start in classes of their own, and all others in the last. They have
-    settled when the best moves of all words gain no more than ``tolerance`` in total, as natural
-    logarithms per token. With 0, no single move is left that raises the likelihood.
+    The most frequent words start in classes of their own, and all others in the last. Every sweep
+    offers each word its best class. The words have settled when all offers of a sweep gain no more
+    than ``tolerance``, as natural logarithms per token. With 0, no single move is left that raises
+    the likelihood.
 
-    Words that move at once can spoil each other's gains. So after the first two rounds only half of
-    them move, drawn by hash, and half as many again until the likelihood clearly rises. The classes
-    do not depend on how the texts are partitioned.
+    Words that move at once can spoil each other's gains. So after the first two, a sweep takes two
+    rounds, each for a half of the words that is drawn by hash. Within a round, half as many move
+    until the likelihood clearly rises. The classes do not depend on how the texts are partitioned.
     """
     if not 1 <= n_classes <= MAX_CLASSES or tolerance < 0:
         raise ValueError(f"Take 1 to {MAX_CLASSES} classes, and no negative tolerance.")
@@ -71,16 +75,41 @@ def cluster_words(texts: DataFrame, n_classes: int, tolerance: float) -> WordCla
         leaders = corpus.vocabulary().orderBy(F.desc("n"), "word").limit(n_classes - 1).toArrow()
         ranks = pd.Index(leaders["word"].to_numpy().view(np.uint64))
         classes, between = corpus.assign(lambda own: ranks.get_indexer(own["words"]) % n_classes)
-        for seed in count():
-            offers = corpus.offers(classes, between, seed)
-            gain, least_lot = offers.agg(F.sum("gain"), F.min("lot")).first()
-            if (gain or 0) <= tolerance * between.sum():
+        for sweep in count():
+            gains = []
+            for low, high in pairwise([0, 1] if sweep < 2 else [0, 0.5, 1]):
+                offers = corpus.offers(classes, between, turn := _Turn(sweep, low, high))
+                gain, least_lot = offers.agg(F.sum("gain"), F.min("lot")).first()
+                gains.append(gain or 0)
+                before = likelihood(between)
+                while gain:
+                    classes, between = corpus.assign(partial(turn.accept, high), offers)
+                    if likelihood(between) - before > gain / 10 or high == least_lot:
+                        break
+                    high, gain = max((low + high) / 2, least_lot), gain / 2
+            if sum(gains) <= tolerance * between.sum():
                 return WordClasses(materialize(corpus.vocabulary(classes)), between)
-            before = likelihood(between)
-            for share in (0.5**halvings for halvings in count(seed >= 2)):
-                classes, between = corpus.assign(_drawing(max(share, least_lot), seed), offers)
-                if likelihood(between) - before > share * gain / 10 or share <= least_lot:
-                    break
+
+
+class _Turn(NamedTuple):
+    """The words whose lots in a sweep lie from ``low`` to ``high``, the same in every block."""
+
+    sweep: int
+    low: float
+    high: float
+
+    def lots(self, words: np.ndarray) -> np.ndarray:
+        return scramble(words + GOLDEN + np.uint64(self.sweep)) / 2.0**64
+
+    def includes(self, words: np.ndarray) -> np.ndarray:
+        return (self.low <= (lots := self.lots(words))) & (lots <= self.high)
+
+    def accept(self, last_lot: float, block: dict) -> np.ndarray:
+        """Let these words, up to a lot, take the classes that they are offered."""
+        classes, own = block["classes"].copy(), np.flatnonzero(self.includes(block["words"]))
+        moves = self.lots(block["words"][own]) <= last_lot
+        classes[own[moves]] = block["offered"][moves]
+        return classes
 
 
 class _Corpus:
@@ -119,36 +148,43 @@ class _Corpus:
 
         schema = "block long, classes binary, between array<long>"
         assigned = materialize(self._with(offers).mapInArrow(run, schema))
-        cells = assigned.select(F.posexplode("between")).groupBy("pos").sum("col").coalesce(1)
-        places, counts = (column.to_numpy() for column in cells.toArrow().columns)
-        between = np.zeros((n_classes, n_classes), np.int64)
-        between.ravel()[places] = counts
+        tables = assigned.select("between").coalesce(_SUMMING_TASKS)
+        tables = tables.mapInArrow(_summed, tables.schema).toArrow()["between"].combine_chunks()
+        between = tables.flatten().to_numpy().reshape(-1, n_classes, n_classes).sum(axis=0)
         return assigned.drop("between"), between
 
-    def offers(self, classes: DataFrame, between: np.ndarray, seed: int) -> DataFrame:
-        """Store the classes ``offered`` to each block, with their ``gain`` and least ``lot``."""
-
-        def in_order(name: str):
-            parts = F.transform("parts", lambda part: F.hex(part[name]))
-            return F.unhex(F.array_join(parts, "")).alias(name)
+    def offers(self, classes: DataFrame, between: np.ndarray, turn: _Turn) -> DataFrame:
+        """Store each block's ``classes`` with those ``offered`` to the words whose turn it is.
 
-        answers = self._by_shard(classes, Contexts.of).applyInArrow(
-            lambda messages: _answers(messages, Moves(between), seed),
-            "block long, shard long, classes binary, offered binary, gain double, lot double",
+        Over all blocks, ``gain`` adds up to what they offer, and ``lot`` has that of a first mover.
+        """
+        answers = self._by_shard(classes, Contexts.of, turn).applyInArrow(
+            lambda messages: _answers(messages, Moves(between), turn),
+            "block long, shard long, offered binary, gain double, lot double",
         )
-        parts = F.sort_array(F.collect_list(F.struct("shard", "classes", "offered"))).alias("parts")
-        figures = F.sum("gain").alias("gain"), F.min("lot").alias("lot")
-        offers = answers.groupBy("block").agg(parts, *figures).coalesce(self._n_parts)
-        return materialize(offers.select("*", *map(in_order, ("classes", "offered"))).drop("parts"))
+        parts = F.sort_array(F.collect_list(F.struct("shard", "offered")))["offered"]
+        offers = (
+            answers.coalesce(self._n_parts)
+            .unionByName(classes, allowMissingColumns=True)
+            .groupBy("block")
+            .agg(
+                F.max("classes").alias("classes"),
+                F.unhex(F.array_join(F.transform(parts, F.hex), "")).alias("offered"),
+                F.sum("gain").alias("gain"),
+                F.min("lot").alias("lot"),
+            )
+        )
+        return materialize(offers.coalesce(self._n_parts))
 
     def vocabulary(self, classes: DataFrame | None = None) -> DataFrame:
         """Return every word with its count and its class, which is 0 before there are any."""
 
-        def counted(tokens: np.ndarray, class_of: np.ndarray, _) -> Contexts:
+        def counted(tokens: np.ndarray, class_of: np.ndarray, *_) -> Contexts:
             return Contexts(class_of, np.bincount(tokens), np.arange(len(class_of) + 1))
 
-        shards = self._by_shard(classes, counted)
-        return shards.applyInArrow(_counted_words, "word long, n long, word_class int")
+        shards = self._by_shard(classes, counted, _Turn(0, 0, 1))
+        words = shards.applyInArrow(_counted_words, "word long, n long, word_class int")
+        return words.coalesce(self._n_parts)
 
     def _with(self, known: DataFrame | None) -> DataFrame:
         blocks = self._blocks
@@ -156,7 +192,7 @@ class _Corpus:
             blocks = blocks.join(known.hint("shuffle_hash"), "block")
         return blocks.coalesce(self._n_parts)
 
-    def _by_shard(self, classes: DataFrame | None, describe: Callable[..., Contexts]):
+    def _by_shard(self, classes: DataFrame | None, describe: Callable[..., Contexts], turn: _Turn):
         """Send what each block knows of its words to their shards, one message per shard."""
         n_classes, n_shards = self._n_classes, self._n_parts
 
@@ -164,7 +200,9 @@ class _Corpus:
             for block in _each_block(batches):
                 words = block["words"]
                 class_of = block.get("classes", np.zeros(len(words), CLASS))
-                cells, counts, offsets = describe(block["tokens"], class_of, n_classes)
+                wanted = turn.includes(words)
+                cells, counts, offsets = describe(block["tokens"], class_of, n_classes, wanted)
+                words, class_of = words[wanted], class_of[wanted]
                 shards = (words >> np.uint64(32)).view(np.int64) * n_shards >> 32
                 cuts = np.flatnonzero(np.diff(shards, prepend=-1, append=n_shards))
                 columns = [(own, cuts) for own in (words, class_of, np.diff(offsets))]
@@ -196,6 +234,12 @@ def _each_block(batches) -> Iterator[dict]:
             yield own | {"block": block}
 
 
+def _summed(batches):
+    tables = (table.values.to_numpy() for batch in batches for table in batch["between"])
+    if np.ndim(total := sum(tables)):
+        yield pa.record_batch({"between": [total]})
+
+
 def _counted_words(messages: pa.Table) -> pa.Table:
     words, classes, _, _, counts = (_unpacked(messages, name)[0] for name in _MESSAGE)
     words, first, numbers = np.unique(words.view(np.int64), return_index=True, return_inverse=True)
@@ -203,7 +247,7 @@ def _counted_words(messages: pa.Table) -> pa.Table:
     return pa.table({"word": words, "n": totals, "word_class": classes[first].astype(np.int32)})
 
 
-def _answers(messages: pa.Table, moves: Moves, seed: int) -> pa.Table:
+def _answers(messages: pa.Table, moves: Moves, turn: _Turn) -> pa.Table:
     """Add up the contexts of a shard's words, and offer each its best class."""
     (words, cuts), *others = (_unpacked(messages, name) for name in _MESSAGE)
     classes, sizes, cells, counts = (values for values, _ in others)
@@ -225,19 +269,10 @@ def _answers(messages: pa.Table, moves: Moves, seed: int) -> pa.Table:
     answers = {
         "offered": to_bytes(best[numbers], cuts).cast(messages["classes"].type),
         "gain": sums(gains_once, cuts),
-        "lot": np.full(len(messages), _lots(words[gains > 0], seed).min(initial=1)),
+        "lot": np.full(len(messages), turn.lots(words[gains > 0]).min(initial=1)),
     }
-    return pa.table({name: messages[name] for name in ("block", "shard", "classes")} | answers)
+    return pa.table({name: messages[name] for name in ("block", "shard")} | answers)
 
 
 def _unpacked(messages: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
     return from_bytes(messages[name].combine_chunks(), _MESSAGE[name])
-
-
-def _drawing(share: float, seed: int) -> Callable[[dict], np.ndarray]:
-    """Let a share of the words take what they are offered, the same ones in every block."""
-    return lambda own: np.where(_lots(own["words"], seed) <= share, own["offered"], own["classes"])
-
-
-def _lots(words: np.ndarray, seed: int) -> np.ndarray:
-    return scramble(words + GOLDEN + np.uint64(seed)) / 2.0**64

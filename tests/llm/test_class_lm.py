@@ -55,7 +55,8 @@ def test_the_best_move_of_every_word_gains_what_recounting_shows(n_tokens):
     chance = np.random.default_rng(n_tokens)
     words, tokens = np.unique(chance.geometric(0.5, n_tokens), return_inverse=True)
     classes = chance.integers(0, 4, len(words), word_classes.CLASS)
-    moves, sparse = Moves(class_bigrams(tokens, classes, 4)), Contexts.of(tokens, classes, 4)
+    moves = Moves(class_bigrams(tokens, classes, 4))
+    sparse = Contexts.of(tokens, classes, 4, np.ones(len(words), bool))
     contexts = np.zeros((len(words), moves.width), np.int64)
     contexts[owners_of(sparse.offsets), sparse.cells] = sparse.counts
     class_of, tokens = dict(enumerate(classes.tolist())), tokens.tolist()
