@@ -5,6 +5,7 @@ neighbours in sparse cells: one per class after it, then one per class before it
 for the times that it follows itself.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,12 +14,15 @@ import pandas as pd
 # A move must gain this share of the word's count, so that rounding errors move nothing.
 _LEAST_GAIN = 1e-6
 _TABULATED = 64
+_TOKENS_AT_ONCE = 1 << 16
 
 
 def class_bigrams(tokens: np.ndarray, class_of: np.ndarray, n_classes: int) -> np.ndarray:
     """Count how often each class follows each class."""
-    classes = class_of[tokens].astype(np.intp)
-    counts = np.bincount(classes * n_classes + np.roll(classes, -1), minlength=n_classes**2)
+    counts = np.zeros(n_classes**2, np.int64)
+    for stretch in _stretches(tokens):
+        classes = class_of.take(stretch[1:])
+        counts += np.bincount(classes[:-1] * n_classes + classes[1:], minlength=len(counts))
     return counts.reshape(n_classes, n_classes)
 
 
@@ -41,14 +45,20 @@ class Contexts(NamedTuple):
         """Count the neighbours of the words that are marked as ``wanted``."""
         width = 2 * n_classes + 1
         key_type = np.promote_types(np.min_scalar_type(len(class_of) * width), np.uint32)
-        places = np.flatnonzero(wanted[tokens])
-        own, following = tokens[places], tokens.take(places + 1, mode="wrap")
-        firsts, preceding = own.astype(key_type) * width, tokens[places - 1]
-        after = firsts + np.where(own == following, width - 1, class_of[following])
-        before = (firsts + class_of[preceding] + n_classes)[own != preceding]
-        keys, counts = np.unique(np.concatenate([after, before]), return_counts=True)
+        keys, n_keys = np.empty(2 * len(tokens), key_type), 0
+        for stretch in _stretches(tokens):
+            places = np.flatnonzero(wanted.take(stretch[1:-1]))
+            preceding, own, following = (stretch[shift:].take(places) for shift in range(3))
+            firsts = own.astype(key_type) * width
+            after = firsts + np.where(own == following, width - 1, class_of.take(following))
+            before = (firsts + class_of.take(preceding) + n_classes)[own != preceding]
+            start, n_keys = n_keys, n_keys + len(after) + len(before)
+            np.concatenate([after, before], out=keys[start:n_keys])
+        (keys := keys[:n_keys]).sort()
+        runs = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1], [True]]))
+        keys = keys.take(runs[:-1])
         starts = np.searchsorted(keys, width * np.flatnonzero(wanted).astype(key_type))
-        return cls(keys % width, counts, np.append(starts, len(keys)))
+        return cls(keys % width, np.diff(runs), np.append(starts, len(keys)))
 
 
 class Moves:
@@ -126,6 +136,13 @@ class _Growth:
         return beyond
 
 
+def _stretches(tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield cache-sized stretches of the tokens, each with its neighbour at either end."""
+    for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+        end = min(start + _TOKENS_AT_ONCE, len(tokens))
+        yield np.concatenate([tokens[[start - 1]], tokens[start:end], tokens[[end % len(tokens)]]])
+
+
 def _summed_rows(rows: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum each run of chosen rows. Taking runs of one length together beats ``reduceat``."""
     lengths, summed = np.diff(starts, append=len(chosen)), np.empty((len(starts), rows.shape[1]))

@@ -31,7 +31,7 @@ MAX_CLASSES = 256
 # A block holds the tokens of about this much text, and there are as many shards as blocks.
 BLOCK_BYTES = 32 << 20
 _WORDS_AT_ONCE = 4_096
-# So many tasks add up the class bigrams of all blocks, and each returns one table of them.
+# At most so many tasks add up the class bigrams of all blocks, and each returns one table of them.
 _SUMMING_TASKS = 64
 
 _BLOCK = {"words": np.uint64, "tokens": np.int32, "classes": CLASS, "offered": CLASS}
@@ -148,7 +148,8 @@ class _Corpus:
 
         schema = "block long, classes binary, between array<long>"
         assigned = materialize(self._with(offers).mapInArrow(run, schema))
-        tables = assigned.select("between").coalesce(_SUMMING_TASKS)
+        n_tasks = min(1 + self._n_parts // _SUMMING_TASKS, _SUMMING_TASKS)
+        tables = assigned.select("between").coalesce(n_tasks)
         tables = tables.mapInArrow(_summed, tables.schema).toArrow()["between"].combine_chunks()
         between = tables.flatten().to_numpy().reshape(-1, n_classes, n_classes).sum(axis=0)
         return assigned.drop("between"), between

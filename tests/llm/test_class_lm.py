@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caretally.llm import class_lm, queries, word_classes
+from caretally.llm import class_lm, exchange, queries, word_classes
 from caretally.llm.arrays import owners_of
 from caretally.llm.exchange import Contexts, Moves, class_bigrams
 from tests.comparing import rows_of
@@ -51,7 +51,8 @@ def likelihood(tokens: list, class_of: dict) -> float:
 
 
 @pytest.mark.parametrize("n_tokens", [5, 200, 20_000])
-def test_the_best_move_of_every_word_gains_what_recounting_shows(n_tokens):
+def test_the_best_move_of_every_word_gains_what_recounting_shows(monkeypatch, n_tokens):
+    monkeypatch.setattr(exchange, "_TOKENS_AT_ONCE", 64)
     chance = np.random.default_rng(n_tokens)
     words, tokens = np.unique(chance.geometric(0.5, n_tokens), return_inverse=True)
     classes = chance.integers(0, 4, len(words), word_classes.CLASS)
