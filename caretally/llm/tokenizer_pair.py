@@ -7,9 +7,10 @@ groups, and within a group every token of one tokenizer is linked with every tok
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
-from itertools import chain, count, pairwise
+from itertools import count, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,8 +20,10 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from caretally.llm import bpe
 from caretally.llm.arrays import (
     from_bytes,
+    from_lists,
     from_strings,
     offsets_of,
     owners_of,
@@ -41,8 +44,10 @@ _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# A short word of the blocks up to Cyrillic, which all recent versions of Unicode class alike.
+_ORDINARY_WORD = r"\A[\x00-\x{52f}]{1,64}\z"
 
-_WORDS_AT_ONCE = 1_000
+_WORDS_AT_ONCE = 20_000
 
 
 class Groups(NamedTuple):
@@ -96,9 +101,13 @@ class TokenizerPair:
         if splitter.get("type") != "ByteLevel":
             raise ValueError(f"{byte_level_file} is no byte-level tokenizer.")
         self._a_keeps_to_words = splitter.get("use_regex", True) and not settings["normalizer"]
+        self._a_batched = bpe.Tokenizer(byte_level_file)
+        specials = [re.escape(token["content"]) for token in settings["added_tokens"]]
+        self._a_specials = "|".join(specials) or r"\A\z"
 
     def __getstate__(self) -> dict:
-        return {name: vars(self)[name] for name in ("_a_file", "_b_file", "_a_keeps_to_words")}
+        """Leave out the cached properties, which each task loads for itself."""
+        return {name: own for name, own in vars(self).items() if not hasattr(type(self), name)}
 
     def align(
         self, texts: pa.Array, derive: Callable[[Groups], Sequence[Sequences]] = tuple
@@ -142,10 +151,9 @@ class TokenizerPair:
 
     def _group(self, texts: pa.Array) -> tuple[Groups, np.ndarray]:
         """Align texts that begin with a space, and tell which of them both tokenizers keep."""
-        strings = texts.to_pylist()
-        encodings = self._a.encode_batch_fast(strings, add_special_tokens=False)
-        a = _Tokens.of([encoding.ids for encoding in encodings], self._a_bytes)
-        b = _Tokens.of(self._b.encode([own[1:] for own in strings], num_threads=1), self._b_bytes)
+        b_ids = self._b.encode([text[1:] for text in texts.to_pylist()], num_threads=1)
+        a = _Tokens.of(self._encode_a(texts), self._a_bytes)
+        b = _Tokens.of(pa.array(b_ids, pa.list_(pa.int32())), self._b_bytes)
         is_faithful = a.spell(texts) & b.spell(texts)
         (a_ids, a_ends), (b_ids, b_ends) = a.only(is_faithful), b.only(is_faithful)
 
@@ -157,6 +165,15 @@ class TokenizerPair:
         sizes = ((np.diff(cuts).astype(np.int32), offsets) for cuts in (a_cuts, b_cuts))
         return Groups(a_ids, b_ids, *sizes), is_faithful
 
+    def _encode_a(self, texts: pa.Array) -> pa.Array:
+        """Encode ordinary words in one batch, which gives the same ids several times faster."""
+        is_odd = ~np.asarray(pc.match_substring_regex(texts, _ORDINARY_WORD))
+        is_odd |= np.asarray(pc.match_substring_regex(texts, self._a_specials))
+        ordinary = self._a_batched.encode(texts.filter(~is_odd))
+        odd = self._a.encode_batch_fast(texts.filter(is_odd).to_pylist(), add_special_tokens=False)
+        both = pa.concat_arrays([ordinary, pa.array([own.ids for own in odd], ordinary.type)])
+        return both.take(is_odd.argsort(kind="stable").argsort())
+
     @cached_property
     def _a(self) -> Tokenizer:
         # Spark already runs a task on every core.
@@ -201,9 +218,8 @@ class _Tokens(NamedTuple):
     data: Sequences
 
     @classmethod
-    def of(cls, lists: list[list[int]], bytes_of_id: pa.Array) -> "_Tokens":
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
+    def of(cls, lists: pa.Array, bytes_of_id: pa.Array) -> "_Tokens":
+        ids, offsets = from_lists(lists)
         return cls((ids, offsets), from_bytes(bytes_of_id.take(ids), np.uint8))
 
     def spell(self, texts: pa.Array) -> np.ndarray:

@@ -94,6 +94,13 @@ def test_aligning_distinct_words_equals_aligning_whole_texts(pair, groups_of, te
     assert [sliced(*row) for row in found] == [groups_of(text) for text in texts]
 
 
+def test_every_character_of_ordinary_words_is_encoded_as_the_library_does(pair, groups_of):
+    texts = [f"a{own}'s {own}1 .{own}{own} \n{own} x" for own in map(chr, range(0x600))]
+    (part,) = pair.align(pa.array(texts))
+    found = zip(*(to_lists(*column).to_pylist() for column in part))
+    assert [sliced(*row) for row in found] == [groups_of(text) for text in texts]
+
+
 def test_a_group_in_which_the_tokenizers_never_meet_gives_few_pairs(pair):
     (((pairs, _), (repeats, _)),) = pair.align(pa.array(["ab" + "sk" * 100_000]), Groups.links)
     assert len(pairs) < 20 and repeats.sum() > 100_000**2
