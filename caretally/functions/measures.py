@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from caretally.schemas import AMOUNT, QUANTITY, TOTAL
 
+# Below this, doubles miss an amount by at most a quarter of a cent, and cost less than decimals.
+_EXACT_CENTS = 2**50
+
 
 def or_zero(value: Column | str) -> Column:
     """Let a null count as 0."""
@@ -49,7 +52,11 @@ def reported_value() -> Column:
 
 def to_units(measure: str) -> Column:
     """Express a measure in its smallest unit, procedures or cents, as a whole number."""
-    return (F.col(AMOUNT) * 100).cast("long") if measure == AMOUNT else F.col(measure)
+    if measure != AMOUNT:
+        return F.col(measure)
+    cents = F.col(AMOUNT).cast("double") * 100
+    rounded = F.when(F.abs(cents) < _EXACT_CENTS, F.rint(cents).cast("long"))
+    return rounded.otherwise((F.col(AMOUNT) * 100).cast("long"))
 
 
 def units_per_value() -> Column:

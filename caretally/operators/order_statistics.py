@@ -8,7 +8,7 @@ With values up to V, no window sees more than about 16 * sqrt(V) rows, however m
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,18 +53,16 @@ def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 class CountedValues:
     """The stored ``value_counts`` of the facts' positive figures, from one scan of them.
 
-    Figures are counted as they are stored, and only the distinct ones are turned into units.
+    A figure is counted as one number whose sign tells its measure, the cheapest key to aggregate.
     """
 
     def __init__(self, facts: DataFrame, measures: Sequence[str], by: Sequence[str] = ()):
-        active, types = _active(facts, measures), dict(facts.dtypes)
-        # Each figure gets a row in which the other measure is 0, as null keys aggregate slowly.
-        cells = [m if m == own else f"CAST(0 AS {types[m]})" for own in measures for m in measures]
-        stacked = F.expr(f"stack({len(measures)}, {', '.join(cells)})").alias(*measures)
-        figures = _active(active.select(*by, stacked), measures)
-        counts = figures.groupBy(*by, *measures).agg(F.count("*").alias("frequency"))
-        measure = F.coalesce(*(F.when(F.col(name) > 0, name) for name in measures)).alias("measure")
-        units = reduce(add, map(to_units, measures)).alias("units")
+        active, signed = _active(facts, measures), F.col("signed")
+        cells = [sign * F.greatest(to_units(m), F.lit(0)) for sign, m in zip((1, -1), measures)]
+        figures = active.select(*by, F.stack(F.lit(len(cells)), *cells).alias("signed"))
+        counts = figures.where(signed != 0).groupBy(*by, signed).agg(_frequency(figures))
+        measure = F.when(signed > 0, measures[0]).otherwise(measures[-1]).alias("measure")
+        units = F.abs(signed).alias("units")
         self.keys = ["measure", *by]
         self.counts = materialize(counts.select(measure, *by, units, "frequency"))
         # There are only two measures. With the keys within their share, a row per group fits too.

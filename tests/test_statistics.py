@@ -1,5 +1,6 @@
 """Exact statistics against hand-worked figures, pandas and brute force."""
 
+from decimal import Decimal
 from random import Random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pandas as pd
 import pytest
 
 from caretally.operators import concentration, distributions, outliers, statistics
-from caretally.operators.order_statistics import exact_quantiles, positive_values
+from caretally.operators.order_statistics import CountedValues, exact_quantiles, positive_values
 from caretally.sources.inputs import read_table
 from tests.comparing import rows_of
 
@@ -37,6 +38,17 @@ def test_a_value_on_the_fence_is_no_outlier(make):
     assert outliers.extreme_outliers(make.facts(*[{"amount": a} for a in amounts])).isEmpty()
 
 
+@pytest.mark.parametrize("measures", [("quantity", "amount"), ("amount", "quantity"), ("amount",)])
+def test_figures_of_every_size_are_counted_to_the_unit(make, measures):
+    random = Random(2)
+    units = {random.randrange(1, 10**digits) for digits in range(1, 19) for _ in range(20)}
+    units |= {*range(2**50 - 20, 2**50 + 20), 10**18 - 1}
+    rows = [{"quantity": n, "amount": str(Decimal(n).scaleb(-2))} for n in units]
+    rows += [{"quantity": -(2**63), "amount": "-0.01"}, {"quantity": None, "amount": None}]
+    counts = CountedValues(make.facts(*rows), measures).counts
+    assert sorted(counts.collect()) == sorted((name, n, 1) for name in measures for n in units)
+
+
 def test_profile_equals_pandas_for_small_and_constant_groups(make):
     random = Random(1)
     groups = {f"mixed {n}": [random.randrange(1, 10**6) for _ in range(n)] for n in range(1, 30)}
