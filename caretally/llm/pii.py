@@ -80,7 +80,9 @@ def find_personal_data(
 def redact(docs: DataFrame, tagger: "Tagger", text: str = "text") -> DataFrame:
     """Replace the personal data in a column by marks such as ``[EMAIL]``, and keep all else.
 
-    Overlapping spans become one mark, of the first one's kind. A null text stays null.
+    Overlapping spans become one mark, of the first one's kind. A null text stays null, an empty one
+    stays empty, and one of any length is redacted to its end. Repeated rows are each redacted, an
+    empty table gives an empty one, and all other columns pass unchanged, whatever their names.
     """
 
     def mask(texts: pa.Array) -> list[pa.Array]:

@@ -23,6 +23,30 @@ PATTERNS = {
 PIECES = [*"a@.-+ ()0é٣\n", "a@b.c", ".1", "256", "0255", "1.2.3.4", "+49"]
 PIECES += ["4111 1111 ", "11111111"]
 
+# Made-up sentences that follow no training template, with their personal data in double brackets.
+HAND_WRITTEN = (
+    "Please forward the invoice to [[accounts@millbrook.example]] before Friday.",
+    "Her old address, [[t.okafor_77@post.example.net]], bounces now.",
+    "The login came from [[203.0.113.45]], which we had never seen.",
+    "Our router reports [[2001:db8:85a3:0000:0000:8a2e:0370:7334]] as its own.",
+    "You can reach the night desk on [[+44 20 7946 0958]] until six.",
+    "I left a message at [[(312) 555-0172]] but nobody rang back.",
+    "Text [[415.555.0119]] when you land.",
+    "They charged [[5555 5555 5555 4444]] twice for one ticket.",
+    "The form listed [[3782-8224-6310-0059]] under payment details.",
+    "His tax file shows [[000-45-6789]] next to the signature.",
+    "Yesterday Mrs. [[Halvorsen]] signed the lease.",
+    "The referral was written by Dr. [[Imre Vashti]] in March.",
+    "In the old script, api_key = [[9fK2mQ7xLp0Zr4Tb8Wn1Vc6Yd3Hs5Ja0]] was left in plain sight.",
+    "[[Marta Quillfeather]] lives at [[14 Alder Row]] and was born on [[3 May 1984]].",
+    "The 2023-2024 season drew 41,250 visitors, up 12% on the year before.",
+    "Train 4471 leaves platform 9 at 18:05 and arrives at 21:40.",
+    "Upgrade from 2.7.18 to 3.11.4, then restart the service.",
+    "The Northern Lights Festival opens in Old Town next week.",
+    "See pages 112-118 and table 4.2 for the full results.",
+    "Mix 250 g of flour with 125 ml of milk and bake at 180 degrees.",
+)
+
 
 def plain_rule_spans(text: str) -> list[tuple[str, int, int]]:
     def passes(kind: str, match: str) -> bool:
@@ -86,6 +110,15 @@ def test_the_field_is_accurate_on_sentences_that_it_has_not_seen(spark, tagger):
     assert len(truth & found) > 0.97 * max(len(truth), len(found))
 
 
+def test_hand_written_sentences_lose_only_the_kinds_that_were_never_taught(tagger):
+    truth, found = set(), set()
+    for marked in HAND_WRITTEN:
+        truth |= set(re.findall(r"\[\[(.+?)]]", marked))
+        found |= {value for _, value, _ in found_in(tagger, re.sub(r"\[\[|]]", "", marked))}
+    assert found - truth == set()
+    assert truth - found == {"Marta Quillfeather", "14 Alder Row", "3 May 1984"}
+
+
 def test_a_text_is_tagged_to_its_end_and_whatever_lies_beside_it(tagger):
     assert found_in(tagger, f"{LONG_TEXT} call 202-555-0143") == [("phone", "202-555-0143", False)]
     texts = ["ask Mr.", "Quorn", None, "card 1234 5678", "", "9012 3456", "202-555-0143"]
