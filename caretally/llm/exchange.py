@@ -15,6 +15,7 @@ import pandas as pd
 _LEAST_GAIN = 1e-6
 _TABULATED = 64
 _TOKENS_AT_ONCE = 1 << 16
+_ROWS_AT_ONCE = 1 << 10
 
 
 def class_bigrams(tokens: np.ndarray, class_of: np.ndarray, n_classes: int) -> np.ndarray:
@@ -147,8 +148,10 @@ def _summed_rows(rows: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> np
     """Sum each run of chosen rows. Taking runs of one length together beats ``reduceat``."""
     lengths, summed = np.diff(starts, append=len(chosen)), np.empty((len(starts), rows.shape[1]))
     for length in np.unique(lengths):
-        runs = np.flatnonzero(lengths == length)
-        summed[runs] = rows[chosen[starts[runs] + np.arange(length)[:, None]]].sum(axis=0)
+        alike, step = np.flatnonzero(lengths == length), 1 + _ROWS_AT_ONCE // length
+        for runs in np.split(alike, range(step, len(alike), step)):
+            own = chosen.take(starts[runs] + np.arange(length)[:, None])
+            summed[runs] = rows.take(own, axis=0).sum(axis=0)
     return summed
 
 

@@ -252,18 +252,35 @@ def _answers(messages: pa.Table, moves: Moves, turn: _Turn) -> pa.Table:
     """Add up the contexts of a shard's words, and offer each its best class."""
     (words, cuts), *others = (_unpacked(messages, name) for name in _MESSAGE)
     classes, sizes, cells, counts = (values for values, _ in others)
-    words, first, numbers = np.unique(words, return_index=True, return_inverse=True)
-    order, offsets = np.argsort(numbers), offsets_of(sizes)
-    firsts_in_order = offsets_of(np.bincount(numbers))
-
-    best, gains = classes[first], np.zeros(len(words))
-    for start, end in pairwise([*range(0, len(words), _WORDS_AT_ONCE), len(words)]):
-        own = order[firsts_in_order[start] : firsts_in_order[end]]
+    # Each message is sorted already, so a stable sort only has to merge them.
+    order, offsets = np.argsort(words, kind="stable"), offsets_of(sizes)
+    is_new = np.append(True, np.diff(words[order]) != 0)
+    starts, numbers = np.flatnonzero(is_new), np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    first, n_senders = order[starts], np.diff(starts, append=len(order))
+    words, homes = words[first], classes[first]
+
+    # Most words occur in one block, between one pair of classes. Those alike are rated only once.
+    twins, plain = np.arange(len(words)), np.flatnonzero((n_senders == 1) & (sizes[first] == 2))
+    after = offsets[first[plain]]
+    traits = counts[after], cells[after], cells[after + 1], homes[plain]
+    kinds = np.ravel_multi_index(traits, (1 << 32, moves.width, moves.width, MAX_CLASSES))
+    _, first_of_kind, kind_of = np.unique(kinds, return_index=True, return_inverse=True)
+    twins[plain] = plain[first_of_kind][kind_of]
+    distinct = np.flatnonzero(twins == np.arange(len(words)))
+    # Words with about as many cells share most of the work, so they are rated together.
+    distinct = distinct[np.argsort(np.bincount(numbers, sizes)[distinct])]
+
+    best, gains = homes.copy(), np.zeros(len(words))
+    for rated in np.split(distinct, range(_WORDS_AT_ONCE, len(distinct), _WORDS_AT_ONCE)):
+        own = order[ranges(starts[rated], n_senders[rated])]
         filled = ranges(offsets[own], sizes[own])
-        places = np.repeat((numbers[own] - start) * moves.width, sizes[own]) + cells[filled]
-        contexts = np.zeros((end - start, moves.width), np.int64)
+        rows = np.repeat(np.arange(len(rated)) * moves.width, n_senders[rated])
+        places = np.repeat(rows, sizes[own]) + cells[filled]
+        contexts = np.zeros((len(rated), moves.width), np.int64)
         np.add.at(contexts.ravel(), places, counts[filled].astype(np.int64))
-        best[start:end], gains[start:end] = moves.best(contexts, best[start:end])
+        best[rated], gains[rated] = moves.best(contexts, homes[rated])
+    best, gains = best[twins], gains[twins]
 
     gains_once = np.zeros(len(numbers))
     gains_once[first] = gains

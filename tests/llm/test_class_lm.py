@@ -66,6 +66,29 @@ def test_the_best_move_of_every_word_gains_what_recounting_shows(monkeypatch, n_
         assert [moved[best], moved[class_of[word]] + gain] == pytest.approx([max(moved)] * 2)
 
 
+def test_words_that_are_rated_together_get_the_offers_that_they_get_alone(monkeypatch):
+    monkeypatch.setattr(word_classes, "_WORDS_AT_ONCE", 50)
+    chance, messages = np.random.default_rng(0), []
+    classes = chance.integers(0, 3, 900, word_classes.CLASS)
+    blocks = [np.minimum(chance.zipf(1.1, 2_000), chance.integers(0, 900, 2_000)) for _ in range(2)]
+    moves = Moves(sum(class_bigrams(block, classes, 3) for block in blocks))
+    contexts = np.zeros((900, moves.width), np.int64)
+    for number, block in enumerate(blocks):
+        words, tokens = np.unique(block, return_inverse=True)
+        cells, counts, offsets = Contexts.of(tokens, classes[words], 3, np.ones(len(words), bool))
+        contexts[words[owners_of(offsets)], cells] += counts
+        columns = words, classes[words], np.diff(offsets), cells, counts
+        parts = zip(word_classes._MESSAGE.items(), columns)
+        packed = {name: own.astype(dtype).tobytes() for (name, dtype), own in parts}
+        messages.append({"block": number, "shard": 0} | packed)
+    turn, known = word_classes._Turn(0, 0, 1), np.unique(blocks)
+    answers = word_classes._answers(pa.Table.from_pylist(messages), moves, turn).to_pydict()
+    best, gains = moves.best(contexts[known], classes[known])
+    assert sum(answers["gain"]) == pytest.approx(gains.sum())
+    for block, offered in zip(blocks, answers["offered"]):
+        assert offered == best[np.isin(known, block)].astype(word_classes.CLASS).tobytes()
+
+
 def test_no_single_move_improves_the_clustering_of_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(word_classes, "BLOCK_BYTES", 1_000)
     texts = [*sentences(100, 2), "a duckling runs the cat sits", "a dog tickling the hen eats"]
