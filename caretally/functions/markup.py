@@ -72,7 +72,12 @@ def plain_text(html: Column) -> Column:
 
 
 def table_lines(html: Column) -> Column:
-    """Return the first table as an array of ';'-separated lines, which is empty without a table.
+    """Return the ``row_lines`` of the first table, which are none without a table."""
+    return row_lines(first_element(html, "table"))
+
+
+def row_lines(rows: Column) -> Column:
+    """Return some rows of a table as an array of ';'-separated lines.
 
     A line holds its row's heading cells and then its data cells. A ';' inside a cell becomes ','.
     """
@@ -84,4 +89,4 @@ def table_lines(html: Column) -> Column:
         cells = F.concat(elements(row, "th"), elements(row, "td"))
         return F.array_join(F.transform(cells, field), ";")
 
-    return F.transform(elements(first_element(html, "table"), "tr"), line)
+    return F.transform(elements(rows, "tr"), line)

@@ -12,7 +12,7 @@ MIN_PAYLOAD_CHARS = 100
 LINE_SHIFT = "line_shift"
 
 # The label column's heading, which tells a page with bare report lines from an error page.
-_LABEL_HEADING = "Município|(?i:municipio)"
+LABEL_HEADING = "Município|(?i:municipio)"
 
 
 def unwrap(content: Column, min_chars: int = MIN_PAYLOAD_CHARS) -> Column:
@@ -27,7 +27,7 @@ def unwrap(content: Column, min_chars: int = MIN_PAYLOAD_CHARS) -> Column:
 
     block = markup.plain_text(markup.first_element(content, "pre"))
     table = F.array_join(markup.table_lines(content), "\n")
-    is_report_page = content.contains(";") & content.rlike(_LABEL_HEADING)
+    is_report_page = content.contains(";") & content.rlike(LABEL_HEADING)
     unwrapped = (
         F.when(~markup.is_html(content), found("plain", content))
         .when(markup.has_element(content, "pre"), found("pre", block))

@@ -4,10 +4,12 @@ Only one range has a report's header, and any of them may end its table. So the
 surveyed, and a window over one small row per range settles the header, the end and the numbers of
 the lines. Each range then becomes a *piece*: a small report under the same header, which is parsed
 like any other. The pieces give exactly the rows that the whole file would.
+
+Ranges are cut between lines, or between the rows of an HTML table, which may all be on one line.
 """
 
-import io
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions import markup
-from caretally.operators.framing import LENIENT, Framing
-from caretally.operators.payloads import LINE_SHIFT, MIN_PAYLOAD_CHARS
+from caretally.operators.framing import LENIENT, SEPARATOR, Framing
+from caretally.operators.payloads import LABEL_HEADING, LINE_SHIFT, MIN_PAYLOAD_CHARS
 from caretally.operators.scaling import materialize, sum_before
 from caretally.sources import paths
 from caretally.sources.report_files import deal_files, list_reports, with_contents
@@ -24,7 +26,14 @@ from caretally.sources.report_files import deal_files, list_reports, with_conten
 RANGE_BYTES = 4 * 1024 * 1024
 
 _RANGE = ("source_file", "start", "n_bytes")
-_BLOCK = "pre"
+_BLOCKS = ("pre", "table")
+
+# Where ranges are cut. Until a file's form is known, the end of any line or tag will do.
+_LINE_END = r"\n"
+_ROW_END = "(?i)</tr>"
+_LINE_OR_TAG_END = r"[\n>]"
+_LONGEST_ENDING = len("</tr>")
+_SEARCH_BYTES = 64 * 1024
 
 
 def scan_report_pieces(
@@ -36,8 +45,9 @@ def scan_report_pieces(
 ) -> DataFrame:
     """Read a folder as ``scan_reports`` does, for loading under this ``framing``.
 
-    Plain text and ``<pre>`` pages of more than ``RANGE_BYTES`` come in pieces, which have a
-    ``line_shift``. A page of any other form, or one with a tag that spans two ranges, comes whole.
+    Reports of more than ``RANGE_BYTES`` come in pieces, which have a ``line_shift``. A page still
+    comes whole if a tag spans two of its ranges, if it closes a block that it never opened, or if
+    it shows no sign of a report.
     """
     files = list_reports(spark, folder, skip)
     is_large = F.col("n_bytes") > RANGE_BYTES
@@ -45,12 +55,19 @@ def scan_report_pieces(
     def whole(some: DataFrame) -> DataFrame:
         return with_contents(deal_files(some), folder, encoding).drop("n_bytes")
 
+    def texts(ranges: DataFrame) -> DataFrame:
+        ending = F.when(F.col("form") == "table", _ROW_END).otherwise(_LINE_END)
+        return with_range_texts(ranges, folder, encoding, ending)
+
     def payloads(ranges: DataFrame) -> DataFrame:
-        return _with_payloads(with_range_texts(ranges, folder, encoding))
+        return _with_payloads(texts(ranges))
 
     if files.where(is_large).isEmpty():
         return whole(files)
-    wrapped = _survey_markup(with_range_texts(byte_ranges(files.where(is_large)), folder, encoding))
+    ranges, is_plain = byte_ranges(files.where(is_large)), F.col("form") == "plain"
+    formed = _survey_forms(with_range_texts(ranges, folder, encoding, _LINE_OR_TAG_END))
+    pages = _survey_markup(texts(formed.where(~is_plain)))
+    wrapped = pages.unionByName(formed.where(is_plain), allowMissingColumns=True)
     framed = _survey_lines(payloads(wrapped), framing)
     content = F.when(F.col("is_in_table"), F.concat_ws("\n", "header", "payload")).otherwise("")
     pieces = payloads(framed).select("source_file", content.alias("content"), LINE_SHIFT)
@@ -75,64 +92,110 @@ def byte_ranges(files: DataFrame) -> DataFrame:
     return ranges.withColumn("n_bytes", F.least(F.col("n_bytes") - F.col("start"), step))
 
 
-def with_range_texts(ranges: DataFrame, folder: str, encoding: str = "utf-8") -> DataFrame:
-    """Deal ranges out to tasks, and add as ``text`` the whole lines that begin in each."""
+def with_range_texts(
+    ranges: DataFrame, folder: str, encoding: str = "utf-8", ending: Column | str = _LINE_END
+) -> DataFrame:
+    """Deal ranges out to tasks, and add as ``text`` the whole records that begin in each.
+
+    A record goes up to a match of the pattern ``ending``. A range that lies within one is empty.
+    """
     root = paths.for_arrow(ranges.sparkSession, folder)
 
+    def next_record(file: pa.NativeFile, pattern: bytes, place: int, limit: int) -> int:
+        while 0 < place < limit:
+            first = max(place - _LONGEST_ENDING, 0)
+            data = file.read_at(min(_SEARCH_BYTES, limit - first), first)
+            for match in re.finditer(pattern, data):
+                if first + match.end() >= place:
+                    return first + match.end()
+            place = first + _SEARCH_BYTES
+        return min(place, limit)
+
     @F.arrow_udf("string")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         file_system, base = FileSystem.from_uri(root)
-        for name, start, n_bytes in (row.values() for rows in batches for row in rows.to_pylist()):
-            with io.BufferedReader(file_system.open_input_file(f"{base}/{name}")) as file:
-                if start:
-                    file.seek(start - 1)
-                    file.readline()
-                left = start + n_bytes - file.tell()
-                data = file.read(left - 1) + file.readline() if left > 0 else b""
+        for row in (row for rows in batches for row in rows.to_pylist()):
+            end, pattern, data = row["start"] + row["n_bytes"], row["ending"].encode(), b""
+            with file_system.open_input_file(f"{base}/{row['source_file']}") as file:
+                if (first := next_record(file, pattern, row["start"], end)) < end:
+                    data = file.read_at(next_record(file, pattern, end, file.size()) - first, first)
             yield pa.array([data.decode(encoding, errors="replace")])
 
-    return deal_files(ranges, _RANGE[:2]).withColumn("text", read(F.struct(*_RANGE)))
+    wanted = F.struct(*_RANGE, F.lit(ending).alias("ending"))
+    return deal_files(ranges, _RANGE[:2]).withColumn("text", read(wanted))
+
+
+def _survey_forms(ranges: DataFrame) -> DataFrame:
+    """Give each range the ``form`` that its file must have, if it holds a report at all."""
+    text = F.col("text")
+    signs = {
+        "is_html": markup.is_html(text),
+        "has_fields": text.contains(SEPARATOR),
+        "has_heading": text.rlike(LABEL_HEADING),
+    } | {tag: markup.has_closing(text, tag) for tag in _BLOCKS}
+    seen = {name: _first_start(F.col(name)).isNotNull() for name in signs}
+    form = (
+        F.when(~seen["is_html"], "plain")
+        .when(seen["pre"], "pre")
+        .when(seen["table"], "table")
+        .when(seen["has_fields"] & seen["has_heading"], "page")
+    )
+    return materialize(ranges.withColumns(signs).select(*_RANGE, form.alias("form")).dropna())
 
 
 def _survey_markup(ranges: DataFrame) -> DataFrame:
-    """Keep the ranges with a report's text, of the files whose ranges can be unwrapped apart."""
-    text, start = F.col("text"), F.col("start")
-    inside = markup.after_opening(text, _BLOCK)
-    marks = ranges.select(
+    """Keep the ranges with a report's text, of the pages whose ranges can be unwrapped apart."""
+    text, start, inside = F.col("text"), F.col("start"), F.col("inside")
+    last_part = F.substring_index(F.regexp_replace(text, rf"{_ROW_END}\z", ""), ">", -1)
+    marks = ranges.withColumn("inside", _of_block(markup.after_opening, text)).select(
         *_RANGE,
-        markup.is_html(text).alias("is_html"),
+        "form",
         inside.isNotNull().alias("opens"),
-        markup.has_closing(inside, _BLOCK).alias("closes_own"),
-        markup.has_closing(text, _BLOCK).alias("closes"),
-        F.substring_index(text, ">", -1).contains("<").alias("ends_in_tag"),
+        _of_block(markup.has_closing, inside).alias("closes_own"),
+        _of_block(markup.has_closing, text).alias("closes"),
+        last_part.contains("<").alias("ends_in_tag"),
     )
-    opening, closing = F.col("opening"), F.col("closing")
+    opening, closing, is_bare = F.col("opening"), F.col("closing"), F.col("form") == "page"
     closes = F.when(start == opening, F.col("closes_own")).when(start > opening, F.col("closes"))
+    last_start = F.max(start).over(Window.partitionBy("source_file"))
     return materialize(
-        marks.withColumn("opening", _first_start(F.col("opens")))
-        .withColumn("is_page", _first_start(F.col("is_html")).isNotNull())
-        .withColumn("closing", _first_start(closes))
+        marks.withColumn("opening", _first_start(is_bare | F.col("opens")))
+        .withColumn("closing", F.when(is_bare, last_start).otherwise(_first_start(closes)))
         .withColumn("is_torn", _first_start(F.col("ends_in_tag") & (start < closing)).isNotNull())
-        .where(~F.col("is_page") | start.between(opening, closing) & ~F.col("is_torn"))
-        .select(*_RANGE, "is_page", (start == opening).alias("opens"))
+        .where(start.between(opening, closing) & ~F.col("is_torn"))
+        .select(*_RANGE, "form", (start == opening).alias("opens"))
     )
 
 
 def _with_payloads(ranges: DataFrame) -> DataFrame:
-    text = F.col("text")
-    inside = F.when(F.col("opens"), markup.after_opening(text, _BLOCK)).otherwise(text)
-    unwrapped = markup.plain_text(markup.before_closing(inside, _BLOCK))
-    return ranges.withColumn("payload", F.when(F.col("is_page"), unwrapped).otherwise(text))
+    """Unwrap each range. Every row of a table ends its line, the last one included."""
+    text, form = F.col("text"), F.col("form")
+    inside = F.when(F.col("opens"), _of_block(markup.after_opening, text)).otherwise(text)
+    rows = markup.row_lines(markup.before_closing(inside, "table"))
+    payload = (
+        F.when(form == "pre", markup.plain_text(markup.before_closing(inside, "pre")))
+        .when(form == "table", F.array_join(F.array_append(rows, ""), "\n"))
+        .when(form == "page", markup.plain_text(text))
+        .otherwise(text)
+    )
+    return ranges.withColumn("payload", payload)
+
+
+def _of_block(find: Callable[[Column, str], Column], html: Column) -> Column:
+    """Apply a search to the tag that a range's ``form`` names. Other forms give null."""
+    return F.coalesce(*(F.when(F.col("form") == tag, find(html, tag)) for tag in _BLOCKS))
 
 
 def _survey_lines(ranges: DataFrame, framing: Framing) -> DataFrame:
     """Tell which ranges lie in their report's table, and give the later ones its ``header``."""
     lines, start, header_start = F.col("lines"), F.col("start"), F.col("header_start")
     header_no = F.array_position(F.transform(lines, framing.is_header), True).cast("int")
-    marks = ranges.withColumn("lines", F.split(F.regexp_replace("payload", r"\n\z", ""), "\n"))
+    # An empty range has no line, not a blank one that could end the table.
+    split = F.split(F.regexp_replace("payload", r"\n\z", ""), "\n")
+    marks = ranges.withColumn("lines", F.when(F.col("payload") != "", split).otherwise(F.array()))
     marks = marks.withColumn("header_no", header_no).select(
         *_RANGE,
-        "is_page",
+        "form",
         "opens",
         F.length("payload").alias("n_chars"),
         _n_ends("payload").alias("n_lines"),
@@ -142,7 +205,9 @@ def _survey_lines(ranges: DataFrame, framing: Framing) -> DataFrame:
     )
     may_end = F.lit(framing.may_end_early) | (start > header_start)
     ends = F.when(may_end, F.col("ends")).when(start == header_start, F.col("below"))
-    is_long_enough = F.sum("n_chars").over(Window.partitionBy("source_file")) >= MIN_PAYLOAD_CHARS
+    n_chars = F.sum("n_chars").over(Window.partitionBy("source_file"))
+    # The end of a table's last line is no part of its text.
+    is_long_enough = n_chars - (F.col("form") == "table").cast("int") >= MIN_PAYLOAD_CHARS
     end_start, is_later = F.coalesce(_first_start(ends), start), start > header_start
     header = F.first("header", True).over(Window.partitionBy("source_file").orderBy("start"))
     placed = {

@@ -23,6 +23,29 @@ WRAPPERS = [
     "<html></pre>" + "\n" * 70 + "<PRE\n>{}\n</pre><pre>220007 Second;1</pre>",
     "<html><pre>{}", "<html>{}</html>",
 ]
+ODD_ROWS = [
+    "", "\n", "</tr>", "<tr></tr>", "<tr><td>no fields</td></tr>", "<tr><td>Fonte: x</td></tr>",
+    "<tr><td>220009 Open</td><td>4</td>", "<tr torn</tr>", "</TABLE>", "<table>", " " * 200,
+    "<TR id=1><td>220008 A&amp;B; C</td><td><i>7</i></td></TR>", "<tr><td>a\nb</td><td>1</td></tr>",
+]
+TABLE_WRAPPERS = [
+    "<html><table>{}</table>", "<html></tr><TABLE\nid=x>{}</table><table>{}</table></html>",
+    "<html><pre><table>{}</table>", "<html></pre><table>{}</table>", "<html><table>{}",
+]
+
+
+def table_row(*cells: object) -> str:
+    return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
+
+
+def damaged_table(chance: Random) -> str:
+    def row(number: int) -> str:
+        ordinary = table_row(f"2200{number} São", number, 2)
+        return chance.choice(ODD_ROWS) if chance.random() < 0.15 else ordinary
+
+    rows = [*chance.choices(ODD_ROWS, k=chance.randint(0, 2)), table_row("Município", "a", "b")]
+    rows += [row(number) for number in range(10, chance.randint(10, 30))]
+    return chance.choice(TABLE_WRAPPERS).replace("{}", chance.choice(["", "\n"]).join(rows))
 
 
 def damaged_report(chance: Random) -> str:
@@ -44,6 +67,8 @@ def short_ranges(monkeypatch):
 def test_pieces_give_the_rows_of_whole_files(spark, make, tmp_path, framing):
     for seed in range(500):
         (tmp_path / f"qtd_{seed}.csv").write_bytes(damaged_report(Random(seed)).encode())
+    for seed in range(200):
+        (tmp_path / f"qtd_{seed}.html").write_bytes(damaged_table(Random(seed)).encode())
     pieces = scan_report_pieces(spark, str(tmp_path), framing=framing)
     whole = rows_of(ingest_reports(scan_reports(spark, str(tmp_path)), make.geo(), framing))
     assert len(whole) > 3_000 and rows_of(ingest_reports(pieces, make.geo(), framing)) == whole
@@ -61,6 +86,22 @@ def test_a_load_never_holds_a_large_report_whole(spark, make, store, tmp_path):
     assert result.n_rejected == 1
 
 
+def test_every_form_is_split_and_a_record_longer_than_a_range_ends_nothing(spark, make, tmp_path):
+    rows = [("Município", "a"), *((f"22{n:04} São" + "o" * (n % 2 * 150), n) for n in range(40))]
+    text = "\n".join(f"{label};{figure}" for label, figure in rows)
+    files = {
+        "qtd_plain.csv": text,
+        "qtd_bare.html": f"<html><body>\n{text}</body></html>",
+        "qtd_one_line.html": f"<html><table>{''.join(table_row(*row) for row in rows)}</table>",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    pieces = scan_report_pieces(spark, str(tmp_path), framing=STRICT)
+    assert pieces.agg(F.max(F.length("content"))).first()[0] < 250
+    found = rows_of(ingest_reports(pieces, make.geo(), STRICT), "source_file", "quantity")
+    assert found == [(name, n) for name in sorted(files) for n in range(40)]
+
+
 def test_lines_are_numbered_across_ranges(spark, tmp_path):
     lines = ["é" * (n % 7) ** 3 for n in range(50)]
     (tmp_path / "a.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
