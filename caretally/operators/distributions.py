@@ -26,6 +26,8 @@ BINS = 50
 # How many interquartile ranges a whisker may reach beyond its box.
 WHISKER_REACH = Decimal("1.5")
 
+_MOST_UNITS = 2**63 - 1
+
 
 def histogram(facts: DataFrame, measures: Sequence[str] = MEASURES, bins: int = BINS) -> DataFrame:
     """Count each measure in equal bins, empty ones included, with the exact mean and median."""
@@ -70,8 +72,8 @@ def box_stats(
         "n",
         *[from_units(name).alias(name) for name in QUARTILES],
         # Units are whole, so the fences can be too, and comparing them takes no decimals.
-        F.ceil(F.col("q1") - reach).cast("long").alias("low_fence"),
-        F.floor(F.col("q3") + reach).cast("long").alias("high_fence"),
+        F.greatest(F.ceil(F.col("q1") - reach), F.lit(0)).cast("long").alias("low_fence"),
+        F.least(F.floor(F.col("q3") + reach), F.lit(_MOST_UNITS)).cast("long").alias("high_fence"),
     )
     units = F.col("units")
     inside = F.when(units.between(F.col("low_fence"), F.col("high_fence")), units)

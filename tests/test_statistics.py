@@ -33,6 +33,11 @@ def test_box_and_outliers_of_that_vector(make):
     assert rows_of(outliers.extreme_outliers(facts), "value", "fence") == [(100, 22.25)]
 
 
+def test_fences_beyond_the_range_of_whole_numbers_leave_no_outlier(make):
+    box = distributions.box_stats(make.quantities(1, 1, 2**63 - 1, 2**63 - 1))
+    assert rows_of(box, "whisker_low", "whisker_high", "n_outliers") == [(1, 2.0**63, 0)]
+
+
 def test_a_value_on_the_fence_is_no_outlier(make):
     amounts = ["0.10", "0.10", "0.20", "0.30", "0.90"]
     assert outliers.extreme_outliers(make.facts(*[{"amount": a} for a in amounts])).isEmpty()
