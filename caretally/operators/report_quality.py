@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caretally.functions.measures import or_zero
 from caretally.functions.numbers import is_unparsable
 from caretally.operators import cells, framing, ingest
+from caretally.operators.dealing import deal_reports
 from caretally.operators.payloads import extract_payloads, unwrap
 from caretally.operators.scaling import materialize
 from caretally.schemas import UNKNOWN
@@ -67,12 +68,12 @@ def report_outcomes(reports: DataFrame) -> DataFrame:
 def reconcile_report_totals(reports: DataFrame) -> DataFrame:
     """List the printed totals and subtotals that differ from the sum of the lines they cover.
 
-    A column's municipality lines are summed per state before the shuffle. What is compared within
-    a window is therefore only a file's printed totals and those sums.
+    Only the reports are shuffled, a bounded amount of text to each task. A column's municipality
+    lines are summed per state, so a window compares just a file's printed totals and those sums.
     """
     is_checked = F.col("level").isin(*_CHECKED_LEVELS)
     sums = (
-        ingest.labelled_lines(reports)
+        ingest.labelled_lines(deal_reports(reports))
         .where(F.col("is_leaf") | is_checked)
         .withColumns(
             {

@@ -45,7 +45,7 @@ LEFT JOIN lines USING (source_file) LEFT JOIN cells USING (source_file)
 
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find printed totals that their lines do not add up to, a sign of lost or doubled lines."""
-    return report_quality.reconcile_report_totals(read_reports_to_parse(spark, data_dir))
+    return report_quality.reconcile_report_totals(read_table(spark, data_dir, "reports"))
 
 
 WRONG_TOTALS_SQL = f"""

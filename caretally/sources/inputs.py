@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretally.operators.dealing import deal_reports
 from caretally.schemas import INPUT_TABLES
 
 # Left to itself, a file stream passes over files that are dated a week before the newest one.
@@ -24,12 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_reports_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the reports and deal them out evenly, with the same plan at every size.
+    """Read the reports and deal them out evenly, with as much text per task at every size.
 
     Their text compresses so well that a single file split can hold far too much parsing. Next to
     that work the shuffle is cheap.
     """
-    return read_table(spark, data_dir, "reports").hint("rebalance", "source_file")
+    return deal_reports(read_table(spark, data_dir, "reports"))
 
 
 def stream_input(
