@@ -12,6 +12,7 @@ from caretally.functions.file_names import has_extension
 from caretally.jobs.ledger import catch_up, loaded_files
 from caretally.jobs.maintenance import merge_loaded_months
 from caretally.operators import ingest
+from caretally.operators.dealing import deal_by_month, report_slices
 from caretally.operators.framing import LENIENT, STRICT, Framing
 from caretally.operators.kpis import load_summary
 from caretally.operators.payloads import LINE_SHIFT
@@ -36,11 +37,13 @@ def rows_to_store(
 ) -> DataFrame:
     """Parse reports into half rows that are stamped with their load and clustered by period.
 
-    A report is a far smaller thing to shuffle than its rows, so the clustering comes first.
+    A report is a far smaller thing to shuffle than its rows, so the clustering comes first. Months
+    are cut by the size of their text, which bounds the rows that a task has to sort and write.
     """
-    needed = [name for name in ("source_file", "content", LINE_SHIFT) if name in reports.columns]
-    tagged = ingest.loadable_reports(reports.select(needed))
-    clustered = tagged.hint("rebalance", "period", "measure")
+    piece = [name for name in ("source_file", LINE_SHIFT) if name in reports.columns]
+    text = [name for name in ("content", "n_bytes") if name in reports.columns]
+    tagged = ingest.loadable_reports(reports.select(*piece, *text))
+    clustered = deal_by_month(tagged, report_slices(tagged), *piece)
     return _stamped(ingest.parse_tagged_reports(clustered, geo, framing), load_id)
 
 

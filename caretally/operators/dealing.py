@@ -5,6 +5,8 @@ some hundred bytes, so tasks of the usual size would sort and group gigabytes.
 """
 
 import math
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,33 @@ def deal_reports(reports: DataFrame) -> DataFrame:
     return reports.repartition(parsing_tasks(reports), "source_file")
 
 
+def report_slices(tagged: DataFrame) -> dict[str, int]:
+    """Tell into how many slices the reports of each month have to be cut, by their text."""
+    return _slices(tagged, text_bytes(tagged), TASK_TEXT_BYTES)
+
+
+def deal_by_month(rows: DataFrame, slices: Mapping[str, int], *by: str) -> DataFrame:
+    """Cut each month into its number of ``slices``, and give every ``slice`` a task of its own.
+
+    Rows of a month that agree in the ``by`` columns stay together. Unlisted months share a task.
+    """
+    periods, counts = F.lit(list(slices)).cast("array<string>"), [1, *slices.values()]
+    *starts, n_tasks = accumulate(counts, initial=0)
+    month = F.col("slice")
+    own = F.get(F.lit(starts), month) + F.pmod(F.xxhash64(*by), F.get(F.lit(counts), month))
+    return (
+        rows.withColumn("slice", F.zeroifnull(F.array_position(periods, F.col("period"))))
+        .withColumn("slice", own.cast("int"))
+        .repartitionById(n_tasks, "slice")
+    )
+
+
+def _slices(rows: DataFrame, size: Column, limit: int) -> dict[str, int]:
+    sizes = dict(rows.groupBy("period").agg(F.greatest(F.sum(size), F.lit(1))).collect())
+    per_slice = _task_size(rows, sum(sizes.values()), limit)
+    return {period: math.ceil(sizes[period] / per_slice) for period in sorted(sizes, key=str)}
+
+
 def _task_size(rows: DataFrame, total: int, limit: int) -> int:
     """Stay within the limit, and go down to a sixteenth of it to keep every core busy."""
     per_core = total / rows.sparkSession.sparkContext.defaultParallelism

@@ -53,7 +53,7 @@ def scan_report_pieces(
     is_large = F.col("n_bytes") > RANGE_BYTES
 
     def whole(some: DataFrame) -> DataFrame:
-        return with_contents(deal_files(some), folder, encoding).drop("n_bytes")
+        return with_contents(deal_files(some), folder, encoding)
 
     def texts(ranges: DataFrame) -> DataFrame:
         ending = F.when(F.col("form") == "table", _ROW_END).otherwise(_LINE_END)
@@ -70,7 +70,7 @@ def scan_report_pieces(
     wrapped = pages.unionByName(formed.where(is_plain), allowMissingColumns=True)
     framed = _survey_lines(payloads(wrapped), framing)
     content = F.when(F.col("is_in_table"), F.concat_ws("\n", "header", "payload")).otherwise("")
-    pieces = payloads(framed).select("source_file", content.alias("content"), LINE_SHIFT)
+    pieces = payloads(framed).select("source_file", content.alias("content"), "n_bytes", LINE_SHIFT)
     others = whole(files.join(wrapped, "source_file", "anti"))
     return pieces.unionByName(others, allowMissingColumns=True)
 

@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from caretally.jobs import loading
 from caretally.operators import dealing
 from caretally.operators.report_quality import reconcile_report_totals
+from caretally.sources.large_reports import scan_report_pieces
 from tests.builders import report_text
 
 N_REPORTS, N_CELLS = 200, 400
@@ -35,3 +37,16 @@ def assert_spread(rows, by, n_rows: int) -> None:
 def test_totals_are_checked_in_tasks_of_bounded_text(reports):
     wrong = reconcile_report_totals(reports).where("difference = 3")
     assert_spread(wrong, F.spark_partition_id(), N_REPORTS)
+
+
+def test_a_refresh_cuts_a_month_by_its_text(make, reports, store):
+    loading.full_refresh(reports, make.geo(), store)
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+
+
+def test_measuring_a_folder_opens_no_report(spark, tmp_path):
+    report = tmp_path / "qtd_Jan-2025.csv"
+    report.write_text(report_text("220001 Vila;1"), "utf-8")
+    listed = scan_report_pieces(spark, str(tmp_path)).withColumn("period", F.lit("2025-01"))
+    report.unlink()
+    assert dealing.report_slices(listed) == {"2025-01": 1}
