@@ -7,14 +7,13 @@ nothing, so they just take effect after it.
 """
 
 import logging
-import math
-from collections import Counter
 from collections.abc import Sequence, Set
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.jobs.ledger import catch_up
+from caretally.operators.dealing import row_slices
 from caretally.operators.merge import consolidate, consolidate_by_month
 from caretally.operators.revisions import apply_revisions, reported_figures
 from caretally.operators.scaling import broadcast_if_small
@@ -26,9 +25,6 @@ from caretally.sources.table import Version, periods_in, retrying
 
 logger = logging.getLogger(__name__)
 
-# A task merges about this many stored bytes of a month, which is a million rows or two.
-_SLICE_BYTES = 16 * 1024 * 1024
-
 
 def setup_store(store: Store, keep_half_rows: bool = False, for_lookups: bool = False) -> None:
     """Create whichever tables are absent and define the summary views. Rows stay as they are."""
@@ -111,8 +107,8 @@ def merge_loaded_months(store: Store) -> None:
     """Merge, by the usual key, the months that anything was added to since their last merge."""
     version = _current_version(store)
     if periods := _unmerged_periods(store):
-        rows, slices = store.facts.read(periods), _slices(store, periods)
-        merged = consolidate_by_month(rows, ARRIVAL_ORDER, slices)
+        rows = store.facts.read(periods)
+        merged = consolidate_by_month(rows, ARRIVAL_ORDER, row_slices(rows))
         store.facts.replace_periods(merged, MERGED, version, clustered=True)
 
 
@@ -161,15 +157,6 @@ def _current_version(store: Store) -> int:
     return catch_up(store)
 
 
-def _slices(store: Store, periods: Set[str]) -> dict[str, int]:
-    """Cut months by their stored size, into enough slices to keep every core busy."""
-    sizes = Counter()
-    for part in store.facts.parts(periods):
-        sizes[part.period] += part.n_bytes
-    per_slice = min(_SLICE_BYTES, sizes.total() / store.spark.sparkContext.defaultParallelism)
-    return {period: math.ceil(size / per_slice) for period, size in sizes.items()}
-
-
 def _unmerged_periods(store: Store) -> set[str]:
     return {part.period for part in store.facts.parts() if part.label not in (MERGED, RELOADED)}
 

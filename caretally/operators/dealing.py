@@ -11,7 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# This much report text has about half a million cells.
+# A task sorts or groups about this many rows, or the cells of this much report text.
+TASK_ROWS = 500_000
 TASK_TEXT_BYTES = 4 * 1024 * 1024
 
 
@@ -36,6 +37,11 @@ def report_slices(tagged: DataFrame) -> dict[str, int]:
     return _slices(tagged, text_bytes(tagged), TASK_TEXT_BYTES)
 
 
+def row_slices(rows: DataFrame) -> dict[str, int]:
+    """Tell into how many slices each month has to be cut, by counting its rows."""
+    return _slices(rows, F.lit(1), TASK_ROWS)
+
+
 def deal_by_month(rows: DataFrame, slices: Mapping[str, int], *by: str) -> DataFrame:
     """Cut each month into its number of ``slices``, and give every ``slice`` a task of its own.
 

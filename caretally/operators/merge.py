@@ -7,15 +7,18 @@ task, so such a key always meets an aggregate first, which shrinks it in every t
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import or_zero
+from caretally.operators.dealing import deal_by_month
 from caretally.operators.scaling import join_null_safe, route_hot_keys
 from caretally.schemas import FACT_KEY, MEASURES
 
 DONORS = {measure: f"{measure}_donor" for measure in MEASURES}
 
+PLACE_MONTH = tuple(name for name in FACT_KEY if name != "subgroup")
+
 # Into how many slices a hot key is cut when its rows have to be kept.
 _SALTS = 4096
 
@@ -75,18 +78,14 @@ def consolidate_by_month(
 ) -> DataFrame:
     """Do as ``consolidate`` does, and leave the rows of each month together, ready to be stored.
 
-    The one shuffle cuts each month into its number of ``slices`` by place. Places are counted
-    first, and the rows of a crowded one are merged before that shuffle.
+    The one shuffle cuts each month into its number of ``slices`` by place, one for each task.
+    Places are counted first, and the rows of a crowded one are merged before that shuffle.
     """
-    place = [name for name in FACT_KEY if name != "subgroup"]
-    thinned = route_hot_keys(rows, place, lambda own: own, lambda own: consolidate(own, order))
-    counts = [F.when(F.col("period") == period, n) for period, n in slices.items() if n > 1]
-    own_slice = F.pmod(F.xxhash64(*place), F.coalesce(*counts, F.lit(1)))
-    sliced = thinned.withColumn("slice", own_slice).repartition("period", "slice")
-
-    # With this in front the sort compares numbers, and keeps a place's rows together for the write.
-    lot = F.shiftleft(F.xxhash64(*place), 16).bitwiseOR(F.hash("subgroup").bitwiseAND(0xFFFF))
-    arrival = Window.partitionBy(lot, "slice", *FACT_KEY).orderBy(*order)
+    thinned = route_hot_keys(
+        rows, PLACE_MONTH, lambda own: own, lambda own: consolidate(own, order)
+    )
+    sliced = deal_by_month(thinned, slices, *PLACE_MONTH)
+    arrival = key_within_slice().orderBy(*order)
     whole_key = arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def figure(measure: str) -> Column:
@@ -98,6 +97,13 @@ def consolidate_by_month(
     return ranked.where("arrival = 1").select(rows.columns)
 
 
+def key_within_slice() -> WindowSpec:
+    """Return the window over one key, for rows that were dealt by month and ``PLACE_MONTH``."""
+    # With this in front the sort compares numbers, and keeps a place's rows together for the write.
+    lot = F.shiftleft(F.xxhash64(*PLACE_MONTH), 16).bitwiseOR(F.hash("subgroup").bitwiseAND(0xFFFF))
+    return Window.partitionBy(lot, "slice", *FACT_KEY)
+
+
 def first_figure(measure: str, row_id: str) -> Column:
     """Aggregate a measure as ``consolidate`` does, for rows in the order of a unique id.
 

@@ -50,3 +50,9 @@ def test_measuring_a_folder_opens_no_report(spark, tmp_path):
     listed = scan_report_pieces(spark, str(tmp_path)).withColumn("period", F.lit("2025-01"))
     report.unlink()
     assert dealing.report_slices(listed) == {"2025-01": 1}
+
+
+def test_a_load_is_merged_in_tasks_of_bounded_rows(make, reports, store, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", N_CELLS // 10)
+    loading.load_and_consolidate(reports, make.geo(), store)
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
