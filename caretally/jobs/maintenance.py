@@ -83,7 +83,8 @@ def reload_facts(rows: DataFrame, store: Store, merge: bool = False) -> int:
     version = _current_version(store)
     stamped = _as_load(rows, version + 1)
     if merge:
-        store.facts.replace(consolidate(stamped, ["fact_id"]), RELOADED, based_on=version)
+        merged = consolidate_by_month(stamped, ["fact_id"], row_slices(stamped))
+        store.facts.replace(merged, RELOADED, clustered=True, based_on=version)
     else:
         store.facts.replace(stamped, based_on=version)
     catch_up(store)
@@ -134,8 +135,11 @@ def upsert_revisions(half_rows: DataFrame, store: Store) -> int:
     Return the load id. Inserted rows have it as ``load_id`` and updated ones as ``revised_in``.
     """
     version = _current_version(store)
-    target = read_merged(store, periods_in(reported_figures(half_rows)))
-    store.facts.replace_periods(apply_revisions(target, half_rows, version + 1), MERGED, version)
+    changed = reported_figures(half_rows).select("period")
+    periods = periods_in(changed)
+    slices = row_slices(store.facts.read(periods).select("period").union(changed))
+    revised = apply_revisions(read_merged(store, periods), half_rows, version + 1, slices)
+    store.facts.replace_periods(revised, MERGED, version, clustered=True)
     return version + 1
 
 

@@ -4,11 +4,14 @@ A *figure* is one measure of one fact. Its current value is the one with the lat
 and with the lowest ``half_id`` among those.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import reported_value
-from caretally.operators.scaling import same_key
+from caretally.operators.dealing import deal_by_month
+from caretally.operators.merge import PLACE_MONTH, key_within_slice
 from caretally.schemas import AMOUNT, FACT_KEY, MEASURES, QUANTITY
 
 FIGURE = (*FACT_KEY, "measure")
@@ -41,19 +44,28 @@ def latest_changes(half_rows: DataFrame) -> DataFrame:
     return reported_figures(half_rows).groupBy(*FACT_KEY).agg(change)
 
 
-def apply_revisions(stored: DataFrame, half_rows: DataFrame, load_id: int) -> DataFrame:
+def apply_revisions(
+    stored: DataFrame, half_rows: DataFrame, load_id: int, slices: Mapping[str, int]
+) -> DataFrame:
     """Update merged, stored facts with the newest figures, and insert the keys that they lack.
 
     An inserted row carries the given ``load_id``, and a changed one has it as ``revised_in``.
-    Both sides of the join have one row per key, so no key can be hot in it.
+    Facts and changes have one row per key each, so no key can be hot where they meet. That is in
+    the ``slices`` of their month, which leaves the rows ready to be stored.
     """
-    changes = latest_changes(half_rows).select(F.struct(*FACT_KEY).alias("key"), "change")
+    both = stored.unionByName(latest_changes(half_rows), allowMissingColumns=True)
+    stored_first = key_within_slice().orderBy(F.col("load_id").asc_nulls_last())
+    change = F.coalesce("change", F.lead("change").over(stored_first))
+    matched = (
+        deal_by_month(both, slices, *PLACE_MONTH)
+        .withColumns({"change": change, "position": F.row_number().over(stored_first)})
+        .where("position = 1")
+    )
     is_new = F.col("load_id").isNull()
     differs = (F.col("change.quantity") != F.col(QUANTITY)) | (
         F.col("change.amount") != F.col(AMOUNT)
     )
     inserted = {
-        **{name: F.col(f"key.{name}") for name in FACT_KEY},
         **{
             name: F.col(f"change.first.{name}")
             for name in ("state", "region", "source_file", "loaded_at")
@@ -66,5 +78,4 @@ def apply_revisions(stored: DataFrame, half_rows: DataFrame, load_id: int) -> Da
         **{name: F.coalesce(f"change.{name}", name, F.lit(0)) for name in MEASURES},
         "revised_in": F.when(differs, load_id).otherwise(F.col("revised_in")),
     }
-    matched = stored.join(changes, same_key(F.struct(*FACT_KEY), F.col("key")), "full")
     return matched.withColumns(columns).select(stored.columns)

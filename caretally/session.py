@@ -1,8 +1,11 @@
 """Spark session defaults, and the shared folder in which jobs keep intermediate results."""
 
+import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +37,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# About half a million facts, as Parquet and as shuffled rows. Small files still share a task.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 4 * 1024 * 1024,
+    "spark.sql.files.openCostInBytes": 256 * 1024,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024 * 1024,
+}
+
+# For each session, how many jobs are now within ``small_tasks`` and the settings that it had.
+_BORROWED: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
+_BORROWED_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,6 +66,30 @@ def build_session(
     return spark
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep the tasks of the actions within to ``TASK_BYTES``, or to the session's lower limits.
+
+    Facts take thirty times their stored size and more once they are sorted or grouped. Threads may
+    share the session, which has its own settings back when the last of them is done.
+    """
+    with _BORROWED_LOCK:
+        n_jobs, before = _BORROWED.get(spark, (0, {}))
+        for name, value in _small_task_settings(spark).items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+        _BORROWED[spark] = (n_jobs + 1, before)
+    try:
+        yield
+    finally:
+        with _BORROWED_LOCK:
+            n_jobs, before = _BORROWED.pop(spark)
+            if n_jobs > 1:
+                _BORROWED[spark] = (n_jobs - 1, before)
+            else:
+                _restore(spark, before)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return the session's own folder under ``spark.checkpoint.dir``.
 
@@ -70,3 +108,19 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused location in the shared checkpoint folder."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _small_task_settings(spark: SparkSession) -> dict[str, str]:
+    def is_within(name: str, limit: int) -> bool:
+        size = re.fullmatch(r"(\d+)([kmg]?)b?", (spark.conf.get(name, None) or "").strip().lower())
+        return bool(size) and int(size[1]) * 1024 ** ("", "k", "m", "g").index(size[2]) <= limit
+
+    return {name: str(limit) for name, limit in TASK_BYTES.items() if not is_within(name, limit)}
+
+
+def _restore(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

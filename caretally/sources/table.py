@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from caretally.session import small_tasks
 from caretally.sources import paths
 
 APPEND, REPLACE, REPLACE_PERIODS, REARRANGE = "append", "replace", "periods", "rearrange"
@@ -299,7 +300,11 @@ class Table:
         deadline = int(time.time()) + PATIENCE_SECONDS if may_follow else 0
         write = f"write={base.number + 1:06d}-{uuid.uuid4().hex[:8]}-{deadline}".removesuffix("-0")
         own_folder, writer = f"{self.location}/{write}", rows.write.options(**layout.options)
-        writer.parquet(own_folder, partitionBy="period" if self.by_period else None)
+        if self.by_period:
+            with small_tasks(rows.sparkSession):
+                writer.parquet(own_folder, partitionBy="period")
+        else:
+            writer.parquet(own_folder)
 
         added = [self._part(folder, label) for folder in self._folders(write)]
         if mode == APPEND and not added:

@@ -4,14 +4,19 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
-from caretally.jobs import loading
+from caretally import session
+from caretally.jobs import loading, maintenance
 from caretally.operators import dealing
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources.large_reports import scan_report_pieces
 from tests.builders import report_text
+from tests.comparing import rows_of
 
 N_REPORTS, N_CELLS = 200, 400
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @pytest.fixture
@@ -29,6 +34,20 @@ def reports(make, monkeypatch):
     return make.table("reports", rows)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """Collect the plan of every frame that is written as Parquet."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def assert_spread(rows, by, n_rows: int) -> None:
     sizes = Counter(row[0] for row in rows.select(by).collect()).values()
     assert sum(sizes) == n_rows and max(sizes) < n_rows / 4
@@ -56,3 +75,25 @@ def test_a_load_is_merged_in_tasks_of_bounded_rows(make, reports, store, monkeyp
     monkeypatch.setattr(dealing, "TASK_ROWS", N_CELLS // 10)
     loading.load_and_consolidate(reports, make.geo(), store)
     assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+
+
+def test_stored_facts_are_shuffled_once_to_merge_and_once_to_revise(make, store, written_plans):
+    maintenance.reload_facts(make.facts({"amount": 2}, {"quantity": 3}), store, merge=True)
+    changes = make.half_rows({"quantity": 7}, {"municipality_code": None, "quantity": 1})
+    maintenance.upsert_revisions(changes, store)
+    assert [plan.count(" Exchange ") for plan in written_plans] == [1, 2]
+    stored = rows_of(store.facts.read(), "municipality_code", "quantity", "amount")
+    assert stored == [(None, 1, 0), ("220001", 7, 2)]
+
+
+@pytest.mark.parametrize(("own", "within"), [("1g", "4194304"), ("64KB", "64KB")])
+def test_small_tasks_last_until_overlapping_jobs_are_done(spark, own, within):
+    spark = spark.newSession()
+    spark.conf.set(SCAN_BYTES, own)
+    before, earlier = spark.conf.getAll, session.small_tasks(spark)
+    earlier.__enter__()
+    with pytest.raises(KeyError), session.small_tasks(spark):
+        earlier.__exit__(None, None, None)
+        assert spark.conf.get(SCAN_BYTES) == within
+        raise KeyError
+    assert spark.conf.getAll == before
