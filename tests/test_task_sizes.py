@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from caretally import session
-from caretally.jobs import loading, maintenance
+from caretally.jobs import downloads, loading, maintenance
 from caretally.operators import dealing
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources.large_reports import scan_report_pieces
-from tests.builders import report_text
+from tests.builders import report_page, report_text
 from tests.comparing import rows_of
 
 N_REPORTS, N_CELLS = 200, 400
@@ -97,3 +97,11 @@ def test_small_tasks_last_until_overlapping_jobs_are_done(spark, own, within):
         assert spark.conf.get(SCAN_BYTES) == within
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_downloads_are_stored_in_tasks_of_bounded_text(make, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_TEXT_BYTES", 100_000)
+    lines = [f"{220000 + n} Vila;1;2;3" for n in range(20)]
+    log = make.responses(*[{"feed_id": n, "body": report_page(*lines)} for n in range(N_REPORTS)])
+    downloads.responses_to_facts(log, make.geo(), str(tmp_path / "saved"), store)
+    assert_spread(store.facts.read(), F.input_file_name(), len(lines) * N_CELLS)
