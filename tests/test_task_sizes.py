@@ -10,7 +10,9 @@ from caretally import session
 from caretally.jobs import downloads, loading, maintenance
 from caretally.operators import dealing
 from caretally.operators.report_quality import reconcile_report_totals
+from caretally.sources.inputs import stream_input
 from caretally.sources.large_reports import scan_report_pieces
+from caretally.streaming.ingest import stream_report_ingest
 from tests.builders import report_page, report_text
 from tests.comparing import rows_of
 
@@ -105,3 +107,11 @@ def test_downloads_are_stored_in_tasks_of_bounded_text(make, store, tmp_path, mo
     log = make.responses(*[{"feed_id": n, "body": report_page(*lines)} for n in range(N_REPORTS)])
     downloads.responses_to_facts(log, make.geo(), str(tmp_path / "saved"), store)
     assert_spread(store.facts.read(), F.input_file_name(), len(lines) * N_CELLS)
+
+
+def test_a_large_batch_of_a_stream_is_cut_by_its_text(spark, make, reports, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    reports.write.parquet(inbox)
+    query = stream_report_ingest(stream_input(spark, inbox, "reports"), make.geo(), store)
+    query.awaitTermination()
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
