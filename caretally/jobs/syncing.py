@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caretally.jobs.ledger import catch_up, note_superseded
 from caretally.jobs.loading import rows_to_store
 from caretally.operators import ingest
+from caretally.operators.dealing import deal_reports
 from caretally.operators.scaling import broadcast_if_small, materialize
 from caretally.operators.table_quality import reconcile_load_audit
 from caretally.schemas import EDITIONS, REPORTS, UNKNOWN
@@ -66,7 +67,7 @@ def sync_latest_reports(reports: DataFrame, geo: DataFrame, store: Store) -> Syn
 
 def _note_editions(offered: DataFrame, store: Store) -> None:
     """Record which of the files that are not yet known give rows."""
-    unknown = _with_files(offered, store.editions.read(), "anti")
+    unknown = deal_reports(_with_files(offered, store.editions.read(), "anti"))
     found = materialize(ingest.leaf_cells(unknown).select(EDITIONS.names).distinct())
     if not found.isEmpty():
         store.editions.append(found)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from caretally import session
-from caretally.jobs import downloads, loading, maintenance
+from caretally.jobs import downloads, loading, maintenance, syncing
 from caretally.operators import dealing
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources.inputs import stream_input
@@ -115,3 +115,8 @@ def test_a_large_batch_of_a_stream_is_cut_by_its_text(spark, make, reports, stor
     query = stream_report_ingest(stream_input(spark, inbox, "reports"), make.geo(), store)
     query.awaitTermination()
     assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+
+
+def test_new_editions_are_stored_in_tasks_of_bounded_text(make, reports, store):
+    syncing.sync_latest_reports(reports, make.geo(), store)
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
