@@ -16,6 +16,7 @@ from caretally.operators.filters import filter_dated
 from caretally.operators.scaling import broadcast_if_small, materialize
 from caretally.operators.trends import monthly_series
 from caretally.schemas import QUANTITY
+from caretally.session import small_tasks
 from caretally.sources.table import periods_in
 
 MIN_TRAINING_MONTHS = 6
@@ -38,7 +39,8 @@ def demand_forecast(facts: DataFrame, last_training_period: str, horizon: int =
         raise ValueError("The horizon must be at least one month.")
     ahead = [add_months(last_training_period, step + 1) for step in range(horizon)]
     earlier = periods_in(filter_dated(facts).where(F.col("period") < last_training_period))
-    series = materialize(_series(facts, [*sorted(earlier), last_training_period], ahead))
+    with small_tasks(facts.sparkSession):
+        series = materialize(_series(facts, [*sorted(earlier), last_training_period], ahead))
 
     def season(month: Column) -> Column:
         return or_zero(F.try_element_at("seasons", month))

@@ -8,6 +8,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from caretally import session
 from caretally.jobs import downloads, loading, maintenance, syncing
+from caretally.models.forecast import demand_forecast
 from caretally.operators import dealing
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources.inputs import stream_input
@@ -50,6 +51,22 @@ def written_plans(monkeypatch, capsys):
     return plans
 
 
+@pytest.fixture
+def long_file(spark, tmp_path, monkeypatch, setting):
+    """A year of facts in one file. Their quantity fails in a task that gets half of them."""
+    monkeypatch.setitem(session.TASK_BYTES, SCAN_BYTES, 8_000)
+    setting("spark.sql.files.openCostInBytes", "4m")
+    facts = spark.range(0, 12_000, 1, 1).selectExpr(
+        "string(220000 + id % 1000) AS municipality_code", "'1101 Visits' AS subgroup",
+        "printf('2025-%02d', id DIV 1000 + 1) AS period", "id AS quantity",
+    )
+    folder = str(tmp_path / "facts")
+    facts.write.option("parquet.block.size", 4_000).parquet(folder)
+    is_early = F.monotonically_increasing_id() % 2**33 < 6_000
+    quantity = F.when(is_early, F.col("quantity")).otherwise(F.raise_error("Too many rows."))
+    return spark.read.parquet(folder).withColumn("quantity", quantity)
+
+
 def assert_spread(rows, by, n_rows: int) -> None:
     sizes = Counter(row[0] for row in rows.select(by).collect()).values()
     assert sum(sizes) == n_rows and max(sizes) < n_rows / 4
@@ -120,3 +137,9 @@ def test_a_large_batch_of_a_stream_is_cut_by_its_text(spark, make, reports, stor
 def test_new_editions_are_stored_in_tasks_of_bounded_text(make, reports, store):
     syncing.sync_latest_reports(reports, make.geo(), store)
     assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+
+
+def test_series_are_gathered_from_short_stretches_of_a_file(long_file):
+    forecasts = demand_forecast(long_file, "2025-11", horizon=1)
+    expected = [(n, n + 1000) for n in range(10_000, 11_000)]
+    assert rows_of(forecasts, "baseline", "actual") == expected
