@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from caretally import session
-from caretally.jobs import downloads, loading, maintenance, syncing
+from caretally.jobs import downloads, loading, maintenance, syncing, withdrawal
 from caretally.models.forecast import demand_forecast
 from caretally.operators import dealing
 from caretally.operators.report_quality import reconcile_report_totals
@@ -37,6 +37,19 @@ def reports(make, monkeypatch):
     return make.table("reports", rows)
 
 
+@pytest.fixture
+def half_rows(make, monkeypatch):
+    """Half rows of one month and region, enough for about ten tasks."""
+    monkeypatch.setattr(dealing, "TASK_ROWS", N_CELLS // 10)
+    monkeypatch.setitem(session.TASK_BYTES, SHUFFLE_BYTES, 500)
+    monkeypatch.setitem(session.TASK_BYTES, SCAN_BYTES, 64_000)
+    rows = [
+        {"municipality_code": str(220000 + n), "source_file": f"{n}.csv", "quantity": n}
+        for n in range(N_CELLS)
+    ]
+    return make.half_rows(*rows).repartition(10)
+
+
 @pytest.fixture
 def written_plans(monkeypatch, capsys):
     """Collect the plan of every frame that is written as Parquet."""
@@ -143,3 +156,12 @@ def test_series_are_gathered_from_short_stretches_of_a_file(long_file):
     forecasts = demand_forecast(long_file, "2025-11", horizon=1)
     expected = [(n, n + 1000) for n in range(10_000, 11_000)]
     assert rows_of(forecasts, "baseline", "actual") == expected
+
+
+def test_a_withdrawal_rewrites_a_month_in_bounded_tasks(half_rows, store):
+    store.create()
+    store.keep_half_rows()
+    maintenance.append_and_merge(half_rows, store)
+    withdrawal.withdraw_loads(half_rows.where("source_file = '7.csv'"), store)
+    for table in (store.facts, store.half_rows):
+        assert_spread(table.read(), F.input_file_name(), N_CELLS - 1)
