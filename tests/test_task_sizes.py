@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from caretally import session
-from caretally.jobs import downloads, loading, maintenance, syncing, withdrawal
+from caretally.jobs import downloads, loading, maintenance, serving, syncing, withdrawal
 from caretally.models.forecast import demand_forecast
 from caretally.operators import dealing
 from caretally.operators.report_quality import reconcile_report_totals
@@ -165,3 +165,11 @@ def test_a_withdrawal_rewrites_a_month_in_bounded_tasks(half_rows, store):
     withdrawal.withdraw_loads(half_rows.where("source_file = '7.csv'"), store)
     for table in (store.facts, store.half_rows):
         assert_spread(table.read(), F.input_file_name(), N_CELLS - 1)
+
+
+def test_a_month_that_was_merged_in_many_tasks_is_served_whole(half_rows, store):
+    maintenance.append_facts(half_rows, store)
+    maintenance.merge_loaded_months(store)
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+    served = serving.serve(store, "state_period_summary")
+    assert rows_of(served, "total_quantity") == [(sum(range(N_CELLS)),)]
