@@ -32,6 +32,14 @@ def deal_reports(reports: DataFrame) -> DataFrame:
     return reports.repartition(parsing_tasks(reports), "source_file")
 
 
+def deal_editions(tagged: DataFrame) -> DataFrame:
+    """Deal reports out so that those of a feed and month are neighbours, however many they are.
+
+    They tell of the same places, so a merge can unite most of their rows before it shuffles any.
+    """
+    return tagged.repartitionByRange(parsing_tasks(tagged), "period", "feed_id", "source_file")
+
+
 def report_slices(tagged: DataFrame) -> dict[str, int]:
     """Tell into how many slices the reports of each month have to be cut, by their text."""
     return _slices(tagged, text_bytes(tagged), TASK_TEXT_BYTES)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.operators import cells, framing, ingest, payloads
+from caretally.operators.dealing import deal_editions
 from caretally.operators.filters import filter_active
 from caretally.operators.geography import enrich_geography
 from caretally.operators.merge import consolidate
@@ -279,7 +280,9 @@ STRICT_HALF_ROWS_SQL = f"SELECT {_HALF_ROW_COLUMNS} FROM ({_routed_sql(STRICT_RO
 
 def reports_to_top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 busiest municipalities straight from raw reports, counting repeats once."""
-    merged = consolidate(ingest_reports(spark, data_dir), ["source_file", "line_no", "col_no"])
+    reports = deal_editions(ingest.tag_periods(read_table(spark, data_dir, "reports")))
+    half_rows = ingest.ingest_reports(reports, read_table(spark, data_dir, "geo"))
+    merged = consolidate(half_rows, ["source_file", "line_no", "col_no"])
     return top_by_quantity(filter_active(merged, [QUANTITY]), ["municipality", "state"], n=20)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from caretally import session
 from caretally.jobs import downloads, loading, maintenance, serving, syncing, withdrawal
 from caretally.models.forecast import demand_forecast
-from caretally.operators import dealing
+from caretally.operators import dealing, ingest
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources.inputs import stream_input
 from caretally.sources.large_reports import scan_report_pieces
@@ -173,3 +173,12 @@ def test_a_month_that_was_merged_in_many_tasks_is_served_whole(half_rows, store)
     assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
     served = serving.serve(store, "state_period_summary")
     assert rows_of(served, "total_quantity") == [(sum(range(N_CELLS)),)]
+
+
+def test_both_measures_of_a_feed_and_month_are_parsed_together(reports):
+    amounts = reports.withColumn("source_file", F.regexp_replace("source_file", "qtd", "valor"))
+    tagged = ingest.tag_periods(reports.union(amounts))
+    tasks = dealing.deal_editions(tagged).select("feed_id", F.spark_partition_id())
+    assert len(set(tasks.collect())) < 1.2 * N_REPORTS
+    one_feed = dealing.deal_editions(tagged.withColumn("feed_id", F.lit(1)))
+    assert_spread(one_feed, F.spark_partition_id(), 2 * N_REPORTS)
