@@ -182,3 +182,10 @@ def test_both_measures_of_a_feed_and_month_are_parsed_together(reports):
     assert len(set(tasks.collect())) < 1.2 * N_REPORTS
     one_feed = dealing.deal_editions(tagged.withColumn("feed_id", F.lit(1)))
     assert_spread(one_feed, F.spark_partition_id(), 2 * N_REPORTS)
+
+
+def test_a_merge_has_more_tasks_than_the_session_has_partitions(half_rows, store, setting):
+    setting("spark.sql.shuffle.partitions", "2")
+    maintenance.reload_facts(half_rows, store)
+    assert maintenance.merge_facts(store) == N_CELLS
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
