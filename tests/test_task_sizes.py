@@ -189,3 +189,9 @@ def test_a_merge_has_more_tasks_than_the_session_has_partitions(half_rows, store
     maintenance.reload_facts(half_rows, store)
     assert maintenance.merge_facts(store) == N_CELLS
     assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+
+
+def test_an_audited_load_cuts_a_month_and_still_counts_whole_files(make, reports, store):
+    assert loading.audited_csv_load(reports, make.geo(), store) == 0
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+    assert rows_of(store.audit.read(), "rows_loaded") == [(2,)] * N_REPORTS
