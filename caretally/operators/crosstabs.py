@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.numbers import locale_text
+from caretally.operators.dealing import deal_by_month, row_slices
 from caretally.operators.framing import SEPARATOR
-from caretally.operators.scaling import broadcast_if_small, numbered
+from caretally.operators.scaling import broadcast_if_small, materialize, numbered, route_hot_keys
 from caretally.schemas import AMOUNT, MEASURES, QUANTITY
+from caretally.session import small_tasks
 
 # The heading of the first column, and that of the last column and line.
 PLACE_HEADING, TOTAL_HEADING = "Município", "Total"
@@ -19,22 +21,30 @@ def crosstab_lines(facts: DataFrame) -> DataFrame:
 
     A report has a header, a line per code and name in that order, and a line of totals. Cells sum
     their facts, repeats included. No task ever holds more than single lines of a report.
+
+    The facts are shuffled once, by month and place, after those of a crowded place were summed.
+    Only the finished lines, which are far smaller than their cells, are then put in order.
     """
     place = ["municipality_code", "municipality"]
     columns = broadcast_if_small(
         _with_cells(facts, ["period"]).withColumn("subgroups", F.sort_array(F.map_keys("cells")))
     )
-    places = _with_cells(facts.fillna("", "municipality_code"), ["period", *place])
-    places = numbered(places, place, within="period")
-    sizes = places.groupBy("period").agg(F.count("*").alias("n_places"))
+    key = ["period", *place]
+    figures = facts.fillna("", "municipality_code").select(*key, "subgroup", *MEASURES)
+    thinned = route_hot_keys(figures, key, lambda own: own, lambda own: _by_subgroup(own, key))
+    places = _with_cells(deal_by_month(thinned, row_slices(facts), *place), ["slice", *key])
 
     label = F.concat_ws(" ", F.nullif("municipality_code", F.lit("")), "municipality")
-    body = places.join(columns.select("period", "subgroups"), "period")
+    body = places.join(columns.select("period", "subgroups"), "period").select(*key, *_lines(label))
+    with small_tasks(facts.sparkSession):
+        body = numbered(materialize(body.toDF(*key, *MEASURES)), place, within="period")
+    sizes = body.groupBy("period").agg(F.count("*").alias("n_places"))
+
     headings = F.concat(F.lit([PLACE_HEADING]), "subgroups", F.lit([TOTAL_HEADING]))
     header = F.array_join(F.transform(headings, _quoted), SEPARATOR)
     sections = (
         (columns, F.lit(1), [header] * len(MEASURES)),
-        (body, F.col("position") + 1, _lines(label)),
+        (body, F.col("position") + 1, MEASURES),
         (columns.join(sizes, "period"), F.col("n_places") + 2, _lines(F.lit(TOTAL_HEADING))),
     )
     first, second, third = (rows.select("period", n, *lines) for rows, n, lines in sections)
@@ -43,12 +53,15 @@ def crosstab_lines(facts: DataFrame) -> DataFrame:
     return lines.select("measure", "period", "line_no", "line")
 
 
+def _by_subgroup(facts: DataFrame, keys: list[str]) -> DataFrame:
+    return facts.groupBy(*keys, "subgroup").agg(*[F.sum(name).alias(name) for name in MEASURES])
+
+
 def _with_cells(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Sum both measures per key, and per subgroup in the map ``cells``."""
     sums = [F.sum(measure).alias(measure) for measure in MEASURES]
     cells = F.map_from_entries(F.collect_list(F.struct("subgroup", F.struct(*MEASURES))))
-    by_subgroup = facts.groupBy(*keys, "subgroup").agg(*sums)
-    return by_subgroup.groupBy(*keys).agg(cells.alias("cells"), *sums)
+    return _by_subgroup(facts, keys).groupBy(*keys).agg(cells.alias("cells"), *sums)
 
 
 def _lines(label: Column) -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from caretally import session
 from caretally.jobs import downloads, loading, maintenance, serving, syncing, withdrawal
 from caretally.models.forecast import demand_forecast
-from caretally.operators import dealing, ingest
+from caretally.operators import crosstabs, dealing, ingest, scaling
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources.inputs import stream_input
 from caretally.sources.large_reports import scan_report_pieces
@@ -195,3 +195,20 @@ def test_an_audited_load_cuts_a_month_and_still_counts_whole_files(make, reports
     assert loading.audited_csv_load(reports, make.geo(), store) == 0
     assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
     assert rows_of(store.audit.read(), "rows_loaded") == [(2,)] * N_REPORTS
+
+
+@pytest.mark.parametrize("min_hot_rows", [2, 10**6], ids=["a hot place", "no hot place"])
+def test_a_crosstab_orders_its_lines_and_not_their_cells(make, monkeypatch, min_hot_rows):
+    def numbered(rows, *args, **kwargs):
+        assert {kind for _, kind in rows.dtypes} == {"string"}
+        return scaling.numbered(rows, *args, **kwargs)
+
+    monkeypatch.setattr(crosstabs, "numbered", numbered)
+    monkeypatch.setattr(scaling, "MIN_HOT_ROWS", min_hot_rows)
+    facts = make.facts(*[{"amount": 400}] * 3, {"municipality_code": None, "amount": "0.5"})
+    lines = crosstabs.crosstab_lines(facts).where("measure = 'amount' AND line_no > 1")
+    assert rows_of(lines, "line_no", "line") == [
+        (2, '"Vila Alta";0,50;0,50'),
+        (3, '"220001 Vila Alta";1.200,00;1.200,00'),
+        (4, '"Total";1.200,50;1.200,50'),
+    ]
