@@ -212,3 +212,11 @@ def test_a_crosstab_orders_its_lines_and_not_their_cells(make, monkeypatch, min_
         (3, '"220001 Vila Alta";1.200,00;1.200,00'),
         (4, '"Total";1.200,50;1.200,50'),
     ]
+
+
+def test_a_load_is_appended_and_merged_in_bounded_tasks(half_rows, store):
+    maintenance.reload_facts(half_rows.where("quantity < 10"), store)
+    load_id = maintenance.append_and_merge(half_rows, store)
+    (appended,) = store.facts.versions(load_id, load_id)
+    for rows in (store.facts.read_parts(appended.added), store.facts.read()):
+        assert_spread(rows, F.input_file_name(), N_CELLS)
