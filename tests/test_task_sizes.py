@@ -220,3 +220,9 @@ def test_a_load_is_appended_and_merged_in_bounded_tasks(half_rows, store):
     (appended,) = store.facts.versions(load_id, load_id)
     for rows in (store.facts.read_parts(appended.added), store.facts.read()):
         assert_spread(rows, F.input_file_name(), N_CELLS)
+
+
+def test_a_resumed_load_cuts_the_missing_reports_by_their_text(make, reports, store):
+    loading.append_reports(reports.where("feed_id < 10"), make.geo(), store)
+    loading.resume_load(reports, make.geo(), store)
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
