@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from caretally.operators.browsing import BROWSE_ORDER, NO_FILTER, PageFilter, browse_projection
 from caretally.operators.scaling import broadcast_if_small, join_null_safe, materialize, sum_before
 from caretally.schemas import AMOUNT, FACTS
+from caretally.session import small_tasks
+from caretally.sources.large_reports import byte_ranges, with_range_texts
+from caretally.sources.report_files import list_files
 
 # About as many as a spreadsheet can open.
 RECORDS_PER_FILE = 1_000_000
@@ -39,7 +42,8 @@ def export_csv(
     """
     ordered = page_filter.apply(facts).select(FACTS.names).orderBy(*BROWSE_ORDER)
     writer = _with_decimal_comma(ordered).write.option("maxRecordsPerFile", records_per_file)
-    writer.options(**_CSV_OPTIONS).csv(folder)
+    with small_tasks(facts.sparkSession):
+        writer.options(**_CSV_OPTIONS).csv(folder)
 
 
 def export_page(page: DataFrame, folder: str) -> None:
@@ -54,7 +58,7 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     A record's number is its place in the block of the file that a task reads, plus the sizes of all
     earlier blocks. So only those sizes are put in order, and the records are not shuffled.
     """
-    records = _stored_lines(spark, folder)
+    records = _lines(spark, folder)
     if not records.where(_has_open_quote()).isEmpty():
         records = materialize(_rejoined(records))
 
@@ -78,15 +82,13 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read lines with ids that are consecutive within a block. Storing them keeps the ids fixed."""
-    lines = spark.read.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("text"),
-    )
-    return materialize(lines)
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read lines with their places in fixed blocks, which are the same on every read."""
+    files = list_files(spark, folder).where(F.col("source_file").startswith("part-"))
+    blocks = with_range_texts(byte_ranges(files), folder)
+    blocks = blocks.withColumn("lines", F.split("text", "\n"))
+    ended = F.posexplode_outer(F.slice("lines", 1, F.size("lines") - 1)).alias("id", "text")
+    return blocks.select(F.col("source_file").alias("file"), "start", ended).dropna(subset="id")
 
 
 def _file_number(prefix: str) -> Column:

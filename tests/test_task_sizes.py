@@ -11,6 +11,7 @@ from caretally.jobs import downloads, loading, maintenance, serving, syncing, wi
 from caretally.models.forecast import demand_forecast
 from caretally.operators import crosstabs, dealing, ingest, scaling
 from caretally.operators.report_quality import reconcile_report_totals
+from caretally.sources import csv_export, large_reports
 from caretally.sources.inputs import stream_input
 from caretally.sources.large_reports import scan_report_pieces
 from caretally.streaming.ingest import stream_report_ingest
@@ -226,3 +227,23 @@ def test_a_resumed_load_cuts_the_missing_reports_by_their_text(make, reports, st
     loading.append_reports(reports.where("feed_id < 10"), make.geo(), store)
     loading.resume_load(reports, make.geo(), store)
     assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+
+
+def test_an_export_is_numbered_without_a_copy_of_its_records(spark, make, tmp_path, monkeypatch):
+    frame_type, folder = type(spark.range(0)), str(tmp_path / "export")
+    checkpoint, columns = frame_type.checkpoint, []
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda frame: columns.extend(frame.columns) or checkpoint(frame)
+    )
+    csv_export.export_csv(make.quantities(*range(30)), folder)
+    assert csv_export.read_csv_records(spark, folder).count() == 31 and "text" not in columns
+
+
+@pytest.mark.parametrize("name", ["São " * 50, "Vila\n\nAlta\r"], ids=["long", "broken"])
+def test_an_export_reads_back_from_blocks_that_cut_it(spark, make, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(large_reports, "RANGE_BYTES", 61)
+    folder = str(tmp_path / "export")
+    csv_export.export_csv(make.quantities(*range(9), municipality=name), folder, records_per_file=4)
+    _, *records = rows_of(csv_export.read_csv_records(spark, folder))
+    fields = [(number, *text.replace('"', "").split(";")[:2]) for number, text in records]
+    assert fields == [(n, str(n), name) for n in range(1, 10)]
