@@ -8,6 +8,7 @@ from caretally.operators.filters import filter_dated
 from caretally.operators.scaling import broadcast_if_small, materialize
 from caretally.operators.trends import current_populations
 from caretally.schemas import QUANTITY
+from caretally.session import small_tasks
 
 
 def care_gaps(facts: DataFrame, populations: DataFrame) -> DataFrame:
@@ -20,13 +21,15 @@ def care_gaps(facts: DataFrame, populations: DataFrame) -> DataFrame:
     month, volume = month_of(F.col("period")), F.greatest(QUANTITY, F.lit(0))
     by_month = F.array([F.sum(F.when(F.col("month") == n, volume)) for n in range(1, 13)])
     estimates = current_populations(populations).withColumnRenamed("estimate_year", "year")
-    years = materialize(
+    years = (
         filter_dated(facts.dropna(subset=QUANTITY))
         .withColumn("month", month)
         .groupBy("municipality_code", "subgroup", year_of(F.col("period")).alias("year"))
         .agg(by_month.alias("volumes"), F.sum(volume).alias("observed"))
         .join(estimates, ["municipality_code", "year"])
     )
+    with small_tasks(facts.sparkSession):
+        years = materialize(years)
     volumes = [F.get("volumes", n) for n in range(12)]
     served = [F.when(own.isNotNull(), F.col("population").cast("double")) for own in volumes]
     rates = [F.sum(own.cast("double")) / F.sum(people) for own, people in zip(volumes, served)]

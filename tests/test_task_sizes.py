@@ -10,12 +10,13 @@ from caretally import session
 from caretally.jobs import downloads, loading, maintenance, serving, syncing, withdrawal
 from caretally.models.forecast import demand_forecast
 from caretally.operators import crosstabs, dealing, ingest, scaling
+from caretally.operators.needs import care_gaps
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources import csv_export, large_reports
 from caretally.sources.inputs import stream_input
 from caretally.sources.large_reports import scan_report_pieces
 from caretally.streaming.ingest import stream_report_ingest
-from tests.builders import report_page, report_text
+from tests.builders import NOON, report_page, report_text
 from tests.comparing import rows_of
 
 N_REPORTS, N_CELLS = 200, 400
@@ -247,3 +248,9 @@ def test_an_export_reads_back_from_blocks_that_cut_it(spark, make, tmp_path, mon
     _, *records = rows_of(csv_export.read_csv_records(spark, folder))
     fields = [(number, *text.replace('"', "").split(";")[:2]) for number, text in records]
     assert fields == [(n, str(n), name) for n in range(1, 10)]
+
+
+def test_yearly_volumes_are_gathered_from_short_stretches_of_a_file(make, long_file):
+    estimate = {"estimate_year": 2025, "population": 10, "published_on": NOON.date()}
+    populations = make.table("populations", [{"municipality_code": "220000", **estimate}])
+    assert rows_of(care_gaps(long_file, populations), "n_months", "observed") == [(12, 66_000)]
