@@ -26,4 +26,4 @@ def curate_facts(facts: DataFrame, geo: DataFrame, location: str) -> None:
     spark, judged = facts.sparkSession, with_status(facts, geo)
     is_clean = F.col("status") == CLEAN
     quarantine_table(spark, location).replace(judged.where(~is_clean).hint("rebalance"))
-    clean_table(spark, location).replace(merge_by_code(judged.where(is_clean), geo))
+    clean_table(spark, location).replace(merge_by_code(judged.where(is_clean), geo), clustered=True)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.periods import is_month
+from caretally.operators.dealing import deal_by_month, row_slices
 from caretally.operators.dimensions import usual_names
 from caretally.operators.geography import enrich_geography
 from caretally.operators.merge import first_figure
-from caretally.operators.scaling import broadcast_if_small
+from caretally.operators.scaling import broadcast_if_small, route_hot_keys
 from caretally.schemas import BUSINESS_COLUMNS, MEASURES
 
 CLEAN = "clean"
@@ -29,14 +30,26 @@ def with_status(facts: DataFrame, geo: DataFrame) -> DataFrame:
 def merge_by_code(accepted: DataFrame, geo: DataFrame) -> DataFrame:
     """Merge clean rows whatever their spelling, under their code's usual name and true geography.
 
-    Figures follow the rule of ``consolidate``, and ``n_rows`` counts the rows behind each.
+    Figures follow the rule of ``consolidate``, and ``n_rows`` counts the rows behind each. The one
+    shuffle leaves each month's rows together, ready to be stored. Only the rows of a crowded code
+    are merged before it.
     """
     code = "municipality_code"
     spellings = accepted.groupBy(code, "municipality").agg(F.count("*").alias("n_rows"))
     figures = [first_figure(measure, "fact_id") for measure in MEASURES]
+    slices = row_slices(accepted)
+
+    def merged(rows: DataFrame, *within: str) -> DataFrame:
+        keys = rows.groupBy(code, "subgroup", "period", *within)
+        return keys.agg(F.min("fact_id").alias("fact_id"), *figures, F.count("*").alias("n_rows"))
+
     return (
-        accepted.groupBy(code, "subgroup", "period")
-        .agg(F.min("fact_id").alias("fact_id"), *figures, F.count("*").alias("n_rows"))
+        route_hot_keys(
+            accepted,
+            [code, "period"],
+            ordinary=lambda own: merged(deal_by_month(own, slices, code), "slice"),
+            hot=lambda own: deal_by_month(merged(own), slices, code),
+        )
         .join(broadcast_if_small(usual_names(spellings)), code)
         .withColumnRenamed("usual_name", "municipality")
         .transform(enrich_geography, geo)

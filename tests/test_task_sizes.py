@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from caretally import session
-from caretally.jobs import downloads, loading, maintenance, serving, syncing, withdrawal
+from caretally.jobs import curation, downloads, loading, maintenance, serving, syncing, withdrawal
 from caretally.models.forecast import demand_forecast
 from caretally.operators import crosstabs, dealing, ingest, scaling
 from caretally.operators.needs import care_gaps
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources import csv_export, large_reports
-from caretally.sources.inputs import stream_input
+from caretally.sources.inputs import read_table, stream_input
 from caretally.sources.large_reports import scan_report_pieces
 from caretally.streaming.ingest import stream_report_ingest
 from tests.builders import NOON, report_page, report_text
@@ -254,3 +254,16 @@ def test_yearly_volumes_are_gathered_from_short_stretches_of_a_file(make, long_f
     estimate = {"estimate_year": 2025, "population": 10, "published_on": NOON.date()}
     populations = make.table("populations", [{"municipality_code": "220000", **estimate}])
     assert rows_of(care_gaps(long_file, populations), "n_months", "observed") == [(12, 66_000)]
+
+
+@pytest.mark.parametrize(("min_hot_rows", "n_shuffles"), [(10**6, 1), (2, 3)])
+def test_curating_shuffles_only_hot_codes_twice(
+    spark, make, tmp_path, monkeypatch, written_plans, min_hot_rows, n_shuffles
+):
+    monkeypatch.setattr(scaling, "MIN_HOT_ROWS", min_hot_rows)
+    make.geo().write.parquet(str(tmp_path / "geo.parquet"))
+    facts = make.facts({}, {"quantity": 5}, {"quantity": 9}, {"municipality_code": "350001"})
+    curation.curate_facts(facts, read_table(spark, str(tmp_path), "geo"), str(tmp_path))
+    assert written_plans[-1].count(" Exchange ") == n_shuffles
+    clean = curation.clean_table(spark, str(tmp_path)).read()
+    assert rows_of(clean, "fact_id", "quantity", "n_rows") == [(1, 5, 3), (4, 0, 1)]
