@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.jobs.loading import LoadResult, full_refresh
+from caretally.operators.dealing import tasks_for_pages
 from caretally.operators.responses import REQUEST, request_outcomes
 from caretally.operators.scaling import materialize
 from caretally.schemas import MEASURES
@@ -39,7 +40,8 @@ def save_accepted_responses(
     Every month counts unless ``periods`` lists some. The outcome of every request is kept beside
     the files, in the table ``_requests``.
     """
-    return _save(request_outcomes(responses, periods, measures), folder)
+    with tasks_for_pages(responses):
+        return _save(request_outcomes(responses, periods, measures), folder)
 
 
 def responses_to_facts(
@@ -50,7 +52,8 @@ def responses_to_facts(
     periods: Sequence[str] | None = None,
 ) -> tuple[SaveResult, LoadResult]:
     """Save the usable responses and rebuild the fact table from them, if there are any."""
-    outcomes = materialize(request_outcomes(responses, periods))
+    with tasks_for_pages(responses):
+        outcomes = materialize(request_outcomes(responses, periods))
     saved = _save(outcomes, folder)
     # Parsing the same text here spares the load from listing and opening every small file.
     return saved, full_refresh(outcomes.dropna(subset="content"), geo, store)

@@ -6,15 +6,37 @@ some hundred bytes, so tasks of the usual size would sort and group gigabytes.
 
 import math
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.session import small_tasks
+
 # A task sorts or groups about this many rows, or the cells of this much report text.
 TASK_ROWS = 500_000
 TASK_TEXT_BYTES = 4 * 1024 * 1024
 
+# Downloaded pages are compared without being parsed, so a task can take more of them.
+TASK_PAGE_BYTES = 64 * 1024 * 1024
+
+
+def row_tasks(rows: DataFrame) -> int:
+    """Count some rows, and tell how many tasks should sort or group them."""
+    return max(1, math.ceil(rows.count() / TASK_ROWS))
+
+
+def tasks_for_rows(rows: DataFrame) -> AbstractContextManager[None]:
+    """Have the actions within read and shuffle some rows in small tasks, however many they are."""
+    return small_tasks(rows.sparkSession, row_tasks(rows))
+
+
+def tasks_for_pages(responses: DataFrame) -> AbstractContextManager[None]:
+    """Have the actions within read and shuffle a download log in small tasks, by its pages."""
+    total = responses.agg(F.sum(F.octet_length("body"))).first()[0] or 1
+    return small_tasks(responses.sparkSession, math.ceil(total / TASK_PAGE_BYTES))
+
 
 def text_bytes(reports: DataFrame) -> Column:
     """Return the size of each report. Where a listing has given it, no file is opened for it."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caretally.functions.measures import combined_totals, counted_totals, totals
 from caretally.functions.numbers import money_label, percentage, scaled_label
+from caretally.operators.dealing import tasks_for_rows
 from caretally.operators.filters import EVERYTHING, Selection, filter_active, filter_in
 from caretally.operators.scaling import materialize
 from caretally.schemas import TOTAL
@@ -73,7 +74,8 @@ def load_summary_by_period(stored: DataFrame) -> DataFrame:
         *sums,
     ]
     whole = groups.agg(*figures).withColumn("period", F.lit("all"))
-    return groups.groupBy("period").agg(*figures).unionByName(whole)
+    with tasks_for_rows(stored):
+        return materialize(groups.groupBy("period").agg(*figures).unionByName(whole))
 
 
 def home_dashboard(facts: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:

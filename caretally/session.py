@@ -44,6 +44,9 @@ TASK_BYTES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024 * 1024,
 }
 
+# Into how many partitions a shuffle is cut, before Spark unites the small ones.
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # For each session, how many jobs are now within ``small_tasks`` and the settings that it had.
 _BORROWED: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
 _BORROWED_LOCK = threading.Lock()
@@ -67,15 +70,16 @@ def build_session(
 
 
 @contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
+def small_tasks(spark: SparkSession, n_partitions: int = 1) -> Iterator[None]:
     """Keep the tasks of the actions within to ``TASK_BYTES``, or to the session's lower limits.
 
-    Facts take thirty times their stored size and more once they are sorted or grouped. Threads may
-    share the session, which has its own settings back when the last of them is done.
+    Facts take thirty times their stored size and more once they are sorted or grouped. Spark never
+    splits the partitions of an aggregate, so shuffles start with at least ``n_partitions``. Threads
+    may share the session, which has its own settings back when the last of them is done.
     """
     with _BORROWED_LOCK:
         n_jobs, before = _BORROWED.get(spark, (0, {}))
-        for name, value in _small_task_settings(spark).items():
+        for name, value in _small_task_settings(spark, n_partitions).items():
             before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
         _BORROWED[spark] = (n_jobs + 1, before)
@@ -110,12 +114,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _small_task_settings(spark: SparkSession) -> dict[str, str]:
+def _small_task_settings(spark: SparkSession, n_partitions: int) -> dict[str, str]:
     def is_within(name: str, limit: int) -> bool:
         size = re.fullmatch(r"(\d+)([kmg]?)b?", (spark.conf.get(name, None) or "").strip().lower())
         return bool(size) and int(size[1]) * 1024 ** ("", "k", "m", "g").index(size[2]) <= limit
 
-    return {name: str(limit) for name, limit in TASK_BYTES.items() if not is_within(name, limit)}
+    sizes = {name: str(limit) for name, limit in TASK_BYTES.items() if not is_within(name, limit)}
+    own = spark.conf.get(_INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+    return sizes | {_INITIAL_PARTITIONS: str(n_partitions)} if n_partitions > int(own) else sizes
 
 
 def _restore(spark: SparkSession, settings: Mapping[str, str | None]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from caretally import session
 from caretally.jobs import curation, downloads, loading, maintenance, serving, syncing, withdrawal
 from caretally.models.forecast import demand_forecast
-from caretally.operators import crosstabs, dealing, ingest, scaling
+from caretally.operators import crosstabs, dealing, ingest, kpis, scaling
 from caretally.operators.needs import care_gaps
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources import csv_export, large_reports
@@ -82,11 +82,30 @@ def long_file(spark, tmp_path, monkeypatch, setting):
     return spark.read.parquet(folder).withColumn("quantity", quantity)
 
 
+@pytest.fixture
+def large_tasks(monkeypatch, setting):
+    """A session that by itself would read any of these tables in one task."""
+    monkeypatch.setitem(session.TASK_BYTES, SCAN_BYTES, 8_000)
+    setting("spark.sql.files.openCostInBytes", "4m")
+
+
+def in_one_file(rows, folder):
+    rows.coalesce(1).write.option("parquet.block.size", 4_000).parquet(str(folder))
+    return rows.sparkSession.read.parquet(str(folder))
+
+
 def assert_spread(rows, by, n_rows: int) -> None:
     sizes = Counter(row[0] for row in rows.select(by).collect()).values()
     assert sum(sizes) == n_rows and max(sizes) < n_rows / 4
 
 
+def failing_after(rows, n_rows: int, name: str):
+    """Make a column fail in any task that reads more than so many rows."""
+    is_early = F.monotonically_increasing_id() % 2**33 < n_rows
+    value = F.when(is_early, F.col(name)).otherwise(F.raise_error("Too many rows."))
+    return rows.withColumn(name, value)
+
+
 def test_totals_are_checked_in_tasks_of_bounded_text(reports):
     wrong = reconcile_report_totals(reports).where("difference = 3")
     assert_spread(wrong, F.spark_partition_id(), N_REPORTS)
@@ -267,3 +286,32 @@ def test_curating_shuffles_only_hot_codes_twice(
     assert written_plans[-1].count(" Exchange ") == n_shuffles
     clean = curation.clean_table(spark, str(tmp_path)).read()
     assert rows_of(clean, "fact_id", "quantity", "n_rows") == [(1, 5, 3), (4, 0, 1)]
+
+
+def test_pages_are_compared_in_short_stretches_of_the_log(make, store, tmp_path, large_tasks):
+    pages = [{"feed_id": n % 5, "body": report_page(f"220001 Vila;{n};0;{n}")} for n in range(800)]
+    log = failing_after(in_one_file(make.responses(*pages), tmp_path / "log"), 400, "http_status")
+    downloads.responses_to_facts(log, make.geo(), str(tmp_path / "saved"), store)
+    latest = rows_of(store.facts.read().where("quantity > 0"), "quantity")
+    assert latest == [(n,) for n in range(795, 800)]
+
+
+def test_pages_are_saved_by_more_tasks_than_the_session_has_partitions(
+    spark, make, tmp_path, monkeypatch, setting
+):
+    setting("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(dealing, "TASK_PAGE_BYTES", 100_000)
+    monkeypatch.setitem(session.TASK_BYTES, SHUFFLE_BYTES, 500)
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    log = make.responses(*[{"feed_id": n, "body": report_page()} for n in range(N_REPORTS)])
+    before = spark.conf.getAll
+    saved = downloads.save_accepted_responses(log, str(tmp_path))
+    assert spark.conf.getAll == before
+    assert_spread(saved.accepted, F.input_file_name(), N_REPORTS)
+
+
+def test_a_load_is_summed_up_from_short_stretches_of_a_file(long_file):
+    names = dict.fromkeys(("source_file", "municipality"), F.col("municipality_code"))
+    stored = long_file.withColumns(names | {"state": F.lit("NA"), "amount": F.lit(0)})
+    whole = kpis.load_summary_by_period(stored).where("period = 'all'")
+    assert rows_of(whole, "n_files", "total_quantity") == [(1000, sum(range(12_000)))]
