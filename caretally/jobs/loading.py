@@ -12,12 +12,12 @@ from caretally.functions.file_names import has_extension
 from caretally.jobs.ledger import catch_up, loaded_files
 from caretally.jobs.maintenance import merge_loaded_months
 from caretally.operators import ingest
-from caretally.operators.dealing import deal_by_month, report_slices
+from caretally.operators.dealing import deal_by_month, parsing_tasks, report_slices
 from caretally.operators.framing import LENIENT, STRICT, Framing
 from caretally.operators.kpis import load_summary
 from caretally.operators.payloads import LINE_SHIFT
 from caretally.operators.report_quality import LOADED, name_problem, report_outcomes
-from caretally.operators.scaling import materialize
+from caretally.operators.scaling import fits_broadcast, materialize
 from caretally.sources.rollups import condensed_facts
 from caretally.sources.store import Store
 
@@ -62,7 +62,7 @@ def append_reports(
     store.create()
     version = catch_up(store)
     if only_new:
-        reports = reports.join(loaded_files(store), "source_file", "anti")
+        reports = _not_yet_loaded(reports, store)
     rows = rows_to_store(reports, geo, version + 1, framing)
     store.facts.append(rows, label, clustered=True, based_on=version)
     return version + 1
@@ -132,6 +132,16 @@ def summarise(store: Store) -> dict[str, Any]:
     return summary
 
 
+def _not_yet_loaded(reports: DataFrame, store: Store) -> DataFrame:
+    """Leave out the known files. If that takes a sort, each task gets a bounded share of text."""
+    known = loaded_files(store)
+    if fits_broadcast(known):
+        return reports.join(F.broadcast(known), "source_file", "anti")
+    # Spark would move the join ahead of a repartition of the reports, so the names set the tasks.
+    dealt = known.repartition(parsing_tasks(reports), "source_file")
+    return reports.join(dealt, "source_file", "anti")
+
+
 def _stamped(rows: DataFrame, load_id: int) -> DataFrame:
     now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     return rows.withColumns({"load_id": F.lit(load_id), "loaded_at": now})

@@ -1,5 +1,6 @@
 """More input makes more tasks rather than larger ones. All reports and facts here are made up."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -315,3 +316,21 @@ def test_a_load_is_summed_up_from_short_stretches_of_a_file(long_file):
     stored = long_file.withColumns(names | {"state": F.lit("NA"), "amount": F.lit(0)})
     whole = kpis.load_summary_by_period(stored).where("period = 'all'")
     assert rows_of(whole, "n_files", "total_quantity") == [(1000, sum(range(12_000)))]
+
+
+@pytest.mark.parametrize("few_names", [True, False])
+def test_a_stream_skips_known_files_without_a_large_sort_of_text(
+    spark, make, reports, store, tmp_path, monkeypatch, setting, written_plans, few_names
+):
+    setting("spark.sql.shuffle.partitions", "2")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if not few_names:
+        monkeypatch.setattr(loading, "fits_broadcast", lambda _: False)
+    loading.append_reports(reports.where("feed_id < 10"), make.geo(), store)
+    inbox, geo = str(tmp_path / "inbox"), F.broadcast(make.geo())
+    reports.write.parquet(inbox)
+    stream_report_ingest(stream_input(spark, inbox, "reports"), geo, store).awaitTermination()
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+    (plan,) = [plan for plan in written_plans if "LeftAnti" in plan and "content#" in plan]
+    n_tasks = re.findall(r"hashpartitioning\(source_file#\d+, (\d+)\)", plan)
+    assert n_tasks == ([] if few_names else [str(dealing.parsing_tasks(reports))] * 2)
