@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caretally.jobs.ledger import catch_up
 from caretally.jobs.maintenance import read_merged
+from caretally.operators.dealing import tasks_for_rows
 from caretally.operators.merge import consolidate
 from caretally.operators.scaling import broadcast_if_small, join_null_safe
 from caretally.operators.table_quality import reconcile_load_audit
@@ -34,6 +35,11 @@ def withdraw_loads(loads: DataFrame, store: Store) -> None:
     Afterwards the files count as not loaded.
     """
     version = _prepare(store)
+    with tasks_for_rows(store.half_rows.read()):
+        _withdraw(loads, store, version)
+
+
+def _withdraw(loads: DataFrame, store: Store, version: int) -> None:
     loads = broadcast_if_small(loads.select(*FILE_LOAD).distinct().toDF("load", "file"))
     same_file = F.col("source_file") == F.col("file")
     same_load = same_file & (F.coalesce("imported_load", "load_id") == F.col("load"))

@@ -60,6 +60,17 @@ def join_null_safe(
     return left.join(keyed, same_key(key, F.col("right_key")), how).drop("right_key")
 
 
+def join_in_tasks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], n_tasks: int, how: str = "inner"
+) -> DataFrame:
+    """Do as ``join_null_safe`` does for two large sides, which ``n_tasks`` or more tasks sort.
+
+    Neither is broadcast, since stored facts can look small to Spark and yet fill an executor.
+    """
+    dealt = left.repartition(n_tasks, F.xxhash64(F.struct(*keys)))
+    return join_null_safe(dealt.hint("merge"), right, keys, how)
+
+
 def route_hot_keys(
     rows: DataFrame,
     key: Sequence[str],

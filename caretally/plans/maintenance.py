@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from caretally.functions.measures import counted_totals
 from caretally.jobs import maintenance, withdrawal
 from caretally.operators import geography, history, merge
-from caretally.operators.scaling import join_null_safe
+from caretally.operators.dealing import row_tasks
+from caretally.operators.scaling import join_in_tasks
 from caretally.plans.quality import AUDIT_PROBLEMS_SQL
 from caretally.plans.sql_parts import BUSINESS, KEY, REPORTED_FIGURES, TOTALS, merged_sql
 from caretally.schemas import BUSINESS_COLUMNS, FACT_KEY, MEASURES
@@ -156,7 +157,7 @@ def withdraw_faulty_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.struct(*MEASURES) == F.struct(*old), "unchanged")
         .otherwise("changed")
     )
-    compared = join_null_safe(before, store.facts.read(), FACT_KEY, "left")
+    compared = join_in_tasks(before, store.facts.read(), FACT_KEY, row_tasks(before), "left")
     return compared.select(*FACT_KEY, "state", "region", *old, *MEASURES, action.alias("action"))
 
 

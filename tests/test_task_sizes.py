@@ -334,3 +334,22 @@ def test_a_stream_skips_known_files_without_a_large_sort_of_text(
     (plan,) = [plan for plan in written_plans if "LeftAnti" in plan and "content#" in plan]
     n_tasks = re.findall(r"hashpartitioning\(source_file#\d+, (\d+)\)", plan)
     assert n_tasks == ([] if few_names else [str(dealing.parsing_tasks(reports))] * 2)
+
+
+def test_loads_to_withdraw_are_gathered_from_short_stretches_of_a_file(make, store, long_file):
+    store.create()
+    store.keep_half_rows()
+    loaded = make.half_rows({"quantity": 3}, {"quantity": 5, "source_file": "b.csv"})
+    maintenance.append_and_merge(loaded, store)
+    loads = long_file.selectExpr("quantity AS load_id", "'a.csv' AS source_file")
+    withdrawal.withdraw_loads(loads, store)
+    assert rows_of(store.facts.read(), "quantity") == [(5,)]
+
+
+def test_two_large_sides_are_joined_in_more_tasks_than_the_session_has(spark, setting):
+    setting("spark.sql.shuffle.partitions", "2")
+    before = spark.range(N_CELLS).selectExpr("string(nullif(id, 0)) AS code", "'Vila' AS name")
+    after = before.where("code IS NULL OR code = '7'").withColumn("is_kept", F.lit(True))
+    joined = scaling.join_in_tasks(before, after, ["code", "name"], 10, "left")
+    assert_spread(joined, F.spark_partition_id(), N_CELLS)
+    assert rows_of(joined.where("is_kept"), "code") == [(None,), ("7",)]
