@@ -1,11 +1,12 @@
 """Small aggregates of the fact table, which spare audits, dashboards and searches a scan of it.
 
-Written rows never change, so each write is rolled up once, from one read of just its own rows. The
-first job or reader that needs that rollup stores it beside them. The rollups of the writes that now
-make up the table are therefore never stale, whoever wrote last.
+Written rows never change, so each write is rolled up once, from just its own rows. The first job or
+reader that needs that rollup stores it beside them. The rollups of the writes that now make up the
+table are therefore never stale, whoever wrote last.
 """
 
 from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ _SCHEMA = (
 
 
 def read_rollup(facts: Table, grain: str, parts: Iterable[Part] | None = None) -> DataFrame:
-    """Return the ``n_rows`` and both sums of the current or the given parts, at one grain.
+    """Return the ``n_rows`` of the current or the given parts at one grain, and the cells' sums.
 
     A group comes once for each write that holds some of it.
     """
@@ -68,18 +69,19 @@ def _stored(facts: Table, write: str) -> str:
 
 
 def _rolled_up(rows: DataFrame, write: str) -> DataFrame:
-    keys = dict.fromkeys(key for grain in _GRAINS.values() for key in grain)
-    grain = F.when(F.grouping("subgroup") == 0, CELLS).when(F.grouping("region") == 0, PLACES)
-    return (
-        rows.withColumn("load_id", F.coalesce("imported_load", "load_id"))
-        .withColumn("is_positive", F.col(QUANTITY) > 0)
-        .groupingSets(list(_GRAINS.values()), *keys)
-        .agg(
-            grain.otherwise(FILES).alias("grain"),
-            F.count("*").alias("n_rows"),
-            F.count("line_no").alias("n_parsed"),
-            *(F.sum(measure).alias(measure) for measure in MEASURES),
-            F.max("loaded_at").alias("loaded_at"),
-        )
-        .withColumn("part", F.concat(F.lit(f"{write}/"), "period"))
+    """Aggregate each grain from just its columns, into files that readers of the others skip."""
+    figures = {
+        CELLS: [F.sum(measure).alias(measure) for measure in MEASURES],
+        PLACES: [],
+        FILES: [F.count("line_no").alias("n_parsed"), F.max("loaded_at").alias("loaded_at")],
+    }
+    keyed = rows.withColumns(
+        {"load_id": F.coalesce("imported_load", "load_id"), "is_positive": F.col(QUANTITY) > 0}
     )
+    grains = [
+        keyed.groupBy(*key)
+        .agg(F.count("*").alias("n_rows"), *figures[grain])
+        .withColumns({"grain": F.lit(grain), "part": F.concat(F.lit(f"{write}/"), "period")})
+        for grain, key in _GRAINS.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), grains)

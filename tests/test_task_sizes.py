@@ -353,3 +353,12 @@ def test_two_large_sides_are_joined_in_more_tasks_than_the_session_has(spark, se
     joined = scaling.join_in_tasks(before, after, ["code", "name"], 10, "left")
     assert_spread(joined, F.spark_partition_id(), N_CELLS)
     assert rows_of(joined.where("is_kept"), "code") == [(None,), ("7",)]
+
+
+def test_served_cells_are_stored_apart_from_the_many_places(spark, half_rows, store, written_plans):
+    maintenance.append_facts(half_rows, store)
+    served = serving.serve(store, "period_totals")
+    assert rows_of(served, "total_quantity") == [(sum(range(N_CELLS)),)]
+    assert "Expand" not in written_plans[-1]
+    files = spark.read.parquet(*served.inputFiles()).groupBy("_metadata.file_name")
+    assert set(rows_of(files.agg(F.count_distinct("grain").alias("n")), "n")) == {(1,)}
