@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretally.operators.dealing import tasks_for_rows
 from caretally.schemas import AUDIT_KEY, MEASURES, QUANTITY
 from caretally.sources.table import Part, Table, retrying
 
@@ -61,8 +62,9 @@ def _stored(facts: Table, write: str) -> str:
     def folder() -> str:
         parts = rollup.parts()
         if not parts:
-            rows = _rolled_up(facts.read_write(write), write)
-            parts = rollup.replace(rows, based_on=-1).added
+            rows = facts.read_write(write)
+            with tasks_for_rows(rows):
+                parts = rollup.replace(_rolled_up(rows, write), based_on=-1).added
         return f"{rollup.location}/{parts[0].folder}"
 
     return retrying(folder)

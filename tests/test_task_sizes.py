@@ -362,3 +362,15 @@ def test_served_cells_are_stored_apart_from_the_many_places(spark, half_rows, st
     assert "Expand" not in written_plans[-1]
     files = spark.read.parquet(*served.inputFiles()).groupBy("_metadata.file_name")
     assert set(rows_of(files.agg(F.count_distinct("grain").alias("n")), "n")) == {(1,)}
+
+
+def test_a_load_is_audited_from_short_stretches_of_its_rows(
+    make, store, tmp_path, monkeypatch, large_tasks
+):
+    def in_one_long_file(write, read=store.facts.read_write):
+        return failing_after(in_one_file(read(write), tmp_path / "rows"), 2_000, "quantity")
+
+    monkeypatch.setattr(store.facts, "read_write", in_one_long_file)
+    text = report_text(*[f"{220000 + n} Vila;{n};2;3" for n in range(2_000)])
+    loading.audited_csv_load(make.reports({"qtd_Jan-2025.csv": text}), make.geo(), store)
+    assert rows_of(store.audit.read(), "rows_loaded") == [(4_000,)]
