@@ -72,7 +72,7 @@ def row_slices(rows: DataFrame) -> dict[str, int]:
     return _slices(rows, F.lit(1), TASK_ROWS)
 
 
-def deal_by_month(rows: DataFrame, slices: Mapping[str, int], *by: str) -> DataFrame:
+def deal_by_month(rows: DataFrame, slices: Mapping[str, int], *by: Column | str) -> DataFrame:
     """Cut each month into its number of ``slices``, and give every ``slice`` a task of its own.
 
     Rows of a month that agree in the ``by`` columns stay together. Unlisted months share a task.

@@ -11,8 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caretally.functions.measures import or_zero
-from caretally.operators.dealing import deal_by_month
-from caretally.operators.scaling import join_null_safe, route_hot_keys
+from caretally.operators.dealing import TASK_ROWS, deal_by_month
+from caretally.operators.scaling import (
+    hot_buckets,
+    join_null_safe,
+    key_bucket,
+    route_buckets,
+    route_hot_keys,
+)
 from caretally.schemas import FACT_KEY, MEASURES
 
 DONORS = {measure: f"{measure}_donor" for measure in MEASURES}
@@ -22,6 +28,9 @@ PLACE_MONTH = tuple(name for name in FACT_KEY if name != "subgroup")
 # Into how many slices a hot key is cut when its rows have to be kept.
 _SALTS = 4096
 
+# Up to so many rows of one key may join the others in a slice of their month.
+MAX_KEY_ROWS = TASK_ROWS // 2
+
 
 def _first_row(rows: DataFrame, order: Sequence[str], exclude: Sequence[str]) -> Column:
     rest = [name for name in rows.columns if name not in (*order, *exclude)]
@@ -79,12 +88,18 @@ def consolidate_by_month(
     """Do as ``consolidate`` does, and leave the rows of each month together, ready to be stored.
 
     The one shuffle cuts each month into its number of ``slices`` by place, one for each task.
-    Places are counted first, and the rows of a crowded one are merged before that shuffle.
+    Places are counted first, and a crowded one is dealt out by subgroup. Only a key with more than
+    ``MAX_KEY_ROWS`` is merged before that shuffle, which costs a second read of all columns.
     """
-    thinned = route_hot_keys(
-        rows, PLACE_MONTH, lambda own: own, lambda own: consolidate(own, order)
+    places, hot = hot_buckets(rows, PLACE_MONTH), []
+    is_crowded = key_bucket(PLACE_MONTH).isin(list(places))
+    if max(places.values(), default=0) > MAX_KEY_ROWS:
+        keys = hot_buckets(rows.where(is_crowded), FACT_KEY)
+        hot = [bucket for bucket, n_rows in keys.items() if n_rows > MAX_KEY_ROWS]
+    thinned = route_buckets(
+        rows, FACT_KEY, hot, lambda own: own, lambda own: consolidate(own, order)
     )
-    sliced = deal_by_month(thinned, slices, *PLACE_MONTH)
+    sliced = deal_by_month(thinned, slices, *PLACE_MONTH, F.when(is_crowded, F.col("subgroup")))
     arrival = key_within_slice().orderBy(*order)
     whole_key = arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

@@ -1,6 +1,6 @@
 """Building blocks that keep joins, windows and reused results safe on large, skewed tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -80,21 +80,40 @@ def route_hot_keys(
     """Apply one of two equivalent transformations to each key's rows, and unite the results.
 
     ``ordinary`` may send a whole key to one task, while ``hot`` pays with more shuffles for
-    splitting keys. Rows are first counted in a fixed number of buckets of keys, and a bucket is
-    hot when it holds clearly more than twice its share.
+    splitting keys.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+    return route_buckets(rows, key, hot_buckets(rows, key), ordinary, hot)
+
+
+def key_bucket(key: Sequence[str]) -> Column:
+    """Put each key into one of a fixed number of buckets."""
+    return F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+
+
+def hot_buckets(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """Count the rows of each ``key_bucket`` that holds clearly more than twice its share."""
     fair_share = F.sum("count").over(Window.partitionBy()) / _KEY_BUCKETS
     crowded = (
-        rows.groupBy(bucket.alias("bucket"))
+        rows.groupBy(key_bucket(key).alias("bucket"))
         .count()
         .withColumn("is_hot", F.col("count") > 2 * fair_share + MIN_HOT_ROWS)
         .where("is_hot")
         .collect()
     )
-    if not crowded:
+    return {row["bucket"]: row["count"] for row in crowded}
+
+
+def route_buckets(
+    rows: DataFrame,
+    key: Sequence[str],
+    buckets: Collection[int],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Do as ``route_hot_keys`` does, with the keys in some ``buckets`` as the hot ones."""
+    if not buckets:
         return ordinary(rows)
-    is_hot = bucket.isin([row["bucket"] for row in crowded])
+    is_hot = key_bucket(key).isin(list(buckets))
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 

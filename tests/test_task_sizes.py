@@ -10,7 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from caretally import session
 from caretally.jobs import curation, downloads, loading, maintenance, serving, syncing, withdrawal
 from caretally.models.forecast import demand_forecast
-from caretally.operators import crosstabs, dealing, ingest, kpis, scaling
+from caretally.operators import crosstabs, dealing, ingest, kpis, merge, scaling
 from caretally.operators.needs import care_gaps
 from caretally.operators.report_quality import reconcile_report_totals
 from caretally.sources import csv_export, large_reports
@@ -374,3 +374,27 @@ def test_a_load_is_audited_from_short_stretches_of_its_rows(
     text = report_text(*[f"{220000 + n} Vila;{n};2;3" for n in range(2_000)])
     loading.audited_csv_load(make.reports({"qtd_Jan-2025.csv": text}), make.geo(), store)
     assert rows_of(store.audit.read(), "rows_loaded") == [(4_000,)]
+
+
+def test_a_crowded_place_is_merged_from_one_read_in_many_tasks(
+    make, store, monkeypatch, written_plans
+):
+    monkeypatch.setattr(scaling, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(dealing, "TASK_ROWS", N_CELLS // 5)
+    cells = [{"subgroup": f"{1000 + n} Visits"} for n in range(N_CELLS)]
+    maintenance.reload_facts(make.facts(*[cell | {"quantity": 3} for cell in cells]), store)
+    maintenance.append_and_merge(make.half_rows(*[cell | {"amount": 7} for cell in cells]), store)
+    assert written_plans[-1].count("FileScan") == written_plans[-1].count(" Exchange ") == 1
+    assert_spread(store.facts.read(), F.input_file_name(), N_CELLS)
+    assert set(rows_of(store.facts.read(), "quantity", "amount")) == {(3, 7)}
+
+
+def test_a_key_too_large_for_a_slice_is_merged_beforehand(make, store, monkeypatch, written_plans):
+    monkeypatch.setattr(scaling, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(merge, "MAX_KEY_ROWS", 10)
+    few = [{"subgroup": "1202 Tests", "quantity": n} for n in (0, -2, 8, 9)]
+    many = [{"quantity": n} for n in range(50)]
+    maintenance.append_and_merge(make.half_rows(*few, *many), store)
+    assert "partial_min" in written_plans[-1]
+    merged = rows_of(store.facts.read(), "subgroup", "fact_id", "quantity")
+    assert merged == [("1101 Visits", 5, 1), ("1202 Tests", 1, 8)]
