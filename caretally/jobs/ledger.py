@@ -7,6 +7,7 @@ not reflect yet. That reads only what those writes added, however large the tabl
 
 from pyspark.sql import DataFrame
 
+from caretally.operators.dealing import tasks_for_rows
 from caretally.operators.scaling import materialize
 from caretally.operators.table_quality import load_audit
 from caretally.sources import audit
@@ -33,10 +34,16 @@ def loaded_files(store: Store) -> DataFrame:
     return store.audit.read().select("source_file").union(store.superseded_files.read())
 
 
-def audit_rows(stored: DataFrame, store: Store) -> None:
-    """Append an audit entry for each parsed file among some stored rows, unless it has one."""
+def audit_rows(stored: DataFrame, store: Store, only: DataFrame | None = None) -> None:
+    """Append an audit entry for each parsed file among some stored rows, unless it has one.
+
+    ``only`` chooses files by ``source_file``. They are counted first, so no stored row is shuffled.
+    """
     version, files = store.audit.version(), load_audit(stored.dropna(subset="line_no"))
-    store.audit.append(audit.as_entries(files, store.audit.read()), based_on=version)
+    with tasks_for_rows(stored):
+        if only is not None:
+            files = files.join(only, "source_file", "semi")
+        store.audit.append(audit.as_entries(files, store.audit.read()), based_on=version)
 
 
 def note_superseded(files: DataFrame, store: Store) -> None:

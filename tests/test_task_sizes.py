@@ -9,6 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from caretally import session
 from caretally.jobs import curation, downloads, loading, maintenance, serving, syncing, withdrawal
+from caretally.jobs.ledger import audit_rows
 from caretally.models.forecast import demand_forecast
 from caretally.operators import crosstabs, dealing, ingest, kpis, merge, scaling
 from caretally.operators.needs import care_gaps
@@ -398,3 +399,14 @@ def test_a_key_too_large_for_a_slice_is_merged_beforehand(make, store, monkeypat
     assert "partial_min" in written_plans[-1]
     merged = rows_of(store.facts.read(), "subgroup", "fact_id", "quantity")
     assert merged == [("1101 Visits", 5, 1), ("1202 Tests", 1, 8)]
+
+
+def test_chosen_files_are_audited_without_shuffling_their_rows(
+    make, reports, store, setting, written_plans
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    loading.append_reports(reports, make.geo(), store)
+    audit_rows(store.facts.read(), store, only=reports.where("feed_id < 10"))
+    assert rows_of(store.audit.read(), "rows_loaded") == [(2,)] * 10
+    before_any_shuffle = written_plans[-1].partition("line_no#")[0].rpartition("Exchange")[2]
+    assert "partial_count" in before_any_shuffle
